@@ -1,0 +1,196 @@
+"""Network layers on arrays of [record, level, channel], with their derivatives."""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from profilekit.layout import LEVELS, NORM_EPSILON, WINDOW_OFFSETS
+from profilekit.models.optimiser import Weights
+from profilekit.models.shapes import level_windows, overlap
+
+ACTIVATIONS = ("gelu", "relu")
+
+# NumPy has no error function. The normal distribution function is therefore expanded to the fourth
+# order around the nearest of these knots, which is right to 1e-14.
+KNOTS_PER_UNIT, KNOT_RANGE = 128, 9
+KNOTS = np.arange(-KNOT_RANGE * KNOTS_PER_UNIT, KNOT_RANGE * KNOTS_PER_UNIT + 1) / KNOTS_PER_UNIT
+
+
+def normal_density(values: np.ndarray) -> np.ndarray:
+    """The density of the standard normal distribution."""
+    return np.exp(-0.5 * values * values) * (1 / math.sqrt(2 * math.pi))
+
+
+TAYLOR_TERMS = np.vstack(
+    [
+        [math.erfc(-knot / math.sqrt(2)) / 2 for knot in KNOTS],
+        normal_density(KNOTS) * [KNOTS**0, -KNOTS / 2, (KNOTS**2 - 1) / 6, (3 * KNOTS - KNOTS**3) / 24],
+    ]
+)
+TERMS_BY_PRECISION = {"float64": TAYLOR_TERMS, "float32": TAYLOR_TERMS[:3].astype(np.float32)}
+
+
+def normal_cdf(values: np.ndarray) -> np.ndarray:
+    """The standard normal distribution function."""
+    inside = np.fmax(np.fmin(values, KNOT_RANGE), -KNOT_RANGE)
+    nearest = np.rint(inside * KNOTS_PER_UNIT)
+    distance = inside - nearest * (1 / KNOTS_PER_UNIT)
+    index = (nearest + KNOT_RANGE * KNOTS_PER_UNIT).astype(np.intp)
+    *lower_terms, highest_term = TERMS_BY_PRECISION[values.dtype.name]
+    result = highest_term.take(index)
+    for term in reversed(lower_terms):
+        result *= distance
+        result += term.take(index)
+    return result
+
+
+@dataclass
+class Signal:
+    """An array inside a network, and the gradient of the loss with respect to it."""
+
+    value: np.ndarray
+    gradient: np.ndarray | None = None
+
+
+def _rows(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
+
+
+def _mean_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", left, right)[..., None] / left.shape[-1]
+
+
+class Layers:
+    """One pass of a block of records through named layers. Weights are flat, the last index fastest.
+
+    Given ``training``, the generator for dropout, every layer also notes how to pass gradients back.
+    """
+
+    def __init__(self, weights: Weights, activation: str, training: np.random.Generator | None = None):
+        self.weights = {name: Signal(values) for name, values in weights.items()}
+        self._activation = activation
+        self._training = training
+        self._steps: list[tuple[Signal, Sequence[Signal], Callable]] = []
+
+    def weight(self, name: str, shape: tuple[int, ...]) -> Signal:
+        """The named weights, which must fill ``shape``."""
+        if self.weights[name].value.size != math.prod(shape):
+            raise ValueError(f"{name} has {self.weights[name].value.size} weights, expected {shape}")
+        return self.weights[name]
+
+    def _emit(self, value: np.ndarray, sources: Sequence[Signal], backward: Callable) -> Signal:
+        output = Signal(value)
+        if self._training:
+            self._steps.append((output, sources, backward))
+        return output
+
+    def gradients(self, output: Signal, gradient: np.ndarray) -> Weights:
+        """The gradients of all weights, given the gradient at the output of this pass."""
+        output.gradient = gradient
+        while self._steps:
+            signal, sources, backward = self._steps.pop()
+            for source, share in zip(sources, backward(signal.gradient), strict=True):
+                source.gradient = share if source.gradient is None else source.gradient + share
+        return {name: weight.gradient.ravel() for name, weight in self.weights.items()}
+
+    def dense(self, x: Signal, name: str, width: int) -> Signal:
+        """A linear map, with bias, of the last axis."""
+        inputs = _rows(x.value)
+        kernel, bias = self.weight(f"{name}_w", (inputs.shape[1], width)), self.weight(f"{name}_b", (width,))
+        matrix = kernel.value.reshape(-1, width)
+
+        def backward(gradient: np.ndarray) -> tuple:
+            rows = _rows(gradient)
+            return (rows @ matrix.T).reshape(x.value.shape), inputs.T @ rows, rows.sum(axis=0)
+
+        outputs = inputs @ matrix
+        outputs += bias.value
+        return self._emit(outputs.reshape(*x.value.shape[:-1], width), (x, kernel, bias), backward)
+
+    def convolve(self, x: Signal, name: str, width: int) -> Signal:
+        """A linear map of all channels in a zero-padded window of four levels."""
+
+        def backward(gradient: np.ndarray) -> tuple:
+            total = np.zeros_like(x.value)
+            for offset, share in zip(WINDOW_OFFSETS, np.split(gradient, len(WINDOW_OFFSETS), axis=2), strict=True):
+                levels, neighbours = overlap(offset)
+                total[:, neighbours] += share[:, levels]
+            return (total,)
+
+        return self.dense(self._emit(level_windows(x.value), (x,), backward), name, width)
+
+    def norm(self, x: Signal, name: str) -> Signal:
+        """Normalisation of the last axis to mean 0 and unit variance, then a learnt gain and shift."""
+        gain, shift = (self.weight(f"{name}_{part}", x.value.shape[-1:]) for part in ("gain", "shift"))
+        scores = x.value - x.value.mean(axis=-1, keepdims=True)
+        scale = 1 / np.sqrt(_mean_product(scores, scores) + NORM_EPSILON)
+        scores *= scale
+
+        def backward(gradient: np.ndarray) -> tuple:
+            inner = gradient * gain.value
+            inner -= inner.mean(axis=-1, keepdims=True) + scores * _mean_product(inner, scores)
+            return inner * scale, _rows(gradient * scores).sum(axis=0), _rows(gradient).sum(axis=0)
+
+        return self._emit(scores * gain.value + shift.value, (x, gain, shift), backward)
+
+    def activate(self, x: Signal) -> Signal:
+        """Exact GELU, or ReLU."""
+        if self._activation == "relu":
+            return self._emit(np.maximum(x.value, 0), (x,), lambda gradient: (gradient * (x.value > 0),))
+        gate = normal_cdf(x.value)
+        return self._emit(
+            x.value * gate, (x,), lambda gradient: (gradient * (gate + x.value * normal_density(x.value)),)
+        )
+
+    def dropout(self, x: Signal, share: float) -> Signal:
+        """While training, zero a random share of the values and scale the others up."""
+        if not (self._training and share):
+            return x
+        kept = (self._training.random(x.value.shape, np.float32) >= share) * np.float32(1 / (1 - share))
+        return self._emit(x.value * kept, (x,), lambda gradient: (gradient * kept,))
+
+    def add(self, left: Signal, right: Signal) -> Signal:
+        """The sum of two signals."""
+        return self._emit(left.value + right.value, (left, right), lambda gradient: (gradient, gradient))
+
+    def add_level_mean(self, x: Signal) -> Signal:
+        """Every channel plus its mean over the levels."""
+
+        def pooled(values: np.ndarray) -> np.ndarray:
+            return values + values.mean(axis=1, keepdims=True)
+
+        return self._emit(pooled(x.value), (x,), lambda gradient: (pooled(gradient),))
+
+    def swap(self, x: Signal, axes: tuple[int, int] = (1, 2)) -> Signal:
+        """The signal with two axes exchanged, by default levels and channels."""
+        swapped = np.ascontiguousarray(x.value.swapaxes(*axes))
+        return self._emit(swapped, (x,), lambda gradient: (np.ascontiguousarray(gradient.swapaxes(*axes)),))
+
+    def _reshape(self, x: Signal, *trailing: int) -> Signal:
+        shape = x.value.shape
+        return self._emit(x.value.reshape(*shape[:2], *trailing), (x,), lambda gradient: (gradient.reshape(shape),))
+
+    def _product(self, left: Signal, right: Signal) -> Signal:
+        a, b = left.value, right.value
+        return self._emit(a @ b, (left, right), lambda gradient: (gradient @ b.mT, a.mT @ gradient))
+
+    def _softmax(self, x: Signal, scale: float) -> Signal:
+        shares = np.exp(scale * (x.value - x.value.max(axis=-1, keepdims=True)))
+        shares /= shares.sum(axis=-1, keepdims=True)
+
+        def backward(gradient: np.ndarray) -> tuple:
+            return (scale * shares * (gradient - (gradient * shares).sum(axis=-1, keepdims=True)),)
+
+        return self._emit(shares, (x,), backward)
+
+    def attend(self, x: Signal, memory: Signal, name: str, heads: int, key_size: int, dropout: float) -> Signal:
+        """Multi-head attention from ``x`` to ``memory`` along the second axis (Vaswani et al., 2017)."""
+        query, key, value = (
+            self.swap(self._reshape(self.dense(source, f"{name}_{part}", heads * key_size), heads, key_size))
+            for part, source in (("query", x), ("key", memory), ("value", memory))
+        )
+        shares = self._softmax(self._product(query, self.swap(key, (2, 3))), key_size**-0.5)
+        mixed = self.swap(self._product(self.dropout(shares, dropout), value))
+        return self.dense(self._reshape(mixed, heads * key_size), f"{name}_out", x.value.shape[-1])
