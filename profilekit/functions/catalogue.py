@@ -5,6 +5,7 @@ the start of the catalogue and is written ``YYYY-MM-DD-SSSSS``, with the second
 """
 
 import calendar
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -26,7 +27,7 @@ FIRST_YEAR, LAST_YEAR = 3, 9
 N_MONTHS = 12 * (LAST_YEAR - FIRST_YEAR) + 1
 N_HOURS = DAY_HOURS * (YEAR_DAYS * (LAST_YEAR - FIRST_YEAR) + MONTH_DAYS[0])
 
-FOLDER_PREFIX = "train/"
+TOP_FOLDER = "train"
 PATH_PATTERN = r"\Atrain/[0-9]{4}-[0-9]{2}/sim\.ml[io]\.[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{5}\.nc\z"
 # A path of that pattern has fixed widths; each letter below marks where one part of it stands.
 PATH_PARTS = "train/FFFFFFF/sim.III.YYYY-MM-DD-SSSSS.nc"
@@ -92,6 +93,10 @@ def sim_month(hour: Column) -> Column:
 
 def catalogue_path(hour: Column, side: Column) -> Column:
     """The path of the snapshot file for a written hour and a side."""
-    return F.concat(
-        F.lit(FOLDER_PREFIX), sim_month(hour), F.lit("/"), F.concat_ws(".", F.lit("sim"), side, hour, F.lit("nc"))
-    )
+    file_name = F.concat_ws(".", F.lit("sim"), side, hour, F.lit("nc"))
+    return F.concat_ws("/", F.lit(TOP_FOLDER), sim_month(hour), file_name)
+
+
+def folders_above(months: Iterable[str]) -> list[str]:
+    """All folders that the files of these months lie in, directly or not."""
+    return [TOP_FOLDER, *(f"{TOP_FOLDER}/{month}" for month in months)]

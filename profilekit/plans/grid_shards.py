@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.catalogue import FOLDER_PREFIX, N_MONTHS, sim_month
+from profilekit.functions.catalogue import N_MONTHS, folders_above, sim_month
 from profilekit.functions.scaling import Scaling
 from profilekit.operators.blocks import table_records, to_blocks
 from profilekit.operators.chunks import SHARDS_PER_CHUNK, Chunking
@@ -29,8 +29,8 @@ def write_grid_shards(slabs: DataFrame, scaling: Scaling, out_dir: str, rows_per
     keys = complete_keys(coverage)
 
     def records_of(months: list[str]) -> DataFrame:
-        folders = [FOLDER_PREFIX + month for month in months]
-        return grid_records(slabs.where(F.col("folder").isin(folders)), keys, scaling)
+        of_months = slabs.where(F.col("folder").isin(folders_above(months)))
+        return grid_records(of_months, keys.where(F.col("sim_month").isin(months)), scaling)
 
     sizes = dict(collect_at_most(keys.groupBy("sim_month").count(), N_MONTHS))
     write_shards(spark, f"{out_dir}/grid_shards", fingerprint([slabs], scaling), sizes, records_of, rows_per_wave)

@@ -61,7 +61,7 @@ def write_blocks(train: DataFrame, template: DataFrame, out_dir: str) -> DataFra
         "rows_per_chunk": chunk_length(chunking.n_rows),
         "rows_past_last_chunk": chunking.n_left_over,
     }
-    write_report(train.sparkSession, f"{out_dir}/blocks_report.json", report)
+    write_report(train.sparkSession, f"{out_dir}/reports/chunks.json", report)
     return blocks
 
 
