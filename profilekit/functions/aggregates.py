@@ -1,10 +1,13 @@
 """Aggregates that give exact answers for constant columns, and mergeable sketches."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from profilekit.functions.vectors import is_finite
+
 # A KLL sketch of this size misplaces a rank by less than 0.07 % of the values, 99 times in 100.
 QUANTILE_SKETCH_SIZE = 4096
 # 2**13 HyperLogLog registers give a standard error of 1.2 %.
@@ -24,9 +27,13 @@ def exact_mean(value: Column) -> Column:
 def exact_std(value: Column) -> Column:
     """The sample standard deviation: null below two values, exactly 0 if they are all equal.
 
-    A leftover of 1e-17 in place of 0 would blow a constant column up to size 1 when it is scaled.
+    A leftover of 1e-17 in place of 0 would blow a constant column up to size 1 when it is scaled. If the
+    squares of finite values overflow, the result is infinity, however the values were partitioned.
     """
-    return F.when(F.count(value) > 1, F.when(all_equal(value), 0.0).otherwise(F.stddev_samp(value)))
+    std = F.stddev_samp(value)
+    all_are_finite = is_finite(F.min(value)) & is_finite(F.max(value))
+    exact = F.when(all_equal(value), 0.0).when(all_are_finite, F.nanvl(std, F.lit(math.inf))).otherwise(std)
+    return F.when(F.count(value) > 1, exact)
 
 
 def r_squared(error: Column, truth: Column) -> Column:

@@ -30,7 +30,13 @@ N_HOURS = DAY_HOURS * (YEAR_DAYS * (LAST_YEAR - FIRST_YEAR) + MONTH_DAYS[0])
 TOP_FOLDER = "train"
 PATH_PATTERN = r"\Atrain/[0-9]{4}-[0-9]{2}/sim\.ml[io]\.[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{5}\.nc\z"
 # A path of that pattern has fixed widths; each letter below marks where one part of it stands.
-PATH_PARTS = "train/FFFFFFF/sim.III.YYYY-MM-DD-SSSSS.nc"
+PATH_PARTS = "train/yyyy-mm/sim.III.YYYY-MM-DD-SSSSS.nc"
+
+# A catalogue path also repeats the folder's month in the file name, and names a time that exists.
+MONTH_PATTERN = f"000[{FIRST_YEAR}-{LAST_YEAR - 1}]-(?:0[1-9]|1[0-2])|000{LAST_YEAR}-01"
+DAY_PATTERN = "(?:0[1-9]|[12][0-9]|3[01])(?<!02-29|02-30|(?:02|04|06|09|11)-31)"
+SECOND_PATTERN = "|".join(f"{hour * HOUR_SECONDS:05d}" for hour in range(DAY_HOURS))
+CATALOGUE_PATTERN = rf"\Atrain/({MONTH_PATTERN})/sim\.ml[io]\.\1-{DAY_PATTERN}-(?:{SECOND_PATTERN})\.nc\z"
 
 
 def _part(path: Column, marker: str) -> Column:
@@ -57,20 +63,12 @@ def path_hour_index(path: Column) -> Column:
     """The hour of a catalogue path; null for any other path."""
     year, month, day, second = _time_parts(path)
     days = (year - FIRST_YEAR) * YEAR_DAYS + F.get(literal_array(DAYS_BEFORE_MONTH, "int"), month - 1) + day - 1
-    hour_index = days * DAY_HOURS + F.floor(second / HOUR_SECONDS).cast("int")
-    in_catalogue = (
-        path.rlike(PATH_PATTERN)
-        & (_part(path, "FFFFFFF") == _part(path, "YYYY-MM"))
-        & day.between(1, F.get(literal_array(MONTH_DAYS, "int"), month - 1))
-        & second.isin(*range(0, DAY_HOURS * HOUR_SECONDS, HOUR_SECONDS))
-        & (12 * (year - FIRST_YEAR) + month).between(1, N_MONTHS)
-    )
-    return F.when(in_catalogue, hour_index)
+    return F.when(path.rlike(CATALOGUE_PATTERN), days * DAY_HOURS + (second / HOUR_SECONDS).cast("int"))
 
 
 def day_index(hour_index: Column) -> Column:
     """The day of an hour, counted from the start of the catalogue."""
-    return F.floor(hour_index / DAY_HOURS).cast("int")
+    return (hour_index / DAY_HOURS).cast("int")
 
 
 def sim_hour(hour_index: Column) -> Column:

@@ -1,14 +1,12 @@
 """Expressions along the level axis. A record's levels sit in one array, so nothing is shuffled."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profilekit.functions.vectors import total
-from profilekit.layout import NORM_EPSILON, PROFILE_STARTS, SCALAR_POSITIONS, WINDOW_OFFSETS
+from profilekit.functions.vectors import pack, total
+from profilekit.layout import LEVELS, NORM_EPSILON, PROFILE_STARTS, SCALAR_POSITIONS, WINDOW_OFFSETS
 
 
 def _given(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,11 +56,23 @@ def normalise(values: Column) -> Column:
     return F.when(_is_constant(values), constant).otherwise(_given(total(values) / length, around))
 
 
-def window_sum(values: Column, weights: Sequence[float], offsets: Sequence[int] = WINDOW_OFFSETS) -> Column:
-    """For each element, the weighted sum of its neighbours at ``offsets``, with zeros beyond the ends."""
+def compiled_array(formulas: Sequence[str]) -> Column:
+    """An array with a SQL formula of its own for each element: ten times faster than ``transform``.
 
-    def at(value: Column, index: Column) -> Column:
-        neighbours = [F.coalesce(F.get(values, index + offset), F.lit(0.0)) if offset else value for offset in offsets]
-        return reduce(add, (neighbour * weight for neighbour, weight in zip(neighbours, weights, strict=True)))
+    Whole-stage code generation would put all formulas into one method, too long for the JVM to compile.
+    It leaves alone any projection with a lambda, so the condition, always true, gets them short methods.
+    """
+    return F.when(F.forall(F.array(), F.isnull), pack(formulas))
+
+
+def window_sum(profile: str, weights: Sequence[float], offsets: Sequence[int] = WINDOW_OFFSETS) -> Column:
+    """For each level of a profile, the weighted sum of its neighbours at ``offsets``; zeros lie beyond the ends."""
+
+    def formula(level: int) -> str:
+        terms = (
+            f"{float(weight)}D * {profile}[{level + offset}]" if 0 <= level + offset < LEVELS else "0D"
+            for weight, offset in zip(weights, offsets, strict=True)
+        )
+        return " + ".join(terms)
 
-    return F.transform(values, at)
+    return compiled_array([formula(level) for level in range(LEVELS)])

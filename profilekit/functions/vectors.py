@@ -13,7 +13,7 @@ def literal_array(values: Iterable, element_type: str = "double") -> Column:
 
 
 def pack(names: Sequence[str]) -> Column:
-    """The named columns as one array. Plans over arrays stay small, however wide the table is."""
+    """The named columns, or SQL expressions, as one array. Plans over arrays stay small."""
     return F.expr(f"array({', '.join(names)})")
 
 
@@ -32,6 +32,11 @@ def explode_range(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
+def computed_once(struct: Column) -> Column:
+    """The fields of a struct as columns. As a generator's output they are not copied into later filters."""
+    return F.inline(F.array(struct))
+
+
 def or_nan(value: Column) -> Column:
     """The value, with NaN for null."""
     return F.coalesce(value, F.lit(math.nan))

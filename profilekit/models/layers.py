@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from profilekit.layout import LEVELS, NORM_EPSILON, WINDOW_OFFSETS
+from profilekit.layout import NORM_EPSILON, WINDOW_OFFSETS
 from profilekit.models.optimiser import Weights
 from profilekit.models.shapes import level_windows, overlap
 

@@ -1,4 +1,4 @@
-"""Linear models, fitted and judged from sums of products alone.
+"""Linear models, fitted and validated from sums of products alone.
 
 Squared error is quadratic in the coefficients, so its value and gradient over any number of records
 follow exactly from sums whose size depends only on the number of features. Coefficients are a matrix of
@@ -111,15 +111,20 @@ class ReadoutMoments:
             Moments.from_vector(by_record, n_features, N_OUTPUT_CHANNELS - N_PROFILE_OUTPUTS),
         )
 
+    @property
+    def n_records(self) -> int:
+        """The number of records."""
+        return self.scalars.count
+
     def _parts(self, coefficients: np.ndarray) -> zip:
         return zip((self.profiles, self.scalars), np.hsplit(coefficients, [N_PROFILE_OUTPUTS]), strict=True)
 
     def mse(self, coefficients: np.ndarray) -> float:
         """The squared error, averaged over records and the 368 targets."""
         errors = sum(moments.squared_errors(part).sum() for moments, part in self._parts(coefficients))
-        return float(errors / (self.scalars.count * N_TARGETS))
+        return float(errors / (self.n_records * N_TARGETS))
 
     def mse_gradient(self, coefficients: np.ndarray) -> np.ndarray:
         """The gradient of ``mse``."""
         parts = [moments.error_gradient(part) for moments, part in self._parts(coefficients)]
-        return np.hstack(parts) / (self.scalars.count * N_TARGETS)
+        return np.hstack(parts) / (self.n_records * N_TARGETS)

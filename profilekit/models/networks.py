@@ -101,13 +101,14 @@ class Network:
     def _trunk(self, layers: Layers, x: np.ndarray) -> Signal:
         return TRUNKS[self.architecture](layers, Signal(profile_view(x)))
 
-    def _outputs(self, layers: Layers, x: np.ndarray) -> Signal:
+    def outputs(self, layers: Layers, x: np.ndarray) -> Signal:
+        """[record, level, 14]: one pass of a few records through the layers."""
         return layers.dense(self._trunk(layers, x), "head", N_OUTPUT_CHANNELS)
 
     def initial_weights(self, seed: int) -> Weights:
         """Untrained weights, as floats."""
         layers = _NewLayers(self.activation, seed)
-        self._outputs(layers, np.zeros((1, N_INPUTS), np.float32))
+        self.outputs(layers, np.zeros((1, N_INPUTS), np.float32))
         return {name: weight.value for name, weight in layers.weights.items()}
 
     def check(self, weights: Mapping[str, np.ndarray]) -> None:
@@ -125,14 +126,14 @@ class Network:
     def predict(self, weights: Weights, x: np.ndarray) -> np.ndarray:
         """[record, 368] standardised targets for [record, 556] standardised inputs."""
         layers = Layers(weights, self.activation)
-        return fold_outputs(np.concatenate([self._outputs(layers, x[part]).value for part in _passes(len(x))]))
+        return fold_outputs(np.concatenate([self.outputs(layers, x[part]).value for part in _passes(len(x))]))
 
     def gradients(self, weights: Weights, x: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> Weights:
         """The gradient of the mean squared error over these records, with dropout drawn from ``random``."""
         totals = {name: np.zeros_like(values) for name, values in weights.items()}
         for part in _passes(len(x)):
             layers = Layers(weights, self.activation, random)
-            outputs = self._outputs(layers, x[part])
+            outputs = self.outputs(layers, x[part])
             slope = (fold_outputs(outputs.value) - targets[part]) * (2 / (len(x) * N_TARGETS))
             for name, gradient in layers.gradients(outputs, unfold_gradient(slope)).items():
                 totals[name] += gradient

@@ -27,6 +27,10 @@ class Schedule:
         if not 0 <= self.warmup_epochs < self.epochs:
             raise ValueError(f"{self.epochs} epochs leave no room for a warm-up of {self.warmup_epochs}")
 
+    def epochs_between(self, epochs_done: int, stop_after: int) -> range:
+        """The epochs still to do, counted from 1, up to ``stop_after`` or the end of the schedule."""
+        return range(epochs_done + 1, min(stop_after, self.epochs) + 1)
+
     def rate(self, epochs_done: float) -> float:
         """The learning rate after a number of epochs, which need not be whole."""
         if epochs_done < self.warmup_epochs:

@@ -17,13 +17,15 @@ from profilekit.functions.catalogue import (
     sim_hour,
     sim_month,
 )
+from profilekit.functions.vectors import computed_once
 from profilekit.operators.numbering import number_rows
 from profilekit.sources.outputs import materialise
 
 
 def _catalogue_rows(log: DataFrame) -> DataFrame:
     path = F.col("file_path")
-    return log.withColumns({"hour_index": path_hour_index(path), "side": path_side(path)})
+    located = F.struct(path_hour_index(path).alias("hour_index"), path_side(path).alias("side"))
+    return log.select("*", computed_once(located))
 
 
 def _hours(log: DataFrame) -> DataFrame:

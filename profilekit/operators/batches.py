@@ -5,6 +5,7 @@ from those two columns and a seed, not from the way in which the input is stored
 """
 
 import heapq
+import math
 import random
 from collections.abc import Mapping
 
@@ -21,7 +22,7 @@ BATCH_SIZE = 4096
 SEED = 42
 OPEN_SHARDS = 10
 BLOCK_RECORDS = 1000
-SHUFFLE_PASSES = 24
+SHUFFLE_PASSES = 3
 
 
 def _batch_columns(rank: Column, batch_size: int) -> dict[str, Column]:
@@ -37,15 +38,22 @@ def batches_in_shard_order(records: DataFrame, batch_size: int = BATCH_SIZE) ->
 def _permute(ranked: DataFrame, n_records: int, seed: int) -> DataFrame:
     """Replace ``rank`` by its image under a pseudo-random permutation of 0..n-1, one for each ``epoch``.
 
-    This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012). A pass pairs every rank with its
-    mirror image about a random pivot, and a hash that both of them share decides whether they swap.
+    The ranks are laid out in a square whose last line may be short. Every line is rotated by a hash of
+    its number, then every column, and so on in turn. That is a Feistel network (Luby and Rackoff, 1988),
+    and since a rotation never leaves the square, it needs no retries to stay below n.
     """
-    ranked = ranked.selectExpr("epoch", "record_id", "rank", f"xxhash64({seed}, epoch) AS key")
-    for step in range(SHUFFLE_PASSES):
-        mirror = f"pmod(shiftright(xxhash64(key, {step}), 2) - rank, {n_records})"
-        swapped = f"if(xxhash64(key, {step}, greatest(rank, {mirror})) < 0, {mirror}, rank)"
-        ranked = ranked.withColumn("rank", F.expr(swapped))
-    return ranked
+    width = math.isqrt(n_records)
+    full_lines, rest = divmod(n_records, width)
+    line, column = F.col("line"), F.col("column")
+    lengths = {
+        "column": F.when(line < full_lines, width).otherwise(rest),
+        "line": F.when(column < rest, full_lines + 1).otherwise(full_lines),
+    }
+    square = ranked.withColumns({"line": F.expr(f"rank DIV {width}"), "column": F.col("rank") % width})
+    for step, (moved, fixed) in enumerate([("column", line), ("line", column)] * SHUFFLE_PASSES):
+        turn = F.shiftright(F.xxhash64(F.lit(seed), F.lit(step), "epoch", fixed), 1)
+        square = square.withColumn(moved, F.pmod(F.col(moved) + turn, lengths[moved]))
+    return square.withColumn("rank", line * width + column).drop("line", "column")
 
 
 def shuffled_batches(ids: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, seed: int = SEED) -> DataFrame:
@@ -56,7 +64,8 @@ def shuffled_batches(ids: DataFrame, epochs: int, batch_size: int = BATCH_SIZE,
     """
     ranked = cluster_by(number_rows(ids.select("record_id"), "record_id", "rank"), "record_id")
     permuted = _permute(ranked.withColumn("epoch", explode_range(1, epochs)), max(ids.count(), 1), seed)
-    return permuted.withColumns(_batch_columns(F.col("rank"), batch_size)).drop("rank", "key")
+    batched = permuted.withColumns(_batch_columns(F.col("rank"), batch_size))
+    return batched.select("epoch", "record_id", "batch_id", "batch_pos")
 
 
 def _first_visits(sizes: Mapping[int, int], open_shards: int, block_records: int, seed: int) -> list[dict]:

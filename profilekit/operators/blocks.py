@@ -13,14 +13,14 @@ from profilekit.functions.scaling import Scaling
 from profilekit.functions.vectors import pack
 from profilekit.layout import COLUMN_GROUPS, COLUMN_NAMES, GROUPS, INPUT_NAMES, N_INPUTS, TARGET_NAMES
 from profilekit.operators.chunks import N_CHUNKS, Chunking, deal_chunk
-from profilekit.operators.distribution import cluster_by
-from profilekit.operators.numbering import bucket_starts, key_bucket, number_in_buckets
+from profilekit.operators.numbering import number_rows
+from profilekit.operators.records import record_id
 
 BLOCK_COLUMNS = tuple(f"grp_{grp:02d}" for grp in range(len(GROUPS)))
 BLOCK_SCHEMA = f"row_id bigint, chunk int, {', '.join(f'{name} array<float>' for name in BLOCK_COLUMNS)}"
 BLOCK_BOUNDS = dict(zip(BLOCK_COLUMNS, pairwise(accumulate(map(len, GROUPS), initial=0)), strict=True))
 FIRST_TARGET_GROUP = COLUMN_GROUPS[N_INPUTS]
-TABLE_RECORD_SCHEMA = "row_id bigint, shard int, idx bigint, x array<float>, targets array<float>"
+TABLE_RECORD_SCHEMA = "record_id bigint, row_id bigint, shard int, idx bigint, x array<float>, targets array<float>"
 
 
 def standardise_rows(train: DataFrame, scaling: Scaling) -> DataFrame:
@@ -67,8 +67,6 @@ def table_records(blocks: DataFrame) -> DataFrame:
     The one shuffle, by runs of neighbouring rows, serves both the numbering and the write after it:
     a task holds whole runs, and each run feeds ten shards.
     """
-    rows = _side_by_side(blocks).withColumn("bucket", key_bucket("row_id"))
-    starts = bucket_starts(rows, ["chunk"], ["bucket"])
-    placed = number_in_buckets(cluster_by(rows, "chunk", "bucket"), starts, ["row_id"], "place")
+    placed = number_rows(_side_by_side(blocks), "row_id", "place", within=["chunk"])
     dealt = placed.withColumns(deal_chunk(F.col("chunk"), F.col("place")))
-    return dealt.select("row_id", "shard", "idx", "x", "targets")
+    return dealt.select(record_id().alias("record_id"), "row_id", "shard", "idx", "x", "targets")

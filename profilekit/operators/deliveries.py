@@ -22,6 +22,7 @@ from profilekit.functions.csv_text import (
     split_fields,
 )
 from profilekit.layout import NAMES_BY_KIND
+from profilekit.operators.distribution import attach_facts
 from profilekit.operators.numbering import number_rows
 from profilekit.sources.outputs import materialise
 
@@ -91,8 +92,8 @@ def _headers(verdicts: DataFrame) -> DataFrame:
 
 def _data_lines(verdicts: DataFrame) -> DataFrame:
     """The verdicts on all lines after a right header."""
-    below_header = verdicts.join(_headers(verdicts), "file_name").where("accepted AND line_id > header_id")
-    return below_header.select("file_name", "line_id", "is_blank", "reason")
+    with_header = attach_facts(verdicts, _headers(verdicts), "file_name", salt_by="line_id")
+    return with_header.where("accepted AND line_id > header_id").select("file_name", "line_id", "is_blank", "reason")
 
 
 def _with_text(chosen: DataFrame, lines: DataFrame, kinds: Collection[str]) -> DataFrame:
@@ -100,12 +101,12 @@ def _with_text(chosen: DataFrame, lines: DataFrame, kinds: Collection[str]) -> D
     return _of_kinds(lines, kinds).join(chosen.hint("shuffle_hash"), ["file_name", "line_id"])
 
 
-def ingest(lines: DataFrame, kind: str, *, strict: bool) -> Ingested:
+def ingest(lines: DataFrame, kind: str, *, strict: bool, number_by_file: bool = False) -> Ingested:
     """Type the files of one kind as ``line_id``, ``file_name``, ``row_no``, ``sample_id`` and ``values``.
 
-    Files with a wrong header are refused. Unless ``strict``, bad lines are set aside one by one and
-    ``row_no`` runs through all files in order of their names. If ``strict``, every file stands alone:
-    blank lines are skipped, any bad line refuses the whole file, and ``row_no`` starts anew in each.
+    Files with a wrong header are refused, and bad lines are set aside. If ``strict``, blank lines are skipped
+    and any other bad line refuses its whole file. ``row_no`` runs through all files in order of their
+    names, or with ``number_by_file`` starts anew in each.
     """
     verdicts = _line_verdicts(lines, [kind])
     data = _data_lines(verdicts).where(~(F.lit(strict) & F.col("is_blank"))).drop("is_blank")
@@ -113,12 +114,13 @@ def ingest(lines: DataFrame, kind: str, *, strict: bool) -> Ingested:
     wrong_headers = _headers(verdicts).where("NOT accepted")
     refused = wrong_headers.selectExpr("file_name", "header_id AS line_id", "'wrong_header' AS reason")
     if strict:
-        first_faults = bad.groupBy("file_name").agg(F.min("line_id"), F.min_by("reason", "line_id"))
+        first_faults = bad.groupBy("file_name").agg(
+            F.min("line_id").alias("fault_id"), F.min_by("reason", "line_id").alias("fault")
+        )
         refused = refused.union(first_faults)
-        good = good.join(first_faults, "file_name", "left_anti")
-        numbered = number_rows(good, "line_id", "row_no", within=["file_name"])
-    else:
-        numbered = number_rows(good, "line_id", "row_no", after=["file_name"])
+        good = attach_facts(good, first_faults, "file_name", salt_by="line_id").where("fault IS NULL")
+    within, after = (["file_name"], []) if number_by_file else ([], ["file_name"])
+    numbered = number_rows(good, "line_id", "row_no", within=within, after=after)
 
     fields = F.col("fields")
     rows = _with_text(numbered, lines, [kind]).withColumn("fields", split_fields(line_content(F.col("line_text"))))

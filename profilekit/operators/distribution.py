@@ -3,11 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from profilekit.functions.vectors import explode_range, literal_array
+from profilekit.sources.outputs import local_frame
 
+MAX_BROADCAST_KEYS = 50_000
 ROWS_PER_SALT = 5_000
 MAX_SALTED_KEYS = 1_000
 MAX_SALTS = 100_000
@@ -23,10 +25,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Ask for a sort-merge join. Spark counts an array as one element, and would broadcast gigabytes."""
+    return rows.hint("merge")
+
+
 def look_up(rows: DataFrame, values: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Left join of narrow ``rows`` with wide ``values`` that have one row per ``key``.
 
-    Adaptive execution judges skew by the bytes that go into a join, and would miss a key whose few
+    Adaptive execution measures skew by the bytes that go into a join, and would miss a key whose few
     bytes fan out into many wide rows. So the most frequent keys, null included, are salted by the
     ``salt_by`` column. Salting moves rows between tasks and never changes the result.
     """
@@ -34,7 +41,7 @@ def look_up(rows: DataFrame, values: DataFrame, key: str, salt_by: str) -> DataF
     counts = rows.groupBy(key_hash.alias("hash")).agg(F.count("*").alias("n_rows"))
     hot = counts.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows")).take(MAX_SALTED_KEYS)
     if not hot:
-        return rows.join(values, key, "left")
+        return rows.join(never_broadcast(values), key, "left")
     salts_by_hash = F.map_from_arrays(
         literal_array((row.hash for row in hot), "bigint"),
         literal_array((min(math.ceil(row.n_rows / ROWS_PER_SALT), MAX_SALTS) for row in hot), "bigint"),
@@ -42,7 +49,15 @@ def look_up(rows: DataFrame, values: DataFrame, key: str, salt_by: str) -> DataF
     n_salts = F.coalesce(F.try_element_at(salts_by_hash, key_hash), F.lit(1))
     salted_rows = cluster_by(rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), n_salts)), key, "_salt")
     salted_values = values.withColumn("_salt", explode_range(0, n_salts - 1))
-    return salted_rows.join(salted_values, [key, "_salt"], "left").drop("_salt")
+    return salted_rows.join(never_broadcast(salted_values), [key, "_salt"], "left").drop("_salt")
+
+
+def attach_facts(rows: DataFrame, facts: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """As ``look_up``, for a few narrow facts per key: they are broadcast if the keys are few."""
+    head = facts.take(MAX_BROADCAST_KEYS + 1)
+    if len(head) > MAX_BROADCAST_KEYS:
+        return look_up(rows, facts, key, salt_by)
+    return rows.join(F.broadcast(local_frame(rows.sparkSession, map(Row.asDict, head), facts.schema)), key, "left")
 
 
 def cluster_by(rows: DataFrame, *columns: Column | str) -> DataFrame:

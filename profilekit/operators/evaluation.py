@@ -1,4 +1,4 @@
-"""Judging logged predictions against the validation records."""
+"""Evaluating logged predictions against the validation records."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,7 @@ from profilekit.functions.constraints import depletion, is_replaced
 from profilekit.functions.scaling import Scaling
 from profilekit.functions.vectors import all_finite, has_length, literal_array, total
 from profilekit.layout import N_TARGETS, WATER
-from profilekit.operators.distribution import first_per_key
+from profilekit.operators.distribution import first_per_key, never_broadcast
 from profilekit.operators.records import VALID_SHARDS, sound_records
 from profilekit.sources.outputs import materialise
 
@@ -41,9 +41,8 @@ def validation_pairs(outputs: DataFrame, records: DataFrame) -> DataFrame:
     """Every current output beside its record, if that is a sound validation record.
 
     Retries and copies go before the join, so a record meets one output per trial and epoch at most.
-    Both sides grow with the data and compress far too well to trust a size estimate, hence the hint.
     """
-    valid = sound_records(records, VALID_SHARDS).hint("merge")
+    valid = never_broadcast(sound_records(records, VALID_SHARDS))
     return current_outputs(outputs, [*RUN, "record_id"]).join(valid, "record_id")
 
 
@@ -117,7 +116,9 @@ def worst_records(pairs: DataFrame, count: int) -> DataFrame:
     worst = scored.withColumn("error_rank", rank).where(F.col("error_rank") <= count)
     losses = scored.groupBy(*RUN).agg(F.sum("record_mse").alias("loss"))
     share = F.try_divide("record_mse", "loss").alias("loss_share")
-    return worst.join(losses, list(RUN)).select(*RUN, "error_rank", "record_id", "record_mse", share, "worst_target_idx")
+    return worst.join(losses, list(RUN)).select(
+        *RUN, "error_rank", "record_id", "record_mse", share, "worst_target_idx"
+    )
 
 
 def constraint_effect(pairs: DataFrame, scaling: Scaling) -> DataFrame:

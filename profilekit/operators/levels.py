@@ -1,15 +1,23 @@
 """Records by level and by channel, and per-level model output folded back into targets."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.functions.levels import channels_at
+from profilekit.functions.levels import channels_at, compiled_array
 from profilekit.functions.vectors import explode_range, has_length, literal_array
-from profilekit.layout import CHANNELS, LEVELS, N_INPUTS, N_OUTPUT_CHANNELS, PROFILE_STARTS, SCALAR_POSITIONS
+from profilekit.layout import (
+    CHANNELS,
+    LEVELS,
+    N_INPUTS,
+    N_OUTPUT_CHANNELS,
+    NORM_EPSILON,
+    PROFILE_STARTS,
+    SCALAR_POSITIONS,
+)
 from profilekit.models.networks import Network
 from profilekit.models.optimiser import Weights
 from profilekit.models.shapes import N_PROFILE_OUTPUTS, blocks, to_lists, to_matrix
@@ -28,7 +36,8 @@ def by_channel(sound: DataFrame) -> DataFrame:
     """One row per record and ``channel``, with its ``profile`` of 60 doubles."""
     channel, x = F.col("channel"), F.col("x")
     pos = literal_array(PROFILE_STARTS + SCALAR_POSITIONS, "int")[channel]
-    profile = F.when(channel < len(PROFILE_STARTS), F.slice(x, pos + 1, LEVELS)).otherwise(F.array_repeat(x[pos], LEVELS))
+    has_levels = channel < len(PROFILE_STARTS)
+    profile = F.when(has_levels, F.slice(x, pos + 1, LEVELS)).otherwise(F.array_repeat(x[pos], LEVELS))
     return (
         sound.select("record_id", x.cast("array<double>"))
         .withColumn("channel", explode_range(0, len(CHANNELS) - 1))
@@ -36,6 +45,22 @@ def by_channel(sound: DataFrame) -> DataFrame:
     )
 
 
+def normalise_channels(level_rows: DataFrame) -> DataFrame:
+    """For rows of ``by_level``, the channels' ``mean``, population ``variance`` and standard scores ``vals``."""
+
+    def average(terms: Iterable[str]) -> Column:
+        return F.expr(" + ".join(terms)) / len(CHANNELS)
+
+    return (
+        level_rows.withColumn("mean", average(f"double({name})" for name in CHANNELS))
+        .selectExpr("record_id", "lev", "mean", *(f"{name} - mean AS {name}" for name in CHANNELS))
+        .withColumn("variance", average(f"{name} * {name}" for name in CHANNELS))
+        .withColumn("scale", 1 / F.sqrt(F.col("variance") + NORM_EPSILON))
+        .withColumn("vals", compiled_array([f"{name} * scale" for name in CHANNELS]))
+        .select("record_id", "lev", "mean", "variance", "vals")
+    )
+
+
 def level_features(sound: DataFrame, network: Network, weights: Weights) -> DataFrame:
     """One row per record and level ``lev``, with the ``features`` that the network computes there."""
 

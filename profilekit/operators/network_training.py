@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +63,10 @@ class _SliceTask:
     n_in_slice: int
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        worker = TaskContext.get().partitionId()
-        random = np.random.default_rng([self.workers.seed, self.epoch, self.records_before, worker])
         start = TrainingState.from_arrays(self.start.value)
         state, n_seen = start, 0
         for batch in blocks(batches, self.workers.batch_size):
+            random = np.random.default_rng(abs(batch["draw"][0].as_py()))
             records_done = self.records_before + min(n_seen * self.workers.count, self.n_in_slice)
             gradients = self.network.gradients(state.weights, *record_matrices(batch, np.float32), random)
             state = adam_step(state, gradients, self.schedule.rate(self.epoch - 1 + records_done / self.n_train))
@@ -111,8 +110,8 @@ class NetworkLearner:
         workers, records_before = self._workers, 0
         draw = F.xxhash64("record_id", F.lit(workers.seed), F.lit(epoch))
         for index in np.random.default_rng([workers.seed, epoch]).permutation(sorted(self._slice_sizes)).tolist():
-            records = self._slices.where(F.col("slice") == index)
-            shares = records.repartition(workers.count, draw).sortWithinPartitions(draw).select("x", "targets")
+            records = self._slices.where(F.col("slice") == index).select(draw.alias("draw"), "x", "targets")
+            shares = records.repartition(workers.count, "draw").sortWithinPartitions("draw")
             start = records.sparkSession.sparkContext.broadcast(state.arrays())
             size = self._slice_sizes[index]
             task = _SliceTask(self._network, self._schedule, workers, start, epoch, records_before, self.n_train, size)

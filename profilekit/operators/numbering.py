@@ -1,6 +1,6 @@
 """Exact row numbers without sending a table, or a large group of it, through one task.
 
-The ordering key is a unique integer, so a bucket of 2**14 consecutive key values holds at most 2**14
+The ordering key is a unique integer, so a bucket of 4,096 consecutive key values holds at most 4,096
 rows, however the keys are spread. Rows are numbered inside their bucket, and a running total over the
 bucket sizes says where each bucket starts. A row's bucket depends on nothing but its key, so a task
 that is run again gives the same numbers.
@@ -12,17 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from profilekit.operators.distribution import cluster_by
 from profilekit.sources.outputs import local_frame, materialise
 
-BUCKET_BITS = 14
+BUCKET_BITS = 12
 MAX_BROADCAST_BUCKETS = 50_000
 
 
-def key_bucket(key: str) -> Column:
-    """The bucket of an integer key; buckets rise with the key."""
-    return F.shiftright(F.col(key).cast("bigint"), BUCKET_BITS)
-
-
 def _size_before(partition: Sequence[str], order: Sequence[str]) -> Column:
     earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(earlier) - F.col("size")
@@ -47,36 +43,29 @@ def _distributed_starts(sizes: DataFrame, within: Sequence[str], order: Sequence
     return ranged.join(range_starts, [*within, "range"]).select(*within, *order, start.alias("start"))
 
 
-def bucket_starts(rows: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each bucket, the ``start``: how many rows of its ``within`` group lie in buckets before it.
+def bucket_starts(sizes: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each bucket, the ``start``: the total ``size`` of the buckets before it in its ``within`` group.
 
-    A bucket is a combination of the ``within`` and ``order`` columns. A short list of buckets is
-    broadcast; a long one is added up by ranges and left to an ordinary join.
+    A short list of buckets is broadcast; a long one is added up by ranges and left to an ordinary join.
     """
-    sizes = rows.groupBy(*within, *order).agg(F.count("*").alias("size"))
     head = sizes.take(MAX_BROADCAST_BUCKETS + 1)
     if len(head) <= MAX_BROADCAST_BUCKETS:
         return _broadcast_starts(sizes, head, within, order)
     return _distributed_starts(sizes, within, order)
 
 
-def number_in_buckets(rows: DataFrame, starts: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add column ``name``: the start of the row's bucket plus the row's place in it by ``order``."""
-    bucket = [column for column in starts.columns if column != "start"]
-    place = F.row_number().over(Window.partitionBy(*bucket).orderBy(*order)) - 1
-    joined = rows.withColumn(name, place).join(starts, bucket)
-    return joined.select(*rows.columns, (F.col("start") + F.col(name)).alias(name))
-
-
 def number_rows(
     rows: DataFrame, key: str, name: str, *, within: Sequence[str] = (), after: Sequence[str] = ()
 ) -> DataFrame:
     """Add column ``name``, which counts the rows from 0 by the ``after`` columns and then by ``key``.
 
-    The count starts anew for every ``within`` group. ``key`` must be an integer column without repeats,
-    and none of the named columns may hold nulls. The input is evaluated twice, once for the bucket
-    sizes alone, so materialise it first if it is costly.
+    The count starts anew for every ``within`` group. ``key`` must be an integer column without repeats in a
+    group, and none of the named columns may hold nulls. The input is evaluated twice, once for the bucket
+    sizes alone, so materialise it first if that is costly. A task of the result holds whole buckets.
     """
-    bucketed = rows.withColumn("bucket", key_bucket(key))
-    starts = bucket_starts(bucketed, within, [*after, "bucket"])
-    return number_in_buckets(bucketed, starts, [key], name).drop("bucket")
+    bucket = [*within, *after, "bucket"]
+    bucketed = rows.withColumn("bucket", F.shiftright(F.col(key).cast("bigint"), BUCKET_BITS))
+    starts = bucket_starts(bucketed.groupBy(*bucket).agg(F.count("*").alias("size")), within, [*after, "bucket"])
+    place = F.row_number().over(Window.partitionBy(*bucket).orderBy(key)) - 1
+    placed = cluster_by(bucketed, *bucket).withColumn(name, place).join(starts, bucket)
+    return placed.select(*rows.columns, (F.col("start") + F.col(name)).alias(name))

@@ -48,6 +48,11 @@ def in_shards(shards: Collection[int]) -> Column:
     return F.expr(f"shard IN ({', '.join(map(str, shards))})")
 
 
+def record_id() -> Column:
+    """An id made of ``shard`` and ``idx``: unique over all shards, and rising without gaps within one."""
+    return F.shiftleft(F.col("shard").cast("bigint"), 48) + F.col("idx")
+
+
 def split_name(shard: Column) -> Column:
     """``valid`` for a validation shard, else ``train``."""
     return F.when(shard.isin(*VALID_SHARDS), "valid").otherwise("train")

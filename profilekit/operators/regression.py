@@ -29,14 +29,13 @@ from profilekit.models.shapes import (
 from profilekit.operators.distribution import spread
 from profilekit.operators.records import in_shards, record_fault
 from profilekit.operators.sums import Summarise, collect_sums, sum_vectors
-from profilekit.sources.outputs import local_frame
 
 VectorOf = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Rows per matrix product, when a record is one case and when each of its levels is one.
 RECORD_BLOCK = 4096
 LEVEL_BLOCK = 64
-UNSOUND_KEY = -1
+UNSOUND_KEY = -2
 N_KERNEL_FEATURES = len(WINDOW_OFFSETS) * len(CHANNELS)
 COEFFICIENT_SCHEMA = "target_idx int, intercept double, coefficients array<double>, train_mse double, penalty double"
 
@@ -49,46 +48,43 @@ class RidgeModel(NamedTuple):
 
 
 def summarise_by_key(vector_of: VectorOf, block_size: int) -> Summarise:
-    """Apply ``vector_of`` to the ``x`` and ``targets`` of the records of each ``key``, block by block."""
+    """Apply ``vector_of`` to the ``x`` and ``targets`` of the records of each ``key``, block by block.
+
+    Records with ``UNSOUND_KEY`` are only counted.
+    """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
             for key in batch["key"].unique().to_pylist():
-                records = batch.filter(pc.equal(batch["key"], key))
-                if key == UNSOUND_KEY:
-                    yield key, np.array([len(records)], np.float64)
-                else:
-                    yield from ((key, vector_of(*record_matrices(block))) for block in blocks([records], block_size))
+                for block in blocks([batch.filter(pc.equal(batch["key"], key))], block_size):
+                    yield key, np.array([len(block)]) if key == UNSOUND_KEY else vector_of(*record_matrices(block))
 
     return summarise
 
 
-def sum_over_sets(
-    records: DataFrame, shard_sets: Mapping[str, Collection[int]], vector_of: VectorOf, block_size: int
-) -> tuple[dict[str, np.ndarray], int]:
-    """The sum of ``vector_of`` over the sound records of each set of shards, and the number of unsound ones.
+def record_moments(records: DataFrame, shard_sets: Mapping[str, Collection[int]]) -> tuple[dict[str, Moments], int]:
+    """The moments of the sound records of each set of shards that has any, and the number of unsound ones.
 
-    Sets may overlap. Shards that belong to the same sets are summed together, so every record is read and
-    multiplied once. A set without sound records is left out.
+    Sets may overlap. Shards that belong to the same sets share a key, so every record is read and
+    multiplied once.
     """
     shards = sorted(set().union(*shard_sets.values()))
-    memberships = {shard: tuple(name for name, chosen in shard_sets.items() if shard in chosen) for shard in shards}
-    kinds = sorted(set(memberships.values()))
-    keys = [kinds.index(memberships[shard]) if shard in memberships else 0 for shard in range(shards[-1] + 1)]
-    key = F.when(record_fault().isNull(), literal_array(keys, "int")[F.col("shard")]).otherwise(UNSOUND_KEY)
-    chosen = records.where(in_shards(shards))
-    if block_size < RECORD_BLOCK:
-        chosen = spread(chosen, "record_id")
-    sums = collect_sums(chosen.select(key.alias("key"), "x", "targets"), summarise_by_key(vector_of, block_size))
-    n_unsound = int(sums.pop(UNSOUND_KEY, [0])[0])
-    parts = {name: [total for kind, total in sums.items() if name in kinds[kind]] for name in shard_sets}
-    return {name: sum(totals) for name, totals in parts.items() if totals}, n_unsound
-
-
-def record_moments(records: DataFrame, shard_sets: Mapping[str, Collection[int]]) -> tuple[dict[str, Moments], int]:
-    """The moments from all inputs to all targets for each set of shards, and the number of unsound records."""
-    sums, n_unsound = sum_over_sets(records, shard_sets, Moments.vector_of, RECORD_BLOCK)
-    return {name: Moments.from_vector(total, N_INPUTS, N_TARGETS) for name, total in sums.items()}, n_unsound
+    sets_by_shard = [
+        tuple(name for name, chosen in shard_sets.items() if shard in chosen) for shard in range(shards[-1] + 1)
+    ]
+    sets_by_key = sorted(set(sets_by_shard))
+    shard_key = literal_array(map(sets_by_key.index, sets_by_shard), "int")[F.col("shard")]
+    key = F.when(record_fault().isNull(), shard_key).otherwise(UNSOUND_KEY)
+    keyed = records.where(in_shards(shards)).select(key.alias("key"), "x", "targets")
+
+    sums = collect_sums(keyed, summarise_by_key(Moments.vector_of, RECORD_BLOCK))
+    (n_unsound,) = sums.pop(UNSOUND_KEY, [0])
+    moments = {
+        name: Moments.from_vector(sum(parts), N_INPUTS, N_TARGETS)
+        for name in shard_sets
+        if (parts := [total for key, total in sums.items() if name in sets_by_key[key]])
+    }
+    return moments, int(n_unsound)
 
 
 def gram_rows(sound: DataFrame) -> DataFrame:
@@ -117,16 +113,15 @@ def _kernel_vector(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return Moments.vector_of(features, split_targets(targets)[0].reshape(-1, N_PROFILE_OUTPUTS))
 
 
-def kernel_moments(records: DataFrame, shards: Collection[int]) -> Moments | None:
+def kernel_moments(sound: DataFrame) -> Moments | None:
     """The moments from the channels in a window of levels to the six target profiles, if there are records."""
-    sums, _ = sum_over_sets(records, {"train": shards}, _kernel_vector, LEVEL_BLOCK)
-    return Moments.from_vector(sums["train"], N_KERNEL_FEATURES, N_PROFILE_OUTPUTS) if sums else None
+    keyed = spread(sound, "record_id").select(F.lit(0).alias("key"), "x", "targets")
+    sums = collect_sums(keyed, summarise_by_key(_kernel_vector, LEVEL_BLOCK))
+    return Moments.from_vector(sums[0], N_KERNEL_FEATURES, N_PROFILE_OUTPUTS) if sums else None
 
 
-def coefficient_table(spark: SparkSession, train: Moments | None, penalty: float) -> DataFrame:
-    """The ridge fit as a table with one row per target; it is empty without training moments."""
-    if train is None:
-        return local_frame(spark, [], COEFFICIENT_SCHEMA)
+def coefficient_table(spark: SparkSession, train: Moments, penalty: float) -> DataFrame:
+    """The ridge fit as a table with one row per target."""
     coefficients = train.ridge(penalty)
     table = {
         "target_idx": np.arange(N_TARGETS, dtype=np.int32),

@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from profilekit.functions.catalogue import N_MONTHS
 from profilekit.operators.distribution import cluster_by
 from profilekit.operators.samples import sample_columns, with_day, with_times
-from profilekit.operators.slabs import PROFILE_KEY, SLOTS, current_profiles, well_formed
+from profilekit.operators.slabs import SLOTS, classify, current_profiles, well_formed
 from profilekit.sources.outputs import collect_at_most
 from profilekit.sources.versioned import VersionedTable
 
 SCHEMA = """
     sim_month string, sim_hour string, hour_index int, col_id int, x array<double>, targets array<double>,
-    complete boolean, last_written_at timestamp, completed_by bigint, changed_by bigint,
-    profiles array<struct<
-        slot: int, first_load: bigint, load: bigint, written_at: timestamp, slab_id: bigint, vals: array<double>
-    >>
+    last_written_at timestamp, completed_by bigint, changed_by bigint,
+    profiles array<struct<slot: int, written_at: timestamp, slab_id: bigint, vals: array<double>>>
 """
 
 
@@ -36,35 +34,43 @@ class SampleTable:
         return not self._table.version
 
     def samples(self) -> DataFrame:
-        """The complete samples. ``completed_by`` and ``changed_by`` name the loads that last did so."""
-        return self._table.read().where("complete").drop("complete", "hour_index", "profiles")
+        """The complete samples, with the loads that they were ``completed_by`` and last ``changed_by``."""
+        return self._table.read().where("completed_by IS NOT NULL").drop("hour_index", "profiles")
 
     def merge(self, slabs: DataFrame, load: int) -> None:
         """Upsert the samples that the well-formed slabs belong to. ``load`` rises from merge to merge."""
-        hours = with_times(well_formed(slabs).select("hour_index").distinct())
-        months = [row.sim_month for row in collect_at_most(hours.select("sim_month").distinct(), N_MONTHS)]
+        touched = with_times(well_formed(classify(slabs))).select("sim_month").distinct()
+        months = [row.sim_month for row in collect_at_most(touched, N_MONTHS)]
         if not months:
             return
-        stored = self._table.read(months).select("hour_index", "col_id", F.inline("profiles"))
-        arrived = current_profiles(slabs).withColumns(dict.fromkeys(("first_load", "load"), F.lit(load)))
-        self._table.replace(_to_rows(cluster_by(with_day(stored.unionByName(arrived)), "day")))
+        stored = self._table.read(months).select("hour_index", "col_id", "profiles", "completed_by", "changed_by")
+        arrived = current_profiles(slabs).select(
+            "hour_index", "col_id", F.struct("slot", "written_at", "slab_id", "vals").alias("arrived")
+        )
+        both = with_day(stored.unionByName(arrived, allowMissingColumns=True))
+        self._table.replace(_merged(cluster_by(both, "day"), load))
 
 
-def _to_rows(profiles: DataFrame) -> DataFrame:
-    # A copy of a stored slab that comes again in a later load does not count as a change.
-    precedence = F.struct("written_at", "slab_id", -F.col("load"))
-    newest = F.max_by(F.struct("load", "written_at", "slab_id", "vals"), precedence)
-    samples = (
-        profiles.groupBy("day", *PROFILE_KEY)
-        .agg(F.min("first_load").alias("first_load"), newest.alias("newest"))
-        .groupBy("day", "hour_index", "col_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("slot", "first_load", "newest.*"))).alias("profiles"),
-            (F.count("*") == len(SLOTS)).alias("complete"),
-            F.max("newest.written_at").alias("last_written_at"),
-            F.max("first_load").alias("completed_by"),
-            F.max("newest.load").alias("changed_by"),
+def _merged(stored_and_arrived: DataFrame, load: int) -> DataFrame:
+    """The new row of each sample, from its one stored row and its at most 39 arrived profiles."""
+    gathered = stored_and_arrived.groupBy("day", "hour_index", "col_id").agg(
+        F.flatten(F.collect_list("profiles")).alias("stored"),
+        F.collect_list("arrived").alias("arrived"),
+        F.max("completed_by").alias("completed_by"),
+        F.max("changed_by").alias("changed_by"),
+    )
+    newest = F.filter("versions", lambda version, index: ~version.slot.eqNullSafe(F.get("versions", index + 1).slot))
+    complete, changed = F.array_size("profiles") == len(SLOTS), F.col("profiles.slab_id") != F.col("stored.slab_id")
+    merged = (
+        gathered.withColumn("versions", F.sort_array(F.concat("stored", "arrived")))
+        .withColumn("profiles", newest)
+        .withColumns(
+            {
+                "last_written_at": F.array_max("profiles.written_at"),
+                "completed_by": F.coalesce("completed_by", F.when(complete, load)),
+                "changed_by": F.when(changed, load).otherwise(F.col("changed_by")),
+                "strung": F.when(complete, F.flatten("profiles.vals")),
+            }
         )
-        .withColumn("strung", F.when(F.col("complete"), F.flatten("profiles.vals")))
     )
-    return with_times(samples).withColumns(sample_columns(F.col("strung")))
+    return with_times(merged).withColumns(sample_columns(F.col("strung")))

@@ -5,21 +5,23 @@ profiles and a model day at most 9,216 samples, however much of the input one mo
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.functions.aggregates import exact_mean, exact_std
-from profilekit.functions.catalogue import day_index, sim_hour, sim_month
+from profilekit.functions.catalogue import DAY_HOURS, N_HOURS, day_index, sim_hour, sim_month
 from profilekit.functions.columns import column_group
 from profilekit.functions.scaling import Scaling
 from profilekit.functions.vectors import count_equal, is_finite, literal_array, or_nan, or_zero, section
 from profilekit.layout import LEVELS, N_COLUMNS, N_INPUTS, STATE_PROFILES, STEP_SECONDS
 from profilekit.operators.chunks import deal
 from profilekit.operators.distribution import cluster_by
-from profilekit.operators.numbering import bucket_starts, number_in_buckets
-from profilekit.operators.records import SHARDS_PER_MONTH, first_monthly_shard
+from profilekit.operators.numbering import bucket_starts
+from profilekit.operators.records import SHARDS_PER_MONTH, first_monthly_shard, record_id
 from profilekit.operators.slabs import ALL_SLOTS_MASK, INPUT_SLOTS, SLOTS, covers, current_profiles
+from profilekit.sources.outputs import pin
 
 # Where things stand when the 39 profiles of a sample are strung together in slot order.
 INPUTS = range(N_INPUTS)
@@ -27,8 +29,10 @@ STATE_BEFORE = range(len(STATE_PROFILES) * LEVELS)
 STATE_AFTER = range(N_INPUTS, N_INPUTS + len(STATE_BEFORE))
 SCALARS_AFTER = range(STATE_AFTER.stop, N_COLUMNS)
 
+# Days with few samples are gathered into runs of about this many, so that they share their files.
+SAMPLES_PER_RUN = 1024
 GRID_RECORD_SCHEMA = (
-    "sim_hour string, col_id int, shard int, idx bigint, x array<float>, targets array<float>, "
+    "record_id bigint, sim_hour string, col_id int, shard int, idx bigint, x array<float>, targets array<float>, "
     "n_nan_before int, n_nan_after int"
 )
 
@@ -64,11 +68,9 @@ def with_times(rows: DataFrame) -> DataFrame:
     return hours.withColumn("sim_month", sim_month(F.col("sim_hour")))
 
 
-def assemble(slabs: DataFrame) -> DataFrame:
-    """One row per complete sample, with raw ``x`` and ``targets``, partitioned by ``day``."""
+def _gather(profiles: DataFrame, partitioning: Sequence[str] = ()) -> DataFrame:
     gathered = (
-        cluster_by(with_day(current_profiles(slabs)), "day")
-        .groupBy("day", "hour_index", "col_id")
+        profiles.groupBy(*partitioning, "hour_index", "col_id")
         .agg(F.collect_list(F.struct("slot", "vals")).alias("profiles"))
         .where(F.array_size("profiles") == len(SLOTS))
         .withColumn("strung", F.flatten(F.sort_array("profiles").vals))
@@ -76,6 +78,11 @@ def assemble(slabs: DataFrame) -> DataFrame:
     return with_times(gathered).withColumns(sample_columns(F.col("strung"))).drop("profiles", "strung")
 
 
+def assemble(slabs: DataFrame) -> DataFrame:
+    """One row per complete sample, with its time, ``col_id`` and raw ``x`` and ``targets``."""
+    return _gather(current_profiles(slabs))
+
+
 def state_tendencies(slabs: DataFrame) -> DataFrame:
     """The tendency of every state profile that has both sides, whether or not its sample is complete."""
     variable = F.col("slot") % len(INPUT_SLOTS)
@@ -94,28 +101,38 @@ def state_tendencies(slabs: DataFrame) -> DataFrame:
     )
 
 
-def complete_keys(coverage: DataFrame) -> DataFrame:
-    """The samples of a coverage table that are complete, with their ``day`` and ``sim_month``."""
-    return with_times(with_day(coverage.where(covers(ALL_SLOTS_MASK))))
+def complete_days(coverage: DataFrame) -> DataFrame:
+    """Every ``day`` that has complete samples, with their number as ``size`` and its ``sim_month``."""
+    complete = with_times(with_day(coverage.where(covers(ALL_SLOTS_MASK))))
+    return pin(complete.groupBy("sim_month", "day").agg(F.count("*").alias("size")), N_HOURS // DAY_HOURS)
 
 
-def grid_records(slabs: DataFrame, keys: DataFrame, scaling: Scaling) -> DataFrame:
-    """Standardise the complete samples and deal each month's to its two shards, by hour and grid column.
+def grid_records(slabs: DataFrame, days: DataFrame, scaling: Scaling) -> DataFrame:
+    """Standardise the complete samples of whole months, and deal each month's to its two shards in turn.
 
-    ``keys`` are the complete samples, known from slab coverage alone. They tell where each day starts in
-    its month, so the samples are numbered in the partitions where they were assembled. Every record also
-    says how many NaNs it held before and after cleaning.
+    ``days`` come from slab coverage alone and tell where each day starts in its month. So one shuffle, into
+    runs of neighbouring days, serves assembly, numbering and the write after it. Every record also says
+    how many NaNs it held before and after cleaning.
     """
-    starts = bucket_starts(keys, ["sim_month"], ["day"]).drop("sim_month")
-    scaled = assemble(slabs).withColumn("scaled", scaling.standardise(F.concat("x", "targets"))).drop("x", "targets")
+    year, month = (F.split_part("sim_month", F.lit("-"), F.lit(part)).cast("int") for part in (1, 2))
+    runs = bucket_starts(days, ["sim_month"], ["day"]).select(
+        "day",
+        "start",
+        first_monthly_shard(year, month).alias("first_shard"),
+        F.floor(F.col("start") / SAMPLES_PER_RUN).alias("run"),
+    )
+    profiles = cluster_by(with_day(current_profiles(slabs)).join(runs, "day"), "first_shard", "run")
+    in_day = Window.partitionBy(*runs.columns).orderBy("hour_index", "col_id")
     n_nan = count_equal("scaled", math.nan)
     cleaned = F.when(n_nan > 0, F.transform("scaled", or_zero)).otherwise(F.col("scaled")).cast("array<float>")
-    records = scaled.withColumns({"record": cleaned, "n_nan_before": n_nan}).drop("scaled")
-    year, month = (F.split_part("sim_month", F.lit("-"), F.lit(part)).cast("int") for part in (1, 2))
     return (
-        number_in_buckets(records, starts, ["hour_index", "col_id"], "place")
-        .withColumns(deal(F.col("place"), first_monthly_shard(year, month), SHARDS_PER_MONTH))
+        _gather(profiles, runs.columns)
+        .withColumn("scaled", scaling.standardise(F.concat("x", "targets")))
+        .withColumns({"record": cleaned, "n_nan_before": n_nan})
+        .withColumn("place", F.col("start") + F.row_number().over(in_day) - 1)
+        .withColumns(deal(F.col("place"), F.col("first_shard"), SHARDS_PER_MONTH))
         .select(
+            record_id().alias("record_id"),
             "sim_hour",
             "col_id",
             "shard",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.functions.catalogue import INPUT_SIDE, OUTPUT_SIDE, path_hour_index, path_side, sim_hour
-from profilekit.functions.vectors import explode_range, has_length, literal_array
+from profilekit.functions.vectors import computed_once, explode_range, has_length, literal_array
 from profilekit.layout import (
     GAS_PROFILES,
     GRID_COLUMNS,
@@ -53,19 +53,24 @@ def classify(slabs: DataFrame) -> DataFrame:
         .when(~on_grid.eqNullSafe(True), "bad_columns")
         .when(~has_length("vals", levels * n_cols), "bad_length")
     )
-    # As the output of a generator, the two are computed once and not again in every filter that uses them.
-    located = F.inline(F.array(F.struct(path_hour_index(path).alias("hour_index"), slot.alias("slot"))))
+    located = computed_once(F.struct(path_hour_index(path).alias("hour_index"), slot.alias("slot")))
     return slabs.select("*", located).withColumn("fault", fault)
 
 
-def well_formed(slabs: DataFrame) -> DataFrame:
-    """The slabs without a fault, with their ``hour_index`` and ``slot``."""
-    return classify(slabs).where("fault IS NULL").drop("fault")
+def slab_ledger(slabs: DataFrame) -> DataFrame:
+    """The classified slabs, stored without the values of well-formed ones: one scan serves many reports."""
+    kept_values = F.when(F.col("fault").isNotNull(), F.col("vals"))
+    return materialise(classify(slabs).withColumn("vals", kept_values), "slab-ledger")
 
 
-def malformed(slabs: DataFrame) -> DataFrame:
+def well_formed(classified: DataFrame) -> DataFrame:
+    """The slabs without a fault."""
+    return classified.where("fault IS NULL")
+
+
+def malformed(classified: DataFrame) -> DataFrame:
     """The other slabs, as they came, with their fault as ``verdict``."""
-    return classify(slabs).where("fault IS NOT NULL").select(*slabs.columns, F.col("fault").alias("verdict"))
+    return classified.where("fault IS NOT NULL").drop("hour_index", "slot").withColumnRenamed("fault", "verdict")
 
 
 def _per_grid_column(slabs: DataFrame) -> DataFrame:
@@ -83,37 +88,41 @@ def current_profiles(slabs: DataFrame) -> DataFrame:
     def grid_column(offset: Column) -> Column:
         return F.transform(F.sequence(offset, F.array_size(vals) - 1, n_cols), lambda index: vals[index])
 
-    transposed = F.when(n_cols == 1, F.array(vals)).otherwise(F.transform(F.sequence(F.lit(0), n_cols - 1), grid_column))
+    offsets = F.sequence(F.lit(0), n_cols - 1)
+    transposed = F.when(n_cols == 1, F.array(vals)).otherwise(F.transform(offsets, grid_column))
     profiles = (
-        well_formed(slabs)
+        well_formed(classify(slabs))
         .select("*", F.posexplode(transposed).alias("offset", "profile"))
         .selectExpr("hour_index", "first_col + offset AS col_id", "slot", "written_at", "slab_id", "profile AS vals")
     )
     return first_per_key(profiles, PROFILE_KEY, [F.desc("written_at"), F.desc("slab_id")])
 
 
-def slab_verdicts(slabs: DataFrame) -> DataFrame:
+def slab_verdicts(classified: DataFrame) -> DataFrame:
     """For every distinct slab its fault, or ``current`` or ``superseded``. No values are shuffled."""
-    described = classify(slabs).groupBy("slab_id", "fault", "hour_index", "slot", "first_col", "n_cols", "written_at")
-    distinct = materialise(described.agg(F.count("*").alias("n_copies")), "distinct-slabs")
-    supplied = (
-        _per_grid_column(distinct.where("fault IS NULL"))
+    suppliers = (
+        _per_grid_column(well_formed(classified))
         .groupBy(*PROFILE_KEY)
-        .agg(F.max(F.struct("written_at", "slab_id")).slab_id.alias("slab_id"))
-        .groupBy("slab_id")
-        .agg(F.count("*").cast("int").alias("n_current_cols"))
+        .agg(F.max(F.struct("written_at", "slab_id")).alias("newest"))
+        .selectExpr("newest.slab_id", "NULL AS fault", "true AS supplies")
     )
-    use = F.when(F.col("n_current_cols") > 0, "current").otherwise("superseded")
+    n_supplied = F.count_if("supplies")
+    use = F.when(n_supplied > 0, "current").otherwise("superseded")
     return (
-        distinct.join(supplied, "slab_id", "left")
-        .fillna(0, ["n_current_cols"])
-        .select("slab_id", F.coalesce("fault", use).alias("verdict"), "n_copies", "n_current_cols")
+        suppliers.union(classified.selectExpr("slab_id", "fault", "false"))
+        .groupBy("slab_id", "fault")
+        .agg(
+            F.coalesce("fault", use).alias("verdict"),
+            (F.count("*") - n_supplied).alias("n_copies"),
+            n_supplied.cast("int").alias("n_current_cols"),
+        )
+        .drop("fault")
     )
 
 
-def sample_coverage(slabs: DataFrame) -> DataFrame:
+def sample_coverage(classified: DataFrame) -> DataFrame:
     """For every hour and grid column that a well-formed slab covers, the mask of ``covered`` slots."""
-    covering = _per_grid_column(well_formed(slabs))
+    covering = _per_grid_column(well_formed(classified))
     return covering.groupBy("hour_index", "col_id").agg(F.expr("bit_or(shiftleft(1L, slot))").alias("covered"))
 
 

@@ -9,7 +9,7 @@ from profilekit.functions.scaling import Scaling
 from profilekit.functions.vectors import is_finite, pack
 from profilekit.layout import WATER, WATER_NAMES
 from profilekit.operators.cells import for_every
-from profilekit.operators.distribution import first_per_key, look_up
+from profilekit.operators.distribution import first_per_key, look_up, never_broadcast
 from profilekit.operators.evaluation import current_outputs, is_usable
 from profilekit.operators.numbering import number_rows
 from profilekit.operators.scoring import Predictor, pack_inputs, predict_targets, to_targets
@@ -45,7 +45,7 @@ def predict_for_template(template: DataFrame, test: DataFrame, scaling: Scaling,
 
 def fill_template(template: DataFrame, test: DataFrame, outputs: DataFrame, scaling: Scaling) -> DataFrame:
     """Every template row with the constrained logged prediction for its id, or a ``status`` that says why not."""
-    known = _first_of_each_id(_water(test)).join(_predictions(outputs).hint("merge"), "sample_id", "left")
+    known = _first_of_each_id(_water(test)).join(never_broadcast(_predictions(outputs)), "sample_id", "left")
     status = F.when(F.col("pred").isNull(), "no_output").otherwise("filled").alias("status")
     filled = _into_template(template, to_targets(known, scaling).select("sample_id", status, "targets"))
     return filled.fillna("no_test_row", ["status"]).select("row_id", "sample_id", "status", "targets")

@@ -1,33 +1,17 @@
-"""The epoch loop, with validation, keep-best and restart, and the learners that work from moments."""
+"""The epoch loop, with validation, keep-best and restart."""
 
-import itertools
 import logging
 import math
-from collections.abc import Collection, Iterator
-from functools import partial
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from profilekit.layout import N_OUTPUT_CHANNELS, N_TARGETS
-from profilekit.models.linear import ReadoutMoments
-from profilekit.models.networks import Network
-from profilekit.models.optimiser import Schedule, TrainingState, Weights, adam_step
-from profilekit.operators.batches import BATCH_SIZE, batches_in_shard_order
-from profilekit.operators.records import VALID_SHARDS, sound_records
-from profilekit.operators.regression import LEVEL_BLOCK, record_moments, summarise_by_key
-from profilekit.operators.sums import join_parts, sum_vectors
-from profilekit.sources.checkpoints import CheckpointFolder
-from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import write_table
+
+from profilekit.models.optimiser import TrainingState, Weights
+from profilekit.sources.checkpoints import Checkpoint, CheckpointFolder
+
+Errors = dict[str, float]
 
 HISTORY_PREFIX = "history_"
-BATCHES_PER_PAGE = 1024
-VALIDATION_KEY = -BATCHES_PER_PAGE
-# A target is solved once its squared gradient has shrunk by this factor; further steps would follow noise.
-SOLVED = 1e-20
 
 logger = logging.getLogger(__name__)
 
@@ -41,10 +25,27 @@ class Learner(Protocol):
     def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
         """The state after one more pass over all training records; epochs count from 1."""
 
-    def errors(self, weights: Weights) -> dict[str, float]:
+    def errors(self, weights: Weights) -> Errors:
         """Mean squared errors by name: ``val_mse``, if there are validation records, and any others."""
 
 
+def _with_history(state: TrainingState, history: list[Errors]) -> Weights:
+    series = {HISTORY_PREFIX + name: np.array([errors[name] for errors in history]) for name in history[0]}
+    return state.arrays() | series
+
+
+def _state_and_history(checkpoint: Checkpoint) -> tuple[TrainingState, list[Errors]]:
+    arrays = dict(checkpoint.arrays)
+    names = [name.removeprefix(HISTORY_PREFIX) for name in arrays if name.startswith(HISTORY_PREFIX)]
+    by_epoch = np.column_stack([arrays.pop(HISTORY_PREFIX + name) for name in names]).tolist()
+    return TrainingState.from_arrays(arrays), [dict(zip(names, errors, strict=True)) for errors in by_epoch]
+
+
+def _ends_at_its_lowest(history: list[Errors]) -> bool:
+    *earlier, last = (errors.get("val_mse", math.inf) for errors in history)
+    return last < min([math.inf, *earlier])
+
+
 def run_epochs(
     learner: Learner,
     state: TrainingState,
@@ -58,138 +59,18 @@ def run_epochs(
     An epoch is ``saved``, and its weights go to ``best_models``, if its validation error is the lowest so
     far. If ``states`` is given, every epoch leaves its state there and a new run goes on from the last.
     """
-    history: list[dict[str, float]] = []
+    history: list[Errors] = []
     if states and (stopped := states.newest()):
-        series = {
-            name.removeprefix(HISTORY_PREFIX): stopped.arrays.pop(name).tolist()
-            for name in list(stopped.arrays)
-            if name.startswith(HISTORY_PREFIX)
-        }
-        history = [dict(zip(series, errors, strict=True)) for errors in zip(*series.values(), strict=True)]
-        state = TrainingState.from_arrays(stopped.arrays)
-
+        state, history = _state_and_history(stopped)
     for epoch in epochs[len(history) :]:
         state = learner.train_epoch(state, epoch)
         history.append(learner.errors(state.weights))
         logger.info("epoch %d: %s", epoch, history[-1])
-        if best_models and _improved(history):
+        if best_models and _ends_at_its_lowest(history):
             best_models.save(epoch, state.weights)
         if states:
-            series = {HISTORY_PREFIX + name: np.array([errors[name] for errors in history]) for name in history[0]}
-            states.save(epoch, state.arrays() | series)
+            states.save(epoch, _with_history(state, history))
     return [
-        {"epoch": epoch, **history[index], "saved": _improved(history[: index + 1])}
+        {"epoch": epoch, **history[index], "saved": _ends_at_its_lowest(history[: index + 1])}
         for index, epoch in enumerate(epochs)
     ]
-
-
-def _improved(history: list[dict[str, float]]) -> bool:
-    *earlier, last = (errors.get("val_mse", math.inf) for errors in history)
-    return last < min([math.inf, *earlier])
-
-
-class LinearLearner:
-    """A linear map from all inputs to all targets, trained by conjugate gradients.
-
-    An epoch is one exact step on the error over all training records. That error and the validation
-    error follow from moments, so the records are scanned once, not once per epoch. Nothing is random.
-    """
-
-    def __init__(self, records: DataFrame, train_shards: Collection[int]):
-        moments, self.n_unsound = record_moments(records, {"train": train_shards, "valid": VALID_SHARDS})
-        self._train, self._valid = moments.get("train"), moments.get("valid")
-        self.n_train, self.n_valid = (part.count if part else 0 for part in (self._train, self._valid))
-        self._covariances = self._train.covariances() if self._train else None
-
-    def start(self) -> TrainingState:
-        """The model that predicts every target's training mean."""
-        downhill = self._covariances[1]
-        return self._state(np.zeros_like(downhill), downhill, downhill)
-
-    def _state(self, slopes: np.ndarray, downhill: np.ndarray, direction: np.ndarray) -> TrainingState:
-        weights = {"coefficients": self._train.with_intercept(slopes).ravel()}
-        return TrainingState(weights, {"downhill": downhill.ravel(), "direction": direction.ravel()})
-
-    def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
-        """Move every target's slopes to the minimum along its direction, and choose the next direction."""
-        among, with_targets = self._covariances
-        slopes = state.weights["coefficients"].reshape(-1, N_TARGETS)[:-1]
-        downhill, direction = (state.memory[name].reshape(-1, N_TARGETS) for name in ("downhill", "direction"))
-        dot = partial(np.einsum, "ij,ij->j")
-        bend = among @ direction
-        steepness, curvature = dot(downhill, downhill), dot(direction, bend)
-        unsolved = (steepness > SOLVED * dot(with_targets, with_targets)) & (curvature > 0)
-        step = np.divide(steepness, curvature, out=np.zeros(N_TARGETS), where=unsolved)
-        downhill = downhill - step * bend
-        carried = np.divide(dot(downhill, downhill), steepness, out=np.zeros(N_TARGETS), where=unsolved)
-        return self._state(slopes + step * direction, downhill, downhill + carried * direction)
-
-    def errors(self, weights: Weights) -> dict[str, float]:
-        """The validation error."""
-        return {"val_mse": self._valid.mse(weights["coefficients"].reshape(-1, N_TARGETS))}
-
-
-class HeadLearner:
-    """Adam on a network's head alone, over the training records in batches by shard and ``record_id``.
-
-    The head is linear, so one scan reduces each batch to its moments: some kilobytes in place of 15 MB.
-    Adam must take the batches one after another. It does so exactly, from the stored moments, of which
-    it holds one page at a time.
-    """
-
-    def __init__(
-        self,
-        records: DataFrame,
-        train_shards: Collection[int],
-        network: Network,
-        weights: Weights,
-        schedule: Schedule,
-        batch_size: int = BATCH_SIZE,
-    ):
-        def vector_of(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
-            return ReadoutMoments.vector_of(network.features(weights, x), targets)
-
-        train = batches_in_shard_order(sound_records(records, train_shards), batch_size)
-        valid = sound_records(records, VALID_SHARDS)
-        keyed = train.select(F.col("batch_id").alias("key"), "x", "targets").union(
-            valid.select(F.lit(VALIDATION_KEY), "x", "targets")
-        )
-        sums = sum_vectors(keyed, summarise_by_key(vector_of, LEVEL_BLOCK))
-        paged = sums.withColumn("page", F.floor(F.col("key") / BATCHES_PER_PAGE)).repartition("page")
-        self._pages = write_table(paged, work_folder(records.sparkSession, "batch-moments"), ["page"])
-        self._held: dict[int, list[np.ndarray]] = {}
-        self._schedule = schedule
-        self._moments = partial(ReadoutMoments.from_vector, n_features=weights["head_w"].size // N_OUTPUT_CHANNELS)
-
-        totals = {"val_mse": sum(self._page(VALIDATION_KEY // BATCHES_PER_PAGE)), "train_mse": sum(self._batches())}
-        self._sets = {name: self._moments(total) for name, total in totals.items() if np.ndim(total)}
-        self.n_valid, self.n_train = (self._sets[name].scalars.count if name in self._sets else 0 for name in totals)
-        self._n_batches = math.ceil(self.n_train / batch_size)
-
-    def _page(self, page: int) -> list[np.ndarray]:
-        if page not in self._held:
-            self._held = {page: list(join_parts(self._pages.where(F.col("page") == page).collect()).values())}
-        return self._held[page]
-
-    def _batches(self) -> Iterator[np.ndarray]:
-        for page in itertools.count():
-            vectors = self._page(page)
-            yield from vectors
-            if len(vectors) < BATCHES_PER_PAGE:
-                return
-
-    def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
-        """One Adam step per batch."""
-        for index, vector in enumerate(self._batches()):
-            gradient = self._moments(vector).mse_gradient(_head(state.weights))
-            rate = self._schedule.rate(epoch - 1 + index / self._n_batches)
-            state = adam_step(state, {"head_w": gradient[:-1].ravel(), "head_b": gradient[-1]}, rate)
-        return state
-
-    def errors(self, weights: Weights) -> dict[str, float]:
-        """The errors over all training and all validation records."""
-        return {name: moments.mse(_head(weights)) for name, moments in self._sets.items()}
-
-
-def _head(weights: Weights) -> np.ndarray:
-    return np.vstack([weights["head_w"].reshape(-1, N_OUTPUT_CHANNELS), weights["head_b"]], dtype=np.float64)

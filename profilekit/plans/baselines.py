@@ -9,6 +9,7 @@ from profilekit.layout import CHANNELS, WINDOW_OFFSETS
 from profilekit.models.linear import Moments
 from profilekit.operators.records import TRAIN_SHARDS_BY_MODE, VALID_SHARDS, train_shards
 from profilekit.operators.regression import (
+    COEFFICIENT_SCHEMA,
     coefficient_table,
     gram_rows,
     kernel_moments,
@@ -32,9 +33,15 @@ def gram_moments(spark: SparkSession, data_dir: str, *, train_mode: str = DEFAUL
     return gram_rows(read_sound_records(spark, data_dir, train_shards(train_mode)))
 
 
+def _save_no_model(spark: SparkSession, path: str) -> DataFrame:
+    return write_table(local_frame(spark, [], COEFFICIENT_SCHEMA), path)
+
+
 def _save_ridge(spark: SparkSession, data_dir: str, path: str, train_mode: str, penalty: float) -> DataFrame:
     moments, _ = record_moments(read_table(spark, data_dir, "shard_records"), {"train": train_shards(train_mode)})
-    return write_table(coefficient_table(spark, moments.get("train"), penalty), path)
+    if not moments:
+        return _save_no_model(spark, path)
+    return write_table(coefficient_table(spark, moments["train"], penalty), path)
 
 
 def fit_ridge_coefficients(
@@ -77,17 +84,21 @@ def _ridge_errors(train: Moments | None, valid: Moments | None, penalty: float)
     return {name: moments.mse(coefficients) for name, moments in (("train_mse", train), ("val_mse", valid)) if moments}
 
 
-def save_best_ridge(records: DataFrame, path: str, train_mode: str, penalties: Sequence[float] = PENALTIES) -> list[dict]:
+def save_best_ridge(
+    records: DataFrame, path: str, train_mode: str, penalties: Sequence[float] = PENALTIES
+) -> list[dict]:
     """Save the fit with the lowest validation error to ``path``, and return every penalty's errors.
 
     Without training or without validation records there are no candidates, and the table is empty.
     """
     moments, _ = record_moments(records, {"train": train_shards(train_mode), "valid": VALID_SHARDS})
     train, valid = moments.get("train"), moments.get("valid")
-    tried = [{"penalty": penalty, **_ridge_errors(train, valid, penalty)} for penalty in penalties if train and valid]
-    best = min(tried, key=lambda fit: (fit["val_mse"], fit["penalty"]), default=None)
-    winner = coefficient_table(records.sparkSession, train if best else None, best["penalty"] if best else 0.0)
-    write_table(winner, path)
+    if not (train and valid):
+        _save_no_model(records.sparkSession, path)
+        return []
+    tried = [{"penalty": penalty, **_ridge_errors(train, valid, penalty)} for penalty in penalties]
+    best = min(tried, key=lambda fit: (fit["val_mse"], fit["penalty"]))
+    write_table(coefficient_table(records.sparkSession, train, best["penalty"]), path)
     return [{**fit, "best": fit is best} for fit in tried]
 
 
@@ -125,7 +136,7 @@ def fit_level_kernel(
     spark: SparkSession, data_dir: str, *, train_mode: str = DEFAULT_MODE, penalty: float = KERNEL_PENALTY
 ) -> DataFrame:
     """Learn one convolution of width 4, shared by all levels, from the 25 channels to the six tendencies."""
-    moments = kernel_moments(read_table(spark, data_dir, "shard_records"), train_shards(train_mode))
+    moments = kernel_moments(read_sound_records(spark, data_dir, train_shards(train_mode)))
     rows = []
     if moments:
         coefficients = moments.ridge(penalty)

@@ -41,6 +41,6 @@ def ingest_test_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     ``out_dir/quarantine``. A rerun replaces both.
     """
     out_dir = out_dir or work_folder(spark, "ingest-test-csv")
-    ingested = deliveries.ingest(read_table(spark, data_dir, "csv_lines"), "test", strict=True)
+    ingested = deliveries.ingest(read_table(spark, data_dir, "csv_lines"), "test", strict=True, number_by_file=True)
     write_table(ingested.refused_files, f"{out_dir}/quarantine/test_files")
     return write_table(ingested.rows.withColumnRenamed("values", "x"), f"{out_dir}/test")

@@ -9,7 +9,15 @@ from profilekit.operators.scoring import linear_predictor
 from profilekit.operators.statistics import load_scaling, sample_weights
 from profilekit.plans.baselines import save_best_ridge
 from profilekit.plans.grid_shards import write_grid_shards
-from profilekit.plans.settings import DEFAULT_MODE, DEFAULT_TRIAL, predictions_path, ridge_path, submission_path
+from profilekit.plans.settings import (
+    DEFAULT_MODE,
+    DEFAULT_TRIAL,
+    blocks_path,
+    predictions_path,
+    ridge_path,
+    stats_path,
+    submission_path,
+)
 from profilekit.plans.submission import write_predictions
 from profilekit.plans.train_table import write_blocks, write_table_shards
 from profilekit.sources.files import work_folder
@@ -40,8 +48,8 @@ def train_to_submission(
     train, template, test = (read_table(spark, data_dir, name) for name in WIDE_INPUTS)
 
     table_inputs = fingerprint([train, template])
-    run_stage(spark, f"{out_dir}/blocks", table_inputs, lambda: write_blocks(train, template, out_dir))
-    stats = spark.read.parquet(f"{out_dir}/stats")
+    run_stage(spark, blocks_path(out_dir), table_inputs, lambda: write_blocks(train, template, out_dir))
+    stats = spark.read.parquet(stats_path(out_dir))
     records, model_inputs = write_table_shards(spark, out_dir, table_inputs), f"{table_inputs}-{train_mode}"
     if not set(shards) <= set(TABLE_SHARDS):
         slabs = read_table(spark, data_dir, "snapshot_slabs")

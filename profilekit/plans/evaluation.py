@@ -1,4 +1,4 @@
-"""Jobs that judge saved models and logged predictions on the validation shards."""
+"""Jobs that evaluate saved models and logged predictions on the validation shards."""
 
 from pyspark.sql import DataFrame, SparkSession
 

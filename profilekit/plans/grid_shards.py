@@ -10,31 +10,40 @@ from profilekit.functions.scaling import Scaling
 from profilekit.operators.blocks import table_records, to_blocks
 from profilekit.operators.chunks import SHARDS_PER_CHUNK, Chunking
 from profilekit.operators.records import N_ADDITIONAL_TABLE_SHARDS, source_name, split_name
-from profilekit.operators.samples import GRID_RECORD_SCHEMA, complete_keys, grid_records
-from profilekit.operators.slabs import incomplete_samples, malformed, sample_coverage
-from profilekit.operators.statistics import fit_stats, load_scaling, sample_weights
+from profilekit.operators.samples import GRID_RECORD_SCHEMA, complete_days, grid_records
+from profilekit.operators.slabs import classify, incomplete_samples, malformed, sample_coverage, slab_ledger
 from profilekit.plans.inputs import weighted_scaling
+from profilekit.plans.settings import shards_path
+from profilekit.plans.train_table import write_stats
 from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import collect_at_most, materialise, write_table
-from profilekit.sources.restart import ROWS_PER_WAVE, fingerprint, write_shards
-from profilekit.sources.tables import read_table
+from profilekit.sources.outputs import collect_at_most, write_table
+from profilekit.sources.restart import ROWS_PER_WAVE, fingerprint, run_stage, write_shards
+from profilekit.sources.tables import read_table, table_path
 
 
-def write_grid_shards(slabs: DataFrame, scaling: Scaling, out_dir: str, rows_per_wave: int = ROWS_PER_WAVE) -> DataFrame:
-    """Write ``grid_shards``, the quarantined slabs and the reports to ``out_dir``; returns the records."""
-    spark = slabs.sparkSession
-    write_table(malformed(slabs), f"{out_dir}/quarantine/slabs")
-    coverage = materialise(sample_coverage(slabs), "sample-coverage")
-    write_table(incomplete_samples(coverage), f"{out_dir}/reports/incomplete_samples")
-    keys = complete_keys(coverage)
+def write_grid_shards(
+    slabs: DataFrame, scaling: Scaling, out_dir: str, rows_per_wave: int = ROWS_PER_WAVE
+) -> DataFrame:
+    """Write the monthly shards, the quarantined slabs and the reports to ``out_dir``; returns the records."""
+    spark, inputs = slabs.sparkSession, fingerprint([slabs], scaling)
+    path, coverage_path = shards_path(out_dir, "grid"), f"{out_dir}/sample_coverage"
+
+    def check_slabs() -> None:
+        ledger = slab_ledger(slabs)
+        write_table(malformed(ledger), f"{out_dir}/quarantine/slabs")
+        coverage = write_table(sample_coverage(ledger), coverage_path)
+        write_table(incomplete_samples(coverage), f"{out_dir}/reports/incomplete_samples")
+
+    run_stage(spark, coverage_path, inputs, check_slabs)
+    days = complete_days(spark.read.parquet(coverage_path))
 
     def records_of(months: list[str]) -> DataFrame:
         of_months = slabs.where(F.col("folder").isin(folders_above(months)))
-        return grid_records(of_months, keys.where(F.col("sim_month").isin(months)), scaling)
+        return grid_records(of_months, days.where(F.col("sim_month").isin(months)), scaling)
 
-    sizes = dict(collect_at_most(keys.groupBy("sim_month").count(), N_MONTHS))
-    write_shards(spark, f"{out_dir}/grid_shards", fingerprint([slabs], scaling), sizes, records_of, rows_per_wave)
-    records = spark.read.schema(GRID_RECORD_SCHEMA).parquet(f"{out_dir}/grid_shards")
+    sizes = dict(collect_at_most(days.groupBy("sim_month").sum("size"), N_MONTHS))
+    write_shards(spark, path, inputs, sizes, records_of, rows_per_wave)
+    records = spark.read.schema(GRID_RECORD_SCHEMA).parquet(path)
     nan_counts = records.groupBy(sim_month(F.col("sim_hour")).alias("sim_month")).agg(
         *(F.sum(name).alias(name) for name in ("n_nan_before", "n_nan_after"))
     )
@@ -47,7 +56,7 @@ def build_grid_shards(
 ) -> DataFrame:
     """Standardise the complete snapshot samples with the saved statistics, and write two shards per month.
 
-    Beside ``grid_shards``, ``out_dir`` gets the malformed slabs, the incomplete samples and each month's
+    Beside the shards, ``out_dir`` gets the malformed slabs, the incomplete samples and each month's
     NaN counts. Progress is kept after about ``rows_per_wave`` rows; a restart skips finished months.
     """
     out_dir = out_dir or work_folder(spark, "build-grid-shards")
@@ -58,18 +67,18 @@ def build_grid_shards(
 def build_additional_training_set(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Build the enlarged training set: the first 28 table shards and all monthly shards, on one scaling.
 
-    The statistics come from the train table alone. They go to ``out_dir/additional/stats``, and the
-    records to ``out_dir/additional/records``, partitioned by split and shard.
+    The statistics come from the train table alone. They and the records, partitioned by split and shard,
+    go to ``out_dir/additional``, which the training jobs can take as their data folder.
     """
-    out_dir = out_dir or work_folder(spark, "build-additional-training-set")
+    folder = f"{out_dir or work_folder(spark, 'build-additional-training-set')}/additional"
     train, slabs = (read_table(spark, data_dir, name) for name in ("train_rows", "snapshot_slabs"))
-    chunking, weights = Chunking.of(train), sample_weights(read_table(spark, data_dir, "submission_template"))
-    scaling = load_scaling(write_table(fit_stats(train, chunking, weights), f"{out_dir}/additional/stats"), weights)
+    chunking = Chunking.of(train)
+    scaling = write_stats(train, chunking, read_table(spark, data_dir, "submission_template"), folder)
 
     blocks = to_blocks(train, chunking, scaling, math.ceil(N_ADDITIONAL_TABLE_SHARDS / SHARDS_PER_CHUNK))
     shard = F.col("shard")
     from_table = table_records(blocks).where(shard < N_ADDITIONAL_TABLE_SHARDS)
-    from_grid = grid_records(slabs, complete_keys(sample_coverage(slabs)), scaling)
+    from_grid = grid_records(slabs, complete_days(sample_coverage(classify(slabs))), scaling)
     columns = [shard, "idx", source_name(shard).alias("source"), split_name(shard).alias("split"), "x", "targets"]
     records = from_table.select(*columns).union(from_grid.select(*columns))
-    return write_table(records, f"{out_dir}/additional/records", ["split", "shard"])
+    return write_table(records, table_path(folder, "shard_records"), ["split", "shard"])

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.levels import add_mean, normalise, window_sum
-from profilekit.functions.vectors import pack
-from profilekit.layout import CHANNELS
+from profilekit.functions.vectors import computed_once
 from profilekit.models.networks import Network
 from profilekit.operators.distribution import spread
-from profilekit.operators.levels import by_channel, by_level, level_features
+from profilekit.operators.levels import by_channel, by_level, level_features, normalise_channels
 from profilekit.operators.scoring import newest_model
 from profilekit.plans.inputs import read_sound_records
 from profilekit.sources.tables import read_table
@@ -22,9 +21,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_sound_records(spark, data_dir).select("record_id", "x"), "record_id")
 
 
-def _fields_of(struct: Column) -> Column:
-    """The struct's fields as columns, with the struct computed once for all of them."""
-    return F.inline(F.array(struct))
+def _per_channel(spark: SparkSession, data_dir: str, of_profile: Column) -> DataFrame:
+    return by_channel(_inputs(spark, data_dir)).select("record_id", "channel", of_profile)
 
 
 def records_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,24 +32,22 @@ def records_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_level_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average every input channel over the levels, and add that mean back to each level."""
-    return by_channel(_inputs(spark, data_dir)).select("record_id", "channel", _fields_of(add_mean(F.col("profile"))))
+    return _per_channel(spark, data_dir, computed_once(add_mean(F.col("profile"))))
 
 
 def level_window_sum(spark: SparkSession, data_dir: str, *, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
     """Smooth every input channel with a zero-padded window from one level above to two levels below."""
-    smoothed = window_sum(F.col("profile"), weights)
-    return by_channel(_inputs(spark, data_dir)).select("record_id", "channel", smoothed.alias("vals"))
+    return _per_channel(spark, data_dir, window_sum("profile", weights).alias("vals"))
 
 
 def normalise_over_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise each channel of each record along its 60 levels, to mean 0 and unit variance."""
-    return by_channel(_inputs(spark, data_dir)).select("record_id", "channel", _fields_of(normalise(F.col("profile"))))
+    return _per_channel(spark, data_dir, computed_once(normalise(F.col("profile"))))
 
 
 def normalise_over_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the 25 channels at each level of each record, to mean 0 and unit variance."""
-    levels = by_level(_inputs(spark, data_dir)).withColumn("channels", pack([f"double({name})" for name in CHANNELS]))
-    return levels.select("record_id", "lev", _fields_of(normalise(F.col("channels"))))
+    return normalise_channels(by_level(_inputs(spark, data_dir)))
 
 
 def _saved_features(spark: SparkSession, data_dir: str, network: Network) -> DataFrame:

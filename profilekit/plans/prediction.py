@@ -47,7 +47,8 @@ def _rows_with_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_physical_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct logged predictions: high liquid water goes in full, and no step takes more than there is."""
     constrained = to_targets(_rows_with_outputs(spark, data_dir), saved_scaling(spark, data_dir))
-    return constrained.select("row_id", "sample_id", "targets", count_clamped("unconstrained", "water").alias("n_clamped"))
+    n_clamped = count_clamped("unconstrained", "water").alias("n_clamped")
+    return constrained.select("row_id", "sample_id", "targets", n_clamped)
 
 
 def count_constraint_hits(spark: SparkSession, data_dir: str) -> DataFrame:

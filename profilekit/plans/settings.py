@@ -1,7 +1,13 @@
-"""Settings that several jobs share."""
+"""Settings that several jobs share, and where they put things in their output folder.
+
+Statistics and shards are written as the tables ``saved_stats`` and ``shard_records``, so the output folder
+of the preparing jobs can be the data folder of the training and scoring jobs.
+"""
 
 import re
 
+from profilekit.sources.tables import table_path
+
 DEFAULT_TRIAL = "001"
 DEFAULT_MODE = "table"
 TRIAL_PATTERN = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -14,6 +20,21 @@ def check_trial(trial: str) -> str:
     return trial
 
 
+def stats_path(out_dir: str) -> str:
+    """Where the fitted statistics are kept."""
+    return table_path(out_dir, "saved_stats")
+
+
+def blocks_path(out_dir: str) -> str:
+    """Where the standardised blocks are kept."""
+    return f"{out_dir}/blocks"
+
+
+def shards_path(out_dir: str, source: str) -> str:
+    """Where the shards from one source, ``table`` or ``grid``, are kept."""
+    return f"{table_path(out_dir, 'shard_records')}/source={source}"
+
+
 def model_path(out_dir: str, trial: str) -> str:
     """Where a trial's best checkpoints are kept."""
     return f"{out_dir}/models/{check_trial(trial)}"

@@ -22,14 +22,14 @@ def validate_snapshot_slabs(spark: SparkSession, data_dir: str, *, out_dir: str
     The malformed ones are copied to ``out_dir/quarantine/slabs`` with their verdict.
     """
     out_dir = out_dir or work_folder(spark, "validate-snapshot-slabs")
-    arrived = read_table(spark, data_dir, "snapshot_slabs")
-    write_table(slabs.malformed(arrived), f"{out_dir}/quarantine/slabs")
-    return slabs.slab_verdicts(arrived)
+    ledger = slabs.slab_ledger(read_table(spark, data_dir, "snapshot_slabs"))
+    write_table(slabs.malformed(ledger), f"{out_dir}/quarantine/slabs")
+    return slabs.slab_verdicts(ledger)
 
 
 def snapshot_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per hour how many grid columns have all their variables, and which variables the others lack."""
-    return slabs.hour_coverage(slabs.sample_coverage(read_table(spark, data_dir, "snapshot_slabs")))
+    return slabs.hour_coverage(slabs.sample_coverage(slabs.classify(read_table(spark, data_dir, "snapshot_slabs"))))
 
 
 def transpose_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profilekit.functions.scaling import Scaling
 from profilekit.layout import N_TARGETS
 from profilekit.operators.blocks import BLOCK_SCHEMA, TABLE_RECORD_SCHEMA, by_group, table_records, to_blocks
 from profilekit.operators.chunks import N_CHUNKS, Chunking, chunk_length, deal_chunk
@@ -15,6 +16,7 @@ from profilekit.operators.statistics import (
     sample_weights,
     weight_disagreements,
 )
+from profilekit.plans.settings import blocks_path, shards_path, stats_path
 from profilekit.sources.files import work_folder, write_report
 from profilekit.sources.outputs import collect_at_most, pin, write_table
 from profilekit.sources.restart import ROWS_PER_WAVE, fingerprint, run_stage, write_shards
@@ -51,11 +53,18 @@ def refresh_target_stats(spark: SparkSession, data_dir: str, *, out_dir: str | N
     return stored.read()
 
 
+def write_stats(train: DataFrame, chunking: Chunking, template: DataFrame, out_dir: str) -> Scaling:
+    """Fit the statistics and write them to ``out_dir``; returns them as a scaling with the template's weights."""
+    weights = sample_weights(template)
+    stats = fit_stats(train, chunking, weights).withColumn("pos", F.col("pos").cast("bigint"))
+    return load_scaling(write_table(stats, stats_path(out_dir)), weights)
+
+
 def write_blocks(train: DataFrame, template: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``stats``, ``blocks`` and a report on the rows left over to ``out_dir``; returns the blocks."""
-    chunking, weights = Chunking.of(train), sample_weights(template)
-    stats = write_table(fit_stats(train, chunking, weights), f"{out_dir}/stats")
-    blocks = write_table(to_blocks(train, chunking, load_scaling(stats, weights)), f"{out_dir}/blocks", ["chunk"])
+    """Write the statistics, the blocks and a report on the rows left over to ``out_dir``; returns the blocks."""
+    chunking = Chunking.of(train)
+    scaling = write_stats(train, chunking, template, out_dir)
+    blocks = write_table(to_blocks(train, chunking, scaling), blocks_path(out_dir), ["chunk"])
     report = {
         "rows": chunking.n_rows,
         "rows_per_chunk": chunk_length(chunking.n_rows),
@@ -76,15 +85,15 @@ def standardise_train_table(spark: SparkSession, data_dir: str, *, out_dir: str
 
 
 def write_table_shards(spark: SparkSession, out_dir: str, inputs: str, rows_per_wave: int = ROWS_PER_WAVE) -> DataFrame:
-    """Turn the blocks in ``out_dir`` into ``table_shards``, skipping chunks finished for the same inputs."""
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{out_dir}/blocks")
+    """Turn the blocks in ``out_dir`` into shards, skipping chunks finished for the same inputs."""
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(blocks_path(out_dir))
     sizes = dict(collect_at_most(blocks.groupBy("chunk").count(), N_CHUNKS))
 
     def records_of(chunks: list[int]) -> DataFrame:
         return table_records(blocks.where(F.col("chunk").isin(chunks)))
 
-    write_shards(spark, f"{out_dir}/table_shards", inputs, sizes, records_of, rows_per_wave)
-    return spark.read.schema(TABLE_RECORD_SCHEMA).parquet(f"{out_dir}/table_shards")
+    write_shards(spark, shards_path(out_dir, "table"), inputs, sizes, records_of, rows_per_wave)
+    return spark.read.schema(TABLE_RECORD_SCHEMA).parquet(shards_path(out_dir, "table"))
 
 
 def build_table_shards(
@@ -98,9 +107,10 @@ def build_table_shards(
     out_dir = out_dir or work_folder(spark, "build-table-shards")
     train, template = (read_table(spark, data_dir, name) for name in ("train_rows", "submission_template"))
     inputs = fingerprint([train, template])
-    run_stage(spark, f"{out_dir}/blocks", inputs, lambda: write_blocks(train, template, out_dir))
+    run_stage(spark, blocks_path(out_dir), inputs, lambda: write_blocks(train, template, out_dir))
+    records = write_table_shards(spark, out_dir, inputs, rows_per_wave)
     name = F.format_string("train_data_%03d", "shard").alias("shard_name")
-    return write_table_shards(spark, out_dir, inputs, rows_per_wave).select("row_id", "shard", "idx", name, "x", "targets")
+    return records.select("row_id", "shard", "idx", name, "x", "targets")
 
 
 def assign_chunks_and_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,17 @@ Whenever the validation error improves, the weights are added to ``out_dir/model
 checkpoint there is the best one.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.models.networks import Network
 from profilekit.models.optimiser import Schedule, start_adam
 from profilekit.operators.batches import BATCH_SIZE, SEED
+from profilekit.operators.linear_training import HeadLearner, LinearLearner
 from profilekit.operators.network_training import NetworkLearner, Workers
 from profilekit.operators.records import train_shards
 from profilekit.operators.scoring import newest_model
-from profilekit.operators.training import HeadLearner, LinearLearner, run_epochs
+from profilekit.operators.training import run_epochs
 from profilekit.plans.inputs import read_models
 from profilekit.plans.settings import DEFAULT_MODE, DEFAULT_TRIAL, check_trial, model_path
 from profilekit.sources.checkpoints import CheckpointFolder
@@ -24,12 +23,21 @@ from profilekit.sources.outputs import local_frame
 from profilekit.sources.restart import fingerprint
 from profilekit.sources.tables import read_table
 
-HISTORY_TYPES = {"epoch": "int", "train_records": "bigint", "valid_records": "bigint", "saved": "boolean"}
+BEST_MODEL_HISTORY = """
+    epoch int, train_records bigint, valid_records bigint, baseline_mse double, val_mse double, saved boolean
+"""
+LEVEL_MAP_HISTORY = "epoch int, learning_rate double, train_mse double, val_mse double"
+NETWORK_HISTORY = """
+    epoch int, train_records bigint, valid_records bigint, learning_rate double, val_mse double, saved boolean
+"""
+RESUMED_HISTORY = """
+    epoch int, learning_rate double, start_train_mse double, start_val_mse double,
+    train_mse double, val_mse double, saved boolean
+"""
 
 
-def _history(spark: SparkSession, epochs: list[dict], schedule: Schedule, columns: Sequence[str], **facts) -> DataFrame:
-    rows = [{**epoch, "learning_rate": schedule.rate(epoch["epoch"] - 1), **facts} for epoch in epochs]
-    return local_frame(spark, rows, ", ".join(f"{name} {HISTORY_TYPES.get(name, 'double')}" for name in columns))
+def _with_rates(history: list[dict], schedule: Schedule, **facts: float) -> list[dict]:
+    return [{**epoch, "learning_rate": schedule.rate(epoch["epoch"] - 1), **facts} for epoch in history]
 
 
 def _state_folder(records: DataFrame, out_dir: str, trial: str, *settings: object) -> CheckpointFolder:
@@ -57,12 +65,12 @@ def train_best_model(
     learner = LinearLearner(read_table(spark, data_dir, "shard_records"), train_shards(train_mode))
     facts = {"train_records": learner.n_train, "valid_records": learner.n_valid}
     write_report(spark, f"{out_dir}/reports/records_{trial}.json", {**facts, "unsound_records": learner.n_unsound})
-    history = []
-    if learner.n_train and learner.n_valid:
-        facts["baseline_mse"] = learner.errors(learner.start().weights)["val_mse"]
-        history = run_epochs(learner, learner.start(), range(1, epochs + 1), best_models=best_models)
-    schema = "epoch int, train_records bigint, valid_records bigint, baseline_mse double, val_mse double, saved boolean"
-    return local_frame(spark, [epoch | facts for epoch in history], schema)
+    if not (learner.n_train and learner.n_valid):
+        return local_frame(spark, [], BEST_MODEL_HISTORY)
+    start = learner.start()
+    facts["baseline_mse"] = learner.errors(start.weights)["val_mse"]
+    history = run_epochs(learner, start, range(1, epochs + 1), best_models=best_models)
+    return local_frame(spark, [epoch | facts for epoch in history], BEST_MODEL_HISTORY)
 
 
 def train_level_map_adam(
@@ -86,9 +94,10 @@ def train_level_map_adam(
     states = _state_folder(records, out_dir, trial, network, train_mode, batch_size)
     weights = {name: np.zeros(values.size) for name, values in network.initial_weights(SEED).items()}
     learner = HeadLearner(records, shards, network, weights, schedule, batch_size)
-    epochs = range(1, min(stop_after, schedule.epochs) + 1 if learner.n_train else 1)
-    history = run_epochs(learner, start_adam(weights), epochs, states=states)
-    return _history(spark, history, schedule, ("epoch", "learning_rate", "train_mse", "val_mse"))
+    if not learner.n_train:
+        return local_frame(spark, [], LEVEL_MAP_HISTORY)
+    history = run_epochs(learner, start_adam(weights), schedule.epochs_between(0, stop_after), states=states)
+    return local_frame(spark, _with_rates(history, schedule), LEVEL_MAP_HISTORY)
 
 
 def train_full_network(
@@ -118,10 +127,12 @@ def train_full_network(
     states = _state_folder(records, out_dir, trial, network, train_mode, worker_batch_size, seed)
     best_models = CheckpointFolder(spark, model_path(out_dir, trial), trial)
     learner = NetworkLearner(records, shards, network, schedule, crew)
-    epochs = range(1, min(stop_after, schedule.epochs) + 1 if learner.n_train and learner.n_valid else 1)
-    history = run_epochs(learner, start_adam(network.initial_weights(seed)), epochs, best_models=best_models, states=states)
-    columns = ("epoch", "train_records", "valid_records", "learning_rate", "val_mse", "saved")
-    return _history(spark, history, schedule, columns, train_records=learner.n_train, valid_records=learner.n_valid)
+    if not (learner.n_train and learner.n_valid):
+        return local_frame(spark, [], NETWORK_HISTORY)
+    start, epochs = start_adam(network.initial_weights(seed)), schedule.epochs_between(0, stop_after)
+    history = run_epochs(learner, start, epochs, best_models=best_models, states=states)
+    rows = _with_rates(history, schedule, train_records=learner.n_train, valid_records=learner.n_valid)
+    return local_frame(spark, rows, NETWORK_HISTORY)
 
 
 def resume_training(
@@ -153,9 +164,9 @@ def resume_training(
         learner = NetworkLearner(records, shards, network, schedule, crew, score_training_set=True)
     else:
         learner = HeadLearner(records, shards, network, loaded.arrays, schedule)
-    last_epoch = min(stop_after, schedule.epochs) if learner.n_train and learner.n_valid else 0
-    start = {f"start_{name}": error for name, error in learner.errors(loaded.arrays).items()}
-    epochs = range(loaded.trained_epochs + 1, last_epoch + 1)
+    if not (learner.n_train and learner.n_valid):
+        return local_frame(spark, [], RESUMED_HISTORY)
+    at_start = {f"start_{name}": error for name, error in learner.errors(loaded.arrays).items()}
+    epochs = schedule.epochs_between(loaded.trained_epochs, stop_after)
     history = run_epochs(learner, start_adam(loaded.arrays), epochs, best_models=best_models)
-    columns = ("epoch", "learning_rate", "start_train_mse", "start_val_mse", "train_mse", "val_mse", "saved")
-    return _history(spark, history, schedule, columns, **start)
+    return local_frame(spark, _with_rates(history, schedule, **at_start), RESUMED_HISTORY)

@@ -11,6 +11,10 @@ WIDE_ROW_SETTINGS = {
     # A sample takes 7 KB and a full slab 184 KB, so batches of the default length are too large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    # Code generated for 900 columns is slow to compile, and the default cache is too small to keep it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Up to this many shard folders are listed directly, without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Noting the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -54,24 +54,21 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, location = _locate(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.write(content)
-
-
 def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a new file that readers see whole or not at all: it is written hidden, then renamed."""
-    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"{path} exists already; is another job writing to the same folder?")
-    _write_bytes(spark, draft, content)
-    if not file_system.rename(_locate(spark, draft)[1], location):
+    draft = location.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(content)
+    if not file_system.rename(draft, location):
         raise OSError(f"could not rename {draft} to {path}")
 
 
 def write_report(spark: SparkSession, path: str, facts: dict) -> None:
     """Log a few figures about a run and store them as JSON beside its output."""
     logger.info("%s: %s", path, facts)
-    _write_bytes(spark, path, json.dumps(facts, indent=2).encode())
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(facts, indent=2).encode())

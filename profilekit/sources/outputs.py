@@ -1,6 +1,6 @@
 """Writing tables, and moving results of bounded size between Spark and Python."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -35,7 +35,7 @@ def collect_at_most(frame: DataFrame, max_rows: int) -> list[Row]:
     return rows
 
 
-def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. They are sent as Arrow, so reading them starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
@@ -43,5 +43,4 @@ def local_frame(spark: SparkSession, rows: Sequence[Mapping], schema: StructType
 
 def pin(frame: DataFrame, max_rows: int) -> DataFrame:
     """Compute a small result once, so that using it several times does not repeat the scan behind it."""
-    rows = [row.asDict() for row in collect_at_most(frame, max_rows)]
-    return local_frame(frame.sparkSession, rows, frame.schema)
+    return local_frame(frame.sparkSession, map(Row.asDict, collect_at_most(frame, max_rows)), frame.schema)

@@ -91,7 +91,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     if name in WIDE_TABLES.values():
         return check_columns(spark.read.parquet(path), name)
-    return spark.read.schema(table_schema(name)).parquet(path)
+    return spark.read.schema(table_schema(name)).parquet(path).select(*COLUMN_TYPES[name])
 
 
 def read_sample_ids(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

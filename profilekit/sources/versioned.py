@@ -56,3 +56,8 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Rewrite the table with ``rows`` in place of the stored rows that have the same keys."""
         self.replace(self.read().join(rows, list(keys), "left_anti").unionByName(rows))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions that the table no longer reads, for a retention job to remove."""
+        in_use = set(self._folders.values())
+        return [f"{self._path}/version={version}" for version in range(1, self.version) if version not in in_use]

@@ -5,21 +5,16 @@ A micro-batch reads and rewrites only the partitions that it touches, and the ne
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from profilekit.operators.evaluation import RUN, newest_per_key, record_mse, validation_pairs
+from profilekit.operators.evaluation import validation_pairs
+from profilekit.operators.loss_table import LossTable
 from profilekit.operators.sample_table import SampleTable
-from profilekit.operators.slabs import malformed
+from profilekit.operators.slabs import classify, malformed
 from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import collect_at_most, materialise, write_table
+from profilekit.sources.outputs import write_table
 from profilekit.sources.tables import read_stream, read_table
-from profilekit.sources.versioned import VersionedTable
 from profilekit.streaming.runner import FILES_PER_BATCH, update_table
 
-SHARE_SCHEMA = "trial string, epoch int, record_id bigint, written_at timestamp, output_id bigint, record_mse double"
-LOSS_SCHEMA = "trial string, epoch int, n_records bigint, val_mse double, last_written_at timestamp"
-SHARE_PARTITIONS = 256
-
 
 def stream_assemble_grid_rows(
     spark: SparkSession,
@@ -38,7 +33,7 @@ def stream_assemble_grid_rows(
     table = SampleTable(spark, path)
 
     def update(slabs: DataFrame, batch_id: int) -> None:
-        write_table(malformed(slabs), f"{out_dir}/quarantine/streamed_slabs/batch={batch_id}")
+        write_table(malformed(classify(slabs)), f"{out_dir}/quarantine/streamed_slabs/batch={batch_id}")
         table.merge(slabs, batch_id)
 
     update_table(read_stream(spark, data_dir, "snapshot_slabs", files_per_batch), path, update, "append", every)
@@ -53,30 +48,9 @@ def stream_validation_loss(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each trial's validation loss per epoch up to date while predictions are logged and retried.
-
-    Every record's share of the loss is stored as one number, so that a newer retry can replace it.
-    """
+    """Keep each trial's validation loss per epoch up to date while predictions are logged and retried."""
     path = f"{out_dir or work_folder(spark, 'stream-validation-loss')}/validation_loss"
-    losses = VersionedTable(spark, path, LOSS_SCHEMA)
-    shares = VersionedTable(spark, f"{path}_shares", f"{SHARE_SCHEMA}, part bigint", partition_by="part")
-    records = read_table(spark, data_dir, "shard_records")
-
-    def update(outputs: DataFrame, _: int) -> None:
-        scored = validation_pairs(outputs, records).withColumns(
-            {"record_mse": record_mse(), "part": F.pmod(F.xxhash64(*RUN), SHARE_PARTITIONS)}
-        )
-        arrived = materialise(scored.select(*shares.columns), "loss-shares")
-        touched = [row.part for row in collect_at_most(arrived.select("part").distinct(), SHARE_PARTITIONS)]
-        if not touched:
-            return
-        shares.replace(newest_per_key(shares.read(touched).unionByName(arrived), [*RUN, "record_id"]))
-        totals = shares.read(touched).groupBy(*RUN).agg(
-            F.count("*").alias("n_records"),
-            F.avg("record_mse").alias("val_mse"),
-            F.max("written_at").alias("last_written_at"),
-        )
-        losses.upsert(totals, RUN)
-
-    update_table(read_stream(spark, data_dir, "valid_outputs", files_per_batch), path, update, "append", every)
-    return losses.read()
+    table, records = LossTable(spark, path), read_table(spark, data_dir, "shard_records")
+    arriving = read_stream(spark, data_dir, "valid_outputs", files_per_batch)
+    update_table(arriving, path, lambda outputs, _: table.merge(validation_pairs(outputs, records)), "append", every)
+    return table.losses()

@@ -217,11 +217,12 @@ class Tables:
     def profiles(self, before=None) -> dict[tuple, tuple[dict, list]]:
         """The current slab and values by hour, side, variable and grid column."""
         slabs = [slab for slab in self.well_formed_slabs if before is None or slab["written_at"] < before]
-        return {
-            (slab["hour"], slab["side"], slab["var_name"], slab["first_col"] + k): (slab, slab["vals"][k :: slab["n_cols"]])
-            for slab in sorted(slabs, key=lambda slab: (slab["written_at"], slab["slab_id"]))
-            for k in range(slab["n_cols"])
-        }
+        current = {}
+        for slab in sorted(slabs, key=lambda slab: (slab["written_at"], slab["slab_id"])):
+            for offset in range(slab["n_cols"]):
+                key = slab["hour"], slab["side"], slab["var_name"], slab["first_col"] + offset
+                current[key] = slab, slab["vals"][offset :: slab["n_cols"]]
+        return current
 
     @ieee
     def samples(self, before=None) -> dict[tuple[str, int], tuple]:
@@ -257,7 +258,8 @@ class Tables:
     def cases(self, shards=TRAIN_SHARDS["table"]) -> tuple[np.ndarray, np.ndarray]:
         """The inputs and targets of the sound records of some shards."""
         chosen = [record for record in self.sound if record["shard"] in shards]
-        return tuple(numbers([record[name] for record in chosen]).reshape(-1, n) for name, n in (("x", 556), ("targets", 368)))
+        x, targets = (numbers([record[name] for record in chosen]) for name in ("x", "targets"))
+        return x.reshape(-1, 556), targets.reshape(-1, 368)
 
     def current_outputs(self, name: str, *keys: str) -> dict[tuple, dict]:
         ordered = sorted(self.rows(name), key=lambda row: (row["written_at"], row["output_id"]))

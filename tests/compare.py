@@ -2,12 +2,13 @@
 
 import csv
 import json
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 FLOAT_TOLERANCE = {"rtol": 1e-6, "atol": 1e-6}
 EXACT = {"rtol": 0, "atol": 0}
@@ -95,3 +96,16 @@ def assert_quantiles(estimates, fractions, values: np.ndarray) -> None:
         assert estimate in values
         assert (values < estimate).sum() <= (fraction + 0.002) * len(values) + 1
         assert (values <= estimate).sum() >= (fraction - 0.002) * len(values) - 1
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict):
+    """Change some settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

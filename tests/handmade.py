@@ -159,8 +159,9 @@ def shard_records() -> list[dict]:
     return records
 
 
-def _logged(rng, keys: list[dict], centre) -> list[dict]:
+def _logged(seed: int, keys: list[dict], centre) -> list[dict]:
     """An output for each key, then retries that are newer, tied, stale or unusable, and some copies."""
+    rng = np.random.default_rng(seed)
 
     def output(key: dict, minutes: int) -> dict:
         return {**key, "pred": (centre(key) + rng.normal(0, 0.6, 368)).tolist(), "written_at": may(20, minutes)}
@@ -182,14 +183,14 @@ def valid_outputs() -> list[dict]:
         for record_id in [*list(targets)[:count], shard_records()[40]["record_id"], -5, None]
     ]
     keys.append({"trial": "only strays", "epoch": 1, "record_id": -5})
-    rows = _logged(np.random.default_rng(8), keys, lambda key: np.nan_to_num(targets.get(key["record_id"], 0), neginf=0))
+    rows = _logged(8, keys, lambda key: np.nan_to_num(targets.get(key["record_id"], 0), neginf=0))
     perfect = {"trial": "a", "record_id": 0, "pred": targets[0], "written_at": may(21)}
     return rows + [{"output_id": 1000 + epoch, "epoch": epoch, **perfect} for epoch in (7, 8)]
 
 
 def logged_predictions() -> list[dict]:
     sample_ids = [*(f"test_{index}" for index in range(10)), "TEST_4", "", "unknown", None]
-    rows = _logged(np.random.default_rng(9), [{"sample_id": sample_id} for sample_id in sample_ids], lambda _: -0.5)
+    rows = _logged(9, [{"sample_id": sample_id} for sample_id in sample_ids], lambda _: -0.5)
     return [*rows, {"output_id": 999, "sample_id": "test_10", "pred": [NAN] * 368, "written_at": may(20)}]
 
 
@@ -265,7 +266,11 @@ STRAY_PATHS = [
 
 def archive_files() -> list[dict]:
     paired = ["0003-01-01-03600", "0004-02-28-79200", "0004-03-01-03600", "0006-12-31-82800", "0009-01-31-82800"]
-    rows = [(snapshot_path(hour, side), 10, may(1, 50 * n + 25 * (side == "mlo"))) for n, hour in enumerate(paired) for side in VARIABLES]
+    rows = [
+        (snapshot_path(hour, side), 10, may(1, 50 * n + 25 * (side == "mlo")))
+        for n, hour in enumerate(paired)
+        for side in VARIABLES
+    ]
     rows += [(path, 10, may(2)) for path in STRAY_PATHS]
     rows += [
         (snapshot_path("0003-01-01-03600", "mli"), 0, may(1, -600)),

@@ -3,8 +3,10 @@
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from profilekit.layout import NAMES_BY_KIND
+from profilekit.operators import distribution
 from profilekit.plans import deliveries
 from tests.brute_force import grouped
 from tests.compare import EXACT, assert_rows
@@ -35,15 +37,17 @@ def reasons(path):
 
 
 def test_good_train_lines_are_typed_and_numbered_across_files(spark, tables):
-    lines = [(name, *line) for name, lines in accepted_files(tables, "train") for line in lines if is_good(line[1], 924)]
+    good = [(name, *line) for name, lines in accepted_files(tables, "train") for line in lines if is_good(line[1], 924)]
     expected = [
         (line_id, name, row_no, fields[0] or None, typed(fields[1:557]), typed(fields[557:]))
-        for row_no, (name, line_id, fields) in enumerate(lines)
+        for row_no, (name, line_id, fields) in enumerate(good)
     ]
     assert_rows(deliveries.ingest_train_csv(spark, tables.folder), expected, **EXACT)
 
 
-def test_one_bad_line_refuses_a_whole_test_file(spark, tables):
+@pytest.mark.parametrize("broadcast_limit", [distribution.MAX_BROADCAST_KEYS, 0])
+def test_one_bad_line_refuses_a_whole_test_file(spark, tables, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_KEYS", broadcast_limit)
     files = {name: [line for line in lines if line[1] != [""]] for name, lines in accepted_files(tables, "test")}
     expected = [
         (line_id, name, row_no, fields[0] or None, typed(fields[1:]))

@@ -1,4 +1,4 @@
-"""Judging saved models and logged predictions."""
+"""Evaluating saved models and logged predictions."""
 
 import numpy as np
 import pytest
@@ -20,14 +20,17 @@ def test_saved_models_are_ranked_by_validation_error(spark, tables, monkeypatch,
     models, (x, targets) = tables.rows("saved_models"), tables.cases(range(8))
     errors = {model["model_id"]: model_mse(model, x, targets) for model in models if len(x)}
     ranks = {model_id: rank for rank, model_id in enumerate(sorted(errors, key=errors.get), 1)}
-    expected = [(m["model_id"], m["trial"], len(x), errors.get(m["model_id"]), ranks.get(m["model_id"])) for m in models]
+    trials = {model["model_id"]: model["trial"] for model in models}
+    expected = [(key, trial, len(x), errors.get(key), ranks.get(key)) for key, trial in trials.items()]
     assert_rows(evaluation.rank_saved_models(spark, tables.folder), expected)
 
 
 def test_epochs_are_marked_as_keep_best_would_save_them(spark, tables):
     losses = {run: (stacked(pairs, "error") ** 2).mean() for run, pairs in sorted(tables.pairs.items())}
     saved = [
-        run for run in losses if all(losses[run] < losses[other] for other in losses if other[0] == run[0] and other < run)
+        run
+        for run in losses
+        if all(losses[run] < losses[other] for other in losses if other[0] == run[0] and other < run)
     ]
     n_valid = len(tables.cases(range(8))[0])
     expected = [
@@ -40,7 +43,8 @@ def test_epochs_are_marked_as_keep_best_would_save_them(spark, tables):
 def test_skill_is_measured_per_target(spark, tables):
     expected = []
     for run, pairs in tables.pairs.items():
-        for index, (errors, truth) in enumerate(zip(stacked(pairs, "error").T, stacked(pairs, "targets").T, strict=True)):
+        by_target = zip(stacked(pairs, "error").T, stacked(pairs, "targets").T, strict=True)
+        for index, (errors, truth) in enumerate(by_target):
             mse = (errors**2).mean()
             r2 = 1 - mse / truth.var() if np.ptp(truth) else None
             expected.append((*run, index, TARGET_NAMES[index], len(pairs), errors.mean(), mse, r2))

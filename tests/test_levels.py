@@ -14,7 +14,9 @@ LEVEL_SCHEMA = "record_id bigint, lev int, channels array<double>"
 
 def per_record(tables, rows_of_record):
     return [
-        (record["record_id"], index, *row) for record in tables.sound for index, row in enumerate(rows_of_record(record["x"]))
+        (record["record_id"], index, *row)
+        for record in tables.sound
+        for index, row in enumerate(rows_of_record(record["x"]))
     ]
 
 
@@ -37,7 +39,8 @@ def test_the_window_is_padded_with_zeros(spark, tables):
     def smoothed(x):
         return sum(weight * shifted(profile(x), offset) for offset, weight in enumerate((0.1, 0.4, 0.3, 0.2), -1))
 
-    assert_rows(levels.level_window_sum(spark, tables.folder), per_record(tables, lambda x: zip(smoothed(x).T)), key=2, **EXACT)
+    expected = per_record(tables, lambda x: zip(smoothed(x).T))
+    assert_rows(levels.level_window_sum(spark, tables.folder), expected, key=2, **EXACT)
 
 
 def test_channels_are_normalised_along_the_levels(spark, tables):

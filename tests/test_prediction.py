@@ -37,7 +37,8 @@ def test_the_newest_model_scores_every_test_row(spark, tables):
 
 
 def test_another_predictor_can_take_the_models_place(spark, odd_tables):
-    expected = [(*ids, 2 * x[:368] if np.isfinite(x).all() else [NAN] * 368) for *ids, x in standardised_rows(odd_tables)]
+    rows = standardised_rows(odd_tables)
+    expected = [(*ids, 2 * x[:368] if np.isfinite(x).all() else [NAN] * 368) for *ids, x in rows]
     assert_rows(prediction.score_saved_model(spark, odd_tables.folder, predictor=lambda x: 2 * x[:, :368]), expected)
 
 
@@ -49,8 +50,9 @@ def test_a_predictor_gets_batches_of_bounded_size(spark):
 
 def test_a_model_with_cut_weights_is_refused(spark, tmp_path):
     cut = [model | {"conv_w": model["conv_w"][:-1]} for model in handmade.saved_models()]
+    folder = handmade.write_tables(tmp_path, "test_rows", "saved_stats", saved_models=cut)
     with pytest.raises(ValueError, match="conv_w must hold 16384 finite weights"):
-        prediction.score_saved_model(spark, handmade.write_tables(tmp_path, "test_rows", "saved_stats", saved_models=cut))
+        prediction.score_saved_model(spark, folder)
 
 
 def test_current_outputs_are_brought_back_to_physical_units(spark, tables):
@@ -93,6 +95,6 @@ def test_the_clamp_and_the_override_on_hand_worked_cases(spark):
     for case, (water, predicted, clamped) in enumerate(water_prediction_clamped):
         overridden = NAN if water is None else -water / 1200
         rows.append((case, [water] * 180, [predicted] * 368))
-        expected.append((case, [predicted] * 60 + [clamped] * 72 + [overridden] * 16 + [clamped] * 92 + [predicted] * 128))
+        expected.append((case, np.repeat([predicted, clamped, overridden, clamped, predicted], [60, 72, 16, 92, 128])))
     frame = spark.createDataFrame(rows, "case int, water array<double>, targets array<double>")
     assert_rows(frame.select("case", constrain("targets", "water")), expected)

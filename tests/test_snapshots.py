@@ -33,9 +33,10 @@ def expected_grid_shards(tables):
 def expected_upsert(tables):
     stored_first = tables.samples(before=LATE_FROM)
     changed = {(key[0], key[3]) for key, (slab, _) in tables.profiles().items() if slab["written_at"] >= LATE_FROM}
+    outcomes = {key: "updated" if key in changed else "kept" for key in stored_first}
     return [
-        (*key, "inserted" if key not in stored_first else "updated" if key in changed else "kept", at, *np.split(raw, [556]))
-        for key, (raw, at) in tables.samples().items()
+        (*key, outcomes.get(key, "inserted"), written_at, raw[:556], raw[556:])
+        for key, (raw, written_at) in tables.samples().items()
     ]
 
 
@@ -116,12 +117,12 @@ def test_a_restart_skips_finished_months_and_everything_set_aside_is_reported(sp
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(grid_shards, "grid_records", stop_after(1, grid_records))
         grid_shards.build_grid_shards(spark, odd_tables.folder, out_dir=out_dir, rows_per_wave=1)
-    finished = data_files(f"{out_dir}/grid_shards")
+    finished = data_files(f"{out_dir}/shard_records.parquet")
     assert {file.parent.name for file in finished} == {"shard=301", "shard=302"}
 
     records = grid_shards.build_grid_shards(spark, odd_tables.folder, out_dir=out_dir)
     assert_rows(records, expected_grid_shards(odd_tables), key=2, **EXACT)
-    assert finished < data_files(f"{out_dir}/grid_shards")
+    assert finished < data_files(f"{out_dir}/shard_records.parquet")
 
     verdicts = Counter(pq.read_table(f"{out_dir}/quarantine/slabs")["verdict"].to_pylist())
     assert set(verdicts) == {"bad_path", "bad_variable", "bad_columns", "bad_length"}
@@ -144,6 +145,6 @@ def test_the_enlarged_set_puts_both_sources_on_the_train_tables_scaling(spark, t
     ]
     built = grid_shards.build_additional_training_set(spark, tables.folder, out_dir=out_dir)
     assert_rows(built, expected, key=2, **FLOAT_TOLERANCE)
-    assert len(pq.read_table(f"{out_dir}/additional/stats")) == 924
-    folders = {file.parts[-3:-1] for file in data_files(f"{out_dir}/additional/records")}
+    assert len(pq.read_table(f"{out_dir}/additional/saved_stats.parquet")) == 924
+    folders = {file.parts[-3:-1] for file in data_files(f"{out_dir}/additional/shard_records.parquet")}
     assert folders == {(f"split={row[3]}", f"shard={row[0]}") for row in expected}

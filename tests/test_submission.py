@@ -27,11 +27,13 @@ def assert_file_matches(result, folder):
 
 
 def expected_from_raw_tables(tables, mode="table"):
-    records = [record[1:] for record in tables.table_records] + [record[2:] for record in tables.grid_records(tables.fitted)]
-    train, valid = (
-        np.hsplit(numbers([v for shard, _, v in records if shard in shards and np.isfinite(v).all()]).reshape(-1, 924), [556])
-        for shards in (TRAIN_SHARDS[mode], range(8))
-    )
+    records = [record[-3:] for record in tables.table_records + tables.grid_records(tables.fitted)]
+
+    def cases(shards):
+        sound = [values for shard, _, values in records if shard in shards and np.isfinite(values).all()]
+        return np.hsplit(numbers(sound).reshape(-1, 924), [556])
+
+    train, valid = cases(TRAIN_SHARDS[mode]), cases(range(8))
     if not (len(train[0]) and len(valid[0])):
         return []
     penalty = min((0.001, 0.01, 0.1, 1, 10), key=lambda penalty: linear_mse(ridge(*train, penalty), *valid))
@@ -53,7 +55,8 @@ def scorable_tables(tmp_path):
     names = [*(f"state_t_{level}" for level in range(9)), "pbuf_SOLIN", "pbuf_LHFLX", "pbuf_ozone_24"]
     names += [name for name in TARGET_NAMES if name.startswith("ptend_t") or name == "ptend_q0001_4"]
     train = [row | {name: rng.normal() for name in names} for row in handmade.train_rows()]
-    return Tables(handmade.write_tables(tmp_path, "test_rows", "submission_template", "snapshot_slabs", train_rows=train))
+    unchanged = ("test_rows", "submission_template", "snapshot_slabs")
+    return Tables(handmade.write_tables(tmp_path, *unchanged, train_rows=train))
 
 
 def test_the_saved_model_fills_the_template(spark, tables, out_dir):

@@ -3,7 +3,6 @@
 import math
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -59,7 +58,7 @@ def test_blocks_hold_the_standardised_groups_and_a_rerun_doubles_nothing(spark,
     train_table.standardise_train_table(spark, tables.folder, out_dir=out_dir)
     blocks = train_table.standardise_train_table(spark, tables.folder, out_dir=out_dir)
     assert_rows(blocks, expected, key=2, **FLOAT_TOLERANCE)
-    assert len(pq.read_table(f"{out_dir}/stats")) == 924
+    assert len(pq.read_table(f"{out_dir}/saved_stats.parquet")) == 924
     left_over = len(tables.train) - len(tables.table_records)
     assert read_report(f"{out_dir}/reports/chunks.json")["rows_past_last_chunk"] == left_over
 
@@ -75,7 +74,7 @@ def test_a_restart_skips_finished_chunks_until_the_input_changes(spark, odd_tabl
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         patch.setattr(train_table, "table_records", stop_in_the_second_wave)
         train_table.build_table_shards(spark, odd_tables.folder, out_dir=out_dir, rows_per_wave=60)
-    shards = Path(out_dir, "table_shards")
+    shards = Path(out_dir, "shard_records.parquet", "source=table")
     finished = data_files(f"{out_dir}/blocks") | set(shards.glob("shard=*/part-*"))
     assert len(list(shards.glob("shard=*"))) == 50
 

@@ -9,8 +9,9 @@ import pytest
 
 from profilekit.models.networks import Network
 from profilekit.models.optimiser import Schedule, adam_step, start_adam
-from profilekit.operators import training as training_operators
+from profilekit.operators import linear_training
 from profilekit.operators.network_training import NetworkLearner, Workers
+from profilekit.operators.training import run_epochs
 from profilekit.plans import evaluation, prediction, training
 from profilekit.sources import checkpoints
 from profilekit.sources.tables import read_table
@@ -102,7 +103,7 @@ def test_a_stopped_run_of_several_batches_goes_on_to_the_same_result(spark, odd_
 
 
 def test_batch_moments_are_paged_in_order_and_validation_may_be_missing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(training_operators, "BATCHES_PER_PAGE", 3)
+    monkeypatch.setattr(linear_training, "BATCHES_PER_PAGE", 3)
     tables = Tables(handmade.write_tables(tmp_path, shard_records=handmade.learnable_records([60, 9] * 6)))
     result = training.train_level_map_adam(spark, tables.folder, batch_size=2, stop_after=3)
     assert_rows(result, list(adam_on_the_records(tables, 2))[:3])
@@ -116,7 +117,8 @@ def assert_resumed(tables, rows, loaded, last_epoch, folder):
     assert rows[-1].train_mse < rows[-1].start_train_mse
     assert_keeps_best(rows)
     kept, best = newest_checkpoint(folder), min(rows, key=lambda row: row.val_mse)
-    assert (kept["trial"], kept["trained_epochs"]) == (loaded["trial"], best.epoch) and kept["model_id"] > loaded["model_id"]
+    assert (kept["trial"], kept["trained_epochs"]) == (loaded["trial"], best.epoch)
+    assert kept["model_id"] > loaded["model_id"]
     assert (best.train_mse, best.val_mse) == pytest.approx((model_mse(kept, *train), model_mse(kept, *valid)))
     return kept
 
@@ -160,7 +162,7 @@ def test_averaged_workers_learn_nearly_as_much_as_one_with_all_their_records(spa
 
     def first_and_last_error(workers):
         learner = NetworkLearner(read_table(spark, folder, "shard_records"), [8], network, schedule, workers)
-        history = training_operators.run_epochs(learner, start_adam(network.initial_weights(1)), range(1, 3))
+        history = run_epochs(learner, start_adam(network.initial_weights(1)), range(1, 3))
         return learner.errors(network.initial_weights(1))["val_mse"], history[-1]["val_mse"]
 
     untrained, alone = first_and_last_error(Workers(1, batch_size=16))
@@ -190,7 +192,8 @@ def test_the_full_network_trains_goes_on_exactly_and_scores_the_test_table(spark
 
 
 @pytest.mark.parametrize(
-    "job", [training.train_best_model, training.train_level_map_adam, training.train_full_network, training.resume_training]
+    "job",
+    [training.train_best_model, training.train_level_map_adam, training.train_full_network, training.resume_training],
 )
 def test_an_unknown_mode_is_refused(spark, odd_tables, job):
     with pytest.raises(ValueError, match="unknown training mode"):
