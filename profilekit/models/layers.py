@@ -148,7 +148,8 @@ class Layers:
         """While training, zero a random share of the values and scale the others up."""
         if not (self._training and share):
             return x
-        kept = (self._training.random(x.value.shape, np.float32) >= share) * np.float32(1 / (1 - share))
+        draws = self._training.integers(1 << 16, size=x.value.shape, dtype=np.uint16)
+        kept = (draws >= int(share * (1 << 16))).astype(np.float32) / (1 - share)
         return self._emit(x.value * kept, (x,), lambda gradient: (gradient * kept,))
 
     def add(self, left: Signal, right: Signal) -> Signal:

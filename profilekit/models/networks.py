@@ -17,6 +17,9 @@ HIDDEN_WIDTHS = (256, 128)
 ATTENTION_HEADS = 2
 KEY_SIZES = (64, 64, 16, 16, 64, 64, 16, 16, 64, 64)
 DROPOUT = 0.15
+# The head and the last layer of each residual branch start this much smaller than the others. At full size
+# the deep network spends its first dozens of steps predicting little more than the mean.
+SMALL_START = 0.1
 
 # Records go through the layers this many at a time, so that their activations stay in the CPU cache.
 RECORDS_PER_PASS = 8
@@ -44,7 +47,7 @@ def _deep_block(layers: Layers, x: Signal, name: str, mix: Callable, dropout: fl
     for depth, width in enumerate(HIDDEN_WIDTHS):
         hidden = layers.norm(mix(hidden, f"{name}_{depth}", width), f"{name}_{depth}")
         hidden = layers.dropout(layers.activate(hidden), dropout)
-    return _close_block(layers, x, mix(hidden, name, WIDTH), name)
+    return _close_block(layers, x, mix(hidden, f"{name}_out", WIDTH), name)
 
 
 def _convolution_and_attention(layers: Layers, channels: Signal) -> Signal:
@@ -77,6 +80,7 @@ class _NewLayers(Layers):
     def weight(self, name: str, shape: tuple[int, ...]) -> Signal:
         if len(shape) == 2:
             values = self._random.uniform(-1, 1, math.prod(shape)) * math.sqrt(6 / sum(shape))
+            values *= SMALL_START if name.endswith(("_out_w", "head_w")) else 1
         else:
             values = np.ones(shape) if name.endswith("_gain") else np.zeros(shape)
         return self.weights.setdefault(name, Signal(values.astype(np.float32)))

@@ -4,7 +4,7 @@ The log may grow without limit and repeat one path endlessly. It is first reduce
 one row per catalogue hour; everything after that is bounded by the catalogue.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.catalogue import (
@@ -17,10 +17,12 @@ from profilekit.functions.catalogue import (
     sim_hour,
     sim_month,
 )
-from profilekit.functions.vectors import computed_once
+from profilekit.functions.vectors import computed_once, literal_array
 from profilekit.operators.numbering import number_rows
 from profilekit.sources.outputs import materialise
 
+FILE_COLUMNS = ("file_path", "sim_hour", "side", "fetch_order")
+
 
 def _catalogue_rows(log: DataFrame) -> DataFrame:
     path = F.col("file_path")
@@ -28,8 +30,19 @@ def _catalogue_rows(log: DataFrame) -> DataFrame:
     return log.select("*", computed_once(located))
 
 
-def _hours(log: DataFrame) -> DataFrame:
-    return log.sparkSession.range(N_HOURS).select(F.col("id").cast("int").alias("hour_index"))
+def _hours(spark: SparkSession) -> DataFrame:
+    return spark.range(N_HOURS).select(F.col("id").cast("int").alias("hour_index"))
+
+
+def _files(hours: DataFrame) -> DataFrame:
+    """Two rows per hour, with each file's ``side``, ``fetch_order``, ``sim_hour`` and ``file_path``."""
+    hour_index = F.col("hour_index")
+    return (
+        hours.withColumn("sim_hour", sim_hour(hour_index))
+        .select("*", F.posexplode(literal_array(SIDES, "string")).alias("side_no", "side"))
+        .withColumn("fetch_order", hour_index * len(SIDES) + F.col("side_no"))
+        .withColumn("file_path", catalogue_path(F.col("sim_hour"), F.col("side")))
+    )
 
 
 def hour_status(log: DataFrame) -> DataFrame:
@@ -39,27 +52,21 @@ def hour_status(log: DataFrame) -> DataFrame:
         *(F.max(F.when(F.col("side") == side, fetched)).alias(side) for side in SIDES)
     )
     status = {side: F.when(F.col(side), "present").when(~F.col(side), "failed").otherwise("absent") for side in SIDES}
-    return _hours(log).join(F.broadcast(logged), "hour_index", "left").withColumns(status)
+    return _hours(log.sparkSession).join(F.broadcast(logged), "hour_index", "left").withColumns(status)
 
 
-def fetch_plan(log: DataFrame) -> DataFrame:
-    """Every catalogue file in fetch order, with its status and, unless present, its place in the queue."""
-    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("status")) for side in SIDES))
-    files = (
-        hour_status(log)
-        .select("hour_index", F.posexplode(sides).alias("side_no", "file"))
-        .select("hour_index", "file.*", (F.col("hour_index") * len(SIDES) + F.col("side_no")).alias("fetch_order"))
-        .withColumn("queued", F.col("status") != "present")
-    )
-    numbered = number_rows(materialise(files, "file-status"), "fetch_order", "place", within=["queued"])
-    return numbered.withColumn("sim_hour", sim_hour(F.col("hour_index"))).select(
-        catalogue_path(F.col("sim_hour"), F.col("side")).alias("file_path"),
-        "sim_hour",
-        "side",
-        "fetch_order",
-        "status",
-        F.when(F.col("queued"), F.col("place").cast("int")).alias("queue_pos"),
-    )
+def fetch_queue(log: DataFrame) -> DataFrame:
+    """The catalogue files that are not present, with their ``status``, numbered by ``queue_pos`` in fetch order."""
+    files = _files(hour_status(log)).withColumn("status", F.array(*SIDES)[F.col("side_no")])
+    pending = materialise(files.where("status != 'present'").select(*FILE_COLUMNS, "status"), "pending-files")
+    return number_rows(pending, "fetch_order", "queue_pos")
+
+
+def fetch_plan(queue: DataFrame) -> DataFrame:
+    """Every catalogue file with its status and, unless it is present, its place in the queue."""
+    queued = queue.select("fetch_order", "status", F.col("queue_pos").cast("int"))
+    files = _files(_hours(queue.sparkSession)).join(F.broadcast(queued), "fetch_order", "left")
+    return files.fillna("present", ["status"]).select(*FILE_COLUMNS, "status", "queue_pos")
 
 
 def parsed_paths(log: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from profilekit.functions.csv_text import (
     split_fields,
 )
 from profilekit.layout import NAMES_BY_KIND
-from profilekit.operators.distribution import attach_facts
+from profilekit.operators.distribution import attach_facts, cluster_by
 from profilekit.operators.numbering import number_rows
 from profilekit.sources.outputs import materialise
 
@@ -37,24 +37,29 @@ class Ingested(NamedTuple):
 
 def header_report(lines: DataFrame) -> DataFrame:
     """One row per file, saying how its first line differs from the header that its kind requires."""
-    fields, expected = F.col("fields"), F.col("expected")
+    fields, expected, unknown = F.col("fields"), F.col("expected"), F.col("unknown")
+    n_repeated = F.array_size(fields) - F.array_size(F.array_distinct(fields))
+    # Counting field by field is slow, and only needed if an unknown name might occur twice.
+    unknown_fields = F.when(F.col("n_repeated") == 0, unknown).otherwise(
+        F.filter(fields, lambda field: F.array_contains(unknown, field))
+    )
     differs = F.zip_with(fields, expected, lambda found, wanted: ~found.eqNullSafe(wanted))
-    unknown = F.array_except(fields, expected)
     files = lines.groupBy("file_name").agg(
-        split_fields(header_content(F.min_by("line_text", "line_id"))).alias("fields"),
-        (F.count("*") - 1).alias("n_data_lines"),
+        F.min_by("line_text", "line_id").alias("header"), (F.count("*") - 1).alias("n_data_lines")
     )
     return (
-        files.withColumn("kind", file_kind(F.col("file_name")))
+        cluster_by(files, "file_name", "header")
+        .withColumn("kind", file_kind(F.col("file_name")))
+        .withColumn("fields", split_fields(header_content(F.col("header"))))
         .withColumn("expected", expected_fields(F.col("kind")))
-        .withColumn("unknown", unknown)
+        .withColumns({"unknown": F.array_except(fields, expected), "n_repeated": n_repeated})
         .select(
             "file_name",
             "kind",
             F.array_size(fields).alias("n_fields"),
             F.array_size(F.array_except(expected, fields)).alias("n_missing"),
-            _occurrences(F.col("unknown"), fields).alias("n_unknown"),
-            (F.array_size(fields) - F.array_size(F.array_distinct(fields))).alias("n_repeated"),
+            F.array_size(unknown_fields).alias("n_unknown"),
+            "n_repeated",
             F.when(fields != expected, F.array_position(differs, True) - 1).cast("int").alias("first_difference"),
             (fields == expected).alias("accepted"),
             "n_data_lines",
@@ -62,11 +67,6 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(names: Column, fields: Column) -> Column:
-    found = F.filter(fields, lambda field: F.array_contains(names, field))
-    return F.when(F.array_size(names) == 0, 0).otherwise(F.array_size(found))
-
-
 def _line_verdicts(lines: DataFrame, kinds: Collection[str]) -> DataFrame:
     """A narrow stored table that says of each line whether it is a right header, blank, or faulty."""
     kind, text = file_kind(F.col("file_name")), F.col("line_text")

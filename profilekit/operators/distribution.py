@@ -10,7 +10,7 @@ from profilekit.functions.vectors import explode_range, literal_array
 from profilekit.sources.outputs import local_frame
 
 MAX_BROADCAST_KEYS = 50_000
-ROWS_PER_SALT = 5_000
+ROWS_PER_SALT = 1_000
 MAX_SALTED_KEYS = 1_000
 MAX_SALTS = 100_000
 
@@ -70,8 +70,9 @@ def cluster_by(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan out by a unique key if it would leave most cores idle; large scans stay as they are."""
+    """Before costly work, share a small scan out by a unique key; large scans stay as they are.
+
+    A scan with no more partitions than cores is small, and may well have all its rows in one row group.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.select(key).rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, key)
+    return rows if rows.select(key).rdd.getNumPartitions() > cores else rows.repartition(cores, key)

@@ -17,8 +17,7 @@ from profilekit.operators.batches import BATCH_SIZE, batches_in_shard_order
 from profilekit.operators.records import VALID_SHARDS, sound_records
 from profilekit.operators.regression import LEVEL_BLOCK, record_moments, summarise_by_key
 from profilekit.operators.sums import join_parts, sum_vectors
-from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import write_table
+from profilekit.sources.outputs import materialise
 
 BATCHES_PER_PAGE = 1024
 # The validation records are summed as one more batch, which lies alone on the page before the first.
@@ -73,7 +72,7 @@ class _BatchSums:
 
     def __init__(self, sums: DataFrame):
         paged = sums.withColumn("page", F.floor(F.col("key") / BATCHES_PER_PAGE)).repartition("page")
-        self._table = write_table(paged, work_folder(sums.sparkSession, "batch-moments"), ["page"])
+        self._table = materialise(paged, "batch-moments", ["page"])
         self._held: dict[int, list[np.ndarray]] = {}
 
     def page(self, number: int) -> list[np.ndarray]:

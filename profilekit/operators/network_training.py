@@ -25,8 +25,7 @@ from profilekit.operators.batches import SEED
 from profilekit.operators.records import VALID_SHARDS, sound_records
 from profilekit.operators.scoring import in_single_precision, mean_squared_errors
 from profilekit.operators.sums import collect_sums
-from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import collect_at_most, write_table
+from profilekit.sources.outputs import collect_at_most, materialise
 
 
 @dataclass(frozen=True)
@@ -101,8 +100,7 @@ class NetworkLearner:
         if n_slices > 1:
             # Stored by slice, so that an epoch reads every record once and not once per slice.
             sliced = train.withColumn("slice", F.pmod(F.xxhash64("record_id", F.lit(workers.seed)), n_slices))
-            folder = work_folder(records.sparkSession, "training-slices")
-            self._slices = write_table(sliced.hint("rebalance", "slice"), folder, ["slice"])
+            self._slices = materialise(sliced.hint("rebalance", "slice"), "training-slices", ["slice"])
             self._slice_sizes = dict(collect_at_most(self._slices.groupBy("slice").count(), n_slices))
 
     def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:

@@ -14,9 +14,8 @@ def plan_archive_fetch(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     The queue is written in order to ``out_dir/fetch_queue``, in place of an earlier one.
     """
     out_dir = out_dir or work_folder(spark, "plan-archive-fetch")
-    plan = archive.fetch_plan(read_table(spark, data_dir, "archive_files"))
-    write_table(plan.where("queue_pos IS NOT NULL").orderBy("queue_pos"), f"{out_dir}/fetch_queue")
-    return plan
+    queue = archive.fetch_queue(read_table(spark, data_dir, "archive_files"))
+    return archive.fetch_plan(write_table(queue.orderBy("queue_pos"), f"{out_dir}/fetch_queue"))
 
 
 def parse_archive_paths(spark: SparkSession, data_dir: str) -> DataFrame:

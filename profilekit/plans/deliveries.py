@@ -23,8 +23,8 @@ def report_csv_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_train_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Convert the delivered train files into one typed table with a row number that has no gaps.
 
-    The table goes to ``out_dir/train``; files with a wrong header and bad lines go to
-    ``out_dir/quarantine`` with a reason. A rerun replaces all of them.
+    Lines are read against the 925 columns that the layout declares. The table goes to ``out_dir/train``; files
+    with a wrong header and bad lines go to ``out_dir/quarantine`` with a reason. A rerun replaces them all.
     """
     out_dir = out_dir or work_folder(spark, "ingest-train-csv")
     ingested = deliveries.ingest(read_table(spark, data_dir, "csv_lines"), "train", strict=False)
@@ -37,8 +37,8 @@ def ingest_train_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None
 def ingest_test_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load the delivered test files strictly: every row must be predicted, so one bad line refuses its file.
 
-    The table goes to ``out_dir/test``, and the refused files with their first fault to
-    ``out_dir/quarantine``. A rerun replaces both.
+    Lines are read against the 557 columns that the layout declares. The table goes to ``out_dir/test``, and
+    the refused files with their first fault to ``out_dir/quarantine``. A rerun replaces both.
     """
     out_dir = out_dir or work_folder(spark, "ingest-test-csv")
     ingested = deliveries.ingest(read_table(spark, data_dir, "csv_lines"), "test", strict=True, number_by_file=True)

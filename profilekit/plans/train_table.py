@@ -19,7 +19,7 @@ from profilekit.operators.statistics import (
 from profilekit.plans.settings import blocks_path, shards_path, stats_path
 from profilekit.sources.files import work_folder, write_report
 from profilekit.sources.outputs import collect_at_most, pin, write_table
-from profilekit.sources.restart import ROWS_PER_WAVE, fingerprint, run_stage, write_shards
+from profilekit.sources.restart import ROWS_PER_WAVE, Progress, fingerprint, run_stage, write_shards
 from profilekit.sources.tables import read_sample_ids, read_table
 from profilekit.sources.versioned import VersionedTable
 
@@ -77,11 +77,15 @@ def write_blocks(train: DataFrame, template: DataFrame, out_dir: str) -> DataFra
 def standardise_train_table(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Weight and standardise the train table into float blocks by column group and chunk.
 
-    The table is scanned twice, to fit and to apply, and its rows are never shuffled. A rerun replaces
-    the statistics and blocks in ``out_dir``. Returns one row per train row and group.
+    The table is scanned twice, to fit and to apply, and its rows are never shuffled. ``out_dir/blocks`` gets a
+    folder per chunk and a column per group, so that either can be read alone. A rerun replaces the blocks
+    and the statistics. Returns one row per train row and group.
     """
+    out_dir = out_dir or work_folder(spark, "standardise-train-table")
     train, template = (read_table(spark, data_dir, name) for name in ("train_rows", "submission_template"))
-    return by_group(write_blocks(train, template, out_dir or work_folder(spark, "standardise-train-table")))
+    blocks = write_blocks(train, template, out_dir)
+    Progress(spark, blocks_path(out_dir), fingerprint([train, template])).mark()
+    return by_group(blocks)
 
 
 def write_table_shards(spark: SparkSession, out_dir: str, inputs: str, rows_per_wave: int = ROWS_PER_WAVE) -> DataFrame:

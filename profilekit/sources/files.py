@@ -29,7 +29,8 @@ def work_folder(spark: SparkSession, label: str) -> str:
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -38,6 +39,20 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note beside ``path`` that it is this library's output; raises if something else lies there already.
+
+    Every write that may replace an earlier run's output calls this first, so a wrong output folder cannot
+    cost anybody their own data.
+    """
+    file_system, location = _locate(spark, path)
+    note = location.getParent().suffix(f"/.{location.getName()}.profilekit")
+    if not file_system.exists(note):
+        if file_system.exists(location):
+            raise FileExistsError(f"{path} was not written by profilekit and will not be replaced")
+        file_system.create(note).close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder in ascending order, without hidden ones; none if it does not exist."""
     file_system, location = _locate(spark, folder)

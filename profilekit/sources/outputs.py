@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from profilekit.sources.files import work_folder
+from profilekit.sources.files import claim, work_folder
 
 
 def read_like(frame: DataFrame, path: str) -> DataFrame:
@@ -17,14 +17,17 @@ def read_like(frame: DataFrame, path: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier run's, and return it as read back from storage."""
+    claim(frame.sparkSession, path)
     writer = frame.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return read_like(frame, path)
 
 
-def materialise(frame: DataFrame, label: str) -> DataFrame:
+def materialise(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the frame once, into the shared work folder, where it outlives any lost executor."""
-    return write_table(frame, work_folder(frame.sparkSession, label))
+    path = work_folder(frame.sparkSession, label)
+    frame.write.parquet(path, partitionBy=list(partition_by))
+    return read_like(frame, path)
 
 
 def collect_at_most(frame: DataFrame, max_rows: int) -> list[Row]:

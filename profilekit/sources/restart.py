@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.sources.files import list_names, publish, read_bytes
+from profilekit.sources.files import claim, list_names, publish, read_bytes
 
 Unit = int | str
 ROWS_PER_WAVE = 2_000_000
@@ -42,8 +42,8 @@ class Progress:
         markers = list_names(self._spark, self._folder)
         return {unit for name in markers for unit in json.loads(read_bytes(self._spark, f"{self._folder}/{name}"))}
 
-    def mark(self, units: Iterable[Unit]) -> None:
-        """Note that the output of these units is complete."""
+    def mark(self, units: Iterable[Unit] = ("all",)) -> None:
+        """Note that the output is complete, for these units or as a whole."""
         publish(self._spark, f"{self._folder}/{uuid.uuid4().hex}.json", json.dumps(list(units)).encode())
 
 
@@ -54,7 +54,7 @@ def run_stage(spark: SparkSession, output: str, inputs_fingerprint: str, write:
         logger.info("%s is up to date", output)
         return
     write()
-    progress.mark(["all"])
+    progress.mark()
 
 
 def _waves(sizes: Mapping[Unit, int], rows_per_wave: int) -> Iterator[list[Unit]]:
@@ -83,6 +83,7 @@ def write_shards(
     wave replaces whatever other inputs left behind. Later waves replace only their own shards, whole,
     which also clears the remains of a wave that was stopped.
     """
+    claim(spark, path)
     progress = Progress(spark, path, inputs_fingerprint)
     finished = progress.finished()
     waves = list(_waves({unit: rows for unit, rows in sizes.items() if unit not in finished}, rows_per_wave))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from profilekit.functions.vectors import unpack
 from profilekit.layout import TARGET_NAMES
+from profilekit.sources.files import claim
 
 # Ids are written as they are, white space included, and quoted in the standard way if they need it.
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,6 +20,7 @@ def write_submission(rows: DataFrame, path: str, expected_rows: int) -> None:
     missing_as_null = F.transform("targets", lambda value: F.when(~F.isnan(value), value))
     ordered = rows.select("row_id", "sample_id", missing_as_null.alias("cells")).orderBy("row_id")
     wide = ordered.selectExpr("sample_id", *unpack("cells", TARGET_NAMES))
+    claim(rows.sparkSession, path)
     wide.write.options(**CSV_FORMAT).csv(path, mode="overwrite")
     written = rows.sparkSession.read.schema(wide.schema).options(multiLine=True, **CSV_FORMAT).csv(path).count()
     if written != expected_rows:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from profilekit.sources.files import list_names, publish, read_bytes
+from profilekit.sources.files import claim, list_names, publish, read_bytes
 from profilekit.sources.outputs import local_frame
 
 
@@ -42,6 +42,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the table, or of those partitions that they belong to."""
+        claim(self._spark, self._path)
         version = self.version + 1
         folder = f"{self._path}/version={version}"
         rows.select(*self.columns).write.option("partitionOverwriteMode", "static").parquet(

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FLOAT_TOLERANCE = {"rtol": 1e-6, "atol": 1e-6}
 EXACT = {"rtol": 0, "atol": 0}
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|Exchange SinglePartition")
 
 
 class Stopped(Exception):
@@ -29,7 +31,10 @@ def stop_after(n_calls: int, function):
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
+    """The rows as tuples. The plan behind them must have no step that could only work on small data."""
+    rows = [tuple(row.values()) for row in frame.toArrow().to_pylist()]
+    assert not UNSCALABLE_STEPS.search(physical_plan(frame))
+    return rows
 
 
 def _in_utc(row) -> tuple:

@@ -10,7 +10,7 @@ from profilekit.operators.statistics import load_scaling
 from profilekit.sources import versioned
 from profilekit.sources.checkpoints import CheckpointFolder
 from profilekit.sources.files import publish, work_folder
-from profilekit.sources.outputs import collect_at_most, local_frame
+from profilekit.sources.outputs import collect_at_most, local_frame, write_table
 from profilekit.sources.tables import read_table
 from profilekit.sources.versioned import VersionedTable
 from tests.compare import Stopped, rows_of, stop
@@ -73,6 +73,15 @@ def test_a_published_file_is_never_overwritten(spark, out_dir):
     assert Path(out_dir, "file").read_bytes() == b"first"
 
 
+def test_only_the_librarys_own_output_is_ever_replaced(spark, out_dir):
+    for value in ("first", "second"):
+        assert rows_of(write_table(frame(spark, (1, value)), f"{out_dir}/own")) == [(1, value)]
+    frame(spark, (1, "precious")).write.parquet(f"{out_dir}/foreign")
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        write_table(frame(spark), f"{out_dir}/foreign")
+    assert rows_of(spark.read.parquet(f"{out_dir}/foreign")) == [(1, "precious")]
+
+
 def test_a_result_that_should_be_small_is_refused_and_not_cut(spark):
     with pytest.raises(ValueError, match="at most 5 rows"):
         collect_at_most(spark.range(6), 5)
