@@ -1,7 +1,7 @@
 """The order in which records are read, and their cutting into batches.
 
-These operators take only ``record_id`` and ``shard``; the wide records never move. Every order follows
-from those two columns and a seed, not from the way in which the input is stored.
+Every order follows from ``record_id``, ``shard`` and a seed, not from the way in which the input is stored.
+These two columns are all that the operators need.
 """
 
 import heapq
@@ -35,6 +35,11 @@ def batches_in_shard_order(records: DataFrame, batch_size: int = BATCH_SIZE) ->
     return ranked.withColumns(_batch_columns(F.col("rank"), batch_size)).drop("rank")
 
 
+def random_batches(records: DataFrame, n_batches: int, seed: int = SEED) -> DataFrame:
+    """Add a ``batch_id`` that deals the records at random to a fixed number of batches, without a shuffle."""
+    return records.withColumn("batch_id", F.pmod(F.xxhash64("record_id", F.lit(seed)), n_batches))
+
+
 def _permute(ranked: DataFrame, n_records: int, seed: int) -> DataFrame:
     """Replace ``rank`` by its image under a pseudo-random permutation of 0..n-1, one for each ``epoch``.
 

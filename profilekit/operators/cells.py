@@ -13,6 +13,8 @@ from profilekit.layout import COLUMN_NAMES
 # A task sees no more positions than this, which is below the 128 groups at which Spark stops keeping
 # sketches in a hash table and starts to sort their input.
 COLUMNS_PER_SCAN = 116
+# Every task sends one partial result per column, and a quantile sketch takes 100 KB, so tasks are limited.
+MAX_TASKS_PER_SCAN = 4000
 
 
 def cells(wide: DataFrame, positions: range, keep: Sequence[Column] = ()) -> DataFrame:
@@ -22,10 +24,12 @@ def cells(wide: DataFrame, positions: range, keep: Sequence[Column] = ()) -> Dat
     side, and they share their generated code: about twice as fast as one scan of everything.
     Aggregation by ``pos`` happens inside the scan's task, so cells are never shuffled.
     """
-    scans = (
-        wide.select(*keep, F.lit(run[0]).alias("first_pos"), pack([COLUMN_NAMES[pos] for pos in run]).alias("run"))
-        for run in batched(positions, COLUMNS_PER_SCAN)
-    )
+
+    def scan(run: Sequence[int]) -> DataFrame:
+        values = pack([COLUMN_NAMES[pos] for pos in run]).alias("run")
+        return wide.select(*keep, F.lit(run[0]).alias("first_pos"), values).coalesce(MAX_TASKS_PER_SCAN)
+
+    scans = map(scan, batched(positions, COLUMNS_PER_SCAN))
     exploded = reduce(DataFrame.union, scans).select("*", F.posexplode_outer("run").alias("pos", "value"))
     return exploded.withColumn("pos", F.col("first_pos") + F.col("pos")).drop("first_pos", "run")
 

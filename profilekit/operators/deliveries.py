@@ -67,23 +67,23 @@ def header_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _line_verdicts(lines: DataFrame, kinds: Collection[str]) -> DataFrame:
-    """A narrow stored table that says of each line whether it is a right header, blank, or faulty."""
-    kind, text = file_kind(F.col("file_name")), F.col("line_text")
-    verdicts = _of_kinds(lines, kinds).select(
-        "file_name",
-        "line_id",
-        is_right_header(text, kind).alias("is_right_header"),
-        text.isin("", "\r").alias("is_blank"),
-        line_fault(line_content(text), kind).alias("reason"),
-    )
-    return materialise(verdicts, "line-verdicts")
-
-
 def _of_kinds(lines: DataFrame, kinds: Collection[str]) -> DataFrame:
     return lines.where(" OR ".join(f"startswith(file_name, '{kind}/')" for kind in kinds))
 
 
+def _line_verdicts(lines: DataFrame) -> DataFrame:
+    """A stored table that says if each line is a right header, blank or faulty. Only faulty ones keep their text."""
+    kind, text = file_kind(F.col("file_name")), F.col("line_text")
+    verdicts = lines.withColumns(
+        {
+            "is_right_header": is_right_header(text, kind),
+            "is_blank": text.isin("", "\r"),
+            "reason": line_fault(line_content(text), kind),
+        }
+    )
+    return materialise(verdicts.withColumn("line_text", F.when(F.isnotnull("reason"), text)), "line-verdicts")
+
+
 def _headers(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"), F.min_by("is_right_header", "line_id").alias("accepted")
@@ -93,12 +93,7 @@ def _headers(verdicts: DataFrame) -> DataFrame:
 def _data_lines(verdicts: DataFrame) -> DataFrame:
     """The verdicts on all lines after a right header."""
     with_header = attach_facts(verdicts, _headers(verdicts), "file_name", salt_by="line_id")
-    return with_header.where("accepted AND line_id > header_id").select("file_name", "line_id", "is_blank", "reason")
-
-
-def _with_text(chosen: DataFrame, lines: DataFrame, kinds: Collection[str]) -> DataFrame:
-    # The hint builds the hash table from the narrow side and keeps the text from being broadcast.
-    return _of_kinds(lines, kinds).join(chosen.hint("shuffle_hash"), ["file_name", "line_id"])
+    return with_header.where("accepted AND line_id > header_id").drop("accepted", "header_id", "is_right_header")
 
 
 def ingest(lines: DataFrame, kind: str, *, strict: bool, number_by_file: bool = False) -> Ingested:
@@ -108,9 +103,10 @@ def ingest(lines: DataFrame, kind: str, *, strict: bool, number_by_file: bool =
     and any other bad line refuses its whole file. ``row_no`` runs through all files in order of their
     names, or with ``number_by_file`` starts anew in each.
     """
-    verdicts = _line_verdicts(lines, [kind])
+    lines = _of_kinds(lines, [kind])
+    verdicts = _line_verdicts(lines)
     data = _data_lines(verdicts).where(~(F.lit(strict) & F.col("is_blank"))).drop("is_blank")
-    good, bad = data.where("reason IS NULL").drop("reason"), data.where("reason IS NOT NULL")
+    good, bad = data.where("reason IS NULL").select("file_name", "line_id"), data.where("reason IS NOT NULL")
     wrong_headers = _headers(verdicts).where("NOT accepted")
     refused = wrong_headers.selectExpr("file_name", "header_id AS line_id", "'wrong_header' AS reason")
     if strict:
@@ -122,22 +118,22 @@ def ingest(lines: DataFrame, kind: str, *, strict: bool, number_by_file: bool =
     within, after = (["file_name"], []) if number_by_file else ([], ["file_name"])
     numbered = number_rows(good, "line_id", "row_no", within=within, after=after)
 
-    fields = F.col("fields")
-    rows = _with_text(numbered, lines, [kind]).withColumn("fields", split_fields(line_content(F.col("line_text"))))
-    typed = rows.select(
+    # The hint builds the hash table from the narrow side and keeps the text from being broadcast.
+    rows, fields = lines.join(numbered.hint("shuffle_hash"), ["file_name", "line_id"]), F.col("fields")
+    typed = rows.withColumn("fields", split_fields(line_content(F.col("line_text")))).select(
         "line_id",
         "file_name",
         "row_no",
         F.when(fields[0] != "", fields[0]).alias("sample_id"),
         parse_cells(F.slice(fields, 2, len(NAMES_BY_KIND[kind]))).alias("values"),
     )
-    return Ingested(typed, refused, _with_text(bad, lines, [kind]))
+    return Ingested(typed, refused, bad)
 
 
 def cast_errors(lines: DataFrame) -> DataFrame:
     """Every line with a wrong field count and every cell that is no number, in files with a right header."""
-    numbered = number_rows(_data_lines(_line_verdicts(lines, NAMES_BY_KIND)), "line_id", "place", within=["file_name"])
-    faulty = _with_text(numbered.where("reason IS NOT NULL AND NOT is_blank"), lines, NAMES_BY_KIND)
+    data = _data_lines(_line_verdicts(_of_kinds(lines, NAMES_BY_KIND)))
+    faulty = number_rows(data, "line_id", "place", within=["file_name"]).where("reason IS NOT NULL AND NOT is_blank")
 
     def entry(field_no: Column, cell: Column) -> Column:
         return F.struct(field_no.alias("field_no"), cell.alias("cell_text"))

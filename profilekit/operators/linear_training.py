@@ -1,7 +1,6 @@
 """Learners for linear weights. One distributed scan gives the moments from which all their epochs follow."""
 
 import itertools
-import math
 from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 
@@ -13,8 +12,7 @@ from profilekit.layout import N_OUTPUT_CHANNELS, N_TARGETS
 from profilekit.models.linear import ReadoutMoments
 from profilekit.models.networks import Network
 from profilekit.models.optimiser import Schedule, TrainingState, Weights, adam_step
-from profilekit.operators.batches import BATCH_SIZE, batches_in_shard_order
-from profilekit.operators.records import VALID_SHARDS, sound_records
+from profilekit.operators.records import VALID_SHARDS
 from profilekit.operators.regression import LEVEL_BLOCK, record_moments, summarise_by_key
 from profilekit.operators.sums import join_parts, sum_vectors
 from profilekit.sources.outputs import materialise
@@ -93,39 +91,31 @@ def _head(weights: Weights) -> np.ndarray:
 
 
 class HeadLearner:
-    """Adam on a network's head alone, over the training records in batches by shard and ``record_id``.
+    """Adam on a network's head alone, over sound training records in the order of their ``batch_id``.
 
-    The head is linear, so one scan reduces each batch to its moments: some kilobytes in place of 15 MB.
-    Adam must take the batches one after another, and does so exactly, from the stored moments.
+    The head is linear, so one scan reduces each batch to its moments, which take some kilobytes however
+    large the batch is. Adam must take the batches one after another, and does so exactly, from the moments.
     """
 
-    def __init__(
-        self,
-        records: DataFrame,
-        train_shards: Collection[int],
-        network: Network,
-        weights: Weights,
-        schedule: Schedule,
-        batch_size: int = BATCH_SIZE,
-    ):
+    def __init__(self, train: DataFrame, valid: DataFrame, network: Network, weights: Weights, schedule: Schedule):
         def vector_of(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
             return ReadoutMoments.vector_of(network.features(weights, x), targets)
 
-        train = batches_in_shard_order(sound_records(records, train_shards), batch_size)
-        valid = sound_records(records, VALID_SHARDS).withColumn("batch_id", F.lit(VALIDATION_BATCH))
+        valid = valid.withColumn("batch_id", F.lit(VALIDATION_BATCH))
         keyed = train.unionByName(valid, allowMissingColumns=True).selectExpr("batch_id AS key", "x", "targets")
         self._batches = _BatchSums(sum_vectors(keyed, summarise_by_key(vector_of, LEVEL_BLOCK)))
         self._moments = partial(ReadoutMoments.from_vector, n_features=len(_head(weights)) - 1)
-        self._valid = self._total(self._batches.page(VALIDATION_PAGE))
-        self._train = self._total(self._batches)
+        self._valid, _ = self._total_and_count(self._batches.page(VALIDATION_PAGE))
+        self._train, self._n_batches = self._total_and_count(self._batches)
         self.n_train = self._train.n_records if self._train else 0
         self.n_valid = self._valid.n_records if self._valid else 0
-        self._n_batches = math.ceil(self.n_train / batch_size)
         self._schedule = schedule
 
-    def _total(self, vectors: Iterable[np.ndarray]) -> ReadoutMoments | None:
-        total = sum(vectors)
-        return self._moments(total) if isinstance(total, np.ndarray) else None
+    def _total_and_count(self, vectors: Iterable[np.ndarray]) -> tuple[ReadoutMoments | None, int]:
+        total, count = 0, 0
+        for vector in vectors:
+            total, count = total + vector, count + 1
+        return self._moments(total) if count else None, count
 
     def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
         """One Adam step per batch."""

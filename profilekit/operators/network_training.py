@@ -8,7 +8,7 @@ that is run again after a lost executor gives the same result.
 """
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,6 @@ from profilekit.models.networks import Network
 from profilekit.models.optimiser import Schedule, TrainingState, Weights, adam_step
 from profilekit.models.shapes import blocks, record_matrices
 from profilekit.operators.batches import SEED
-from profilekit.operators.records import VALID_SHARDS, sound_records
 from profilekit.operators.scoring import in_single_precision, mean_squared_errors
 from profilekit.operators.sums import collect_sums
 from profilekit.sources.outputs import collect_at_most, materialise
@@ -75,7 +74,7 @@ class _SliceTask:
 
 
 class NetworkLearner:
-    """Trains a network in single precision on the sound records of the training shards.
+    """Trains a network in single precision on sound records.
 
     What is broadcast and collected is the training state, whose size the architecture fixes: 32 MB for
     the full network. With ``score_training_set`` the errors include ``train_mse``, at the cost of a pass.
@@ -83,15 +82,14 @@ class NetworkLearner:
 
     def __init__(
         self,
-        records: DataFrame,
-        train_shards: Collection[int],
+        train: DataFrame,
+        valid: DataFrame,
         network: Network,
         schedule: Schedule,
         workers: Workers,
         score_training_set: bool = False,
     ):
         self._network, self._schedule, self._workers = network, schedule, workers
-        train, valid = sound_records(records, train_shards), sound_records(records, VALID_SHARDS)
         self._scored = {"val_mse": valid, **({"train_mse": train} if score_training_set else {})}
         self.n_train, self.n_valid = train.count(), valid.count()
 

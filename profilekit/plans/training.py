@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.models.networks import Network
 from profilekit.models.optimiser import Schedule, start_adam
-from profilekit.operators.batches import BATCH_SIZE, SEED
+from profilekit.operators.batches import BATCH_SIZE, SEED, batches_in_shard_order, random_batches
+from profilekit.operators.distribution import spread
 from profilekit.operators.linear_training import HeadLearner, LinearLearner
 from profilekit.operators.network_training import NetworkLearner, Workers
-from profilekit.operators.records import train_shards
+from profilekit.operators.records import VALID_SHARDS, train_shards
 from profilekit.operators.scoring import newest_model
 from profilekit.operators.training import run_epochs
-from profilekit.plans.inputs import read_models
+from profilekit.plans.inputs import read_models, read_sound_records
 from profilekit.plans.settings import DEFAULT_MODE, DEFAULT_TRIAL, check_trial, model_path
 from profilekit.sources.checkpoints import CheckpointFolder
 from profilekit.sources.files import work_folder, write_report
@@ -23,6 +24,8 @@ from profilekit.sources.outputs import local_frame
 from profilekit.sources.restart import fingerprint
 from profilekit.sources.tables import read_table
 
+HEAD_BATCHES = 16
+
 BEST_MODEL_HISTORY = """
     epoch int, train_records bigint, valid_records bigint, baseline_mse double, val_mse double, saved boolean
 """
@@ -40,10 +43,14 @@ def _with_rates(history: list[dict], schedule: Schedule, **facts: float) -> list
     return [{**epoch, "learning_rate": schedule.rate(epoch["epoch"] - 1), **facts} for epoch in history]
 
 
-def _state_folder(records: DataFrame, out_dir: str, trial: str, *settings: object) -> CheckpointFolder:
+def _train_and_valid(spark: SparkSession, data_dir: str, train_mode: str) -> list[DataFrame]:
+    return [read_sound_records(spark, data_dir, shards) for shards in (train_shards(train_mode), VALID_SHARDS)]
+
+
+def _state_folder(spark: SparkSession, data_dir: str, out_dir: str, trial: str, *settings: object) -> CheckpointFolder:
     """Where a run keeps its state. Other records or settings give another folder, and so a fresh start."""
-    path = f"{out_dir}/training_state/{check_trial(trial)}/{fingerprint([records], *settings)}"
-    return CheckpointFolder(records.sparkSession, path, trial)
+    inputs = fingerprint([read_table(spark, data_dir, "shard_records")], *settings)
+    return CheckpointFolder(spark, f"{out_dir}/training_state/{check_trial(trial)}/{inputs}", trial)
 
 
 def train_best_model(
@@ -88,12 +95,12 @@ def train_level_map_adam(
     The model starts at zero and the batches are not shuffled, so the whole course is reproducible. The
     state is saved after each epoch, and a restart in ``out_dir`` goes on from the last finished one.
     """
-    shards, records = train_shards(train_mode), read_table(spark, data_dir, "shard_records")
+    train, valid = _train_and_valid(spark, data_dir, train_mode)
     network, schedule = Network("level_map"), Schedule()
     out_dir = out_dir or work_folder(spark, "train-level-map-adam")
-    states = _state_folder(records, out_dir, trial, network, train_mode, batch_size)
+    states = _state_folder(spark, data_dir, out_dir, trial, network, train_mode, batch_size)
     weights = {name: np.zeros(values.size) for name, values in network.initial_weights(SEED).items()}
-    learner = HeadLearner(records, shards, network, weights, schedule, batch_size)
+    learner = HeadLearner(batches_in_shard_order(train, batch_size), valid, network, weights, schedule)
     if not learner.n_train:
         return local_frame(spark, [], LEVEL_MAP_HISTORY)
     history = run_epochs(learner, start_adam(weights), schedule.epochs_between(0, stop_after), states=states)
@@ -120,13 +127,13 @@ def train_full_network(
     operations per record, so a run stops after epoch ``stop_after``; a later run in the same ``out_dir``
     with a higher number, up to 50, carries on exactly there. ``workers`` defaults to the number of cores.
     """
-    shards, records = train_shards(train_mode), read_table(spark, data_dir, "shard_records")
+    train, valid = _train_and_valid(spark, data_dir, train_mode)
     network, schedule = Network(architecture, activation), Schedule()
     crew = Workers(workers or spark.sparkContext.defaultParallelism, worker_batch_size, seed=seed)
     out_dir = out_dir or work_folder(spark, "train-full-network")
-    states = _state_folder(records, out_dir, trial, network, train_mode, worker_batch_size, seed)
+    states = _state_folder(spark, data_dir, out_dir, trial, network, train_mode, worker_batch_size, seed)
     best_models = CheckpointFolder(spark, model_path(out_dir, trial), trial)
-    learner = NetworkLearner(records, shards, network, schedule, crew)
+    learner = NetworkLearner(train, valid, network, schedule, crew)
     if not (learner.n_train and learner.n_valid):
         return local_frame(spark, [], NETWORK_HISTORY)
     start, epochs = start_adam(network.initial_weights(seed)), schedule.epochs_between(0, stop_after)
@@ -151,9 +158,9 @@ def resume_training(
 
     The checkpoint comes from ``saved_models``, or from ``model_dir``, and is left as it is. Improved
     weights go to ``out_dir/resumed_models`` in the same format, from where they can be resumed in turn.
-    Only the head is trained, which takes one scan in all, unless ``all_weights`` is set.
+    Unless ``all_weights`` is set, only the head is trained, in 16 steps per epoch and with one scan in all.
     """
-    shards, records = train_shards(train_mode), read_table(spark, data_dir, "shard_records")
+    train, valid = _train_and_valid(spark, data_dir, train_mode)
     network, schedule = Network(architecture, activation), Schedule(warmup_epochs=0)
     loaded = newest_model(read_models(spark, data_dir, model_dir))
     network.check(loaded.arrays)
@@ -161,9 +168,10 @@ def resume_training(
     best_models = CheckpointFolder(spark, f"{out_dir}/resumed_models", loaded.trial, loaded.model_id + 1)
     if all_weights:
         crew = Workers(spark.sparkContext.defaultParallelism)
-        learner = NetworkLearner(records, shards, network, schedule, crew, score_training_set=True)
+        learner = NetworkLearner(train, valid, network, schedule, crew, score_training_set=True)
     else:
-        learner = HeadLearner(records, shards, network, loaded.arrays, schedule)
+        batched = random_batches(spread(train, "record_id"), HEAD_BATCHES)
+        learner = HeadLearner(batched, valid, network, loaded.arrays, schedule)
     if not (learner.n_train and learner.n_valid):
         return local_frame(spark, [], RESUMED_HISTORY)
     at_start = {f"start_{name}": error for name, error in learner.errors(loaded.arrays).items()}

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from profilekit.sources.files import list_names, publish, read_bytes
+from profilekit.sources.files import last_numbered, publish, read_bytes
 
 
 class Checkpoint(NamedTuple):
@@ -43,15 +43,12 @@ class CheckpointFolder:
         self._spark = spark
         self._path = path
         self._trial = trial
-        self._first_id = first_id
-        self._ids = [int(name.removesuffix(".parquet")) for name in list_names(spark, path)]
-
-    def _file(self, model_id: int) -> str:
-        return f"{self._path}/{model_id:06d}.parquet"
+        self._newest_name = last_numbered(spark, path)
+        self._next_id = max(first_id, int(self._newest_name.removesuffix(".parquet")) + 1 if self._newest_name else 0)
 
     def save(self, trained_epochs: int, arrays: Mapping[str, np.ndarray]) -> None:
         """Add a checkpoint with a greater ``model_id`` than all before it."""
-        model_id = max([self._first_id - 1, *self._ids]) + 1
+        model_id, file_name = self._next_id, f"{self._next_id:019d}.parquet"
         columns = {
             "model_id": pa.array([model_id], pa.int64()),
             "trial": pa.array([self._trial]),
@@ -61,12 +58,12 @@ class CheckpointFolder:
             columns[name] = pa.ListArray.from_arrays([0, values.size], values.ravel())
         content = io.BytesIO()
         pq.write_table(pa.table(columns), content, use_dictionary=False, compression="none")
-        publish(self._spark, self._file(model_id), content.getvalue())
-        self._ids.append(model_id)
+        publish(self._spark, f"{self._path}/{file_name}", content.getvalue())
+        self._newest_name, self._next_id = file_name, model_id + 1
 
     def newest(self) -> Checkpoint | None:
         """The checkpoint that was saved last, if there is any."""
-        if not self._ids:
+        if not self._newest_name:
             return None
-        content = read_bytes(self._spark, self._file(max(self._ids)))
+        content = read_bytes(self._spark, f"{self._path}/{self._newest_name}")
         return checkpoint_at(pq.ParquetFile(pa.BufferReader(content)).read(), 0)

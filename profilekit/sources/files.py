@@ -62,6 +62,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_numbered(spark: SparkSession, folder: str) -> str | None:
+    """The last of the names in a folder that start with a digit, if there is any."""
+    file_system, pattern = _locate(spark, f"{folder}/[0-9]*")
+    in_order = file_system.globStatus(pattern)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     file_system, location = _locate(spark, path)

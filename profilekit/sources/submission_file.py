@@ -18,7 +18,7 @@ def write_submission(rows: DataFrame, path: str, expected_rows: int) -> None:
     NaN become empty cells. The parts are then counted, and must hold ``expected_rows`` rows.
     """
     missing_as_null = F.transform("targets", lambda value: F.when(~F.isnan(value), value))
-    ordered = rows.select("row_id", "sample_id", missing_as_null.alias("cells")).orderBy("row_id")
+    ordered = rows.orderBy("row_id").select("sample_id", missing_as_null.alias("cells"))
     wide = ordered.selectExpr("sample_id", *unpack("cells", TARGET_NAMES))
     claim(rows.sparkSession, path)
     wide.write.options(**CSV_FORMAT).csv(path, mode="overwrite")

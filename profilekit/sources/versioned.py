@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from profilekit.sources.files import claim, list_names, publish, read_bytes
+from profilekit.sources.files import claim, last_numbered, list_names, publish, read_bytes
 from profilekit.sources.outputs import local_frame
 
 
@@ -24,8 +24,8 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
         self.columns: list[str] = self._schema.names
-        commits = list_names(spark, f"{path}/_commits")
-        newest = json.loads(read_bytes(spark, f"{path}/_commits/{commits[-1]}")) if commits else {}
+        commit = last_numbered(spark, f"{path}/_commits")
+        newest = json.loads(read_bytes(spark, f"{path}/_commits/{commit}")) if commit else {}
         self.version: int = newest.get("version", 0)
         self._folders: dict[str, int] = newest.get("folders", {})
 

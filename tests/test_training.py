@@ -13,8 +13,8 @@ from profilekit.operators import linear_training
 from profilekit.operators.network_training import NetworkLearner, Workers
 from profilekit.operators.training import run_epochs
 from profilekit.plans import evaluation, prediction, training
+from profilekit.plans.inputs import read_sound_records
 from profilekit.sources import checkpoints
-from profilekit.sources.tables import read_table
 from tests import handmade
 from tests.brute_force import Tables, linear_mse, model_mse, numbers, profile, standardise
 from tests.compare import Stopped, assert_rows, read_report, rows_of, stop_after
@@ -29,6 +29,10 @@ def assert_keeps_best(rows):
     assert [row.saved for row in rows] == [row.val_mse < lowest for row, lowest in zip(rows, lowest_before)]
 
 
+def train_and_valid(spark, folder):
+    return read_sound_records(spark, folder, range(8, 100)), read_sound_records(spark, folder, range(8))
+
+
 def newest_checkpoint(folder):
     return pq.read_table(folder).sort_by([("model_id", "descending")]).slice(0, 1).to_pylist()[0]
 
@@ -149,8 +153,8 @@ def test_a_fully_trained_model_has_no_epochs_left(spark, tmp_path):
 def test_one_worker_with_one_batch_takes_a_plain_adam_step(spark, odd_tables):
     network, schedule = Network("block"), Schedule(warmup_epochs=0)
     start = start_adam(network.initial_weights(1))
-    records = read_table(spark, odd_tables.folder, "shard_records")
-    trained = NetworkLearner(records, range(8, 100), network, schedule, Workers(1, batch_size=64)).train_epoch(start, 1)
+    learner = NetworkLearner(*train_and_valid(spark, odd_tables.folder), network, schedule, Workers(1, batch_size=64))
+    trained = learner.train_epoch(start, 1)
     gradients = network.gradients(start.weights, *odd_tables.cases(), np.random.default_rng())
     for name, values in adam_step(start, gradients, 8e-4).arrays().items():
         np.testing.assert_allclose(trained.arrays()[name], values, atol=1e-5)
@@ -161,7 +165,7 @@ def test_averaged_workers_learn_nearly_as_much_as_one_with_all_their_records(spa
     network, schedule = Network("block"), Schedule(epochs=2, warmup_epochs=0, peak_rate=5e-3)
 
     def first_and_last_error(workers):
-        learner = NetworkLearner(read_table(spark, folder, "shard_records"), [8], network, schedule, workers)
+        learner = NetworkLearner(*train_and_valid(spark, folder), network, schedule, workers)
         history = run_epochs(learner, start_adam(network.initial_weights(1)), range(1, 3))
         return learner.errors(network.initial_weights(1))["val_mse"], history[-1]["val_mse"]
 
