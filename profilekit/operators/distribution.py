@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from profilekit.functions.vectors import explode_range, literal_array
+from profilekit.session import SHUFFLE_PARTITIONS
 from profilekit.sources.outputs import local_frame
 
 MAX_BROADCAST_KEYS = 50_000
@@ -66,7 +67,7 @@ def cluster_by(rows: DataFrame, *columns: Column | str) -> DataFrame:
     Adaptive execution would merge them by bytes, which serialises work that is costly for its size,
     such as writing one file per shard.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *columns)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from profilekit.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 logger = logging.getLogger(__name__)
@@ -19,7 +21,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="profilekit-"))
         shared = context.getCheckpointDir()

@@ -13,6 +13,9 @@ from profilekit.session import build_session
 from tests import handmade
 from tests.brute_force import Tables
 
+# The tables are too small for the optimising compiler to pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="handmade", help="comma-separated sets of tables to test the jobs on")
@@ -31,8 +34,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
-        # The tables are too small for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": QUICK_START,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
