@@ -1,5 +1,6 @@
 """Standardising arrays of values with per-column statistics, and undoing it."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -7,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profilekit.functions.vectors import ieee_divide, literal_array, or_nan, or_zero
+from profilekit.functions.vectors import literal_array, or_nan, or_zero
 from profilekit.layout import N_INPUTS
 
 
@@ -37,10 +38,17 @@ class Scaling:
         return self[N_INPUTS:]
 
     def standardise_value(self, value: Column, index: Column) -> Column:
-        """``(value * weight - mean) / std`` for the column at ``index``, by IEEE rules."""
+        """``(value * weight - mean) / std`` for the column at ``index``, by IEEE rules.
+
+        Spark will not divide by 0. Such a column is multiplied by infinity instead, which gives the same:
+        NaN for 0 and an infinity for any other number.
+        """
         if self.weights is not None:
             value = value * literal_array(self.weights)[index]
-        return ieee_divide(value - literal_array(self.mean)[index], literal_array(self.std)[index])
+        scaled = (value - literal_array(self.mean)[index]) / literal_array(std or 1.0 for std in self.std)[index]
+        if all(self.std):
+            return scaled
+        return scaled * literal_array(1.0 if std else math.inf for std in self.std)[index]
 
     def restore_value(self, value: Column, index: Column) -> Column:
         """``value * std + mean`` for the column at ``index``. The weight is not undone."""

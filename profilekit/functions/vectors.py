@@ -1,4 +1,4 @@
-"""Expressions on numbers and arrays of numbers, with IEEE rules where Spark's own differ."""
+"""Expressions on numbers and arrays of numbers."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -47,11 +47,6 @@ def or_zero(value: Column) -> Column:
     return F.coalesce(F.nanvl(value, F.lit(0.0)), F.lit(0.0))
 
 
-def ieee_divide(numerator: Column, denominator: Column) -> Column:
-    """Division in which 0/0 is NaN and any other number over 0 an infinity, in ANSI mode too."""
-    return F.when(denominator == 0, numerator * math.inf).otherwise(numerator / denominator)
-
-
 def is_finite(value: Column) -> Column:
     """True for a finite number, false for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf

@@ -61,13 +61,18 @@ def attach_facts(rows: DataFrame, facts: DataFrame, key: str, salt_by: str) -> D
     return rows.join(F.broadcast(local_frame(rows.sparkSession, map(Row.asDict, head), facts.schema)), key, "left")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session of these rows shuffles into."""
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
 def cluster_by(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Shuffle by the columns into the session's full number of partitions.
 
     Adaptive execution would merge them by bytes, which serialises work that is costly for its size,
     such as writing one file per shard.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

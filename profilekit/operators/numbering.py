@@ -8,22 +8,18 @@ that is run again gives the same numbers.
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from profilekit.operators.distribution import cluster_by
-from profilekit.sources.outputs import local_frame, materialise
+from profilekit.operators.distribution import cluster_by, first_per_key, shuffle_partitions
+from profilekit.sources.outputs import collect_at_most, local_frame, materialise
 
 BUCKET_BITS = 12
 MAX_BROADCAST_BUCKETS = 50_000
 
 
-def _size_before(partition: Sequence[str], order: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("size").over(earlier) - F.col("size")
-
-
 def _broadcast_starts(sizes: DataFrame, rows: list[Row], within: Sequence[str], order: Sequence[str]) -> DataFrame:
     so_far, starts = Counter(), []
     for row in sorted(rows, key=lambda row: [row[name] for name in order]):
@@ -33,14 +29,27 @@ def _broadcast_starts(sizes: DataFrame, rows: list[Row], within: Sequence[str],
     return F.broadcast(local_frame(sizes.sparkSession, starts, sizes.withColumnRenamed("size", "start").schema))
 
 
+def _carried_into_ranges(ranged: DataFrame, within: Sequence[str]) -> DataFrame:
+    """What each range takes over from those before it. Only a range's last group can go on in the next."""
+    sizes = ranged.groupBy("range", *within).agg(F.sum("size").alias("carried"))
+    last_groups = first_per_key(sizes, ["range"], [F.desc(name) for name in ("range", *within)])
+    ends = sorted(collect_at_most(last_groups, shuffle_partitions(ranged)), key=lambda row: row["range"])
+    so_far, carried = Counter(), []
+    for end, following in pairwise(ends):
+        group = tuple(end[name] for name in within)
+        so_far[group] += end["carried"]
+        carried.append({**end.asDict(), "range": following["range"], "carried": so_far[group]})
+    return F.broadcast(local_frame(ranged.sparkSession, carried, sizes.schema))
+
+
 def _distributed_starts(sizes: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the ranges are stored before anything is derived from them.
-    ranged = sizes.repartitionByRange(*within, *order).withColumn("range", F.spark_partition_id())
-    ranged = materialise(ranged, "bucket-sizes")
-    range_sizes = ranged.groupBy(*within, "range").agg(F.sum("size").alias("size"))
-    range_starts = range_sizes.select(*within, "range", _size_before(within, ["range"]).alias("start"))
-    start = F.col("start") + _size_before([*within, "range"], order)
-    return ranged.join(range_starts, [*within, "range"]).select(*within, *order, start.alias("start"))
+    ranged = sizes.repartitionByRange(shuffle_partitions(sizes), *within, *order)
+    ranged = materialise(ranged.withColumn("range", F.spark_partition_id()), "bucket-sizes")
+    up_to_here = Window.partitionBy("range", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    start = F.coalesce("carried", F.lit(0)) + F.sum("size").over(up_to_here) - F.col("size")
+    with_carried = ranged.join(_carried_into_ranges(ranged, within), ["range", *within], "left")
+    return with_carried.select(*within, *order, start.alias("start"))
 
 
 def bucket_starts(sizes: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:

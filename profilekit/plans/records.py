@@ -48,6 +48,7 @@ def count_steps_per_epoch(spark: SparkSession, data_dir: str, *, batch_size: int
     sizes = read_sound_records(spark, data_dir, used_shards(TRAIN_MODES)).groupBy("shard").count()
     n_records = F.col("n_records")
     last_batch = F.when(n_records > 0, (n_records - 1) % batch_size + 1).otherwise(0)
+    # Only the listed shards were read, so there are at most 246 sizes to broadcast.
     return (
         shard_lists(spark, TRAIN_MODES)
         .join(F.broadcast(sizes), "shard", "left")

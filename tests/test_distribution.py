@@ -3,9 +3,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from profilekit.functions.aggregates import approx_distinct, approx_quantiles
+from profilekit.models.shapes import blocks
 from profilekit.operators import distribution, numbering, sums
 from profilekit.operators.distribution import first_per_key, look_up
 from profilekit.operators.numbering import number_rows
@@ -71,6 +73,22 @@ def test_vectors_are_summed_by_key_however_often_a_task_sends_its_totals(spark,
     assert all((total == sum(range(key, 30, 3)) * ramp).all() for key, total in totals.items())
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark):
+    def die_once(items):
+        for index, item in enumerate(items):
+            if index == 1 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("stands for a lost executor")
+            yield item
+
+    def summarise(batches):
+        for batch in die_once(blocks(batches, 100)):
+            ids, places = batch["id"].to_numpy(), batch["place"].to_numpy()
+            yield 0, np.array([len(batch), (ids == 3 * places).sum()])
+
+    rows = spark.range(0, 60_000, 3, 2).mapInArrow(lambda batches: die_once(blocks(batches, 100)), "id bigint")
+    assert sums.collect_sums(number_rows(rows, "id", "place"), summarise)[0].tolist() == [20_000, 20_000]
+
+
 def test_sketches_keep_their_accuracy_once_they_have_to_compress(spark):
     values = spark.range(400_000, numPartitions=16).select(F.bround(F.exp(F.randn(1)), 4).alias("value"))
     fractions = {"low": 0.01, "middle": 0.5, "high": 0.99}
