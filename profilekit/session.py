@@ -18,6 +18,11 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Noting the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Plans over wide tables are long to print and to keep.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    # The jobs bring no classes of their own, and a class loader per session slows code generation down.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
