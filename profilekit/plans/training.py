@@ -1,7 +1,7 @@
 """Jobs that train a model epoch by epoch. Each returns one row per epoch.
 
-Whenever the validation error improves, the weights are added to ``out_dir/models/<trial>``, so the newest
-checkpoint there is the best one.
+A job that keeps its best model adds a checkpoint whenever the validation error improves, so the newest one
+is the best. They go to ``out_dir/models/<trial>`` unless the job says otherwise.
 """
 
 import numpy as np

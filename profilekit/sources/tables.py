@@ -6,6 +6,7 @@ A table ``name`` is the Parquet file or folder ``<data_dir>/<name>.parquet``.
 import posixpath
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.layout import NAMES_BY_KIND
@@ -100,8 +101,16 @@ def read_sample_ids(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it, against its declared schema."""
+    """Read a table as a stream of the files that arrive in it, against its declared schema.
+
+    A wide table that has files already is checked as in ``read_table``.
+    """
     path = table_path(data_dir, name)
+    try:
+        read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = table_path(data_dir, f"{{{name}}}")

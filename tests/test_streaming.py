@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from profilekit.streaming import rows, summaries, upserts
@@ -75,3 +76,12 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, odd_tables, tmp_path, o
 def test_archive_progress_is_the_same_after_a_restart(spark, odd_tables, tmp_path, out_dir):
     restarted = run_with_a_crash(spark, summaries.stream_archive_progress, "archive_files", tmp_path, out_dir)
     assert_rows(restarted, rows_of(summaries.stream_archive_progress(spark, odd_tables.folder)))
+
+
+def test_a_stream_may_start_without_files_but_not_on_wrong_columns(spark, odd_tables, tmp_path):
+    (tmp_path / "train_rows.parquet").mkdir()
+    assert summaries.stream_column_stats(spark, str(tmp_path)).isEmpty()
+    cut = pq.read_table(f"{odd_tables.folder}/train_rows.parquet").drop_columns("state_u_7")
+    pq.write_table(cut, tmp_path / "train_rows.parquet" / "part-0.parquet")
+    with pytest.raises(ValueError, match="state_u_7 is missing"):
+        summaries.stream_column_stats(spark, str(tmp_path))
