@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from profilekit.functions.vectors import explode_range, literal_array
 from profilekit.session import SHUFFLE_PARTITIONS
-from profilekit.sources.outputs import local_frame
+from profilekit.sources.outputs import collect_at_most, local_frame
 
 MAX_BROADCAST_KEYS = 50_000
 ROWS_PER_SALT = 1_000
-MAX_SALTED_KEYS = 1_000
+MAX_SALTED_KEYS = 100_000
 MAX_SALTS = 100_000
 
 
@@ -31,25 +30,41 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """By the hash of a key, into how many parts its rows must be split so that no part is much too large.
+
+    A part has ``ROWS_PER_SALT`` rows or its share of all rows among ``MAX_SALTED_KEYS``, whichever is more.
+    Fewer keys than that can exceed such a share, so every hot key is listed.
+    """
+    counts = rows.groupBy(key_hash.alias("hash")).agg(F.count("*").alias("n_rows"))
+    part = ROWS_PER_SALT
+    hot = counts.where(F.col("n_rows") > part).take(MAX_SALTED_KEYS + 1)
+    if len(hot) > MAX_SALTED_KEYS:
+        part = math.ceil(rows.count() / MAX_SALTED_KEYS)
+        hot = collect_at_most(counts.where(F.col("n_rows") > part), MAX_SALTED_KEYS)
+    return {row.hash: min(math.ceil(row.n_rows / part), MAX_SALTS) for row in hot}
+
+
 def look_up(rows: DataFrame, values: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """Left join of narrow ``rows`` with wide ``values`` that have one row per ``key``.
+    """Left join of narrow ``rows`` with ``values`` that have one row per ``key``.
 
     Adaptive execution measures skew by the bytes that go into a join, and would miss a key whose few
-    bytes fan out into many wide rows. So the most frequent keys, null included, are salted by the
-    ``salt_by`` column. Salting moves rows between tasks and never changes the result.
+    bytes fan out into many wide rows. So all hot keys, null included, are salted by the ``salt_by``
+    column. Salting moves rows between tasks and never changes the result.
     """
     key_hash = F.xxhash64(key)
-    counts = rows.groupBy(key_hash.alias("hash")).agg(F.count("*").alias("n_rows"))
-    hot = counts.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows")).take(MAX_SALTED_KEYS)
+    hot = _salts_of_hot_keys(rows, key_hash)
     if not hot:
         return rows.join(never_broadcast(values), key, "left")
-    salts_by_hash = F.map_from_arrays(
-        literal_array((row.hash for row in hot), "bigint"),
-        literal_array((min(math.ceil(row.n_rows / ROWS_PER_SALT), MAX_SALTS) for row in hot), "bigint"),
-    )
-    n_salts = F.coalesce(F.try_element_at(salts_by_hash, key_hash), F.lit(1))
-    salted_rows = cluster_by(rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), n_salts)), key, "_salt")
-    salted_values = values.withColumn("_salt", explode_range(0, n_salts - 1))
+    listed = ({"_hash": hash_value, "_salts": n_salts} for hash_value, n_salts in hot.items())
+    salts = F.broadcast(local_frame(rows.sparkSession, listed, "_hash bigint, _salts int"))
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return frame.join(salts, key_hash == F.col("_hash"), "left").withColumn("_salt", salt).drop("_hash", "_salts")
+
+    salted_rows = cluster_by(salted(rows, F.pmod(F.hash(salt_by), n_salts)), key, "_salt")
+    salted_values = salted(values, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(never_broadcast(salted_values), [key, "_salt"], "left").drop("_salt")
 
 

@@ -35,6 +35,11 @@ def _locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, for code that does not know Spark's default file system."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
     file_system, location = _locate(spark, path)
