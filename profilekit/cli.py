@@ -1,16 +1,18 @@
 """The command line: ``python -m profilekit JOB DATA_DIR [options]``.
 
-Every job of ``plans`` and ``streaming`` is a command, and its keyword arguments are the options.
+Every job of ``plans`` and ``streaming`` is a command, and its keyword arguments are the options. An
+argument that is a group of settings, such as the schedule, gives one option for each of them.
 """
 
 import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 from datetime import datetime
 from importlib import import_module
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -22,17 +24,20 @@ HELPER_MODULES = {"inputs", "runner", "settings", "sql"}
 OPTION_TYPES = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the public functions that take a session and a data folder."""
-    modules = (
+def _job_modules() -> list[ModuleType]:
+    return [
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
         if module.name not in HELPER_MODULES
-    )
+    ]
+
+
+def jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name, or those of some modules: the public functions that take a session and a data folder."""
     return {
         name: function
-        for module in modules
+        for module in modules or _job_modules()
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -40,12 +45,20 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir")]
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Add a keyword argument as an option, unless it takes a Python object such as a predictor."""
     flag, origin = f"--{parameter.name.replace('_', '-')}", get_origin(parameter.annotation)
     value_type = get_args(parameter.annotation)[0] if origin in (UnionType, Sequence) else parameter.annotation
-    if value_type is bool:
-        command.add_argument(flag, action="store_true")
+    if is_dataclass(value_type):
+        for setting in _parameters(value_type):
+            _add_option(command, setting)
+    elif value_type is bool:
+        command.add_argument(flag, action="store_true", default=argparse.SUPPRESS)
     elif value_type in OPTION_TYPES:
         required = parameter.default is parameter.empty
         command.add_argument(
@@ -58,29 +71,40 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def _argument_parser() -> argparse.ArgumentParser:
+def _arguments(function: Callable, options: Mapping[str, object]) -> dict[str, object]:
+    """The keyword arguments of a job, or of a group of settings, that the options give."""
+    return {
+        parameter.name: parameter.annotation(**_arguments(parameter.annotation, options))
+        if is_dataclass(parameter.annotation)
+        else options[parameter.name]
+        for parameter in _parameters(function)
+        if is_dataclass(parameter.annotation) or parameter.name in options
+    }
+
+
+def _argument_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="profilekit", description="Run one job and show its first rows.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
         command.add_argument("--save", help="a new folder to store the whole result in, as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in _parameters(job):
             _add_option(command, parameter)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
-    options = vars(_argument_parser().parse_args(arguments))
+    options = vars(_argument_parser(modules).parse_args(arguments))
     job, show, save = (options.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("profilekit").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, **options)
+    result = job(spark, options["data_dir"], **_arguments(job, options))
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -1,11 +1,12 @@
 """The catalogue of hourly snapshot files, and the model's calendar.
 
 Model years have 365 days, so Spark's timestamps do not fit them. An hour is an ``hour_index`` from
-the start of the catalogue and is written ``YYYY-MM-DD-SSSSS``, with the second of the day last.
+the start of year 3 and is written ``YYYY-MM-DD-SSSSS``, with the second of the day last.
 """
 
 import calendar
-from collections.abc import Iterable
+import re
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -21,26 +22,18 @@ DAYS_BEFORE_MONTH = tuple(accumulate(MONTH_DAYS[:-1], initial=0))
 YEAR_DAYS = sum(MONTH_DAYS)
 DAY_HOURS = 24
 HOUR_SECONDS = 3600
-
-# The catalogue runs from January of year 3 to the end of January of year 9.
-FIRST_YEAR, LAST_YEAR = 3, 9
-N_MONTHS = 12 * (LAST_YEAR - FIRST_YEAR) + 1
-N_HOURS = DAY_HOURS * (YEAR_DAYS * (LAST_YEAR - FIRST_YEAR) + MONTH_DAYS[0])
+EPOCH_YEAR = 3
 
 TOP_FOLDER = "train"
-PATH_PATTERN = r"\Atrain/[0-9]{4}-[0-9]{2}/sim\.ml[io]\.[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{5}\.nc\z"
-# A path of that pattern has fixed widths; each letter below marks where one part of it stands.
-PATH_PARTS = "train/yyyy-mm/sim.III.YYYY-MM-DD-SSSSS.nc"
-
-# A catalogue path also repeats the folder's month in the file name, and names a time that exists.
-MONTH_PATTERN = f"000[{FIRST_YEAR}-{LAST_YEAR - 1}]-(?:0[1-9]|1[0-2])|000{LAST_YEAR}-01"
+STRAY_MONTH = "stray"
+# The end of a snapshot file's path has fixed widths; each letter below marks where one part of it stands.
+PATH_END = "III.YYYY-MM-DD-SSSSS.nc"
 DAY_PATTERN = "(?:0[1-9]|[12][0-9]|3[01])(?<!02-29|02-30|(?:02|04|06|09|11)-31)"
 SECOND_PATTERN = "|".join(f"{hour * HOUR_SECONDS:05d}" for hour in range(DAY_HOURS))
-CATALOGUE_PATTERN = rf"\Atrain/({MONTH_PATTERN})/sim\.ml[io]\.\1-{DAY_PATTERN}-(?:{SECOND_PATTERN})\.nc\z"
 
 
 def _part(path: Column, marker: str) -> Column:
-    return F.substring(path, PATH_PARTS.index(marker) + 1, len(marker))
+    return F.substring(path, PATH_END.index(marker) - len(PATH_END), len(marker))
 
 
 def _time_parts(path: Column) -> list[Column]:
@@ -52,35 +45,21 @@ def path_side(path: Column) -> Column:
     return _part(path, "III")
 
 
-def parse_path(path: Column) -> Column:
-    """A struct of the side and time in the file name, real or not; null if the pattern does not fit."""
-    names = ("year_no", "month_no", "day_no", "second_no")
-    time = [part.alias(name) for part, name in zip(_time_parts(path), names, strict=True)]
-    return F.when(path.rlike(PATH_PATTERN), F.struct(path_side(path).alias("side"), *time))
-
-
-def path_hour_index(path: Column) -> Column:
-    """The hour of a catalogue path; null for any other path."""
-    year, month, day, second = _time_parts(path)
-    days = (year - FIRST_YEAR) * YEAR_DAYS + F.get(literal_array(DAYS_BEFORE_MONTH, "int"), month - 1) + day - 1
-    return F.when(path.rlike(CATALOGUE_PATTERN), days * DAY_HOURS + (second / HOUR_SECONDS).cast("int"))
-
-
 def day_index(hour_index: Column) -> Column:
-    """The day of an hour, counted from the start of the catalogue."""
-    return (hour_index / DAY_HOURS).cast("int")
+    """The day of an hour, counted from the same start."""
+    return F.floor(hour_index / DAY_HOURS).cast("int")
 
 
 def sim_hour(hour_index: Column) -> Column:
     """An hour written as ``YYYY-MM-DD-SSSSS``."""
     day = day_index(hour_index)
-    year = F.floor(day / YEAR_DAYS) + FIRST_YEAR
-    date_in_common_year = F.date_add(F.lit(f"{COMMON_YEAR}-01-01").cast("date"), day % YEAR_DAYS)
+    year = F.floor(day / YEAR_DAYS) + EPOCH_YEAR
+    date_in_common_year = F.date_add(F.lit(f"{COMMON_YEAR}-01-01").cast("date"), F.pmod(day, YEAR_DAYS))
     return F.concat_ws(
         "-",
         F.lpad(year.cast("string"), 4, "0"),
         F.substring_index(date_in_common_year.cast("string"), "-", -2),
-        F.lpad((hour_index % DAY_HOURS * HOUR_SECONDS).cast("string"), 5, "0"),
+        F.lpad((F.pmod(hour_index, DAY_HOURS) * HOUR_SECONDS).cast("string"), 5, "0"),
     )
 
 
@@ -89,12 +68,64 @@ def sim_month(hour: Column) -> Column:
     return F.substring_index(hour, "-", 2)
 
 
-def catalogue_path(hour: Column, side: Column) -> Column:
-    """The path of the snapshot file for a written hour and a side."""
-    file_name = F.concat_ws(".", F.lit("sim"), side, hour, F.lit("nc"))
-    return F.concat_ws("/", F.lit(TOP_FOLDER), sim_month(hour), file_name)
+@dataclass(frozen=True)
+class Catalogue:
+    """The files of a simulation: both sides of every hour from the start of ``first_year`` to the end of
+    January of ``last_year``, each at ``train/<month>/<prefix>.<side>.<hour>.nc``."""
+
+    prefix: str = "sim"
+    first_year: int = 3
+    last_year: int = 9
+
+    def __post_init__(self):
+        if "/" in self.prefix or not 0 <= self.first_year <= self.last_year < min(self.first_year + 100, 10_000):
+            raise ValueError("the prefix may hold no slash, and the years must rise, by less than a century")
+
+    @property
+    def n_months(self) -> int:
+        """How many months the catalogue has."""
+        return 12 * (self.last_year - self.first_year) + 1
+
+    @property
+    def hours(self) -> range:
+        """The ``hour_index`` of all its hours."""
+        first, last = (DAY_HOURS * YEAR_DAYS * (year - EPOCH_YEAR) for year in (self.first_year, self.last_year))
+        return range(first, last + DAY_HOURS * MONTH_DAYS[0])
+
+    def path(self, hour: Column, side: Column) -> Column:
+        """The path of the snapshot file for a written hour and a side."""
+        file_name = F.concat_ws(".", F.lit(self.prefix), side, hour, F.lit("nc"))
+        return F.concat_ws("/", F.lit(TOP_FOLDER), sim_month(hour), file_name)
+
+    def _matches(self, path: Column, month: str, hour: str) -> Column:
+        return path.rlike(rf"\A{TOP_FOLDER}/({month})/{re.escape(self.prefix)}\.ml[io]\.{hour}\.nc\z")
+
+    def has(self, path: Column) -> Column:
+        """Whether the path is one of the catalogue: its file name repeats the folder's month, and its time exists."""
+        whole_years = (f"{year:04d}-(?:0[1-9]|1[0-2])" for year in range(self.first_year, self.last_year))
+        months = "|".join([*whole_years, f"{self.last_year:04d}-01"])
+        return self._matches(path, months, rf"\1-{DAY_PATTERN}-(?:{SECOND_PATTERN})")
+
+    def parse(self, path: Column) -> Column:
+        """A struct of the side and time in the file name, real or not; null if the pattern does not fit."""
+        names = ("year_no", "month_no", "day_no", "second_no")
+        time = [part.alias(name) for part, name in zip(_time_parts(path), names, strict=True)]
+        fits = self._matches(path, "[0-9]{4}-[0-9]{2}", "[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{5}")
+        return F.when(fits, F.struct(path_side(path).alias("side"), *time))
+
+    def hour_index(self, path: Column) -> Column:
+        """The hour of a catalogue path; null for any other path."""
+        year, month, day, second = _time_parts(path)
+        days = (year - EPOCH_YEAR) * YEAR_DAYS + F.get(literal_array(DAYS_BEFORE_MONTH, "int"), month - 1) + day - 1
+        return F.when(self.has(path), days * DAY_HOURS + (second / HOUR_SECONDS).cast("int"))
+
+    def fetch_order(self, path: Column) -> Column:
+        """The place of a path among all of the catalogue, by hour and side; null for any other path."""
+        return (self.hour_index(path) - self.hours.start) * len(SIDES) + (path_side(path) == OUTPUT_SIDE).cast("int")
+
+    def month_or_stray(self, path: Column) -> Column:
+        """The ``YYYY-MM`` of a catalogue path; ``stray`` for any other path."""
+        return F.when(self.has(path), _part(path, "YYYY-MM")).otherwise(STRAY_MONTH)
 
 
-def folders_above(months: Iterable[str]) -> list[str]:
-    """All folders that the files of these months lie in, directly or not."""
-    return [TOP_FOLDER, *(f"{TOP_FOLDER}/{month}" for month in months)]
+CATALOGUE = Catalogue()

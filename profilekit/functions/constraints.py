@@ -6,10 +6,12 @@ Two rules replace a prediction by the tendency that removes all of the layer's w
 * the clamp, wherever a prediction would remove more water than the layer holds.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profilekit.functions.vectors import or_nan, section
+from profilekit.functions.vectors import literal_array, or_nan, section
 from profilekit.layout import STEP_SECONDS, TARGET_NAMES, WATER
 
 # The first and the last target of the override.
@@ -37,6 +39,14 @@ def is_replaced(target_idx: Column, water: Column, tendency: Column) -> Column:
     return is_overridden(target_idx) | overshoots(water, tendency)
 
 
+def removable_water(water: Column, step_seconds: float, weights: Sequence[float] | None) -> Column:
+    """The water as the rules must see it to hold for another length of step, or for targets with these weights."""
+    if weights is None and step_seconds == STEP_SECONDS:
+        return water
+    factors = literal_array((weights[index] if weights else 1) * STEP_SECONDS / step_seconds for index in WATER)
+    return F.zip_with(water, factors, lambda amount, factor: amount * factor)
+
+
 def constrain(targets: str, water: str) -> Column:
     """The 368 predictions in column ``targets`` with both rules applied.
 

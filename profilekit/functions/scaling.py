@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from profilekit.functions.vectors import literal_array, or_nan, or_zero
+from profilekit.functions.vectors import is_finite, literal_array, or_nan, or_zero
 from profilekit.layout import N_INPUTS
 
 
@@ -22,6 +22,7 @@ class Scaling:
     mean: Sequence[float]
     std: Sequence[float]
     weights: Sequence[float] | None = None
+    zero_infinities: bool = False
 
     def __getitem__(self, columns: slice) -> Self:
         weights = None if self.weights is None else self.weights[columns]
@@ -59,9 +60,15 @@ class Scaling:
         return F.transform(values, lambda value, index: or_nan(self.standardise_value(value, index)))
 
     def to_record(self, values: Column | str) -> Column:
-        """The standardised array for training: floats, with 0 for NaN. Infinities stay."""
-        cleaned = F.transform(values, lambda value, index: or_zero(self.standardise_value(value, index)))
-        return cleaned.cast("array<float>")
+        """The standardised array for training: floats, with 0 for NaN."""
+        return self.to_floats(F.transform(values, lambda value, index: or_zero(self.standardise_value(value, index))))
+
+    def to_floats(self, cleaned: Column) -> Column:
+        """An array without NaN, rounded to floats. Those that are infinite stay, unless ``zero_infinities`` is set."""
+        floats, zero = cleaned.cast("array<float>"), F.lit(0).cast("float")
+        if not self.zero_infinities:
+            return floats
+        return F.transform(floats, lambda value: F.when(is_finite(value), value).otherwise(zero))
 
     def restore(self, values: Column | str) -> Column:
         """A standardised array in weighted physical units."""

@@ -1,8 +1,7 @@
-"""Linear models, fitted and validated from sums of products alone.
+"""The error and gradient of a linear map over a batch of records, from sums of products alone.
 
-Squared error is quadratic in the coefficients, so its value and gradient over any number of records
-follow exactly from sums whose size depends only on the number of features. Coefficients are a matrix of
-[feature, target] whose last row is the intercept.
+Squared error is quadratic in the coefficients, so both follow from sums whose size depends only on the number
+of features. Coefficients are a matrix of [feature, target] whose last row is the intercept.
 """
 
 from dataclasses import dataclass
@@ -13,11 +12,9 @@ import numpy as np
 from profilekit.layout import N_OUTPUT_CHANNELS, N_TARGETS
 from profilekit.models.shapes import N_PROFILE_OUTPUTS, split_targets
 
-# Relative to the mean square, a variance this small is rounding error: the feature is constant.
-CONSTANT_FEATURE_VARIANCE = 1e-13
 
-
-def _with_ones(features: np.ndarray) -> np.ndarray:
+def with_ones(features: np.ndarray) -> np.ndarray:
+    """The features, and 1 as a last one."""
     return np.hstack([features, np.ones((len(features), 1))])
 
 
@@ -31,21 +28,24 @@ class Moments:
 
     @staticmethod
     def vector_of(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The moments of some cases as one vector, feature by feature. Such vectors can be added up."""
-        design = _with_ones(features)
-        products = np.hstack([design.T @ design, design.T @ targets])
-        return np.concatenate([products.ravel(), np.einsum("ij,ij->j", targets, targets)])
+        """The moments of some cases as a vector that can be added up. It has only one triangle of ``gram``."""
+        design = with_ones(features)
+        triangle = (design.T @ design)[np.tri(design.shape[1], dtype=bool)]
+        return np.concatenate([triangle, (design.T @ targets).ravel(), np.einsum("ij,ij->j", targets, targets)])
 
     @staticmethod
     def vector_length(n_features: int, n_targets: int) -> int:
         """The length of such a vector."""
-        return (n_features + 1) * (n_features + 1 + n_targets) + n_targets
+        return (n_features + 1) * (n_features + 2) // 2 + (n_features + 2) * n_targets
 
     @classmethod
     def from_vector(cls, vector: np.ndarray, n_features: int, n_targets: int) -> Self:
         """The moments in such a vector."""
-        products = vector[:-n_targets].reshape(n_features + 1, -1)
-        return cls(products[:, :-n_targets], products[:, -n_targets:], vector[-n_targets:])
+        triangle, by_target = np.split(vector, [-(n_features + 2) * n_targets])
+        lower, by_target = np.tri(n_features + 1, dtype=bool), by_target.reshape(-1, n_targets)
+        gram = np.empty(lower.shape)
+        gram[lower] = gram.T[lower] = triangle
+        return cls(gram, by_target[:-1], by_target[-1])
 
     @property
     def count(self) -> int:
@@ -57,32 +57,10 @@ class Moments:
         explained = np.einsum("ij,ij->j", coefficients, 2 * self.cross - self.gram @ coefficients)
         return np.maximum(self.squares - explained, 0.0)
 
-    def mse(self, coefficients: np.ndarray) -> float:
-        """The squared error, averaged over cases and targets."""
-        return float(self.squared_errors(coefficients).mean() / self.count)
-
     def error_gradient(self, coefficients: np.ndarray) -> np.ndarray:
         """The gradient of the sum of all squared errors."""
         return 2 * (self.gram @ coefficients - self.cross)
 
-    def covariances(self) -> tuple[np.ndarray, np.ndarray]:
-        """Of features with features and with targets; exactly 0 wherever a feature is constant."""
-        means, target_means = self.gram[-1, :-1] / self.count, self.cross[-1] / self.count
-        mean_products = self.gram[:-1, :-1] / self.count
-        among = mean_products - np.outer(means, means)
-        with_targets = self.cross[:-1] / self.count - np.outer(means, target_means)
-        varies = np.diag(among) > CONSTANT_FEATURE_VARIANCE * np.diag(mean_products)
-        return among * np.outer(varies, varies), with_targets * varies[:, None]
-
-    def with_intercept(self, slopes: np.ndarray) -> np.ndarray:
-        """The slopes above the intercepts that suit them best."""
-        return np.vstack([slopes, (self.cross[-1] - self.gram[-1, :-1] @ slopes) / self.count])
-
-    def ridge(self, penalty: float) -> np.ndarray:
-        """The coefficients that minimise mean squared error plus ``penalty`` times the squared slopes."""
-        among, with_targets = self.covariances()
-        return self.with_intercept(np.linalg.solve(among + penalty * np.eye(len(among)), with_targets))
-
 
 @dataclass(frozen=True)
 class ReadoutMoments:

@@ -1,144 +1,129 @@
-"""The networks: each turns the profile view into features per level and reads 14 outputs off them."""
+"""The network of the saved models: an embedding, one convolution block along the levels, and a linear head."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from profilekit.layout import N_INPUTS, N_OUTPUT_CHANNELS, N_TARGETS
-from profilekit.models.layers import ACTIVATIONS, Layers, Signal
+from profilekit.layout import CHANNELS, N_OUTPUT_CHANNELS, N_TARGETS, NORM_EPSILON, WINDOW_OFFSETS
+from profilekit.models.normal import normal_cdf, normal_density
 from profilekit.models.optimiser import Weights
-from profilekit.models.shapes import fold_outputs, profile_view, unfold_gradient
+from profilekit.models.shapes import fold_outputs, level_windows, overlap, profile_view, unfold_gradient
 
-# The sizes of the full network: channels in a stack of three layers, and key size by attention block.
+ACTIVATIONS = ("gelu", "relu")
 WIDTH = 64
-HIDDEN_WIDTHS = (256, 128)
-ATTENTION_HEADS = 2
-KEY_SIZES = (64, 64, 16, 16, 64, 64, 16, 16, 64, 64)
-DROPOUT = 0.15
-# The head and the last layer of each residual branch start this much smaller than the others. At full size
-# the deep network spends its first dozens of steps predicting little more than the mean.
-SMALL_START = 0.1
-
-# Records go through the layers this many at a time, so that their activations stay in the CPU cache.
+WEIGHT_SHAPES = {
+    "embed_w": (len(CHANNELS), WIDTH),
+    "embed_b": (WIDTH,),
+    "conv_w": (len(WINDOW_OFFSETS) * WIDTH, WIDTH),
+    "conv_b": (WIDTH,),
+    "norm_gain": (WIDTH,),
+    "norm_shift": (WIDTH,),
+    "head_w": (WIDTH, N_OUTPUT_CHANNELS),
+    "head_b": (N_OUTPUT_CHANNELS,),
+}
+# Records go through the network this many at a time, so that their activations stay in the CPU cache.
 RECORDS_PER_PASS = 8
 
 
-def _no_trunk(layers: Layers, channels: Signal) -> Signal:
-    return channels
+def check_weights(weights: Mapping[str, np.ndarray]) -> None:
+    """Raise unless the flat weights are finite and have the names and sizes of this network."""
+    for name, shape in WEIGHT_SHAPES.items():
+        found = weights.get(name, np.empty(0))
+        if found.size != math.prod(shape) or not np.isfinite(found).all():
+            raise ValueError(f"{name} must hold {math.prod(shape)} finite weights; it has {found.size}")
 
 
-def _embedding(layers: Layers, channels: Signal) -> Signal:
-    return layers.dense(channels, "embed", WIDTH)
+def _matrix(weights: Weights, layer: str) -> np.ndarray:
+    return weights[f"{layer}_w"].reshape(WEIGHT_SHAPES[f"{layer}_w"])
 
 
-def _close_block(layers: Layers, x: Signal, change: Signal, name: str) -> Signal:
-    return layers.activate(layers.norm(layers.add(x, layers.add_level_mean(change)), name))
+def _dense(weights: Weights, layer: str, values: np.ndarray) -> np.ndarray:
+    return np.tensordot(values, _matrix(weights, layer), 1) + weights[f"{layer}_b"]
 
 
-def _one_block(layers: Layers, channels: Signal) -> Signal:
-    x = _embedding(layers, channels)
-    return _close_block(layers, x, layers.convolve(x, "conv", WIDTH), "norm")
+def _plus_level_mean(values: np.ndarray) -> np.ndarray:
+    return values + values.mean(axis=1, keepdims=True)
 
 
-def _deep_block(layers: Layers, x: Signal, name: str, mix: Callable, dropout: float) -> Signal:
-    hidden = x
-    for depth, width in enumerate(HIDDEN_WIDTHS):
-        hidden = layers.norm(mix(hidden, f"{name}_{depth}", width), f"{name}_{depth}")
-        hidden = layers.dropout(layers.activate(hidden), dropout)
-    return _close_block(layers, x, mix(hidden, f"{name}_out", WIDTH), name)
+def _mean_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", left, right)[..., None] / WIDTH
 
 
-def _convolution_and_attention(layers: Layers, channels: Signal) -> Signal:
-    """Ten convolution blocks, each followed by attention, across channels and across levels in turn.
-
-    Either direction attends to what it gave last time, and at first to the embedding.
-    """
-    x = _embedding(layers, channels)
-    memory = {"channels": layers.swap(x), "levels": x}
-    for block, key_size in enumerate(KEY_SIZES):
-        across, name = ("levels" if block % 2 else "channels"), f"attention{block}"
-        x = _deep_block(layers, x, f"conv{block}", layers.convolve, DROPOUT)
-        query = layers.swap(x) if across == "channels" else x
-        attended = layers.attend(query, memory[across], name, ATTENTION_HEADS, key_size, DROPOUT)
-        memory[across] = layers.norm(layers.add(query, attended), name)
-        x = layers.dropout(layers.swap(memory[across]) if across == "channels" else memory[across], DROPOUT)
-    return _deep_block(layers, x, "dense", layers.dense, 0.0)
-
-
-TRUNKS = {"level_map": _no_trunk, "embedding": _embedding, "block": _one_block, "full": _convolution_and_attention}
-
+def _passes(n_records: int) -> list[slice]:
+    return [slice(start, start + RECORDS_PER_PASS) for start in range(0, n_records, RECORDS_PER_PASS)]
 
-class _NewLayers(Layers):
-    """A pass that creates each weight when it is first asked for (Glorot and Bengio, 2010)."""
 
-    def __init__(self, activation: str, seed: int):
-        super().__init__({}, activation)
-        self._random = np.random.default_rng(seed)
+def embed(weights: Weights, x: np.ndarray) -> np.ndarray:
+    """[record, level, 64]: the embedding of [record, 556] standardised inputs."""
+    return _dense(weights, "embed", profile_view(x))
 
-    def weight(self, name: str, shape: tuple[int, ...]) -> Signal:
-        if len(shape) == 2:
-            values = self._random.uniform(-1, 1, math.prod(shape)) * math.sqrt(6 / sum(shape))
-            values *= SMALL_START if name.endswith(("_out_w", "head_w")) else 1
-        else:
-            values = np.ones(shape) if name.endswith("_gain") else np.zeros(shape)
-        return self.weights.setdefault(name, Signal(values.astype(np.float32)))
 
+class _Block(NamedTuple):
+    """What the block computes on its way, each as [record, level, channel]. Its output is ``normed * gate``."""
 
-def _passes(n_records: int) -> list[slice]:
-    return [slice(start, start + RECORDS_PER_PASS) for start in range(0, n_records, RECORDS_PER_PASS)]
+    windows: np.ndarray
+    scale: np.ndarray
+    scores: np.ndarray
+    normed: np.ndarray
+    gate: np.ndarray
 
 
 @dataclass(frozen=True)
 class Network:
-    """An architecture from ``TRUNKS`` with an activation. It computes in the precision of its input."""
+    """The network with exact GELU or with ReLU. It computes in the precision of its input."""
 
-    architecture: str = "block"
     activation: str = "gelu"
 
     def __post_init__(self):
-        for choice, choices in ((self.architecture, TRUNKS), (self.activation, ACTIVATIONS)):
-            if choice not in choices:
-                raise ValueError(f"unknown setting {choice!r}; choose from {', '.join(choices)}")
-
-    def _trunk(self, layers: Layers, x: np.ndarray) -> Signal:
-        return TRUNKS[self.architecture](layers, Signal(profile_view(x)))
-
-    def outputs(self, layers: Layers, x: np.ndarray) -> Signal:
-        """[record, level, 14]: one pass of a few records through the layers."""
-        return layers.dense(self._trunk(layers, x), "head", N_OUTPUT_CHANNELS)
-
-    def initial_weights(self, seed: int) -> Weights:
-        """Untrained weights, as floats."""
-        layers = _NewLayers(self.activation, seed)
-        self.outputs(layers, np.zeros((1, N_INPUTS), np.float32))
-        return {name: weight.value for name, weight in layers.weights.items()}
-
-    def check(self, weights: Mapping[str, np.ndarray]) -> None:
-        """Raise unless the weights are finite and have the names and sizes of this architecture."""
-        for name, expected in self.initial_weights(0).items():
-            found = weights.get(name, np.empty(0))
-            if found.size != expected.size or not np.isfinite(found).all():
-                raise ValueError(f"{name} must hold {expected.size} finite weights; it has {found.size}")
+        if self.activation not in ACTIVATIONS:
+            raise ValueError(f"unknown activation {self.activation!r}; choose from {', '.join(ACTIVATIONS)}")
+
+    def _block(self, weights: Weights, x: np.ndarray) -> _Block:
+        embedded = embed(weights, x)
+        windows = level_windows(embedded)
+        scores = embedded + _plus_level_mean(_dense(weights, "conv", windows))
+        scores -= scores.mean(axis=2, keepdims=True)
+        scale = 1 / np.sqrt(_mean_product(scores, scores) + NORM_EPSILON)
+        scores *= scale
+        normed = scores * weights["norm_gain"] + weights["norm_shift"]
+        return _Block(windows, scale, scores, normed, normal_cdf(normed) if self.activation == "gelu" else normed > 0)
 
     def features(self, weights: Weights, x: np.ndarray) -> np.ndarray:
-        """[record, level, feature]: what the head reads, for [record, 556] standardised inputs."""
-        layers = Layers(weights, self.activation)
-        return np.concatenate([self._trunk(layers, x[part]).value for part in _passes(len(x))])
+        """[record, level, 64]: what the head reads, for [record, 556] standardised inputs."""
+        blocks = (self._block(weights, x[part]) for part in _passes(len(x)))
+        return np.concatenate([block.normed * block.gate + 0.0 for block in blocks])
 
     def predict(self, weights: Weights, x: np.ndarray) -> np.ndarray:
         """[record, 368] standardised targets for [record, 556] standardised inputs."""
-        layers = Layers(weights, self.activation)
-        return fold_outputs(np.concatenate([self.outputs(layers, x[part]).value for part in _passes(len(x))]))
+        blocks = (self._block(weights, x[part]) for part in _passes(len(x)))
+        return fold_outputs(np.concatenate([_dense(weights, "head", block.normed * block.gate) for block in blocks]))
+
+    def gradients(self, weights: Weights, x: np.ndarray, targets: np.ndarray) -> Weights:
+        """The gradient of the mean squared error over these records."""
+        totals = {name: np.zeros_like(weights[name]) for name in WEIGHT_SHAPES}
+
+        def through_dense(layer: str, inputs: np.ndarray, slope: np.ndarray) -> np.ndarray:
+            totals[f"{layer}_w"] += np.tensordot(inputs, slope, [(0, 1), (0, 1)]).ravel()
+            totals[f"{layer}_b"] += slope.sum(axis=(0, 1))
+            return np.tensordot(slope, _matrix(weights, layer).T, 1)
 
-    def gradients(self, weights: Weights, x: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> Weights:
-        """The gradient of the mean squared error over these records, with dropout drawn from ``random``."""
-        totals = {name: np.zeros_like(values) for name, values in weights.items()}
         for part in _passes(len(x)):
-            layers = Layers(weights, self.activation, random)
-            outputs = self.outputs(layers, x[part])
-            slope = (fold_outputs(outputs.value) - targets[part]) * (2 / (len(x) * N_TARGETS))
-            for name, gradient in layers.gradients(outputs, unfold_gradient(slope)).items():
-                totals[name] += gradient
+            windows, scale, scores, normed, gate = self._block(weights, x[part])
+            features = normed * gate
+            errors = fold_outputs(_dense(weights, "head", features)) - targets[part]
+            slope = through_dense("head", features, unfold_gradient(errors * (2 / (len(x) * N_TARGETS))))
+            slope *= gate + normed * normal_density(normed) if self.activation == "gelu" else gate
+
+            totals["norm_gain"] += (slope * scores).sum(axis=(0, 1))
+            totals["norm_shift"] += slope.sum(axis=(0, 1))
+            slope *= weights["norm_gain"]
+            slope = (slope - slope.mean(axis=2, keepdims=True) - scores * _mean_product(slope, scores)) * scale
+
+            by_offset = np.split(through_dense("conv", windows, _plus_level_mean(slope)), len(WINDOW_OFFSETS), axis=2)
+            for (levels, neighbours), share in zip(map(overlap, WINDOW_OFFSETS), by_offset, strict=True):
+                slope[:, neighbours] += share[:, levels]
+            through_dense("embed", profile_view(x[part]), slope)
         return totals

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 import numpy as np
@@ -15,9 +15,10 @@ MEMORY_PREFIX = "optimiser_"
 
 @dataclass(frozen=True)
 class Schedule:
-    """A linear warm-up to the peak rate, then a cosine decay to ``final_share`` of it."""
+    """Epochs of one step per batch: a linear warm-up to the peak rate, then a cosine decay to a share of it."""
 
     epochs: int = 50
+    batch_size: int = 4096
     warmup_epochs: float = 2
     start_rate: float = 1e-5
     peak_rate: float = 8e-4
@@ -26,10 +27,21 @@ class Schedule:
     def __post_init__(self):
         if not 0 <= self.warmup_epochs < self.epochs:
             raise ValueError(f"{self.epochs} epochs leave no room for a warm-up of {self.warmup_epochs}")
+        if self.batch_size < 1:
+            raise ValueError("the batch size must be positive")
 
-    def epochs_between(self, epochs_done: int, stop_after: int) -> range:
-        """The epochs still to do, counted from 1, up to ``stop_after`` or the end of the schedule."""
-        return range(epochs_done + 1, min(stop_after, self.epochs) + 1)
+    @property
+    def resumed(self) -> Self:
+        """The schedule of a run that starts from a checkpoint: the decay spans all epochs."""
+        return replace(self, warmup_epochs=0)
+
+    def steps_per_epoch(self, n_records: int) -> int:
+        """The batches that so many records make; the remainder is kept."""
+        return -(-n_records // self.batch_size)
+
+    def epochs_after(self, epochs_done: int) -> range:
+        """The epochs still to do, counted from 1."""
+        return range(epochs_done + 1, self.epochs + 1)
 
     def rate(self, epochs_done: float) -> float:
         """The learning rate after a number of epochs, which need not be whole."""

@@ -7,16 +7,7 @@ one row per catalogue hour; everything after that is bounded by the catalogue.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.catalogue import (
-    N_HOURS,
-    SIDES,
-    catalogue_path,
-    parse_path,
-    path_hour_index,
-    path_side,
-    sim_hour,
-    sim_month,
-)
+from profilekit.functions.catalogue import SIDES, Catalogue, path_side, sim_hour, sim_month
 from profilekit.functions.vectors import computed_once, literal_array
 from profilekit.operators.numbering import number_rows
 from profilekit.sources.outputs import materialise
@@ -24,66 +15,67 @@ from profilekit.sources.outputs import materialise
 FILE_COLUMNS = ("file_path", "sim_hour", "side", "fetch_order")
 
 
-def _catalogue_rows(log: DataFrame) -> DataFrame:
+def _catalogue_rows(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     path = F.col("file_path")
-    located = F.struct(path_hour_index(path).alias("hour_index"), path_side(path).alias("side"))
+    located = F.struct(catalogue.hour_index(path).alias("hour_index"), path_side(path).alias("side"))
     return log.select("*", computed_once(located))
 
 
-def _hours(spark: SparkSession) -> DataFrame:
-    return spark.range(N_HOURS).select(F.col("id").cast("int").alias("hour_index"))
+def _hours(spark: SparkSession, catalogue: Catalogue) -> DataFrame:
+    return spark.range(catalogue.hours.start, catalogue.hours.stop).select(F.col("id").cast("int").alias("hour_index"))
 
 
-def _files(hours: DataFrame) -> DataFrame:
+def _files(hours: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Two rows per hour, with each file's ``side``, ``fetch_order``, ``sim_hour`` and ``file_path``."""
     hour_index = F.col("hour_index")
     return (
         hours.withColumn("sim_hour", sim_hour(hour_index))
         .select("*", F.posexplode(literal_array(SIDES, "string")).alias("side_no", "side"))
-        .withColumn("fetch_order", hour_index * len(SIDES) + F.col("side_no"))
-        .withColumn("file_path", catalogue_path(F.col("sim_hour"), F.col("side")))
+        .withColumn("fetch_order", (hour_index - catalogue.hours.start) * len(SIDES) + F.col("side_no"))
+        .withColumn("file_path", catalogue.path(F.col("sim_hour"), F.col("side")))
     )
 
 
-def hour_status(log: DataFrame) -> DataFrame:
+def hour_status(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     """One row per catalogue hour, with ``present``, ``failed`` or ``absent`` in ``mli`` and ``mlo``."""
     fetched = F.coalesce(F.col("size_bytes") > 0, F.lit(False))
-    logged = _catalogue_rows(log).groupBy("hour_index").agg(
+    logged = _catalogue_rows(log, catalogue).groupBy("hour_index").agg(
         *(F.max(F.when(F.col("side") == side, fetched)).alias(side) for side in SIDES)
     )
     status = {side: F.when(F.col(side), "present").when(~F.col(side), "failed").otherwise("absent") for side in SIDES}
-    return _hours(log.sparkSession).join(F.broadcast(logged), "hour_index", "left").withColumns(status)
+    hours = _hours(log.sparkSession, catalogue)
+    return hours.join(F.broadcast(logged), "hour_index", "left").withColumns(status)
 
 
-def fetch_queue(log: DataFrame) -> DataFrame:
+def fetch_queue(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The catalogue files that are not present, with their ``status``, numbered by ``queue_pos`` in fetch order."""
-    files = _files(hour_status(log)).withColumn("status", F.array(*SIDES)[F.col("side_no")])
+    files = _files(hour_status(log, catalogue), catalogue).withColumn("status", F.array(*SIDES)[F.col("side_no")])
     pending = materialise(files.where("status != 'present'").select(*FILE_COLUMNS, "status"), "pending-files")
     return number_rows(pending, "fetch_order", "queue_pos")
 
 
-def fetch_plan(queue: DataFrame) -> DataFrame:
+def fetch_plan(queue: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Every catalogue file with its status and, unless it is present, its place in the queue."""
     queued = queue.select("fetch_order", "status", F.col("queue_pos").cast("int"))
-    files = _files(_hours(queue.sparkSession)).join(F.broadcast(queued), "fetch_order", "left")
+    files = _files(_hours(queue.sparkSession, catalogue), catalogue).join(F.broadcast(queued), "fetch_order", "left")
     return files.fillna("present", ["status"]).select(*FILE_COLUMNS, "status", "queue_pos")
 
 
-def parsed_paths(log: DataFrame) -> DataFrame:
+def parsed_paths(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     """Every distinct logged path with the side and time in its name, and its catalogue hour if any."""
     path = F.col("file_path")
     return (
         log.groupBy("file_path")
         .agg(F.count("*").alias("n_log_rows"))
-        .withColumn("parsed", parse_path(path))
-        .select("file_path", "parsed.*", path_hour_index(path).alias("hour_index"), "n_log_rows")
+        .withColumn("parsed", catalogue.parse(path))
+        .select("file_path", "parsed.*", catalogue.hour_index(path).alias("hour_index"), "n_log_rows")
     )
 
 
-def month_completeness(log: DataFrame) -> DataFrame:
+def month_completeness(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     """For every catalogue month, its hours by which sides are present, and whether all are paired."""
     has_input, has_output = (F.col(side) == "present" for side in SIDES)
-    return hour_status(log).groupBy(sim_month(sim_hour(F.col("hour_index"))).alias("sim_month")).agg(
+    return hour_status(log, catalogue).groupBy(sim_month(sim_hour(F.col("hour_index"))).alias("sim_month")).agg(
         F.count("*").cast("int").alias("hours_expected"),
         F.count_if(has_input & has_output).cast("int").alias("hours_paired"),
         F.count_if(has_input & ~has_output).cast("int").alias("hours_input_only"),
@@ -93,13 +85,13 @@ def month_completeness(log: DataFrame) -> DataFrame:
     )
 
 
-def gap_runs(log: DataFrame) -> DataFrame:
+def gap_runs(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     """The longest possible runs of hours that lack a file pair.
 
     Within a run, the hour and its number among all gap hours rise together, so their difference names it.
     """
     n_missing = sum((F.col(side) != "present").cast("int") for side in SIDES)
-    gaps = hour_status(log).select("hour_index", n_missing.alias("n_missing")).where("n_missing > 0")
+    gaps = hour_status(log, catalogue).select("hour_index", n_missing.alias("n_missing")).where("n_missing > 0")
     return (
         number_rows(materialise(gaps, "gap-hours"), "hour_index", "gap_no")
         .groupBy((F.col("hour_index") - F.col("gap_no")).alias("run"))
@@ -113,10 +105,10 @@ def gap_runs(log: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(log: DataFrame) -> DataFrame:
+def first_arrivals(log: DataFrame, catalogue: Catalogue) -> DataFrame:
     """For each catalogue hour, in ``mli`` and ``mlo``, when that side was first fetched with success."""
-    fetched = _catalogue_rows(log).where("hour_index IS NOT NULL AND size_bytes > 0 AND fetched_at IS NOT NULL")
-    return fetched.groupBy("hour_index").agg(
+    fetched = _catalogue_rows(log, catalogue).where("size_bytes > 0 AND fetched_at IS NOT NULL")
+    return fetched.where("hour_index IS NOT NULL").groupBy("hour_index").agg(
         *(F.min(F.when(F.col("side") == side, F.col("fetched_at"))).alias(side) for side in SIDES)
     )
 

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.functions.vectors import explode_range
+from profilekit.models.optimiser import Schedule
 from profilekit.operators.distribution import cluster_by
 from profilekit.operators.numbering import number_rows
 from profilekit.operators.records import MONTHLY_SHARDS, TABLE_SHARDS
 from profilekit.sources.outputs import collect_at_most, local_frame
 
-BATCH_SIZE = 4096
+BATCH_SIZE = Schedule.batch_size
 SEED = 42
 OPEN_SHARDS = 10
 BLOCK_RECORDS = 1000
@@ -35,11 +36,6 @@ def batches_in_shard_order(records: DataFrame, batch_size: int = BATCH_SIZE) ->
     return ranked.withColumns(_batch_columns(F.col("rank"), batch_size)).drop("rank")
 
 
-def random_batches(records: DataFrame, n_batches: int, seed: int = SEED) -> DataFrame:
-    """Add a ``batch_id`` that deals the records at random to a fixed number of batches, without a shuffle."""
-    return records.withColumn("batch_id", F.pmod(F.xxhash64("record_id", F.lit(seed)), n_batches))
-
-
 def _permute(ranked: DataFrame, n_records: int, seed: int) -> DataFrame:
     """Replace ``rank`` by its image under a pseudo-random permutation of 0..n-1, one for each ``epoch``.
 

@@ -22,7 +22,7 @@ from profilekit.functions.csv_text import (
     split_fields,
 )
 from profilekit.layout import NAMES_BY_KIND
-from profilekit.operators.distribution import attach_facts, cluster_by
+from profilekit.operators.distribution import attach_facts, broadcast_if_small, cluster_by
 from profilekit.operators.numbering import number_rows
 from profilekit.sources.outputs import materialise
 
@@ -44,11 +44,11 @@ def header_report(lines: DataFrame) -> DataFrame:
         F.filter(fields, lambda field: F.array_contains(unknown, field))
     )
     differs = F.zip_with(fields, expected, lambda found, wanted: ~found.eqNullSafe(wanted))
-    files = lines.groupBy("file_name").agg(
-        F.min_by("line_text", "line_id").alias("header"), (F.count("*") - 1).alias("n_data_lines")
-    )
+    # The narrow columns tell which lines are headers, so that no other text is sorted or shuffled.
+    firsts = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"), (F.count("*") - 1).alias("n_data_lines"))
+    headers = lines.join(broadcast_if_small(materialise(firsts.drop("file_name"), "first-lines")), "line_id")
     return (
-        cluster_by(files, "file_name", "header")
+        cluster_by(headers.withColumnRenamed("line_text", "header"), "file_name")
         .withColumn("kind", file_kind(F.col("file_name")))
         .withColumn("fields", split_fields(header_content(F.col("header"))))
         .withColumn("expected", expected_fields(F.col("kind")))

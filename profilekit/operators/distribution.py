@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from profilekit.functions.vectors import explode_range, literal_array
 from profilekit.session import SHUFFLE_PARTITIONS
 from profilekit.sources.outputs import collect_at_most, local_frame
 
 MAX_BROADCAST_KEYS = 50_000
+MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 1_000
 MAX_SALTED_KEYS = 100_000
 MAX_SALTS = 100_000
@@ -30,6 +32,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for a broadcast if it has few rows, else for a shuffle."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else never_broadcast(stored)
+
+
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """By the hash of a key, into how many parts its rows must be split so that no part is much too large.
 
@@ -56,15 +63,15 @@ def look_up(rows: DataFrame, values: DataFrame, key: str, salt_by: str) -> DataF
     hot = _salts_of_hot_keys(rows, key_hash)
     if not hot:
         return rows.join(never_broadcast(values), key, "left")
-    listed = ({"_hash": hash_value, "_salts": n_salts} for hash_value, n_salts in hot.items())
-    salts = F.broadcast(local_frame(rows.sparkSession, listed, "_hash bigint, _salts int"))
+    listed = F.arrays_zip(literal_array(hot, "bigint"), literal_array(hot.values(), "int"))
+    salts = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed).alias("_hash", "_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.join(salts, key_hash == F.col("_hash"), "left").withColumn("_salt", salt).drop("_hash", "_salts")
 
     salted_rows = cluster_by(salted(rows, F.pmod(F.hash(salt_by), n_salts)), key, "_salt")
-    salted_values = salted(values, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted_values = salted(values, explode_range(0, n_salts - 1))
     return salted_rows.join(never_broadcast(salted_values), [key, "_salt"], "left").drop("_salt")
 
 

@@ -9,16 +9,16 @@ from profilekit.functions.aggregates import approx_quantiles, r_squared
 from profilekit.functions.columns import target_group, target_name
 from profilekit.functions.constraints import depletion, is_replaced
 from profilekit.functions.scaling import Scaling
-from profilekit.functions.vectors import all_finite, has_length, literal_array, total
+from profilekit.functions.vectors import all_finite, computed_once, has_length, literal_array, total
 from profilekit.layout import N_TARGETS, WATER
-from profilekit.operators.distribution import first_per_key, never_broadcast
+from profilekit.operators.distribution import first_per_key, never_broadcast, shuffle_partitions
 from profilekit.operators.records import VALID_SHARDS, sound_records
 from profilekit.sources.outputs import materialise
 
 RUN = ("trial", "epoch")
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Equal losses can differ by this share when their terms were added in another order; that is still a tie.
-LOSS_TIE = 1e-12
+# A double divided by 2 to the power of its exponent less this number is an integer that fits a bigint.
+MANTISSA_BITS = 54
 
 
 def is_usable() -> Column:
@@ -62,18 +62,27 @@ def _error_cells(pairs: DataFrame) -> DataFrame:
     return cells.select(*RUN, "target_idx", target.alias("target"), (F.col("value") - target).alias("error"))
 
 
+def mean_by_run(scored: DataFrame) -> DataFrame:
+    """``n_records`` and the mean ``record_mse`` of every trial and epoch, whatever the order of the rows.
+
+    A floating-point sum depends on that order, and would break ties between equal losses at random. Here the
+    terms with the same exponent are added as exact integers, and those few sums from the smallest up.
+    """
+    unit = F.pow(2, F.floor(F.log2("record_mse")) - MANTISSA_BITS)
+    in_units = F.sum((F.col("record_mse") / F.col("unit")).cast("bigint").cast("decimal(28, 0)"))
+    by_unit = scored.withColumn("unit", unit).groupBy(*RUN, "unit").agg(F.count("*").alias("n"), in_units.alias("sum"))
+    terms = F.sort_array(F.collect_list(F.col("sum").cast("double") * F.col("unit")))
+    return by_unit.groupBy(*RUN).agg(F.sum("n").alias("n_records"), (total(terms) / F.sum("n")).alias("val_mse"))
+
+
 def epoch_losses(pairs: DataFrame, n_valid: int) -> DataFrame:
     """The loss of every trial and epoch, with the epochs that keep-best would save, and the best of them."""
     by_trial, loss = Window.partitionBy("trial"), F.col("val_mse")
     lowest_before = F.min(loss).over(by_trial.orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pairs.groupBy(*RUN)
-        .agg(
-            F.count("*").alias("n_records"),
-            (n_valid - F.count("*")).alias("n_unscored"),
-            F.avg(record_mse()).alias("val_mse"),
-        )
-        .withColumn("saved", F.coalesce(loss < lowest_before * (1 - LOSS_TIE), F.lit(True)))
+        mean_by_run(pairs.select(*RUN, computed_once(F.struct(record_mse().alias("record_mse")))))
+        .select(*RUN, "n_records", (n_valid - F.col("n_records")).alias("n_unscored"), loss)
+        .withColumn("saved", F.coalesce(loss < lowest_before, F.lit(True)))
         .withColumn("best", F.col("epoch") == F.max(F.when(F.col("saved"), F.col("epoch"))).over(by_trial))
     )
 
@@ -92,9 +101,13 @@ def target_skill(pairs: DataFrame) -> DataFrame:
 
 
 def error_quantiles(pairs: DataFrame) -> DataFrame:
-    """Count, maximum and estimated quantiles of the absolute errors per trial, epoch and target group."""
-    size = F.abs("error")
-    return _error_cells(pairs).groupBy(*RUN, target_group(F.col("target_idx")).alias("grp")).agg(
+    """Count, maximum and estimated quantiles of the absolute errors per trial, epoch and target group.
+
+    The pairs are first ranged by run, with the record as a salt. A task then holds few sketches; beyond 128,
+    Spark would sort all its cells.
+    """
+    size, ranged = F.abs("error"), pairs.repartitionByRange(shuffle_partitions(pairs), *RUN, "record_id")
+    return _error_cells(ranged).groupBy(*RUN, target_group(F.col("target_idx")).alias("grp")).agg(
         F.count("*").alias("n_values"), F.max(size).alias("max_error"), *approx_quantiles(size, ERROR_QUANTILES)
     )
 

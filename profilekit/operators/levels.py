@@ -1,6 +1,6 @@
 """Records by level and by channel, and per-level model output folded back into targets."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,6 @@ from profilekit.layout import (
     PROFILE_STARTS,
     SCALAR_POSITIONS,
 )
-from profilekit.models.networks import Network
-from profilekit.models.optimiser import Weights
 from profilekit.models.shapes import N_PROFILE_OUTPUTS, blocks, to_lists, to_matrix
 
 FEATURE_BLOCK = 64
@@ -61,12 +59,12 @@ def normalise_channels(level_rows: DataFrame) -> DataFrame:
     )
 
 
-def level_features(sound: DataFrame, network: Network, weights: Weights) -> DataFrame:
-    """One row per record and level ``lev``, with the ``features`` that the network computes there."""
+def level_features(sound: DataFrame, features_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """One row per record and level ``lev``, with the ``features`` that the function computes there from ``x``."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, FEATURE_BLOCK):
-            features = network.features(weights, to_matrix(block["x"], N_INPUTS))
+            features = features_of(to_matrix(block["x"], N_INPUTS))
             yield pa.record_batch(
                 {
                     "record_id": np.repeat(block["record_id"].to_numpy(), LEVELS),

@@ -1,25 +1,27 @@
-"""Learners for linear weights. One distributed scan gives the moments from which all their epochs follow."""
+"""Learners for linear weights. One distributed scan gives the summaries from which all their epochs follow."""
 
-import itertools
 from collections.abc import Collection, Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.layout import N_OUTPUT_CHANNELS, N_TARGETS
+from profilekit.layout import CHANNELS, N_OUTPUT_CHANNELS, N_TARGETS
 from profilekit.models.linear import ReadoutMoments
-from profilekit.models.networks import Network
-from profilekit.models.optimiser import Schedule, TrainingState, Weights, adam_step
+from profilekit.models.optimiser import Schedule, TrainingState, Weights, adam_step, start_adam
+from profilekit.models.shapes import profile_view
+from profilekit.operators.batches import batches_in_shard_order
 from profilekit.operators.records import VALID_SHARDS
-from profilekit.operators.regression import LEVEL_BLOCK, record_moments, summarise_by_key
-from profilekit.operators.sums import join_parts, sum_vectors
+from profilekit.operators.regression import LEVEL_BLOCK, record_factors, summarise_by_key
+from profilekit.operators.sums import collect_sums, sum_vectors
 from profilekit.sources.outputs import materialise
 
-BATCHES_PER_PAGE = 1024
-# The validation records are summed as one more batch, which lies alone on the page before the first.
-VALIDATION_BATCH = VALIDATION_PAGE = -1
+# The moments of so many batches take 70 MB.
+BATCHES_PER_FETCH = 8192
+# The validation records are summed as one more batch.
+VALIDATION_BATCH = -1
 # A target is solved once its squared gradient has shrunk by this factor; further steps would follow noise.
 SOLVED = 1e-20
 
@@ -28,15 +30,19 @@ class LinearLearner:
     """A linear map from all inputs to all targets, trained by conjugate gradients.
 
     An epoch is one exact step on the error over all training records. That error and the validation
-    error follow from moments, so the records are scanned once, not once per epoch. Nothing is random.
+    error follow from factors, so the records are scanned once, not once per epoch. Nothing is random.
     """
 
     def __init__(self, records: DataFrame, train_shards: Collection[int]):
-        moments, self.n_unsound = record_moments(records, {"train": train_shards, "valid": VALID_SHARDS})
-        self._train, self._valid = moments.get("train"), moments.get("valid")
+        factors, self.n_unsound = record_factors(records, {"train": train_shards, "valid": VALID_SHARDS})
+        self._train, self._valid = factors.get("train"), factors.get("valid")
         self.n_train = self._train.count if self._train else 0
         self.n_valid = self._valid.count if self._valid else 0
-        self._covariances = self._train.covariances() if self._train else None
+
+    @cached_property
+    def _covariances(self) -> tuple[np.ndarray, np.ndarray]:
+        features, targets = self._train.centred()
+        return features.T @ features / self.n_train, features.T @ targets / self.n_train
 
     def start(self) -> TrainingState:
         """The model that predicts every target's training mean."""
@@ -44,7 +50,7 @@ class LinearLearner:
         return self._state(np.zeros_like(with_targets), downhill=with_targets, direction=with_targets)
 
     def _state(self, slopes: np.ndarray, downhill: np.ndarray, direction: np.ndarray) -> TrainingState:
-        weights = {"coefficients": self._train.with_intercept(slopes).astype(np.float32).ravel()}
+        weights = {"coefficients": self._train.with_intercept(slopes).ravel()}
         return TrainingState(weights, {"search": np.ravel([slopes, downhill, direction])})
 
     def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
@@ -65,67 +71,60 @@ class LinearLearner:
         return {"val_mse": self._valid.mse(weights["coefficients"].reshape(-1, N_TARGETS))}
 
 
-class _BatchSums:
-    """One stored vector per batch, read back in order with one page of batches in memory at a time."""
-
-    def __init__(self, sums: DataFrame):
-        paged = sums.withColumn("page", F.floor(F.col("key") / BATCHES_PER_PAGE)).repartition("page")
-        self._table = materialise(paged, "batch-moments", ["page"])
-        self._held: dict[int, list[np.ndarray]] = {}
-
-    def page(self, number: int) -> list[np.ndarray]:
-        if number not in self._held:
-            parts = self._table.where(F.col("page") == number).collect()
-            self._held = {number: list(join_parts(parts).values())}
-        return self._held[number]
+def _level_moments(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    return ReadoutMoments.vector_of(profile_view(x), targets)
 
-    def __iter__(self) -> Iterator[np.ndarray]:
-        for vectors in map(self.page, itertools.count()):
-            yield from vectors
-            if len(vectors) < BATCHES_PER_PAGE:
-                return
 
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield min(row["key"], 0), np.frombuffer(row["payload"])
 
-def _head(weights: Weights) -> np.ndarray:
-    return np.vstack([weights["head_w"].reshape(-1, N_OUTPUT_CHANNELS), weights["head_b"]], dtype=np.float64)
 
+class LevelMapLearner:
+    """Adam on one linear map that all levels share, over sound training records in shard order.
 
-class HeadLearner:
-    """Adam on a network's head alone, over sound training records in the order of their ``batch_id``.
-
-    The head is linear, so one scan reduces each batch to its moments, which take some kilobytes however
-    large the batch is. Adam must take the batches one after another, and does so exactly, from the moments.
+    One scan reduces each batch to its moments, 9 KB however large the batch is, and Spark adds them up for
+    the errors. Adam must take the batches one after another, and does so exactly, from the moments. If those
+    fit one fetch they are read once; else every epoch streams them from one sorted table.
     """
 
-    def __init__(self, train: DataFrame, valid: DataFrame, network: Network, weights: Weights, schedule: Schedule):
-        def vector_of(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
-            return ReadoutMoments.vector_of(network.features(weights, x), targets)
-
-        valid = valid.withColumn("batch_id", F.lit(VALIDATION_BATCH))
-        keyed = train.unionByName(valid, allowMissingColumns=True).selectExpr("batch_id AS key", "x", "targets")
-        self._batches = _BatchSums(sum_vectors(keyed, summarise_by_key(vector_of, LEVEL_BLOCK)))
-        self._moments = partial(ReadoutMoments.from_vector, n_features=len(_head(weights)) - 1)
-        self._valid, _ = self._total_and_count(self._batches.page(VALIDATION_PAGE))
-        self._train, self._n_batches = self._total_and_count(self._batches)
+    def __init__(self, train: DataFrame, valid: DataFrame, schedule: Schedule):
+        batched = batches_in_shard_order(train, schedule.batch_size).selectExpr("batch_id AS key", "x", "targets")
+        keyed = batched.union(valid.select(F.lit(VALIDATION_BATCH), "x", "targets"))
+        stored = materialise(sum_vectors(keyed, summarise_by_key(_level_moments, LEVEL_BLOCK)), "batch-moments")
+        totals = {key: self._moments(total) for key, total in collect_sums(stored, _by_split).items()}
+        self._train, self._valid, self._schedule = totals.get(0), totals.get(VALIDATION_BATCH), schedule
         self.n_train = self._train.n_records if self._train else 0
         self.n_valid = self._valid.n_records if self._valid else 0
-        self._schedule = schedule
 
-    def _total_and_count(self, vectors: Iterable[np.ndarray]) -> tuple[ReadoutMoments | None, int]:
-        total, count = 0, 0
-        for vector in vectors:
-            total, count = total + vector, count + 1
-        return self._moments(total) if count else None, count
+        self._n_batches = schedule.steps_per_epoch(self.n_train)
+        n_fetches = self._n_batches // BATCHES_PER_FETCH + 1
+        self._in_order = stored.where("key >= 0").repartitionByRange(n_fetches, "key").sortWithinPartitions("key")
+        self._held = self._in_order.collect() if n_fetches == 1 else None
+
+    @staticmethod
+    def _moments(vector: np.ndarray) -> ReadoutMoments:
+        return ReadoutMoments.from_vector(vector, len(CHANNELS))
+
+    def _batches(self) -> Iterable[ReadoutMoments]:
+        rows = self._held or self._in_order.toLocalIterator(prefetchPartitions=True)
+        return (self._moments(np.frombuffer(row.payload)) for row in rows)
+
+    def start(self) -> TrainingState:
+        """The map that gives 0 everywhere."""
+        return start_adam({"level_map": np.zeros((len(CHANNELS) + 1) * N_OUTPUT_CHANNELS)})
 
     def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
         """One Adam step per batch."""
-        for index, vector in enumerate(self._batches):
-            gradient = self._moments(vector).mse_gradient(_head(state.weights))
+        for index, moments in enumerate(self._batches()):
+            gradient = moments.mse_gradient(state.weights["level_map"].reshape(-1, N_OUTPUT_CHANNELS))
             rate = self._schedule.rate(epoch - 1 + index / self._n_batches)
-            state = adam_step(state, {"head_w": gradient[:-1].ravel(), "head_b": gradient[-1]}, rate)
+            state = adam_step(state, {"level_map": gradient.ravel()}, rate)
         return state
 
     def errors(self, weights: Weights) -> dict[str, float]:
         """The errors over all training and all validation records."""
+        level_map = weights["level_map"].reshape(-1, N_OUTPUT_CHANNELS)
         sets = {"train_mse": self._train, "val_mse": self._valid}
-        return {name: moments.mse(_head(weights)) for name, moments in sets.items() if moments}
+        return {name: moments.mse(level_map) for name, moments in sets.items() if moments}

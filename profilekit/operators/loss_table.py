@@ -1,10 +1,15 @@
 """A stored table of validation losses that newly logged predictions are merged into."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.operators.evaluation import RUN, newest_per_key, record_mse
-from profilekit.sources.outputs import collect_at_most
+from profilekit.operators.distribution import never_broadcast
+from profilekit.operators.evaluation import RUN, current_outputs, newest_per_key, record_mse
+from profilekit.operators.records import VALID_SHARDS, sound_records
+from profilekit.sources.outputs import collect_at_most, read_like, write_table
+from profilekit.sources.restart import fingerprint, run_stage
 from profilekit.sources.versioned import VersionedTable
 
 LOSS_SCHEMA = "trial string, epoch int, n_records bigint, val_mse double, last_written_at timestamp"
@@ -13,6 +18,25 @@ SHARE_SCHEMA = """
 """
 # Trials are free text and make bad folder names, so shares are partitioned by a hash of trial and epoch.
 SHARE_PARTITIONS = 256
+TARGET_BUCKETS = 4096
+NEIGHBOUR_BITS = 16
+
+
+class ValidationTargets:
+    """The targets of the sound validation records, stored once in buckets of neighbouring ids."""
+
+    def __init__(self, records: DataFrame, path: str):
+        self._bucket = F.pmod(F.xxhash64(F.shiftright("record_id", NEIGHBOUR_BITS)), TARGET_BUCKETS).alias("bucket")
+        targets = sound_records(records, VALID_SHARDS).select("record_id", "targets", self._bucket)
+        write = partial(write_table, targets.hint("rebalance", "bucket"), path, ["bucket"])
+        run_stage(records.sparkSession, path, fingerprint([records]), write)
+        self._targets = read_like(targets, path)
+
+    def pairs(self, outputs: DataFrame) -> DataFrame:
+        """Every current output beside its record's targets. Only the buckets of these outputs are read."""
+        touched = collect_at_most(outputs.select(self._bucket).distinct(), TARGET_BUCKETS)
+        targets = self._targets.where(F.col("bucket").isin([row.bucket for row in touched]))
+        return current_outputs(outputs, [*RUN, "record_id"]).join(never_broadcast(targets), "record_id")
 
 
 class LossTable:
@@ -46,7 +70,8 @@ class LossTable:
         try:
             touched = [row.part for row in collect_at_most(arrived.select("part").distinct(), SHARE_PARTITIONS)]
             if touched:
-                self._shares.replace(newest_per_key(self._shares.read(touched).union(arrived), [*RUN, "record_id"]))
+                current = newest_per_key(self._shares.read(touched).union(arrived), [*RUN, "record_id"])
+                self._shares.replace(current.hint("rebalance", "part"))
             return touched
         finally:
             arrived.unpersist()

@@ -1,10 +1,10 @@
-"""Training all weights of a network across the cluster, by local steps and averaging.
+"""Training all weights of the network across the cluster, by local steps and averaging.
 
-One Spark job per batch would spend its time on scheduling. Instead, every worker takes a number of Adam
-steps on its own share of the records, and then the workers' states are averaged (Stich, "Local SGD
-converges fast and communicates little", 2019). An epoch is cut into as many such slices as it takes to
-keep the steps between two averagings bounded. Shares, order and dropout follow from the seed, so a task
-that is run again after a lost executor gives the same result.
+One Spark job per batch would spend its time on scheduling. Instead, every worker takes some Adam steps on its
+part of the batches, and then the workers' states are averaged (Stich, "Local SGD converges fast and communicates
+little", 2019). That is one round. Every epoch deals the records anew to rounds, workers and batches, by a hash
+of their ids. So the result follows from the records and the settings alone: not from the cluster, the files, or
+whether a task had to run again.
 """
 
 import math
@@ -14,110 +14,99 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from profilekit.layout import N_TARGETS
 from profilekit.models.networks import Network
 from profilekit.models.optimiser import Schedule, TrainingState, Weights, adam_step
-from profilekit.models.shapes import blocks, record_matrices
-from profilekit.operators.batches import SEED
-from profilekit.operators.scoring import in_single_precision, mean_squared_errors
-from profilekit.operators.sums import collect_sums
-from profilekit.sources.outputs import collect_at_most, materialise
+from profilekit.models.shapes import blocks, record_matrices, to_lists, to_matrix
+from profilekit.operators.batches import BATCH_SIZE, SEED
+from profilekit.operators.distribution import spread
+from profilekit.sources.outputs import collect_at_most, materialise, scratch_tables
 
 
 @dataclass(frozen=True)
 class Workers:
-    """How training is shared out. 128 workers with batches of 32 see 4,096 records per step."""
+    """How training is shared out. Every batch is split evenly among ``n_workers``."""
 
-    count: int
-    batch_size: int = 32
-    steps_per_slice: int = 64
+    n_workers: int = 8
+    steps_per_round: int = 16
     seed: int = SEED
 
 
 def _flatten(state: TrainingState) -> np.ndarray:
-    return np.concatenate(list(state.arrays().values()), dtype=np.float32)
+    return np.concatenate(list(state.arrays().values()))
 
 
-def _moved(state: TrainingState, change: np.ndarray) -> TrainingState:
-    arrays = state.arrays()
-    changes = np.split(change, np.cumsum([values.size for values in arrays.values()])[:-1])
-    return TrainingState.from_arrays({name: arrays[name] + part for name, part in zip(arrays, changes, strict=True)})
+def _unflatten(like: TrainingState, flat: np.ndarray) -> TrainingState:
+    arrays = like.arrays()
+    parts = np.split(flat, np.cumsum([values.size for values in arrays.values()])[:-1])
+    return TrainingState.from_arrays({name: part.astype(arrays[name].dtype) for name, part in zip(arrays, parts)})
 
 
-@dataclass(frozen=True)
-class _SliceTask:
-    """What every worker does with its share of a slice: train on it and report how its state moved."""
-
-    network: Network
-    schedule: Schedule
-    workers: Workers
-    start: Broadcast
-    epoch: int
-    records_before: int
-    n_train: int
-    n_in_slice: int
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        start = TrainingState.from_arrays(self.start.value)
-        state, n_seen = start, 0
-        for batch in blocks(batches, self.workers.batch_size):
-            random = np.random.default_rng(abs(batch["draw"][0].as_py()))
-            records_done = self.records_before + min(n_seen * self.workers.count, self.n_in_slice)
-            gradients = self.network.gradients(state.weights, *record_matrices(batch, np.float32), random)
-            state = adam_step(state, gradients, self.schedule.rate(self.epoch - 1 + records_done / self.n_train))
-            n_seen += len(batch)
-        if n_seen:
-            yield 0, (_flatten(state) - _flatten(start)) * (n_seen / self.n_in_slice)
+def _train_share(
+    batches: Iterator[pa.RecordBatch], network: Network, state: TrainingState, rates: list[float], batch_size: int
+) -> Iterator[pa.RecordBatch]:
+    """One worker's round. Its share is a little uneven, so a batch beyond the planned ones has the last rate."""
+    if received := list(batches):
+        share = pa.concat_batches(received).sort_by("draw")
+        for step, batch in enumerate(blocks([share], batch_size)):
+            gradients = network.gradients(state.weights, *record_matrices(batch, np.float32))
+            state = adam_step(state, gradients, rates[min(step, len(rates) - 1)])
+        yield pa.record_batch({"n_records": [len(share)], "state": to_lists(_flatten(state)[None])})
+
+
+def _squared_errors(batches: Iterator[pa.RecordBatch], network: Network, weights: Weights) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, BATCH_SIZE):
+        x, targets = record_matrices(block)
+        errors = np.square(network.predict(weights, x) - targets).sum(axis=1) / N_TARGETS
+        yield pa.record_batch({"name": block["name"], "error": errors})
 
 
 class NetworkLearner:
-    """Trains a network in single precision on sound records.
+    """Trains the network in single precision on sound records, and measures its errors in double.
 
-    What is broadcast and collected is the training state, whose size the architecture fixes: 32 MB for
-    the full network. With ``score_training_set`` the errors include ``train_mse``, at the cost of a pass.
+    A round sends the training state, 230 KB, to every worker and collects one from each.
     """
 
-    def __init__(
-        self,
-        train: DataFrame,
-        valid: DataFrame,
-        network: Network,
-        schedule: Schedule,
-        workers: Workers,
-        score_training_set: bool = False,
-    ):
+    def __init__(self, train: DataFrame, valid: DataFrame, network: Network, schedule: Schedule, workers: Workers):
         self._network, self._schedule, self._workers = network, schedule, workers
-        self._scored = {"val_mse": valid, **({"train_mse": train} if score_training_set else {})}
-        self.n_train, self.n_valid = train.count(), valid.count()
-
-        n_slices = math.ceil(self.n_train / (workers.count * workers.batch_size * workers.steps_per_slice))
-        self._slices, self._slice_sizes = train.withColumn("slice", F.lit(0)), {0: self.n_train}
-        if n_slices > 1:
-            # Stored by slice, so that an epoch reads every record once and not once per slice.
-            sliced = train.withColumn("slice", F.pmod(F.xxhash64("record_id", F.lit(workers.seed)), n_slices))
-            self._slices = materialise(sliced.hint("rebalance", "slice"), "training-slices", ["slice"])
-            self._slice_sizes = dict(collect_at_most(self._slices.groupBy("slice").count(), n_slices))
-
+        self._records = train.withColumn("name", F.lit("train_mse")).union(valid.withColumn("name", F.lit("val_mse")))
+        if spread(train, "record_id") is not train:
+            # A table that cannot fill the cores is shared out once, and not again in every epoch.
+            cores = train.sparkSession.sparkContext.defaultParallelism
+            self._records = materialise(self._records.repartition(cores, "record_id"), "few-records")
+        sizes = dict(collect_at_most(self._records.groupBy("name").count(), 2))
+        self.n_train, self.n_valid = sizes.get("train_mse", 0), sizes.get("val_mse", 0)
+
+    def _rounds(self, epoch: int, n_rounds: int) -> list[DataFrame]:
+        """The records of every round. Several rounds are stored apart until the epoch ends."""
+        draw = F.xxhash64("record_id", F.lit(self._workers.seed), F.lit(epoch)).alias("draw")
+        drawn = self._records.where("name = 'train_mse'").select(draw, "x", "targets")
+        if n_rounds == 1:
+            return [drawn]
+        dealt = drawn.withColumn("round", F.pmod(F.shiftright("draw", 32), n_rounds)).hint("rebalance", "round")
+        stored = materialise(dealt, "epoch-rounds", ["round"])
+        return [stored.where(F.col("round") == number).drop("round") for number in range(n_rounds)]
+
+    @scratch_tables()
     def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
-        """Go through the slices in the epoch's own order, dealing and ordering their records anew."""
-        workers, records_before = self._workers, 0
-        draw = F.xxhash64("record_id", F.lit(workers.seed), F.lit(epoch))
-        for index in np.random.default_rng([workers.seed, epoch]).permutation(sorted(self._slice_sizes)).tolist():
-            records = self._slices.where(F.col("slice") == index).select(draw.alias("draw"), "x", "targets")
-            shares = records.repartition(workers.count, "draw").sortWithinPartitions("draw")
-            start = records.sparkSession.sparkContext.broadcast(state.arrays())
-            size = self._slice_sizes[index]
-            task = _SliceTask(self._network, self._schedule, workers, start, epoch, records_before, self.n_train, size)
-            state = _moved(state, collect_sums(shares, task, np.float32)[0])
-            start.destroy()
-            records_before += size
+        """One step for every batch of the schedule, averaged after each round by the records that a worker had."""
+        n_workers, n_steps = self._workers.n_workers, self._schedule.steps_per_epoch(self.n_train)
+        steps_by_round = np.array_split(range(n_steps), math.ceil(n_steps / self._workers.steps_per_round))
+        batch_size = math.ceil(self._schedule.batch_size / n_workers)
+        for steps, records in zip(steps_by_round, self._rounds(epoch, len(steps_by_round)), strict=True):
+            rates = [self._schedule.rate(epoch - 1 + step / n_steps) for step in steps.tolist()]
+            train = partial(_train_share, network=self._network, state=state, rates=rates, batch_size=batch_size)
+            shares = records.repartitionById(n_workers, F.pmod("draw", F.lit(n_workers)).cast("int"))
+            trained = shares.mapInArrow(train, "n_records bigint, state array<double>").toArrow()
+            states = to_matrix(trained["state"].combine_chunks(), len(_flatten(state)))
+            state = _unflatten(state, np.average(states, axis=0, weights=trained["n_records"].to_numpy()))
         return state
 
     def errors(self, weights: Weights) -> dict[str, float]:
-        """The errors without dropout."""
-        predictor = in_single_precision(partial(self._network.predict, weights))
-        scores = {name: mean_squared_errors(records, [predictor]) for name, records in self._scored.items()}
-        return {name: errors[0] for name, (n_records, errors) in scores.items() if n_records}
+        """The errors over all training and all validation records, from one pass."""
+        score = partial(_squared_errors, network=self._network, weights=weights)
+        scored = self._records.select("name", "x", "targets").mapInArrow(score, "name string, error double")
+        return dict(sorted(scored.groupBy("name").avg("error").collect()))

@@ -8,7 +8,9 @@ that is run again gives the same numbers.
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -69,12 +71,14 @@ def number_rows(
     """Add column ``name``, which counts the rows from 0 by the ``after`` columns and then by ``key``.
 
     The count starts anew for every ``within`` group. ``key`` must be an integer column without repeats in a
-    group, and none of the named columns may hold nulls. The input is evaluated twice, once for the bucket
+    group. A null in any of the named columns raises. The input is evaluated twice, once for the bucket
     sizes alone, so materialise it first if that is costly. A task of the result holds whole buckets.
     """
     bucket = [*within, *after, "bucket"]
     bucketed = rows.withColumn("bucket", F.shiftright(F.col(key).cast("bigint"), BUCKET_BITS))
-    starts = bucket_starts(bucketed.groupBy(*bucket).agg(F.count("*").alias("size")), within, [*after, "bucket"])
+    failure = F.raise_error(f"rows with a null in {', '.join([*within, *after, key])} cannot be numbered")
+    size = F.when(reduce(or_, map(F.isnull, bucket)), failure).otherwise(F.count("*")).alias("size")
+    starts = bucket_starts(bucketed.groupBy(*bucket).agg(size), within, [*after, "bucket"])
     place = F.row_number().over(Window.partitionBy(*bucket).orderBy(key)) - 1
     placed = cluster_by(bucketed, *bucket).withColumn(name, place).join(starts, bucket)
     return placed.select(*rows.columns, (F.col("start") + F.col(name)).alias(name))

@@ -5,8 +5,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.catalogue import FIRST_YEAR, N_MONTHS
-from profilekit.functions.vectors import all_finite, has_length
+from profilekit.functions.catalogue import CATALOGUE
+from profilekit.functions.columns import column_group
+from profilekit.functions.vectors import all_finite, has_length, is_finite
 from profilekit.layout import N_INPUTS, N_TARGETS
 from profilekit.operators.chunks import N_CHUNKS, SHARDS_PER_CHUNK
 from profilekit.sources.outputs import local_frame
@@ -21,8 +22,8 @@ def first_monthly_shard[Number: (int, Column)](year: Number, month: Number) -> N
 
 TABLE_SHARDS = tuple(range(N_CHUNKS * SHARDS_PER_CHUNK))
 MONTHLY_SHARDS = tuple(
-    first_monthly_shard(FIRST_YEAR + index // 12, index % 12 + 1) + half
-    for index in range(N_MONTHS)
+    first_monthly_shard(CATALOGUE.first_year + index // 12, index % 12 + 1) + half
+    for index in range(CATALOGUE.n_months)
     for half in range(SHARDS_PER_MONTH)
 )
 VALID_SHARDS = TABLE_SHARDS[:8]
@@ -115,3 +116,15 @@ def shard_health(records: DataFrame, unsound: DataFrame) -> DataFrame:
         )
         .withColumn("n_sound", F.expr("n_records - n_bad_length - n_not_finite"))
     )
+
+
+def shard_manifest(records: DataFrame) -> DataFrame:
+    """Per shard and column group: the records, their infinite values, and the mean square of the others."""
+    value, pos = F.col("value").cast("double"), F.col("pos")
+    cells = records.select("shard", F.posexplode(F.concat("x", "targets")).alias("pos", "value"))
+    groups = cells.groupBy("shard", column_group(pos).alias("grp")).agg(
+        (F.count("*") / (F.max(pos) - F.min(pos) + 1)).cast("bigint").alias("n_records"),
+        F.count_if(~is_finite(value)).alias("n_infinite"),
+        F.avg(F.when(is_finite(value), value * value)).alias("mean_square"),
+    )
+    return groups.select("shard", "grp", source_name(F.col("shard")).alias("source"), *groups.columns[2:])

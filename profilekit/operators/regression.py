@@ -1,21 +1,24 @@
 """The passes over the records that linear models need, and the tables of their coefficients.
 
-One scan gives moments of a few megabytes. Any number of penalties, training modes or epochs can then be
+One scan gives factors of a few megabytes. Any number of penalties, training modes or epochs can then be
 fitted and validated exactly without reading a record again.
 """
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.vectors import literal_array, section
 from profilekit.layout import CHANNELS, N_COLUMNS, N_INPUTS, N_TARGETS, WINDOW_OFFSETS
-from profilekit.models.linear import Moments
+from profilekit.models.least_squares import Factor
+from profilekit.models.linear import with_ones
 from profilekit.models.shapes import (
     N_PROFILE_OUTPUTS,
     blocks,
@@ -26,9 +29,9 @@ from profilekit.models.shapes import (
     to_lists,
     to_matrix,
 )
-from profilekit.operators.distribution import spread
+from profilekit.operators.distribution import cluster_by, spread
 from profilekit.operators.records import in_shards, record_fault
-from profilekit.operators.sums import Summarise, collect_sums, sum_vectors
+from profilekit.operators.sums import MAX_SUMMING_TASKS, Summarise, sum_vectors
 
 VectorOf = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -36,6 +39,8 @@ VectorOf = Callable[[np.ndarray, np.ndarray], np.ndarray]
 RECORD_BLOCK = 4096
 LEVEL_BLOCK = 64
 UNSOUND_KEY = -2
+FACTORS_PER_MERGE = 16
+FACTOR_SCHEMA = "key bigint, task bigint, n_records bigint, factor binary"
 N_KERNEL_FEATURES = len(WINDOW_OFFSETS) * len(CHANNELS)
 COEFFICIENT_SCHEMA = "target_idx int, intercept double, coefficients array<double>, train_mse double, penalty double"
 
@@ -47,26 +52,70 @@ class RidgeModel(NamedTuple):
     penalty: float
 
 
-def summarise_by_key(vector_of: VectorOf, block_size: int) -> Summarise:
-    """Apply ``vector_of`` to the ``x`` and ``targets`` of the records of each ``key``, block by block.
+def _blocks_by_key(batches: Iterable[pa.RecordBatch], block_size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for key in batch["key"].unique().to_pylist():
+            for block in blocks([batch.filter(pc.equal(batch["key"], key))], block_size):
+                yield key, block
 
-    Records with ``UNSOUND_KEY`` are only counted.
-    """
+
+def summarise_by_key(vector_of: VectorOf, block_size: int) -> Summarise:
+    """Apply ``vector_of`` to the ``x`` and ``targets`` of the records of each ``key``, block by block."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for batch in batches:
-            for key in batch["key"].unique().to_pylist():
-                for block in blocks([batch.filter(pc.equal(batch["key"], key))], block_size):
-                    yield key, np.array([len(block)]) if key == UNSOUND_KEY else vector_of(*record_matrices(block))
+        for key, block in _blocks_by_key(batches, block_size):
+            yield key, vector_of(*record_matrices(block))
 
     return summarise
 
 
-def record_moments(records: DataFrame, shard_sets: Mapping[str, Collection[int]]) -> tuple[dict[str, Moments], int]:
-    """The moments of the sound records of each set of shards that has any, and the number of unsound ones.
+def _factor_row(key: int, task: int, n_records: int, factor: Factor | None) -> pa.RecordBatch:
+    content = pa.array([factor and factor.to_bytes()], pa.binary())
+    return pa.record_batch({"key": [key], "task": [task], "n_records": [n_records], "factor": content})
+
+
+def _merge_rows(rows: pa.Table) -> tuple[int, Factor | None]:
+    """Factors are merged in the order of their tasks, so a rerun gives the very same digits."""
+    factors = [Factor.from_bytes(content) for content in rows.sort_by("task")["factor"].drop_null().to_pylist()]
+    return pc.sum(rows["n_records"]).as_py(), Factor.merged(factors) if len(factors) > 1 else next(iter(factors), None)
+
+
+def _factors_by_key(
+    keyed: DataFrame, cases_of: Callable[[np.ndarray, np.ndarray], Factor], block_size: int
+) -> dict[int, tuple[int, Factor | None]]:
+    """For each of a few keys, the number of its records and their factor. Those of ``UNSOUND_KEY`` have none.
+
+    Every task reduces its records to one factor per key. Executors merge these in a tree, until so few are
+    left that they can be collected.
+    """
+
+    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, held = Counter(), {}
+        for key, block in _blocks_by_key(batches, block_size):
+            counts[key] += len(block)
+            if key != UNSOUND_KEY:
+                cases = cases_of(*record_matrices(block))
+                held[key] = Factor.merged([held[key], cases] if key in held else [cases])
+        return (_factor_row(key, TaskContext.get().partitionId(), counts[key], held.get(key)) for key in counts)
+
+    def merge_group(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return pa.table(_factor_row(*(value.as_py() for value in group), *_merge_rows(rows)))
+
+    tasks = keyed.coalesce(MAX_SUMMING_TASKS)
+    factors, n_left = tasks.mapInArrow(reduce_task, FACTOR_SCHEMA), tasks.rdd.getNumPartitions()
+    while n_left > FACTORS_PER_MERGE:
+        grouped = cluster_by(factors.withColumn("group", F.floor(F.col("task") / FACTORS_PER_MERGE)), "key", "group")
+        factors = grouped.groupBy("key", "group").applyInArrow(merge_group, FACTOR_SCHEMA)
+        n_left = -(-n_left // FACTORS_PER_MERGE)
+    last = factors.toArrow()
+    return {key: _merge_rows(last.filter(pc.equal(last["key"], key))) for key in sorted(set(last["key"].to_pylist()))}
+
+
+def record_factors(records: DataFrame, shard_sets: Mapping[str, Collection[int]]) -> tuple[dict[str, Factor], int]:
+    """The factor of the sound records of each set of shards that has any, and the number of unsound ones.
 
     Sets may overlap. Shards that belong to the same sets share a key, so every record is read and
-    multiplied once.
+    reduced once.
     """
     shards = sorted(set().union(*shard_sets.values()))
     sets_by_shard = [
@@ -77,18 +126,23 @@ def record_moments(records: DataFrame, shard_sets: Mapping[str, Collection[int]]
     key = F.when(record_fault().isNull(), shard_key).otherwise(UNSOUND_KEY)
     keyed = records.where(in_shards(shards)).select(key.alias("key"), "x", "targets")
 
-    sums = collect_sums(keyed, summarise_by_key(Moments.vector_of, RECORD_BLOCK))
-    (n_unsound,) = sums.pop(UNSOUND_KEY, [0])
-    moments = {
-        name: Moments.from_vector(sum(parts), N_INPUTS, N_TARGETS)
+    by_key = _factors_by_key(keyed, Factor.of, RECORD_BLOCK)
+    n_unsound, _ = by_key.pop(UNSOUND_KEY, (0, None))
+    factors = {
+        name: Factor.merged(parts) if len(parts) > 1 else parts[0]
         for name in shard_sets
-        if (parts := [total for key, total in sums.items() if name in sets_by_key[key]])
+        if (parts := [factor for key, (_, factor) in by_key.items() if name in sets_by_key[key]])
     }
-    return moments, int(n_unsound)
+    return factors, n_unsound
+
+
+def _products(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    design = with_ones(x)
+    return np.hstack([design.T @ design, design.T @ targets]).ravel()
 
 
 def gram_rows(sound: DataFrame) -> DataFrame:
-    """The same sums of products as a table with one row per feature, the constant 1 last."""
+    """The sums of products of every input, and last of the constant 1, with all of these and with the targets."""
 
     @F.arrow_udf("array<double>")
     def decode(payloads: pa.Array) -> pa.Array:
@@ -97,8 +151,7 @@ def gram_rows(sound: DataFrame) -> DataFrame:
     n_features, row_length = N_INPUTS + 1, N_COLUMNS + 1
     keyed = sound.select(F.lit(0).alias("key"), "x", "targets")
     return (
-        sum_vectors(keyed, summarise_by_key(Moments.vector_of, RECORD_BLOCK), row_length)
-        .where(F.col("part") < n_features)
+        sum_vectors(keyed, summarise_by_key(_products, RECORD_BLOCK), row_length)
         .select(F.col("part").cast("int").alias("feature_idx"), decode("payload").alias("products"))
         .select(
             "feature_idx",
@@ -108,19 +161,19 @@ def gram_rows(sound: DataFrame) -> DataFrame:
     )
 
 
-def _kernel_vector(x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _kernel_cases(x: np.ndarray, targets: np.ndarray) -> Factor:
     features = level_windows(profile_view(x)).reshape(-1, N_KERNEL_FEATURES)
-    return Moments.vector_of(features, split_targets(targets)[0].reshape(-1, N_PROFILE_OUTPUTS))
+    return Factor.of(features, split_targets(targets)[0].reshape(-1, N_PROFILE_OUTPUTS))
 
 
-def kernel_moments(sound: DataFrame) -> Moments | None:
-    """The moments from the channels in a window of levels to the six target profiles, if there are records."""
+def kernel_factor(sound: DataFrame) -> Factor | None:
+    """The factor from the channels in a window of levels to the six target profiles, if there are records."""
     keyed = spread(sound, "record_id").select(F.lit(0).alias("key"), "x", "targets")
-    sums = collect_sums(keyed, summarise_by_key(_kernel_vector, LEVEL_BLOCK))
-    return Moments.from_vector(sums[0], N_KERNEL_FEATURES, N_PROFILE_OUTPUTS) if sums else None
+    _, factor = _factors_by_key(keyed, _kernel_cases, LEVEL_BLOCK).get(0, (0, None))
+    return factor
 
 
-def coefficient_table(spark: SparkSession, train: Moments, penalty: float) -> DataFrame:
+def coefficient_table(spark: SparkSession, train: Factor, penalty: float) -> DataFrame:
     """The ridge fit as a table with one row per target."""
     coefficients = train.ridge(penalty)
     table = {

@@ -1,59 +1,64 @@
 """A stored table of assembled samples that late and corrected slabs are merged into."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.catalogue import N_MONTHS
+from profilekit.functions.catalogue import DAY_HOURS, sim_hour
 from profilekit.operators.distribution import cluster_by
-from profilekit.operators.samples import sample_columns, with_day, with_times
-from profilekit.operators.slabs import SLOTS, classify, current_profiles, well_formed
+from profilekit.operators.samples import sample_columns, with_times
+from profilekit.operators.slabs import GRID, SLOTS, Grid, current_profiles, well_formed
 from profilekit.sources.outputs import collect_at_most
 from profilekit.sources.versioned import VersionedTable
 
 SCHEMA = """
-    sim_month string, sim_hour string, hour_index int, col_id int, x array<double>, targets array<double>,
-    last_written_at timestamp, completed_by bigint, changed_by bigint,
+    sim_day string, hour_index int, col_id int, last_written_at timestamp, completed_by bigint, changed_by bigint,
     profiles array<struct<slot: int, written_at: timestamp, slab_id: bigint, vals: array<double>>>
 """
 
 
 class SampleTable:
-    """Samples by hour and grid column, partitioned by month.
+    """Samples by hour and grid column, with a folder for each model day, named ``YYYY-MM-DD``.
 
     A row keeps its current ``profiles`` with the slabs that they came from, and incomplete samples have a
-    row too. So a merge needs only the new slabs and the months that they touch, and since the newest
+    row too. So a merge needs only the new slabs and the days that they touch, and since the newest
     slab wins per profile, neither the order of the loads nor a repeated load changes the values.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, SCHEMA, partition_by="sim_month")
+    def __init__(self, spark: SparkSession, path: str, grid: Grid = GRID):
+        self._table, self._grid = VersionedTable(spark, path, SCHEMA, partition_by="sim_day"), grid
 
     @property
     def is_empty(self) -> bool:
         """Whether no slab has been merged yet."""
         return not self._table.version
 
-    def samples(self) -> DataFrame:
-        """The complete samples, with the loads that they were ``completed_by`` and last ``changed_by``."""
-        return self._table.read().where("completed_by IS NOT NULL").drop("hour_index", "profiles")
+    def samples(self, months: Collection[str] | None = None) -> DataFrame:
+        """The complete samples, with the loads that they were ``completed_by`` and last ``changed_by``.
+
+        Given ``months``, as ``YYYY-MM``, only their folders are read.
+        """
+        days = [day for day in self._table.partitions if months is None or day.rpartition("-")[0] in months]
+        complete = with_times(self._table.read(days).where("completed_by IS NOT NULL"))
+        strung = complete.withColumn("profiles", F.flatten("profiles.vals"))
+        return strung.withColumns(sample_columns(F.col("profiles"), self._grid)).drop("hour_index", "profiles")
 
-    def merge(self, slabs: DataFrame, load: int) -> None:
+    def merge(self, classified: DataFrame, load: int) -> None:
         """Upsert the samples that the well-formed slabs belong to. ``load`` rises from merge to merge."""
-        touched = with_times(well_formed(classify(slabs))).select("sim_month").distinct()
-        months = [row.sim_month for row in collect_at_most(touched, N_MONTHS)]
-        if not months:
-            return
-        stored = self._table.read(months).select("hour_index", "col_id", "profiles", "completed_by", "changed_by")
-        arrived = current_profiles(slabs).select(
-            "hour_index", "col_id", F.struct("slot", "written_at", "slab_id", "vals").alias("arrived")
-        )
-        both = with_day(stored.unionByName(arrived, allowMissingColumns=True))
-        self._table.replace(_merged(cluster_by(both, "day"), load))
+        day = F.substring_index(sim_hour(F.col("hour_index")), "-", 3).alias("sim_day")
+        touched = well_formed(classified).select(day).distinct()
+        days = [row.sim_day for row in collect_at_most(touched, len(self._grid.catalogue.hours) // DAY_HOURS)]
+        if days:
+            profile = F.struct("slot", "written_at", "slab_id", "vals").alias("arrived")
+            arrived = current_profiles(classified).select(day, "hour_index", "col_id", profile)
+            both = self._table.read(days).unionByName(arrived, allowMissingColumns=True)
+            self._table.replace(_merged(cluster_by(both, "sim_day"), load))
 
 
 def _merged(stored_and_arrived: DataFrame, load: int) -> DataFrame:
     """The new row of each sample, from its one stored row and its at most 39 arrived profiles."""
-    gathered = stored_and_arrived.groupBy("day", "hour_index", "col_id").agg(
+    gathered = stored_and_arrived.groupBy("sim_day", "hour_index", "col_id").agg(
         F.flatten(F.collect_list("profiles")).alias("stored"),
         F.collect_list("arrived").alias("arrived"),
         F.max("completed_by").alias("completed_by"),
@@ -61,7 +66,7 @@ def _merged(stored_and_arrived: DataFrame, load: int) -> DataFrame:
     )
     newest = F.filter("versions", lambda version, index: ~version.slot.eqNullSafe(F.get("versions", index + 1).slot))
     complete, changed = F.array_size("profiles") == len(SLOTS), F.col("profiles.slab_id") != F.col("stored.slab_id")
-    merged = (
+    return (
         gathered.withColumn("versions", F.sort_array(F.concat("stored", "arrived")))
         .withColumn("profiles", newest)
         .withColumns(
@@ -69,8 +74,6 @@ def _merged(stored_and_arrived: DataFrame, load: int) -> DataFrame:
                 "last_written_at": F.array_max("profiles.written_at"),
                 "completed_by": F.coalesce("completed_by", F.when(complete, load)),
                 "changed_by": F.when(changed, load).otherwise(F.col("changed_by")),
-                "strung": F.when(complete, F.flatten("profiles.vals")),
             }
         )
     )
-    return with_times(merged).withColumns(sample_columns(F.col("strung")))

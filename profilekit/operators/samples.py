@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.functions.aggregates import exact_mean, exact_std
-from profilekit.functions.catalogue import DAY_HOURS, N_HOURS, day_index, sim_hour, sim_month
+from profilekit.functions.catalogue import DAY_HOURS, day_index, sim_hour, sim_month
 from profilekit.functions.columns import column_group
 from profilekit.functions.scaling import Scaling
 from profilekit.functions.vectors import count_equal, is_finite, literal_array, or_nan, or_zero, section
-from profilekit.layout import LEVELS, N_COLUMNS, N_INPUTS, STATE_PROFILES, STEP_SECONDS
+from profilekit.layout import LEVELS, N_COLUMNS, N_INPUTS, STATE_PROFILES
 from profilekit.operators.chunks import deal
 from profilekit.operators.distribution import cluster_by
 from profilekit.operators.numbering import bucket_starts
 from profilekit.operators.records import SHARDS_PER_MONTH, first_monthly_shard, record_id
-from profilekit.operators.slabs import ALL_SLOTS_MASK, INPUT_SLOTS, SLOTS, covers, current_profiles
+from profilekit.operators.slabs import ALL_SLOTS_MASK, INPUT_SLOTS, SLOTS, Grid, covers, current_profiles
 from profilekit.sources.outputs import pin
 
 # Where things stand when the 39 profiles of a sample are strung together in slot order.
@@ -37,9 +37,9 @@ GRID_RECORD_SCHEMA = (
 )
 
 
-def tendency(before: Column, after: Column) -> Column:
+def tendency(before: Column, after: Column, grid: Grid) -> Column:
     """The change per second over one model step, element by element; NaN where a value is missing."""
-    return F.zip_with(before, after, lambda start, end: or_nan((end - start) / STEP_SECONDS))
+    return F.zip_with(before, after, lambda start, end: or_nan((end - start) / grid.step_seconds))
 
 
 def _nulls_as_nan(values: Column) -> Column:
@@ -48,9 +48,9 @@ def _nulls_as_nan(values: Column) -> Column:
     return F.when(may_hold_null, F.transform(values, or_nan)).otherwise(values)
 
 
-def sample_columns(strung: Column) -> dict[str, Column]:
+def sample_columns(strung: Column, grid: Grid) -> dict[str, Column]:
     """Raw ``x`` and ``targets`` from a column that holds a sample's 39 profiles strung together."""
-    tendencies = tendency(section(strung, STATE_BEFORE), section(strung, STATE_AFTER))
+    tendencies = tendency(section(strung, STATE_BEFORE), section(strung, STATE_AFTER), grid)
     return {
         "x": _nulls_as_nan(section(strung, INPUTS)),
         "targets": F.concat(tendencies, F.transform(section(strung, SCALARS_AFTER), or_nan)),
@@ -68,27 +68,31 @@ def with_times(rows: DataFrame) -> DataFrame:
     return hours.withColumn("sim_month", sim_month(F.col("sim_hour")))
 
 
-def _gather(profiles: DataFrame, partitioning: Sequence[str] = ()) -> DataFrame:
+def _gather(profiles: DataFrame, grid: Grid, partitioning: Sequence[str] = ()) -> DataFrame:
     gathered = (
         profiles.groupBy(*partitioning, "hour_index", "col_id")
         .agg(F.collect_list(F.struct("slot", "vals")).alias("profiles"))
         .where(F.array_size("profiles") == len(SLOTS))
         .withColumn("strung", F.flatten(F.sort_array("profiles").vals))
     )
-    return with_times(gathered).withColumns(sample_columns(F.col("strung"))).drop("profiles", "strung")
+    return with_times(gathered).withColumns(sample_columns(F.col("strung"), grid)).drop("profiles", "strung")
 
 
-def assemble(slabs: DataFrame) -> DataFrame:
-    """One row per complete sample, with its time, ``col_id`` and raw ``x`` and ``targets``."""
-    return _gather(current_profiles(slabs))
+def assemble(classified: DataFrame, grid: Grid, use_all_partitions: bool = False) -> DataFrame:
+    """One row per complete sample, with its time, ``col_id`` and raw ``x`` and ``targets``.
+
+    ``use_all_partitions`` is for costly work on the samples: Spark then does not merge small partitions.
+    """
+    profiles = current_profiles(classified)
+    return _gather(cluster_by(profiles, "hour_index", "col_id") if use_all_partitions else profiles, grid)
 
 
-def state_tendencies(slabs: DataFrame) -> DataFrame:
+def state_tendencies(classified: DataFrame, grid: Grid) -> DataFrame:
     """The tendency of every state profile that has both sides, whether or not its sample is complete."""
     variable = F.col("slot") % len(INPUT_SLOTS)
     sides = F.col("sides")
     return (
-        current_profiles(slabs.where(F.col("var_name").isin(*STATE_PROFILES)))
+        current_profiles(classified.where(F.col("var_name").isin(*STATE_PROFILES)))
         .groupBy("hour_index", "col_id", variable.alias("variable"))
         .agg(F.sort_array(F.collect_list(F.struct("slot", "vals"))).alias("sides"))
         .where(F.array_size(sides) == 2)
@@ -96,18 +100,19 @@ def state_tendencies(slabs: DataFrame) -> DataFrame:
             sim_hour(F.col("hour_index")).alias("sim_hour"),
             "col_id",
             literal_array(STATE_PROFILES, "string")[F.col("variable")].alias("var_name"),
-            tendency(sides[0].vals, sides[1].vals).alias("tendency"),
+            tendency(sides[0].vals, sides[1].vals, grid).alias("tendency"),
         )
     )
 
 
-def complete_days(coverage: DataFrame) -> DataFrame:
+def complete_days(coverage: DataFrame, grid: Grid) -> DataFrame:
     """Every ``day`` that has complete samples, with their number as ``size`` and its ``sim_month``."""
     complete = with_times(with_day(coverage.where(covers(ALL_SLOTS_MASK))))
-    return pin(complete.groupBy("sim_month", "day").agg(F.count("*").alias("size")), N_HOURS // DAY_HOURS)
+    days = complete.groupBy("sim_month", "day").agg(F.count("*").alias("size"))
+    return pin(days, len(grid.catalogue.hours) // DAY_HOURS)
 
 
-def grid_records(slabs: DataFrame, days: DataFrame, scaling: Scaling) -> DataFrame:
+def grid_records(classified: DataFrame, days: DataFrame, scaling: Scaling, grid: Grid) -> DataFrame:
     """Standardise the complete samples of whole months, and deal each month's to its two shards in turn.
 
     ``days`` come from slab coverage alone and tell where each day starts in its month. So one shuffle, into
@@ -121,12 +126,12 @@ def grid_records(slabs: DataFrame, days: DataFrame, scaling: Scaling) -> DataFra
         first_monthly_shard(year, month).alias("first_shard"),
         F.floor(F.col("start") / SAMPLES_PER_RUN).alias("run"),
     )
-    profiles = cluster_by(with_day(current_profiles(slabs)).join(runs, "day"), "first_shard", "run")
+    profiles = cluster_by(with_day(current_profiles(classified)).join(runs, "day"), "first_shard", "run")
     in_day = Window.partitionBy(*runs.columns).orderBy("hour_index", "col_id")
     n_nan = count_equal("scaled", math.nan)
-    cleaned = F.when(n_nan > 0, F.transform("scaled", or_zero)).otherwise(F.col("scaled")).cast("array<float>")
+    cleaned = scaling.to_floats(F.when(n_nan > 0, F.transform("scaled", or_zero)).otherwise(F.col("scaled")))
     return (
-        _gather(profiles, runs.columns)
+        _gather(profiles, grid, runs.columns)
         .withColumn("scaled", scaling.standardise(F.concat("x", "targets")))
         .withColumns({"record": cleaned, "n_nan_before": n_nan})
         .withColumn("place", F.col("start") + F.row_number().over(in_day) - 1)

@@ -2,34 +2,36 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.functions.constraints import constrain
+from profilekit.functions.constraints import constrain, removable_water
 from profilekit.functions.scaling import Scaling
 from profilekit.functions.vectors import pack, section
-from profilekit.layout import INPUT_NAMES, N_INPUTS, N_TARGETS, WATER
-from profilekit.models.networks import Network
+from profilekit.layout import INPUT_NAMES, N_COLUMNS, N_INPUTS, N_TARGETS, STEP_SECONDS, WATER
+from profilekit.models.networks import Network, check_weights
 from profilekit.models.shapes import blocks, record_matrices, to_lists, to_matrix
 from profilekit.operators.batches import BATCH_SIZE
 from profilekit.operators.distribution import spread
 from profilekit.operators.sums import collect_sums
-from profilekit.sources.checkpoints import Checkpoint, checkpoint_at
+from profilekit.sources.checkpoints import LINEAR, Checkpoint, checkpoint_at
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 MODELS_PER_PASS = 64
 
 
-def newest_model(models: DataFrame) -> Checkpoint:
-    """The checkpoint with the greatest ``model_id`` in a table of saved models."""
-    newest = models.orderBy(F.desc("model_id")).limit(1).toArrow()
-    if len(newest) == 0:
-        raise ValueError("there is no saved model")
-    return checkpoint_at(newest, 0)
+def load_model(models: DataFrame, model_id: int | None = None) -> Checkpoint:
+    """The checkpoint with this ``model_id`` in a table of saved models, or else that with the greatest."""
+    named = models if model_id is None else models.where(F.col("model_id") == model_id)
+    found = named.orderBy(F.desc("model_id")).limit(1).toArrow()
+    if len(found) == 0:
+        raise ValueError("there is no saved model" + ("" if model_id is None else f" with model_id {model_id}"))
+    return checkpoint_at(found, 0)
 
 
 def model_pages(models: DataFrame) -> Iterator[list[Checkpoint]]:
@@ -48,22 +50,13 @@ def linear_predictor(coefficients: np.ndarray) -> Predictor:
     return lambda x: x @ matrix[:-1] + matrix[-1]
 
 
-def in_single_precision(predictor: Predictor) -> Predictor:
-    """A network's predictor at twice the speed and half the digits."""
-    return lambda x: predictor(x.astype(np.float32))
-
-
-def checkpoint_predictor(checkpoint: Checkpoint, architecture: str, activation: str) -> Predictor:
-    """The predictor of a checkpoint of ``linear`` coefficients or of a network, whose weights are checked.
-
-    The full network runs in the single precision in which it was trained, everything else in double.
-    """
-    if architecture == "linear":
+def checkpoint_predictor(checkpoint: Checkpoint, activation: str = "gelu") -> Predictor:
+    """The predictor of a checkpoint of linear coefficients or of a network, whose weights are checked."""
+    if checkpoint.architecture == LINEAR:
         return linear_predictor(checkpoint.arrays["coefficients"])
-    network = Network(architecture, activation)
-    network.check(checkpoint.arrays)
-    predictor = partial(network.predict, checkpoint.arrays)
-    return in_single_precision(predictor) if architecture == "full" else predictor
+    check_weights(checkpoint.arrays)
+    in_double = {name: values.astype(np.float64) for name, values in checkpoint.arrays.items()}
+    return partial(Network(activation).predict, in_double)
 
 
 def predict(x: Column, predictor: Predictor, batch_size: int = BATCH_SIZE) -> Column:
@@ -101,9 +94,15 @@ def to_targets(rows: DataFrame, scaling: Scaling) -> DataFrame:
     return physical.withColumn("targets", constrain("unconstrained", "water"))
 
 
-def predict_targets(packed: DataFrame, scaling: Scaling, predictor: Predictor) -> DataFrame:
-    """``row_id``, ``sample_id`` and constrained ``targets``. The inputs ride along, so nothing is joined."""
-    scored = score(packed, scaling, predictor).withColumn("water", section("inputs", WATER))
+def predict_targets(
+    packed: DataFrame, scaling: Scaling, predictor: Predictor, step_seconds: float = STEP_SECONDS
+) -> DataFrame:
+    """``row_id``, ``sample_id`` and constrained ``targets``. The inputs ride along, so nothing is joined.
+
+    If the scaling has weights, the constraints are in the same weighted units as the predictions.
+    """
+    water = removable_water(section("inputs", WATER), step_seconds, scaling.targets.weights)
+    scored = score(packed, scaling, predictor).withColumn("water", water)
     return to_targets(scored, scaling).select("row_id", "sample_id", "targets")
 
 
@@ -120,3 +119,35 @@ def mean_squared_errors(sound: DataFrame, predictors: Sequence[Predictor]) -> tu
         return 0, [None] * len(predictors)
     n_records, *errors = sums[0].tolist()
     return int(n_records), [error / (n_records * N_TARGETS) for error in errors]
+
+
+def record_errors(record: Column, predictor: Predictor) -> Column:
+    """For an array of 924 standardised values, ``mse`` of the predictor and ``baseline_mse`` of predicting 0.
+
+    Both are null unless all values are finite.
+    """
+
+    @F.arrow_udf("mse double, baseline_mse double")
+    def errors(records: pa.Array) -> pa.Array:
+        values, found = to_matrix(records, N_COLUMNS, np.float32), np.zeros((2, len(records)))
+        is_sound = np.isfinite(values).all(axis=1)
+        for rows in map(list, batched(np.flatnonzero(is_sound), BATCH_SIZE)):
+            x, targets = np.hsplit(values[rows].astype(np.float64), [N_INPUTS])
+            found[:, rows] = np.square(predictor(x) - targets).mean(axis=1), np.square(targets).mean(axis=1)
+        return pa.StructArray.from_arrays([pa.array(part, mask=~is_sound) for part in found], ["mse", "baseline_mse"])
+
+    return errors(record)
+
+
+def rank_models(models: DataFrame, valid: DataFrame, activation: str) -> list[dict]:
+    """``model_id``, ``trial``, ``n_records`` and ``val_mse`` of every checkpoint, the best first.
+
+    The lower id wins a tie. If there are validation records, every entry also has its ``model_rank`` from 1.
+    """
+    rows = []
+    for page in model_pages(models):
+        n_records, errors = mean_squared_errors(valid, [checkpoint_predictor(model, activation) for model in page])
+        for model, error in zip(page, errors, strict=True):
+            rows.append({"model_id": model.model_id, "trial": model.trial, "n_records": n_records, "val_mse": error})
+    scored = sorted((row for row in rows if row["n_records"]), key=lambda row: (row["val_mse"], row["model_id"]))
+    return [{**row, "model_rank": rank} for rank, row in enumerate(scored, 1)] or rows

@@ -5,10 +5,12 @@ one grid column in one hour and needs 39 variables. Each has a ``slot``: first t
 model step, in the order of the inputs, then the 14 from after it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.functions.catalogue import INPUT_SIDE, OUTPUT_SIDE, path_hour_index, path_side, sim_hour
+from profilekit.functions.catalogue import CATALOGUE, INPUT_SIDE, OUTPUT_SIDE, Catalogue, path_side, sim_hour
 from profilekit.functions.vectors import computed_once, explode_range, has_length, literal_array
 from profilekit.layout import (
     GAS_PROFILES,
@@ -17,6 +19,7 @@ from profilekit.layout import (
     INPUT_SCALARS,
     LEVELS,
     STATE_PROFILES,
+    STEP_SECONDS,
     TARGET_SCALARS,
 )
 from profilekit.operators.distribution import first_per_key
@@ -34,18 +37,30 @@ OUTPUT_SLOTS_MASK = ALL_SLOTS_MASK - INPUT_SLOTS_MASK
 PROFILE_KEY = ("hour_index", "col_id", "slot")
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The simulation behind the slabs: its files, its number of grid columns, and the length of its step."""
+
+    catalogue: Catalogue = CATALOGUE
+    grid_columns: int = GRID_COLUMNS
+    step_seconds: float = STEP_SECONDS
+
+
+GRID = Grid()
+
+
 def slot_label(slot: Column) -> Column:
     """``<side>:<var_name>`` of a slot."""
     return literal_array(SLOTS, "string")[slot]
 
 
-def classify(slabs: DataFrame) -> DataFrame:
+def classify(slabs: DataFrame, grid: Grid = GRID) -> DataFrame:
     """Add ``hour_index``, ``slot`` and ``fault``: the first thing wrong with the slab, or null."""
     path = F.concat("folder", F.lit("/"), "file_name")
     label = F.concat(path_side(path), F.lit(":"), "var_name")
     slot = (F.array_position(literal_array(SLOTS, "string"), label) - 1).cast("int")
     first_col, n_cols = F.col("first_col").cast("bigint"), F.col("n_cols").cast("bigint")
-    on_grid = (first_col >= 0) & (n_cols >= 1) & (first_col + n_cols <= GRID_COLUMNS)
+    on_grid = (first_col >= 0) & (n_cols >= 1) & (first_col + n_cols <= grid.grid_columns)
     levels = F.when(F.col("var_name").isin(*INPUT_PROFILES), LEVELS).otherwise(1)
     fault = (
         F.when(F.col("hour_index").isNull(), "bad_path")
@@ -53,14 +68,14 @@ def classify(slabs: DataFrame) -> DataFrame:
         .when(~on_grid.eqNullSafe(True), "bad_columns")
         .when(~has_length("vals", levels * n_cols), "bad_length")
     )
-    located = computed_once(F.struct(path_hour_index(path).alias("hour_index"), slot.alias("slot")))
+    located = computed_once(F.struct(grid.catalogue.hour_index(path).alias("hour_index"), slot.alias("slot")))
     return slabs.select("*", located).withColumn("fault", fault)
 
 
-def slab_ledger(slabs: DataFrame) -> DataFrame:
+def slab_ledger(classified: DataFrame) -> DataFrame:
     """The classified slabs, stored without the values of well-formed ones: one scan serves many reports."""
     kept_values = F.when(F.col("fault").isNotNull(), F.col("vals"))
-    return materialise(classify(slabs).withColumn("vals", kept_values), "slab-ledger")
+    return materialise(classified.withColumn("vals", kept_values), "slab-ledger")
 
 
 def well_formed(classified: DataFrame) -> DataFrame:
@@ -78,7 +93,7 @@ def _per_grid_column(slabs: DataFrame) -> DataFrame:
     return slabs.withColumn("col_id", explode_range(first_col, first_col + F.col("n_cols") - 1))
 
 
-def current_profiles(slabs: DataFrame) -> DataFrame:
+def current_profiles(classified: DataFrame) -> DataFrame:
     """Per hour, grid column and slot, the values by level from the newest well-formed slab that covers it.
 
     A slab is transposed before it is exploded, so that its values are not copied once per grid column.
@@ -91,7 +106,7 @@ def current_profiles(slabs: DataFrame) -> DataFrame:
     offsets = F.sequence(F.lit(0), n_cols - 1)
     transposed = F.when(n_cols == 1, F.array(vals)).otherwise(F.transform(offsets, grid_column))
     profiles = (
-        well_formed(classify(slabs))
+        well_formed(classified)
         .select("*", F.posexplode(transposed).alias("offset", "profile"))
         .selectExpr("hour_index", "first_col + offset AS col_id", "slot", "written_at", "slab_id", "profile AS vals")
     )

@@ -28,14 +28,19 @@ FIXED_STD_POSITIONS = (POSITIONS["ptend_q0002_12"], POSITIONS["ptend_q0002_28"])
 logger = logging.getLogger(__name__)
 
 
-def _first_template_row(template: DataFrame) -> list[float | None]:
-    first = template.orderBy("row_id").select(pack(TARGET_NAMES)).first()
-    return first[0] if first else []
+def first_template_row(template: DataFrame) -> DataFrame:
+    """The targets of the row with the lowest id. That id is found first, so the scan skips all other row groups."""
+    lowest = template.select("row_id").agg(F.min("row_id")).first()[0]
+    return template.where(F.col("row_id") == F.lit(lowest)).select(pack(TARGET_NAMES))
+
+
+def _first_values(template: DataFrame) -> list[float | None]:
+    return [value for row in first_template_row(template).take(1) for value in row[0]]
 
 
 def sample_weights(template: DataFrame) -> list[float]:
     """The factor for each of the 924 values: 1 for inputs, the template's first row for targets."""
-    weights = [math.nan if weight is None else weight for weight in _first_template_row(template)]
+    weights = [math.nan if weight is None else weight for weight in _first_values(template)]
     weights = weights or [math.nan] * N_TARGETS
     if missing := sum(map(math.isnan, weights)):
         logger.warning("the template gives no weight for %d targets; they will count as missing", missing)
@@ -44,7 +49,7 @@ def sample_weights(template: DataFrame) -> list[float]:
 
 def weight_disagreements(template: DataFrame) -> DataFrame:
     """Each target's weight, and in ``n_differing`` how many template rows hold something else."""
-    rows = [{"pos": pos, "weight": weight} for pos, weight in enumerate(_first_template_row(template), N_INPUTS)]
+    rows = [{"pos": pos, "weight": weight} for pos, weight in enumerate(_first_values(template), N_INPUTS)]
     weights = F.broadcast(local_frame(template.sparkSession, rows, "pos int, weight double"))
     target_idx = F.col("pos") - N_INPUTS
     return (

@@ -9,7 +9,7 @@ from profilekit.functions.scaling import Scaling
 from profilekit.functions.vectors import is_finite, pack
 from profilekit.layout import WATER, WATER_NAMES
 from profilekit.operators.cells import for_every
-from profilekit.operators.distribution import first_per_key, look_up, never_broadcast
+from profilekit.operators.distribution import cluster_by, first_per_key, look_up, never_broadcast
 from profilekit.operators.evaluation import current_outputs, is_usable
 from profilekit.operators.numbering import number_rows
 from profilekit.operators.scoring import Predictor, pack_inputs, predict_targets, to_targets
@@ -36,9 +36,12 @@ def rows_with_outputs(test: DataFrame, outputs: DataFrame) -> DataFrame:
     return look_up(_water(test), _predictions(outputs), "sample_id", salt_by="row_id").where("pred IS NOT NULL")
 
 
-def predict_for_template(template: DataFrame, test: DataFrame, scaling: Scaling, predictor: Predictor) -> DataFrame:
+def predict_for_template(
+    template: DataFrame, test: DataFrame, scaling: Scaling, predictor: Predictor, step_seconds: float
+) -> DataFrame:
     """Every template row with the constrained prediction for the first test row of its id, if ``matched``."""
-    predicted = predict_targets(_first_of_each_id(pack_inputs(test)), scaling, predictor).drop("row_id")
+    shared_out = cluster_by(_first_of_each_id(pack_inputs(test)), "sample_id")
+    predicted = predict_targets(shared_out, scaling, predictor, step_seconds).drop("row_id")
     matched = F.col("targets").isNotNull().alias("matched")
     return _into_template(template, predicted).select("row_id", "sample_id", matched, "targets")
 

@@ -39,9 +39,7 @@ def _totals(vectors: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np
     yield from held.items()
 
 
-def sum_vectors(
-    rows: DataFrame, summarise: Summarise, part_length: int = PART_LENGTH, dtype: type = np.float64
-) -> DataFrame:
+def sum_vectors(rows: DataFrame, summarise: Summarise, part_length: int = PART_LENGTH) -> DataFrame:
     """Per key, the sum of the vectors that ``summarise`` yields from each task's batches of rows.
 
     The result has one row per ``key`` and ``part`` of ``part_length`` elements, with their bytes as
@@ -50,14 +48,14 @@ def sum_vectors(
 
     def add_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, total in _totals(summarise(batches)):
-            parts = np.split(total.astype(dtype, copy=False), range(part_length, len(total), part_length))
+            parts = np.split(total.astype(np.float64, copy=False), range(part_length, len(total), part_length))
             yield _encode(int(key), dict(enumerate(parts)))
 
     def add_across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = (row for batch in batches for row in batch.to_pylist())
         for key, of_key in groupby(received, lambda row: row["key"]):
             parts = {
-                part: reduce(np.add, (np.frombuffer(row["payload"], dtype) for row in copies))
+                part: reduce(np.add, (np.frombuffer(row["payload"]) for row in copies))
                 for part, copies in groupby(of_key, lambda row: row["part"])
             }
             yield _encode(key, parts)
@@ -72,15 +70,15 @@ def sum_vectors(
     )
 
 
-def join_parts(parts: Iterable[Row], dtype: type = np.float64) -> dict[int, np.ndarray]:
+def _join_parts(parts: Iterable[Row]) -> dict[int, np.ndarray]:
     """Collected rows of ``sum_vectors`` as whole vectors, by rising key."""
     ordered = sorted(parts, key=lambda row: (row.key, row.part))
     return {
-        key: np.frombuffer(b"".join(row.payload for row in of_key), dtype)
+        key: np.frombuffer(b"".join(row.payload for row in of_key))
         for key, of_key in groupby(ordered, lambda row: row.key)
     }
 
 
-def collect_sums(rows: DataFrame, summarise: Summarise, dtype: type = np.float64) -> dict[int, np.ndarray]:
+def collect_sums(rows: DataFrame, summarise: Summarise) -> dict[int, np.ndarray]:
     """The sums by key, for a ``summarise`` whose number of keys does not depend on the data."""
-    return join_parts(sum_vectors(rows, summarise, dtype=dtype).collect(), dtype)
+    return _join_parts(sum_vectors(rows, summarise).collect())

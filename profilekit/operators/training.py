@@ -56,17 +56,21 @@ def run_epochs(
 ) -> list[dict]:
     """Train and validate for the given epochs; returns each one's ``epoch``, errors and ``saved`` flag.
 
-    An epoch is ``saved``, and its weights go to ``best_models``, if its validation error is the lowest so
-    far. If ``states`` is given, every epoch leaves its state there and a new run goes on from the last.
+    An epoch is ``saved`` if its validation error is the run's lowest so far. Its weights then go to
+    ``best_models``, unless an earlier run left a model there that validates at least as well, so the newest
+    model in that folder is always its best. If ``states`` is given, every epoch leaves its state there and a
+    new run goes on from the last.
     """
     history: list[Errors] = []
     if states and (stopped := states.newest()):
         state, history = _state_and_history(stopped)
+    kept = best_models and best_models.newest()
+    kept_error = learner.errors(kept.arrays)["val_mse"] if kept else math.inf
     for epoch in epochs[len(history) :]:
         state = learner.train_epoch(state, epoch)
         history.append(learner.errors(state.weights))
         logger.info("epoch %d: %s", epoch, history[-1])
-        if best_models and _ends_at_its_lowest(history):
+        if best_models and _ends_at_its_lowest(history) and history[-1]["val_mse"] < kept_error:
             best_models.save(epoch, state.weights)
         if states:
             states.save(epoch, _with_history(state, history))

@@ -2,32 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profilekit.functions.catalogue import CATALOGUE, Catalogue
 from profilekit.operators import archive
 from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import write_table
+from profilekit.sources.outputs import scratch_tables, write_table
 from profilekit.sources.tables import read_table
 
 
-def plan_archive_fetch(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+@scratch_tables()
+def plan_archive_fetch(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, catalogue: Catalogue = CATALOGUE
+) -> DataFrame:
     """List every catalogue file in fetch order with its status, and queue what a download still needs.
 
     The queue is written in order to ``out_dir/fetch_queue``, in place of an earlier one.
     """
     out_dir = out_dir or work_folder(spark, "plan-archive-fetch")
-    queue = archive.fetch_queue(read_table(spark, data_dir, "archive_files"))
-    return archive.fetch_plan(write_table(queue.orderBy("queue_pos"), f"{out_dir}/fetch_queue"))
+    queue = archive.fetch_queue(read_table(spark, data_dir, "archive_files"), catalogue)
+    return archive.fetch_plan(write_table(queue.orderBy("queue_pos"), f"{out_dir}/fetch_queue"), catalogue)
 
 
-def parse_archive_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_archive_paths(spark: SparkSession, data_dir: str, *, catalogue: Catalogue = CATALOGUE) -> DataFrame:
     """Recover side and model time from every logged path; strays have no ``hour_index``."""
-    return archive.parsed_paths(read_table(spark, data_dir, "archive_files"))
+    return archive.parsed_paths(read_table(spark, data_dir, "archive_files"), catalogue)
 
 
-def archive_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_month_completeness(spark: SparkSession, data_dir: str, *, catalogue: Catalogue = CATALOGUE) -> DataFrame:
     """Show for each month whether all file pairs have been fetched, so that its shards can be built."""
-    return archive.month_completeness(read_table(spark, data_dir, "archive_files"))
+    return archive.month_completeness(read_table(spark, data_dir, "archive_files"), catalogue)
 
 
-def archive_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_gap_runs(spark: SparkSession, data_dir: str, *, catalogue: Catalogue = CATALOGUE) -> DataFrame:
     """Find the stretches of consecutive hours for which the archive lacks a file pair."""
-    return archive.gap_runs(read_table(spark, data_dir, "archive_files"))
+    return archive.gap_runs(read_table(spark, data_dir, "archive_files"), catalogue)

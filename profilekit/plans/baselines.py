@@ -6,15 +6,15 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.layout import CHANNELS, WINDOW_OFFSETS
-from profilekit.models.linear import Moments
+from profilekit.models.least_squares import Factor
 from profilekit.operators.records import TRAIN_SHARDS_BY_MODE, VALID_SHARDS, train_shards
 from profilekit.operators.regression import (
     COEFFICIENT_SCHEMA,
     coefficient_table,
     gram_rows,
-    kernel_moments,
+    kernel_factor,
     load_coefficients,
-    record_moments,
+    record_factors,
 )
 from profilekit.operators.scoring import linear_predictor, pack_inputs, score
 from profilekit.plans.inputs import read_sound_records, saved_scaling
@@ -38,10 +38,10 @@ def _save_no_model(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _save_ridge(spark: SparkSession, data_dir: str, path: str, train_mode: str, penalty: float) -> DataFrame:
-    moments, _ = record_moments(read_table(spark, data_dir, "shard_records"), {"train": train_shards(train_mode)})
-    if not moments:
+    factors, _ = record_factors(read_table(spark, data_dir, "shard_records"), {"train": train_shards(train_mode)})
+    if not factors:
         return _save_no_model(spark, path)
-    return write_table(coefficient_table(spark, moments["train"], penalty), path)
+    return write_table(coefficient_table(spark, factors["train"], penalty), path)
 
 
 def fit_ridge_coefficients(
@@ -77,11 +77,11 @@ def score_test_with_ridge(
     return scored.select("row_id", "sample_id", scaling.targets.restore("pred").alias("targets"))
 
 
-def _ridge_errors(train: Moments | None, valid: Moments | None, penalty: float) -> dict[str, float]:
+def _ridge_errors(train: Factor | None, valid: Factor | None, penalty: float) -> dict[str, float]:
     if train is None:
         return {}
     coefficients = train.ridge(penalty)
-    return {name: moments.mse(coefficients) for name, moments in (("train_mse", train), ("val_mse", valid)) if moments}
+    return {name: factor.mse(coefficients) for name, factor in (("train_mse", train), ("val_mse", valid)) if factor}
 
 
 def save_best_ridge(
@@ -91,8 +91,8 @@ def save_best_ridge(
 
     Without training or without validation records there are no candidates, and the table is empty.
     """
-    moments, _ = record_moments(records, {"train": train_shards(train_mode), "valid": VALID_SHARDS})
-    train, valid = moments.get("train"), moments.get("valid")
+    factors, _ = record_factors(records, {"train": train_shards(train_mode), "valid": VALID_SHARDS})
+    train, valid = factors.get("train"), factors.get("valid")
     if not (train and valid):
         _save_no_model(records.sparkSession, path)
         return []
@@ -120,12 +120,12 @@ def select_ridge_penalty(
 def compare_training_modes(spark: SparkSession, data_dir: str, *, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """Measure what the smaller and the enlarged training set do to the ridge baseline's errors."""
     records = read_table(spark, data_dir, "shard_records")
-    moments, _ = record_moments(records, {**TRAIN_SHARDS_BY_MODE, "valid": VALID_SHARDS})
+    factors, _ = record_factors(records, {**TRAIN_SHARDS_BY_MODE, "valid": VALID_SHARDS})
     rows = [
         {
             "train_mode": mode,
-            "train_records": moments[mode].count if mode in moments else 0,
-            **_ridge_errors(moments.get(mode), moments.get("valid"), penalty),
+            "train_records": factors[mode].count if mode in factors else 0,
+            **_ridge_errors(factors.get(mode), factors.get("valid"), penalty),
         }
         for mode in TRAIN_SHARDS_BY_MODE
     ]
@@ -136,11 +136,11 @@ def fit_level_kernel(
     spark: SparkSession, data_dir: str, *, train_mode: str = DEFAULT_MODE, penalty: float = KERNEL_PENALTY
 ) -> DataFrame:
     """Learn one convolution of width 4, shared by all levels, from the 25 channels to the six tendencies."""
-    moments = kernel_moments(read_sound_records(spark, data_dir, train_shards(train_mode)))
+    factor = kernel_factor(read_sound_records(spark, data_dir, train_shards(train_mode)))
     rows = []
-    if moments:
-        coefficients = moments.ridge(penalty)
-        errors = moments.squared_errors(coefficients) / moments.count
+    if factor:
+        coefficients = factor.ridge(penalty)
+        errors = factor.squared_errors(coefficients) / factor.count
         for out_channel, (*weights, bias) in enumerate(coefficients.T.tolist()):
             shared = {"out_channel": out_channel, "bias": bias, "train_mse": errors[out_channel]}
             for (offset, channel), weight in zip(product(WINDOW_OFFSETS, range(len(CHANNELS))), weights, strict=True):

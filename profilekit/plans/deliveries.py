@@ -6,7 +6,7 @@ from profilekit.functions.vectors import section
 from profilekit.layout import N_COLUMNS, N_INPUTS
 from profilekit.operators import deliveries
 from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import write_table
+from profilekit.sources.outputs import scratch_tables, write_table
 from profilekit.sources.tables import read_table
 
 
@@ -20,6 +20,7 @@ def report_csv_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.cast_errors(read_table(spark, data_dir, "csv_lines"))
 
 
+@scratch_tables()
 def ingest_train_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Convert the delivered train files into one typed table with a row number that has no gaps.
 
@@ -34,6 +35,7 @@ def ingest_train_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return write_table(ingested.rows.withColumns(halves).drop("values"), f"{out_dir}/train")
 
 
+@scratch_tables()
 def ingest_test_csv(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load the delivered test files strictly: every row must be predicted, so one bad line refuses its file.
 

@@ -1,14 +1,19 @@
-"""The whole way from the raw train table to a written submission."""
+"""Runs of many stages: from raw deliveries to training data, and from the train table to a submission."""
+
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.operators.records import TABLE_SHARDS, train_shards
+from profilekit.operators.records import TABLE_SHARDS, shard_manifest, train_shards
 from profilekit.operators.regression import COEFFICIENT_SCHEMA, load_coefficients
 from profilekit.operators.scoring import linear_predictor
+from profilekit.operators.slabs import GRID, Grid
 from profilekit.operators.statistics import load_scaling, sample_weights
 from profilekit.plans.baselines import save_best_ridge
 from profilekit.plans.grid_shards import write_grid_shards
+from profilekit.plans.landing import land_csv_files, land_snapshot_files, write_wide_tables
 from profilekit.plans.settings import (
     DEFAULT_MODE,
     DEFAULT_TRIAL,
@@ -20,15 +25,71 @@ from profilekit.plans.settings import (
 )
 from profilekit.plans.submission import write_predictions
 from profilekit.plans.train_table import write_blocks, write_table_shards
-from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import local_frame
+from profilekit.sources.decoders import Decoder, decode_snap
+from profilekit.sources.files import work_folder, write_report
+from profilekit.sources.outputs import local_frame, write_table
+from profilekit.sources.raw_files import CsvPaths, list_csv_files
 from profilekit.sources.restart import fingerprint, run_stage
-from profilekit.sources.tables import read_table
+from profilekit.sources.tables import read_table, table_path, table_schema
 
 WIDE_INPUTS = ("train_rows", "submission_template", "test_rows")
 RESULT_SCHEMA = "row_id bigint, sample_id string, matched boolean, penalty double, targets array<double>"
 
 
+def _delivered_lines(
+    spark: SparkSession, data_dir: str, out_dir: str, csv_dir: str | None, paths: CsvPaths
+) -> DataFrame:
+    if csv_dir:
+        land = partial(land_csv_files, spark, csv_dir, out_dir=out_dir, paths=paths)
+        run_stage(spark, table_path(out_dir, "csv_lines"), fingerprint([list_csv_files(spark, csv_dir)], paths), land)
+    return read_table(spark, out_dir if csv_dir else data_dir, "csv_lines")
+
+
+def prepare_training_data(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    paths: CsvPaths = CsvPaths(),
+    archive_dir: str | None = None,
+    decoder: Decoder = decode_snap,
+    grid: Grid = GRID,
+    zero_infinities: bool = False,
+) -> DataFrame:
+    """Prepare all training data from raw deliveries: statistics, table shards, monthly shards and their manifest.
+
+    The deliveries are the tables ``csv_lines`` and ``snapshot_files``, or the files below ``csv_dir`` and
+    ``archive_dir``. ``out_dir`` becomes a data folder for the training and scoring jobs, with all that was set
+    aside in ``quarantine`` and ``reports``. The weights are the first good template line, and the statistics
+    come from the train rows alone; if either is missing, nothing is prepared. A restart skips finished stages,
+    and a late snapshot file rebuilds only its month. Returns the manifest, by shard and column group.
+    """
+    out_dir = out_dir or work_folder(spark, "prepare-training-data")
+    lines = _delivered_lines(spark, data_dir, out_dir, csv_dir, paths)
+    delivered = fingerprint([lines])
+
+    def type_lines() -> None:
+        summary = write_wide_tables(lines, out_dir, strict_kinds=("test",))
+        write_report(spark, f"{out_dir}/reports/deliveries.json", {kind.pop("table_name"): kind for kind in summary})
+
+    run_stage(spark, table_path(out_dir, "train_rows"), delivered, type_lines)
+    train, template = (read_table(spark, out_dir, name) for name in WIDE_INPUTS[:2])
+    if train.isEmpty() or template.isEmpty():
+        return shard_manifest(local_frame(spark, [], table_schema("shard_records")))
+
+    inputs = fingerprint([], delivered, zero_infinities)
+    run_stage(spark, blocks_path(out_dir), inputs, lambda: write_blocks(train, template, out_dir, zero_infinities))
+    from_table = write_table_shards(spark, out_dir, inputs)
+
+    landing = {"archive_dir": archive_dir, "decoder": decoder, "catalogue": grid.catalogue}
+    slabs = land_snapshot_files(spark, data_dir, out_dir=out_dir, **landing)
+    scaling = load_scaling(spark.read.parquet(stats_path(out_dir)), sample_weights(template))
+    from_grid = write_grid_shards(slabs, replace(scaling, zero_infinities=zero_infinities), out_dir, grid)
+    records = from_table.unionByName(from_grid, allowMissingColumns=True)
+    return write_table(shard_manifest(records), f"{out_dir}/manifest")
+
+
 def train_to_submission(
     spark: SparkSession,
     data_dir: str,

@@ -1,37 +1,56 @@
-"""Jobs that evaluate saved models and logged predictions on the validation shards."""
+"""Jobs that evaluate saved models and logged predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profilekit.operators import evaluation
 from profilekit.operators.records import VALID_SHARDS
-from profilekit.operators.scoring import checkpoint_predictor, mean_squared_errors, model_pages
-from profilekit.plans.inputs import read_models, read_sound_records, saved_scaling
+from profilekit.operators.samples import assemble
+from profilekit.operators.scoring import rank_models, record_errors
+from profilekit.operators.slabs import GRID, Grid
+from profilekit.plans.inputs import (
+    ModelChoice,
+    read_models,
+    read_slabs,
+    read_sound_records,
+    saved_predictor,
+    saved_scaling,
+    weighted_scaling,
+)
 from profilekit.sources.outputs import local_frame
-from profilekit.sources.tables import read_table
+from profilekit.sources.tables import read_sample_ids, read_table
 
 
 def rank_saved_models(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    model_dir: str | None = None,
-    architecture: str = "block",
-    activation: str = "gelu",
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, activation: str = "gelu"
 ) -> DataFrame:
     """Score every saved checkpoint on the validation shards, to choose the one to predict with."""
     valid = read_sound_records(spark, data_dir, VALID_SHARDS)
-    rows = []
-    for models in model_pages(read_models(spark, data_dir, model_dir)):
-        predictors = [checkpoint_predictor(model, architecture, activation) for model in models]
-        n_records, errors = mean_squared_errors(valid, predictors)
-        for model, error in zip(models, errors, strict=True):
-            rows.append({"model_id": model.model_id, "trial": model.trial, "n_records": n_records, "val_mse": error})
-    scored = sorted((row for row in rows if row["n_records"]), key=lambda row: (row["val_mse"], row["model_id"]))
-    for rank, row in enumerate(scored, 1):
-        row["model_rank"] = rank
+    rows = rank_models(read_models(spark, data_dir, model_dir), valid, activation)
     return local_frame(spark, rows, "model_id bigint, trial string, n_records bigint, val_mse double, model_rank int")
 
 
+def backtest_on_snapshots(
+    spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice(), grid: Grid = GRID
+) -> DataFrame:
+    """Run a saved model over all complete snapshot samples, to show where and in which season it predicts badly.
+
+    One row per month of the year and grid column, with the standardised error of the model and of predicting
+    the saved means. Samples with an infinite value are skipped and counted. An empty template gives no weights,
+    and so no rows.
+    """
+    has_weights = not read_sample_ids(spark, data_dir, "submission_template").isEmpty()
+    samples = assemble(read_slabs(spark, data_dir, grid).where(F.lit(has_weights)), grid, use_all_partitions=True)
+    record = weighted_scaling(spark, data_dir).to_record(F.concat("x", "targets"))
+    month = F.substring_index("sim_month", "-", -1).cast("int").alias("month_no")
+    errors = record_errors(record, saved_predictor(spark, data_dir, model)).alias("errors")
+    return samples.select(month, "col_id", errors).groupBy("month_no", "col_id").agg(
+        F.count("errors.mse").alias("n_scored"),
+        F.count_if(F.isnull("errors.mse")).alias("n_skipped"),
+        *(F.avg(f"errors.{name}").alias(name) for name in ("mse", "baseline_mse")),
+    )
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs, records = (read_table(spark, data_dir, name) for name in ("valid_outputs", "shard_records"))
     return evaluation.validation_pairs(outputs, records)

@@ -1,48 +1,61 @@
 """Jobs that turn snapshot slabs into shards of training records."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.catalogue import N_MONTHS, folders_above, sim_month
+from profilekit.functions.catalogue import sim_month
 from profilekit.functions.scaling import Scaling
 from profilekit.operators.blocks import table_records, to_blocks
 from profilekit.operators.chunks import SHARDS_PER_CHUNK, Chunking
 from profilekit.operators.records import N_ADDITIONAL_TABLE_SHARDS, source_name, split_name
 from profilekit.operators.samples import GRID_RECORD_SCHEMA, complete_days, grid_records
-from profilekit.operators.slabs import classify, incomplete_samples, malformed, sample_coverage, slab_ledger
-from profilekit.plans.inputs import weighted_scaling
+from profilekit.operators.slabs import GRID, Grid, classify, incomplete_samples, malformed, sample_coverage
+from profilekit.plans.inputs import read_slabs, weighted_scaling
 from profilekit.plans.settings import shards_path
 from profilekit.plans.train_table import write_stats
 from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import collect_at_most, write_table
-from profilekit.sources.restart import ROWS_PER_WAVE, fingerprint, run_stage, write_shards
+from profilekit.sources.outputs import collect_at_most, read_like, write_table
+from profilekit.sources.restart import ROWS_PER_WAVE, fingerprint, run_stage, work_by_unit, write_units
 from profilekit.sources.tables import read_table, table_path
 
 
 def write_grid_shards(
-    slabs: DataFrame, scaling: Scaling, out_dir: str, rows_per_wave: int = ROWS_PER_WAVE
+    slabs: DataFrame, scaling: Scaling, out_dir: str, grid: Grid = GRID, rows_per_wave: int = ROWS_PER_WAVE
 ) -> DataFrame:
-    """Write the monthly shards, the quarantined slabs and the reports to ``out_dir``; returns the records."""
-    spark, inputs = slabs.sparkSession, fingerprint([slabs], scaling)
+    """Write the monthly shards, the quarantined slabs and the reports to ``out_dir``; returns the records.
+
+    One scan classifies the slabs and stores them by month, so that a wave reads only its own months. Both
+    that table and the shards are written anew only for months whose slabs lie in new or changed files.
+    """
+    spark, n_months = slabs.sparkSession, grid.catalogue.n_months
     path, coverage_path = shards_path(out_dir, "grid"), f"{out_dir}/sample_coverage"
+    month = grid.catalogue.month_or_stray(F.concat_ws("/", "folder", "file_name"))
+    arrived = work_by_unit(slabs, month, n_months + 1)
+
+    def slabs_of(months: list[str]) -> DataFrame:
+        return classify(slabs.where(month.isin(months)), grid).withColumn("sim_month", month)
+
+    write_units(spark, f"{out_dir}/slabs_by_month", "sim_month", fingerprint([], grid), arrived, slabs_of, math.inf)
+    classified = read_like(slabs_of([]), f"{out_dir}/slabs_by_month")
 
     def check_slabs() -> None:
-        ledger = slab_ledger(slabs)
-        write_table(malformed(ledger), f"{out_dir}/quarantine/slabs")
-        coverage = write_table(sample_coverage(ledger), coverage_path)
+        write_table(malformed(classified.drop("sim_month")), f"{out_dir}/quarantine/slabs")
+        coverage = write_table(sample_coverage(classified), coverage_path)
         write_table(incomplete_samples(coverage), f"{out_dir}/reports/incomplete_samples")
 
-    run_stage(spark, coverage_path, inputs, check_slabs)
-    days = complete_days(spark.read.parquet(coverage_path))
+    run_stage(spark, coverage_path, fingerprint([], grid, sorted(arrived.items())), check_slabs)
+    days = complete_days(spark.read.parquet(coverage_path), grid)
 
     def records_of(months: list[str]) -> DataFrame:
-        of_months = slabs.where(F.col("folder").isin(folders_above(months)))
-        return grid_records(of_months, days.where(F.col("sim_month").isin(months)), scaling)
+        in_wave = F.col("sim_month").isin(months)
+        return grid_records(classified.where(in_wave), days.where(in_wave), scaling, grid)
 
-    sizes = dict(collect_at_most(days.groupBy("sim_month").sum("size"), N_MONTHS))
-    write_shards(spark, path, inputs, sizes, records_of, rows_per_wave)
+    sizes = collect_at_most(days.groupBy("sim_month").sum("size"), n_months)
+    complete = {name: arrived[name]._replace(n_rows=n_samples) for name, n_samples in sizes}
+    write_units(spark, path, "shard", fingerprint([], grid, scaling), complete, records_of, rows_per_wave)
     records = spark.read.schema(GRID_RECORD_SCHEMA).parquet(path)
     nan_counts = records.groupBy(sim_month(F.col("sim_hour")).alias("sim_month")).agg(
         *(F.sum(name).alias(name) for name in ("n_nan_before", "n_nan_after"))
@@ -52,16 +65,24 @@ def write_grid_shards(
 
 
 def build_grid_shards(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, rows_per_wave: int = ROWS_PER_WAVE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    grid: Grid = GRID,
+    zero_infinities: bool = False,
+    refreshed_in: str | None = None,
+    rows_per_wave: int = ROWS_PER_WAVE,
 ) -> DataFrame:
     """Standardise the complete snapshot samples with the saved statistics, and write two shards per month.
 
     Beside the shards, ``out_dir`` gets the malformed slabs, the incomplete samples and each month's
-    NaN counts. Progress is kept after about ``rows_per_wave`` rows; a restart skips finished months.
+    NaN counts. Progress is kept after about ``rows_per_wave`` rows; a restart skips finished months, and
+    a file of late slabs rebuilds only the months that it has slabs of.
     """
     out_dir = out_dir or work_folder(spark, "build-grid-shards")
-    slabs, scaling = read_table(spark, data_dir, "snapshot_slabs"), weighted_scaling(spark, data_dir)
-    return write_grid_shards(slabs, scaling, out_dir, rows_per_wave)
+    scaling = replace(weighted_scaling(spark, data_dir, refreshed_in), zero_infinities=zero_infinities)
+    return write_grid_shards(read_table(spark, data_dir, "snapshot_slabs"), scaling, out_dir, grid, rows_per_wave)
 
 
 def build_additional_training_set(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -71,14 +92,14 @@ def build_additional_training_set(spark: SparkSession, data_dir: str, *, out_dir
     go to ``out_dir/additional``, which the training jobs can take as their data folder.
     """
     folder = f"{out_dir or work_folder(spark, 'build-additional-training-set')}/additional"
-    train, slabs = (read_table(spark, data_dir, name) for name in ("train_rows", "snapshot_slabs"))
+    train, slabs = read_table(spark, data_dir, "train_rows"), read_slabs(spark, data_dir, GRID)
     chunking = Chunking.of(train)
     scaling = write_stats(train, chunking, read_table(spark, data_dir, "submission_template"), folder)
 
     blocks = to_blocks(train, chunking, scaling, math.ceil(N_ADDITIONAL_TABLE_SHARDS / SHARDS_PER_CHUNK))
     shard = F.col("shard")
     from_table = table_records(blocks).where(shard < N_ADDITIONAL_TABLE_SHARDS)
-    from_grid = grid_records(slabs, complete_days(sample_coverage(classify(slabs))), scaling)
+    from_grid = grid_records(slabs, complete_days(sample_coverage(slabs), GRID), scaling, GRID)
     columns = [shard, "idx", source_name(shard).alias("source"), split_name(shard).alias("split"), "x", "targets"]
-    records = from_table.select(*columns).union(from_grid.select(*columns))
-    return write_table(records, table_path(folder, "shard_records"), ["split", "shard"])
+    records = from_table.select("record_id", *columns).union(from_grid.select("record_id", *columns))
+    return write_table(records, table_path(folder, "shard_records"), ["split", "shard"]).drop("record_id")

@@ -1,25 +1,46 @@
 """Inputs that many jobs start from."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.functions.scaling import Scaling
 from profilekit.operators.records import sound_records
-from profilekit.operators.scoring import Predictor, checkpoint_predictor, newest_model
+from profilekit.operators.scoring import Predictor, checkpoint_predictor, load_model
+from profilekit.operators.slabs import Grid, classify
 from profilekit.operators.statistics import load_scaling, sample_weights
+from profilekit.sources.checkpoints import Checkpoint
 from profilekit.sources.tables import read_table
+from profilekit.sources.versioned import VersionedTable
 
 
-def saved_scaling(spark: SparkSession, data_dir: str) -> Scaling:
-    """The scaling in ``saved_stats``, for inputs and for targets that are already weighted."""
-    return load_scaling(read_table(spark, data_dir, "saved_stats"))
+def _read_stats(spark: SparkSession, data_dir: str, refreshed_in: str | None) -> DataFrame:
+    return refreshed_stats(spark, refreshed_in).read() if refreshed_in else read_table(spark, data_dir, "saved_stats")
 
 
-def weighted_scaling(spark: SparkSession, data_dir: str) -> Scaling:
-    """The scaling in ``saved_stats`` with the template's weights, for raw samples."""
+def refreshed_stats(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The statistics that ``refresh_target_stats`` keeps in its output folder."""
+    return VersionedTable(spark, f"{out_dir}/refreshed_stats", "pos int, mean double, std double, refreshed boolean")
+
+
+def saved_scaling(spark: SparkSession, data_dir: str, refreshed_in: str | None = None) -> Scaling:
+    """The scaling for inputs and for targets that are already weighted.
+
+    It is that of ``saved_stats``, or that which ``refresh_target_stats`` left in the folder ``refreshed_in``.
+    """
+    return load_scaling(_read_stats(spark, data_dir, refreshed_in))
+
+
+def weighted_scaling(spark: SparkSession, data_dir: str, refreshed_in: str | None = None) -> Scaling:
+    """The same scaling with the template's weights, for raw samples."""
     weights = sample_weights(read_table(spark, data_dir, "submission_template"))
-    return load_scaling(read_table(spark, data_dir, "saved_stats"), weights)
+    return load_scaling(_read_stats(spark, data_dir, refreshed_in), weights)
+
+
+def read_slabs(spark: SparkSession, data_dir: str, grid: Grid) -> DataFrame:
+    """The classified rows of ``snapshot_slabs``."""
+    return classify(read_table(spark, data_dir, "snapshot_slabs"), grid)
 
 
 def read_sound_records(spark: SparkSession, data_dir: str, shards: Collection[int] | None = None) -> DataFrame:
@@ -32,12 +53,20 @@ def read_models(spark: SparkSession, data_dir: str, model_dir: str | None = None
     return spark.read.parquet(model_dir) if model_dir else read_table(spark, data_dir, "saved_models")
 
 
-def saved_predictor(
-    spark: SparkSession,
-    data_dir: str,
-    model_dir: str | None = None,
-    architecture: str = "block",
-    activation: str = "gelu",
-) -> Predictor:
-    """The predictor of the newest of those checkpoints."""
-    return checkpoint_predictor(newest_model(read_models(spark, data_dir, model_dir)), architecture, activation)
+@dataclass(frozen=True)
+class ModelChoice:
+    """Which of those checkpoints to use, by default the newest, and the activation that it was trained with."""
+
+    model_dir: str | None = None
+    model_id: int | None = None
+    activation: str = "gelu"
+
+
+def saved_model(spark: SparkSession, data_dir: str, model: ModelChoice = ModelChoice()) -> Checkpoint:
+    """The chosen checkpoint; raises if there is none such."""
+    return load_model(read_models(spark, data_dir, model.model_dir), model.model_id)
+
+
+def saved_predictor(spark: SparkSession, data_dir: str, model: ModelChoice = ModelChoice()) -> Predictor:
+    """The predictor of the chosen checkpoint."""
+    return checkpoint_predictor(saved_model(spark, data_dir, model), model.activation)

@@ -1,46 +1,112 @@
-"""Jobs that make the input tables from raw files. For the first two, ``data_dir`` holds those files."""
+"""Jobs that make the input tables from raw files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from profilekit.functions.catalogue import CATALOGUE, Catalogue
+from profilekit.functions.csv_text import file_kind
 from profilekit.functions.vectors import unpack
 from profilekit.layout import NAMES_BY_KIND
+from profilekit.operators import decoding
 from profilekit.operators.deliveries import ingest
+from profilekit.sources.decoders import Decoder, decode_snap
 from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import local_frame, write_table
-from profilekit.sources.raw_files import Decoder, decode_netcdf, list_archive, read_csv_lines, read_snapshot_slabs
+from profilekit.sources.outputs import collect_at_most, local_frame, scratch_tables, write_table
+from profilekit.sources.raw_files import UNKNOWN_KIND, CsvPaths, read_csv_lines, read_snapshot_files
+from profilekit.sources.restart import fingerprint, work_by_unit, write_units
 from profilekit.sources.tables import WIDE_TABLES, read_table, table_path
 
+SUMMARY_SCHEMA = "table_name string, n_rows bigint, n_refused_files bigint, n_refused_lines bigint, n_bad_lines bigint"
 
-def land_csv_files(spark: SparkSession, data_dir: str, *, out_dir: str) -> DataFrame:
-    """Store the lines of the CSV files in the folders ``train``, ``test`` and ``template`` as ``csv_lines``."""
-    return write_table(read_csv_lines(spark, data_dir), table_path(out_dir, "csv_lines"))
+
+def land_csv_files(spark: SparkSession, data_dir: str, *, out_dir: str, paths: CsvPaths = CsvPaths()) -> DataFrame:
+    """Store the lines of all CSV files below ``data_dir`` as the table ``csv_lines``.
+
+    A file is of kind train, test or template by ``paths``, or by a folder of that name on its way. The lines
+    of all other files are stored as of unknown kind.
+    """
+    return write_table(read_csv_lines(spark, data_dir, paths), table_path(out_dir, "csv_lines"))
 
 
 def land_snapshot_files(
-    spark: SparkSession, data_dir: str, *, out_dir: str, decoder: Decoder = decode_netcdf
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    archive_dir: str | None = None,
+    decoder: Decoder = decode_snap,
+    catalogue: Catalogue = CATALOGUE,
 ) -> DataFrame:
-    """List the fetched snapshot files as ``archive_files``, and decode them into ``snapshot_slabs``."""
-    write_table(list_archive(spark, data_dir), table_path(out_dir, "archive_files"))
-    return write_table(read_snapshot_slabs(spark, data_dir, decoder), table_path(out_dir, "snapshot_slabs"))
+    """Decode raw snapshot files into the table ``snapshot_slabs``, with a folder for each month.
 
+    The files are the rows of ``snapshot_files``, or lie below ``archive_dir``, which is then also listed as
+    ``archive_files``. Stray and unreadable ones go to ``out_dir/quarantine/snapshot_files`` with a reason.
+    A rerun decodes only the months whose files have changed. Returns the slabs with their file and entry.
+    """
+    out_dir = out_dir or work_folder(spark, "land-snapshot-files")
+    if archive_dir:
+        files = read_snapshot_files(spark, archive_dir, catalogue)
+        listing = files.selectExpr("file_path", "size_bytes", "written_at AS fetched_at")
+        write_table(listing, table_path(out_dir, "archive_files"))
+    else:
+        files = read_table(spark, data_dir, "snapshot_files")
+    month, max_months = catalogue.month_or_stray(F.col("file_path")), catalogue.n_months + 1
+    ranked_among = None if decoding.ids_leave_room(files) else files
+    settings = fingerprint([files] if ranked_among else [], catalogue, getattr(decoder, "__qualname__", decoder))
 
-def build_wide_tables(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Turn the delivered CSV lines into ``train_rows``, ``test_rows`` and ``submission_template``.
+    def files_of(months: list[str]) -> DataFrame:
+        return files.withColumn("sim_month", month).where(month.isin(months))
 
-    ``row_id`` runs through the files in order of their names. A bad train line is set aside alone; a bad
-    line in a test or template file refuses that file. Returns what was loaded and set aside per table.
-    """
-    out_dir = out_dir or work_folder(spark, "build-wide-tables")
-    lines, summary = read_table(spark, data_dir, "csv_lines"), []
+    def verdicts_of(months: list[str]) -> DataFrame:
+        return decoding.file_verdicts(files_of(months), decoder, catalogue).repartition("sim_month")
+
+    def slabs_of(months: list[str]) -> DataFrame:
+        return decoding.with_slab_ids(decoding.decode_files(files_of(months), decoder, catalogue), ranked_among)
+
+    arrived, verdicts_path = work_by_unit(files, month, max_months), f"{out_dir}/reports/snapshot_files"
+    write_units(spark, verdicts_path, "sim_month", settings, arrived, verdicts_of)
+    verdicts = spark.read.schema(decoding.VERDICT_SCHEMA).parquet(verdicts_path)
+    write_table(verdicts.where("reason IS NOT NULL").drop("n_slabs"), f"{out_dir}/quarantine/snapshot_files")
+
+    sizes = collect_at_most(verdicts.groupBy("sim_month").sum("n_slabs"), max_months)
+    with_slabs = {name: arrived[name]._replace(n_rows=n_slabs) for name, n_slabs in sizes if n_slabs}
+    write_units(spark, table_path(out_dir, "snapshot_slabs"), "sim_month", settings, with_slabs, slabs_of)
+    return spark.read.schema(decoding.LANDED_SCHEMA).parquet(table_path(out_dir, "snapshot_slabs")).drop("sim_month")
+
+
+@scratch_tables()
+def write_wide_tables(lines: DataFrame, out_dir: str, strict_kinds: tuple[str, ...]) -> list[dict]:
+    """Write the three wide tables and all that is set aside to ``out_dir``; returns a summary per kind."""
+    sizes = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+
+    def refuse(files: DataFrame, kind: str) -> dict[str, int]:
+        stored = write_table(files, f"{out_dir}/quarantine/{kind}_files")
+        counts = stored.selectExpr("count(*) AS n_refused_files", "coalesce(sum(n_lines), 0) AS n_refused_lines")
+        return counts.first().asDict()
+
+    unknown = sizes.where(file_kind(F.col("file_name")).isNull()).withColumn("reason", F.lit("unknown_kind"))
+    summary = [{"table_name": UNKNOWN_KIND, "n_rows": 0, **refuse(unknown, UNKNOWN_KIND), "n_bad_lines": 0}]
     for kind, table in WIDE_TABLES.items():
-        ingested = ingest(lines, kind, strict=kind != "train")
+        ingested = ingest(lines, kind, strict=kind in strict_kinds)
         wide = ingested.rows.selectExpr("row_no AS row_id", "sample_id", *unpack("values", NAMES_BY_KIND[kind]))
         summary.append(
             {
                 "table_name": table,
                 "n_rows": write_table(wide, table_path(out_dir, table)).count(),
-                "n_refused_files": write_table(ingested.refused_files, f"{out_dir}/quarantine/{kind}_files").count(),
+                **refuse(ingested.refused_files.join(sizes, "file_name"), kind),
                 "n_bad_lines": write_table(ingested.bad_lines, f"{out_dir}/quarantine/{kind}_lines").count(),
             }
         )
-    return local_frame(spark, summary, "table_name string, n_rows bigint, n_refused_files bigint, n_bad_lines bigint")
+    return summary
+
+
+def build_wide_tables(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Turn the delivered CSV lines into ``train_rows``, ``test_rows`` and ``submission_template``.
+
+    ``row_id`` runs through the files in order of their names. A bad train line is set aside alone; a bad
+    line in a test or template file refuses that file. Returns per table the rows loaded, the files refused
+    with all their lines, and the bad lines; a further row, ``unknown``, counts the files of no known kind.
+    """
+    out_dir = out_dir or work_folder(spark, "build-wide-tables")
+    summary = write_wide_tables(read_table(spark, data_dir, "csv_lines"), out_dir, ("test", "template"))
+    return local_frame(spark, summary, SUMMARY_SCHEMA)

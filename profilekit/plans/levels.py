@@ -1,18 +1,17 @@
 """Jobs that view the sound records as profiles and compute along their levels and channels."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.levels import add_mean, normalise, window_sum
 from profilekit.functions.vectors import computed_once
-from profilekit.models.networks import Network
+from profilekit.models.networks import Network, check_weights, embed
 from profilekit.operators.distribution import spread
 from profilekit.operators.levels import by_channel, by_level, level_features, normalise_channels
-from profilekit.operators.scoring import newest_model
-from profilekit.plans.inputs import read_sound_records
-from profilekit.sources.tables import read_table
+from profilekit.plans.inputs import read_sound_records, saved_model
 
 SMOOTHING_WEIGHTS = (0.1, 0.4, 0.3, 0.2)
 
@@ -50,17 +49,17 @@ def normalise_over_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalise_channels(by_level(_inputs(spark, data_dir)))
 
 
-def _saved_features(spark: SparkSession, data_dir: str, network: Network) -> DataFrame:
-    weights = newest_model(read_table(spark, data_dir, "saved_models")).arrays
-    network.check(weights)
-    return level_features(_inputs(spark, data_dir), network, weights)
+def _saved_features(spark: SparkSession, data_dir: str, layers: Callable) -> DataFrame:
+    weights = saved_model(spark, data_dir).arrays
+    check_weights(weights)
+    return level_features(_inputs(spark, data_dir), partial(layers, weights))
 
 
 def map_level_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the 25 channels at every level to 64 features, with the newest saved model's embedding."""
-    return _saved_features(spark, data_dir, Network("embedding"))
+    return _saved_features(spark, data_dir, embed)
 
 
 def convolve_level_residual(spark: SparkSession, data_dir: str, *, activation: str = "relu") -> DataFrame:
     """Extract 64 features per level with the newest saved model's residual convolution block."""
-    return _saved_features(spark, data_dir, Network("block", activation))
+    return _saved_features(spark, data_dir, Network(activation).features)

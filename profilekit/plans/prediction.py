@@ -10,7 +10,7 @@ from profilekit.operators.distribution import spread
 from profilekit.operators.evaluation import current_outputs
 from profilekit.operators.scoring import Predictor, pack_inputs, score, to_targets
 from profilekit.operators.submission import constraint_hits, rows_with_outputs
-from profilekit.plans.inputs import saved_predictor, saved_scaling
+from profilekit.plans.inputs import ModelChoice, saved_predictor, saved_scaling
 from profilekit.sources.tables import read_table
 
 
@@ -21,16 +21,13 @@ def standardise_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("n_not_finite", sum(count_equal("x", odd) for odd in (math.nan, math.inf, -math.inf)))
 
 
-def score_saved_model(spark: SparkSession, data_dir: str, *, predictor: Predictor | None = None) -> DataFrame:
-    """Give the standardised outputs of the newest saved network, or of ``predictor``, for every test row."""
+def score_saved_model(
+    spark: SparkSession, data_dir: str, *, model: ModelChoice = ModelChoice(), predictor: Predictor | None = None
+) -> DataFrame:
+    """Give the standardised outputs of a saved model, or of an outside ``predictor``, for every test row."""
     packed = spread(pack_inputs(read_table(spark, data_dir, "test_rows")), "row_id")
-    return score(packed, saved_scaling(spark, data_dir), predictor or saved_predictor(spark, data_dir)).drop("inputs")
-
-
-def score_full_network(spark: SparkSession, data_dir: str, *, model_dir: str, activation: str = "gelu") -> DataFrame:
-    """Score every test row with the best checkpoint that ``train_full_network`` left in ``model_dir``."""
-    predictor = saved_predictor(spark, data_dir, model_dir, "full", activation)
-    return score_saved_model(spark, data_dir, predictor=predictor)
+    predictor = predictor or saved_predictor(spark, data_dir, model)
+    return score(packed, saved_scaling(spark, data_dir), predictor).drop("inputs")
 
 
 def destandardise_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

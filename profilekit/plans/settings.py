@@ -5,12 +5,13 @@ of the preparing jobs can be the data folder of the training and scoring jobs.
 """
 
 import re
+import zlib
 
 from profilekit.sources.tables import table_path
 
 DEFAULT_TRIAL = "001"
 DEFAULT_MODE = "table"
-TRIAL_PATTERN = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+TRIAL_PATTERN = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
 
 
 def check_trial(trial: str) -> str:
@@ -20,6 +21,11 @@ def check_trial(trial: str) -> str:
     return trial
 
 
+def trial_folder(trial: str) -> str:
+    """A folder name for any trial. That of a loaded checkpoint is free text, and is hashed if it must be."""
+    return trial if TRIAL_PATTERN.fullmatch(trial) else f"trial-{zlib.crc32(trial.encode()):08x}"
+
+
 def stats_path(out_dir: str) -> str:
     """Where the fitted statistics are kept."""
     return table_path(out_dir, "saved_stats")
@@ -35,9 +41,9 @@ def shards_path(out_dir: str, source: str) -> str:
     return f"{table_path(out_dir, 'shard_records')}/source={source}"
 
 
-def model_path(out_dir: str, trial: str) -> str:
-    """Where a trial's best checkpoints are kept."""
-    return f"{out_dir}/models/{check_trial(trial)}"
+def model_path(out_dir: str, architecture: str, trial: str) -> str:
+    """Where a trial's best checkpoints of one kind of model are kept."""
+    return f"{out_dir}/models/{architecture}/{trial_folder(trial)}"
 
 
 def ridge_path(out_dir: str, trial: str) -> str:

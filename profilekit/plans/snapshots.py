@@ -8,34 +8,36 @@ from pyspark.sql import functions as F
 from profilekit.functions.catalogue import sim_hour
 from profilekit.operators import samples, slabs
 from profilekit.operators.sample_table import SampleTable
-from profilekit.plans.inputs import weighted_scaling
+from profilekit.operators.slabs import GRID, Grid
+from profilekit.plans.inputs import read_slabs, weighted_scaling
 from profilekit.sources.files import work_folder
 from profilekit.sources.outputs import write_table
-from profilekit.sources.tables import read_table
 
 DEFAULT_LATE_FROM = datetime(2024, 5, 16, tzinfo=UTC)
 
 
-def validate_snapshot_slabs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def validate_snapshot_slabs(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, grid: Grid = GRID
+) -> DataFrame:
     """Give every slab a verdict: malformed and why, superseded by corrections, or current.
 
     The malformed ones are copied to ``out_dir/quarantine/slabs`` with their verdict.
     """
     out_dir = out_dir or work_folder(spark, "validate-snapshot-slabs")
-    ledger = slabs.slab_ledger(read_table(spark, data_dir, "snapshot_slabs"))
+    ledger = slabs.slab_ledger(read_slabs(spark, data_dir, grid))
     write_table(slabs.malformed(ledger), f"{out_dir}/quarantine/slabs")
     return slabs.slab_verdicts(ledger)
 
 
-def snapshot_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_hour_coverage(spark: SparkSession, data_dir: str, *, grid: Grid = GRID) -> DataFrame:
     """Show per hour how many grid columns have all their variables, and which variables the others lack."""
-    return slabs.hour_coverage(slabs.sample_coverage(slabs.classify(read_table(spark, data_dir, "snapshot_slabs"))))
+    return slabs.hour_coverage(slabs.sample_coverage(read_slabs(spark, data_dir, grid)))
 
 
-def transpose_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def transpose_snapshots(spark: SparkSession, data_dir: str, *, grid: Grid = GRID) -> DataFrame:
     """Turn level-major slabs into one current vertical profile per variable and grid column."""
     label = slabs.slot_label(F.col("slot"))
-    return slabs.current_profiles(read_table(spark, data_dir, "snapshot_slabs")).select(
+    return slabs.current_profiles(read_slabs(spark, data_dir, grid)).select(
         sim_hour(F.col("hour_index")).alias("sim_hour"),
         F.substring_index(label, ":", 1).alias("side"),
         F.substring_index(label, ":", -1).alias("var_name"),
@@ -45,27 +47,32 @@ def transpose_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pair_snapshot_tendencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_snapshot_tendencies(spark: SparkSession, data_dir: str, *, grid: Grid = GRID) -> DataFrame:
     """Pair each state profile before and after the model step, and compute its change per second."""
-    return samples.state_tendencies(read_table(spark, data_dir, "snapshot_slabs"))
+    return samples.state_tendencies(read_slabs(spark, data_dir, grid), grid)
 
 
-def assemble_grid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_grid_rows(spark: SparkSession, data_dir: str, *, grid: Grid = GRID) -> DataFrame:
     """Assemble the slabs into raw samples that have the layout of the train table."""
-    return samples.assemble(read_table(spark, data_dir, "snapshot_slabs")).select("sim_hour", "col_id", "x", "targets")
+    return samples.assemble(read_slabs(spark, data_dir, grid), grid).select("sim_hour", "col_id", "x", "targets")
 
 
 def upsert_late_snapshots(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, late_from: datetime = DEFAULT_LATE_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    late_from: datetime = DEFAULT_LATE_FROM,
+    grid: Grid = GRID,
 ) -> DataFrame:
     """Merge the slabs written since ``late_from`` into the stored samples, without rebuilding the table.
 
     If ``out_dir/samples`` does not exist yet, it is first loaded from the earlier slabs. Returns the
     complete samples, each with the merge's ``outcome``: inserted, updated or kept.
     """
-    arrived = read_table(spark, data_dir, "snapshot_slabs")
+    arrived = read_slabs(spark, data_dir, grid)
     is_late, load = F.col("written_at") >= late_from, int(late_from.timestamp())
-    table = SampleTable(spark, f"{out_dir or work_folder(spark, 'upsert-late-snapshots')}/samples")
+    table = SampleTable(spark, f"{out_dir or work_folder(spark, 'upsert-late-snapshots')}/samples", grid)
     if table.is_empty:
         table.merge(arrived.where(~is_late), load=0)
     table.merge(arrived.where(is_late), load)
@@ -75,13 +82,13 @@ def upsert_late_snapshots(
     )
 
 
-def audit_grid_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_grid_cleaning(spark: SparkSession, data_dir: str, *, grid: Grid = GRID) -> DataFrame:
     """Count per month and column group the grid values that cleaning turns to 0 and that stay infinite."""
-    assembled = samples.assemble(read_table(spark, data_dir, "snapshot_slabs"))
+    assembled = samples.assemble(read_slabs(spark, data_dir, grid), grid)
     return samples.cleaning_audit(assembled, weighted_scaling(spark, data_dir))
 
 
-def grid_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_drift_by_month(spark: SparkSession, data_dir: str, *, grid: Grid = GRID) -> DataFrame:
     """Check month by month how well the saved statistics, which are never refitted, suit the grid samples."""
-    assembled = samples.assemble(read_table(spark, data_dir, "snapshot_slabs"))
+    assembled = samples.assemble(read_slabs(spark, data_dir, grid), grid)
     return samples.monthly_drift(assembled, weighted_scaling(spark, data_dir))

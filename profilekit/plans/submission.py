@@ -1,19 +1,47 @@
 """Jobs that fill the submission template and write the file to hand in."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.scaling import Scaling
-from profilekit.operators.scoring import Predictor
+from profilekit.layout import STEP_SECONDS
+from profilekit.operators.numbering import number_rows
+from profilekit.operators.records import VALID_SHARDS
+from profilekit.operators.scoring import Predictor, rank_models
+from profilekit.operators.statistics import sample_weights
 from profilekit.operators.submission import alignment, fill_template, id_faults, predict_for_template
-from profilekit.plans.inputs import saved_predictor, saved_scaling
-from profilekit.plans.settings import DEFAULT_TRIAL, check_trial, predictions_path, submission_path
+from profilekit.plans.inputs import (
+    ModelChoice,
+    read_models,
+    read_sound_records,
+    saved_model,
+    saved_predictor,
+    saved_scaling,
+)
+from profilekit.plans.settings import DEFAULT_TRIAL, check_trial, predictions_path, submission_path, trial_folder
 from profilekit.sources.files import work_folder, write_report
-from profilekit.sources.outputs import write_table
+from profilekit.sources.outputs import local_frame, write_table
 from profilekit.sources.submission_file import write_submission
 from profilekit.sources.tables import read_sample_ids, read_table
 
 ID_TABLES = ("submission_template", "test_rows", "test_outputs")
+SUBMITTED_SCHEMA = """
+    row_id bigint, row_no bigint, sample_id string, model_id bigint, trial string, val_mse double,
+    matched boolean, targets array<double>
+"""
+
+
+@dataclass(frozen=True)
+class Constraints:
+    """The length of the step in which water may not run out, and the units of the limits that follow from it.
+
+    Predictions are in weighted units. By default the limits are not, which agrees where a weight is 1.
+    """
+
+    step_seconds: float = STEP_SECONDS
+    weigh_constraints: bool = False
 
 
 def check_submission_alignment(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -33,13 +61,22 @@ def check_submission_alignment(spark: SparkSession, data_dir: str, *, out_dir: s
 
 
 def write_predictions(
-    template: DataFrame, test: DataFrame, scaling: Scaling, predictor: Predictor, out_dir: str, trial: str
+    template: DataFrame,
+    test: DataFrame,
+    scaling: Scaling,
+    predictor: Predictor,
+    out_dir: str,
+    trial: str,
+    constraints: Constraints = Constraints(),
+    one_header: bool = False,
 ) -> DataFrame:
     """Predict the template's rows, and write them as a table and as the trial's submission, with a report."""
     faults = id_faults(template, test)
     write_report(template.sparkSession, f"{out_dir}/reports/sample_ids_{trial}.json", faults)
-    rows = write_table(predict_for_template(template, test, scaling, predictor), predictions_path(out_dir, trial))
-    write_submission(rows, submission_path(out_dir, trial), faults["template_rows"])
+    scaling = replace(scaling, weights=sample_weights(template) if constraints.weigh_constraints else None)
+    predicted = predict_for_template(template, test, scaling, predictor, constraints.step_seconds)
+    rows = write_table(predicted, predictions_path(out_dir, trial))
+    write_submission(rows, submission_path(out_dir, trial), faults["template_rows"], one_header)
     return rows
 
 
@@ -49,24 +86,64 @@ def predict_submission(
     *,
     out_dir: str | None = None,
     trial: str = DEFAULT_TRIAL,
-    model_dir: str | None = None,
-    architecture: str = "block",
-    activation: str = "gelu",
+    model: ModelChoice = ModelChoice(),
+    constraints: Constraints = Constraints(),
+    refreshed_in: str | None = None,
+    one_header: bool = False,
 ) -> DataFrame:
     """Score the test table, undo the scaling, apply the physical constraints and write the submission.
 
-    The model is the newest one in ``saved_models`` or ``model_dir``. The CSV goes to
-    ``out_dir/submission_<trial>`` in the order of the template, in place of an earlier one.
+    By default the model is the newest one in ``saved_models``. The CSV goes to ``out_dir/submission_<trial>``
+    in the order of the template, in place of an earlier one.
     """
     check_trial(trial)
     template, test = (read_table(spark, data_dir, name) for name in ("submission_template", "test_rows"))
-    predictor = saved_predictor(spark, data_dir, model_dir, architecture, activation)
+    scaling, predictor = saved_scaling(spark, data_dir, refreshed_in), saved_predictor(spark, data_dir, model)
     out_dir = out_dir or work_folder(spark, "predict-submission")
-    return write_predictions(template, test, saved_scaling(spark, data_dir), predictor, out_dir, trial)
+    return write_predictions(template, test, scaling, predictor, out_dir, trial, constraints, one_header)
+
+
+def submit_best_checkpoint(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model: ModelChoice = ModelChoice(),
+    constraints: Constraints = Constraints(),
+    refreshed_in: str | None = None,
+) -> DataFrame:
+    """Turn the checkpoint that validates best, or the one with ``model_id``, into a submission to hand in.
+
+    The parts in ``out_dir/submission_<trial of the checkpoint>``, joined in name order, are one CSV file, and
+    ``out_dir/reports`` says which checkpoint it came from. Without validation records none is best, and unless
+    one is named, nothing is written.
+    """
+    models = read_models(spark, data_dir, model.model_dir)
+    if model.model_id is not None:
+        models = models.where(F.col("model_id") == saved_model(spark, data_dir, model).model_id)
+    ranked = rank_models(models, read_sound_records(spark, data_dir, VALID_SHARDS), model.activation)
+    if model.model_id is None and not any(entry["n_records"] for entry in ranked):
+        return local_frame(spark, [], SUBMITTED_SCHEMA)
+
+    chosen, out_dir = ranked[0], out_dir or work_folder(spark, "submit-best-checkpoint")
+    trial, model = trial_folder(chosen["trial"]), replace(model, model_id=chosen["model_id"])
+    settings = {"model": model, "constraints": constraints, "refreshed_in": refreshed_in}
+    rows = predict_submission(spark, data_dir, out_dir=out_dir, trial=trial, one_header=True, **settings)
+    write_report(spark, f"{out_dir}/reports/checkpoint_of_submission_{trial}.json", chosen)
+    types = {"model_id": "bigint", "trial": "string", "val_mse": "double"}
+    origin = (F.lit(chosen[name]).cast(data_type).alias(name) for name, data_type in types.items())
+    return number_rows(rows, "row_id", "row_no").select("row_id", "row_no", "sample_id", *origin, "matched", "targets")
 
 
 def fill_submission_template(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, trial: str = DEFAULT_TRIAL, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    trial: str = DEFAULT_TRIAL,
+    strict: bool = False,
+    refreshed_in: str | None = None,
+    one_header: bool = False,
 ) -> DataFrame:
     """Write the submission from an outside network's logged predictions, unscaled and constrained.
 
@@ -76,7 +153,7 @@ def fill_submission_template(
     check_trial(trial)
     out_dir = out_dir or work_folder(spark, "fill-submission-template")
     template, test, outputs = (read_table(spark, data_dir, name) for name in ID_TABLES)
-    filled = fill_template(template, test, outputs, saved_scaling(spark, data_dir))
+    filled = fill_template(template, test, outputs, saved_scaling(spark, data_dir, refreshed_in))
     if strict:
         faults = id_faults(template, test)
         n_repeated = faults["ids_repeated_in_template"] + faults["ids_repeated_in_test"]
@@ -84,5 +161,5 @@ def fill_submission_template(
         if n_unfilled or n_repeated:
             raise ValueError(f"no submission written: {n_unfilled} unfilled row(s), {n_repeated} repeated id(s)")
     rows = write_table(filled, predictions_path(out_dir, trial))
-    write_submission(rows, submission_path(out_dir, trial), template.count())
+    write_submission(rows, submission_path(out_dir, trial), template.count(), one_header)
     return rows

@@ -1,5 +1,7 @@
 """Jobs that prepare the wide train table: weights, statistics, standardised blocks and shards."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,12 @@ from profilekit.operators.statistics import (
     sample_weights,
     weight_disagreements,
 )
+from profilekit.plans.inputs import refreshed_stats
 from profilekit.plans.settings import blocks_path, shards_path, stats_path
 from profilekit.sources.files import work_folder, write_report
 from profilekit.sources.outputs import collect_at_most, pin, write_table
-from profilekit.sources.restart import ROWS_PER_WAVE, Progress, fingerprint, run_stage, write_shards
+from profilekit.sources.restart import ROWS_PER_WAVE, Progress, Work, fingerprint, run_stage, write_units
 from profilekit.sources.tables import read_sample_ids, read_table
-from profilekit.sources.versioned import VersionedTable
 
 
 def read_target_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +42,9 @@ def refresh_target_stats(spark: SparkSession, data_dir: str, *, out_dir: str | N
 
     The table lies in ``out_dir/refreshed_stats`` and starts as a copy of ``saved_stats``. Only the target
     columns of the train table are read. The old version stays readable until the new one is complete.
+    Other jobs use it if they are given this ``out_dir`` as ``refreshed_in``.
     """
-    out_dir = out_dir or work_folder(spark, "refresh-target-stats")
-    stored = VersionedTable(spark, f"{out_dir}/refreshed_stats", "pos int, mean double, std double, refreshed boolean")
+    stored = refreshed_stats(spark, out_dir or work_folder(spark, "refresh-target-stats"))
     if not stored.version:
         saved = read_table(spark, data_dir, "saved_stats")
         stored.replace(saved.withColumns({"pos": F.col("pos").cast("int"), "refreshed": F.lit(False)}))
@@ -60,10 +62,10 @@ def write_stats(train: DataFrame, chunking: Chunking, template: DataFrame, out_d
     return load_scaling(write_table(stats, stats_path(out_dir)), weights)
 
 
-def write_blocks(train: DataFrame, template: DataFrame, out_dir: str) -> DataFrame:
+def write_blocks(train: DataFrame, template: DataFrame, out_dir: str, zero_infinities: bool = False) -> DataFrame:
     """Write the statistics, the blocks and a report on the rows left over to ``out_dir``; returns the blocks."""
     chunking = Chunking.of(train)
-    scaling = write_stats(train, chunking, template, out_dir)
+    scaling = replace(write_stats(train, chunking, template, out_dir), zero_infinities=zero_infinities)
     blocks = write_table(to_blocks(train, chunking, scaling), blocks_path(out_dir), ["chunk"])
     report = {
         "rows": chunking.n_rows,
@@ -91,12 +93,12 @@ def standardise_train_table(spark: SparkSession, data_dir: str, *, out_dir: str
 def write_table_shards(spark: SparkSession, out_dir: str, inputs: str, rows_per_wave: int = ROWS_PER_WAVE) -> DataFrame:
     """Turn the blocks in ``out_dir`` into shards, skipping chunks finished for the same inputs."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(blocks_path(out_dir))
-    sizes = dict(collect_at_most(blocks.groupBy("chunk").count(), N_CHUNKS))
+    sizes = {chunk: Work(n_rows) for chunk, n_rows in collect_at_most(blocks.groupBy("chunk").count(), N_CHUNKS)}
 
     def records_of(chunks: list[int]) -> DataFrame:
         return table_records(blocks.where(F.col("chunk").isin(chunks)))
 
-    write_shards(spark, shards_path(out_dir, "table"), inputs, sizes, records_of, rows_per_wave)
+    write_units(spark, shards_path(out_dir, "table"), "shard", inputs, sizes, records_of, rows_per_wave)
     return spark.read.schema(TABLE_RECORD_SCHEMA).parquet(shards_path(out_dir, "table"))
 
 

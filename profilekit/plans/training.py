@@ -1,38 +1,34 @@
 """Jobs that train a model epoch by epoch. Each returns one row per epoch.
 
 A job that keeps its best model adds a checkpoint whenever the validation error improves, so the newest one
-is the best. They go to ``out_dir/models/<trial>`` unless the job says otherwise.
+is the best. They go to ``out_dir/models/<architecture>/<trial>``.
 """
 
-import numpy as np
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from profilekit.models.networks import Network
+from profilekit.functions.rates import learning_rate
+from profilekit.models.networks import Network, check_weights
 from profilekit.models.optimiser import Schedule, start_adam
-from profilekit.operators.batches import BATCH_SIZE, SEED, batches_in_shard_order, random_batches
-from profilekit.operators.distribution import spread
-from profilekit.operators.linear_training import HeadLearner, LinearLearner
+from profilekit.operators.linear_training import LevelMapLearner, LinearLearner
 from profilekit.operators.network_training import NetworkLearner, Workers
-from profilekit.operators.records import VALID_SHARDS, train_shards
-from profilekit.operators.scoring import newest_model
+from profilekit.operators.records import TRAIN_MODES, VALID_SHARDS, train_shards, used_shards
 from profilekit.operators.training import run_epochs
-from profilekit.plans.inputs import read_models, read_sound_records
-from profilekit.plans.settings import DEFAULT_MODE, DEFAULT_TRIAL, check_trial, model_path
-from profilekit.sources.checkpoints import CheckpointFolder
+from profilekit.plans.inputs import ModelChoice, read_sound_records, saved_model
+from profilekit.plans.settings import DEFAULT_MODE, DEFAULT_TRIAL, check_trial, model_path, trial_folder
+from profilekit.sources.checkpoints import LEVEL_MAP, LINEAR, NETWORK, CheckpointFolder
 from profilekit.sources.files import work_folder, write_report
-from profilekit.sources.outputs import local_frame
+from profilekit.sources.outputs import collect_at_most, local_frame, scratch_tables
 from profilekit.sources.restart import fingerprint
 from profilekit.sources.tables import read_table
 
-HEAD_BATCHES = 16
-
 BEST_MODEL_HISTORY = """
     epoch int, train_records bigint, valid_records bigint, baseline_mse double, val_mse double, saved boolean
 """
 LEVEL_MAP_HISTORY = "epoch int, learning_rate double, train_mse double, val_mse double"
-NETWORK_HISTORY = """
-    epoch int, train_records bigint, valid_records bigint, learning_rate double, val_mse double, saved boolean
-"""
 RESUMED_HISTORY = """
     epoch int, learning_rate double, start_train_mse double, start_val_mse double,
     train_mse double, val_mse double, saved boolean
@@ -47,10 +43,12 @@ def _train_and_valid(spark: SparkSession, data_dir: str, train_mode: str) -> lis
     return [read_sound_records(spark, data_dir, shards) for shards in (train_shards(train_mode), VALID_SHARDS)]
 
 
-def _state_folder(spark: SparkSession, data_dir: str, out_dir: str, trial: str, *settings: object) -> CheckpointFolder:
+def _state_folder(
+    spark: SparkSession, data_dir: str, out_dir: str, architecture: str, trial: str, *settings: object
+) -> CheckpointFolder:
     """Where a run keeps its state. Other records or settings give another folder, and so a fresh start."""
-    inputs = fingerprint([read_table(spark, data_dir, "shard_records")], *settings)
-    return CheckpointFolder(spark, f"{out_dir}/training_state/{check_trial(trial)}/{inputs}", trial)
+    inputs = fingerprint([read_table(spark, data_dir, "shard_records")], architecture, *settings)
+    return CheckpointFolder(spark, f"{out_dir}/training_state/{trial_folder(trial)}/{inputs}", architecture, trial)
 
 
 def train_best_model(
@@ -68,7 +66,7 @@ def train_best_model(
     error of predicting the training means. Without training or validation records there are no rows.
     """
     out_dir = out_dir or work_folder(spark, "train-best-model")
-    best_models = CheckpointFolder(spark, model_path(out_dir, trial), trial)
+    best_models = CheckpointFolder(spark, model_path(out_dir, LINEAR, check_trial(trial)), LINEAR, trial)
     learner = LinearLearner(read_table(spark, data_dir, "shard_records"), train_shards(train_mode))
     facts = {"train_records": learner.n_train, "valid_records": learner.n_valid}
     write_report(spark, f"{out_dir}/reports/records_{trial}.json", {**facts, "unsound_records": learner.n_unsound})
@@ -80,6 +78,7 @@ def train_best_model(
     return local_frame(spark, [epoch | facts for epoch in history], BEST_MODEL_HISTORY)
 
 
+@scratch_tables()
 def train_level_map_adam(
     spark: SparkSession,
     data_dir: str,
@@ -87,8 +86,7 @@ def train_level_map_adam(
     out_dir: str | None = None,
     trial: str = DEFAULT_TRIAL,
     train_mode: str = DEFAULT_MODE,
-    batch_size: int = BATCH_SIZE,
-    stop_after: int = Schedule.epochs,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """Run Adam batch by batch, with warm-up and cosine decay, on a linear map shared by all levels.
 
@@ -96,85 +94,69 @@ def train_level_map_adam(
     state is saved after each epoch, and a restart in ``out_dir`` goes on from the last finished one.
     """
     train, valid = _train_and_valid(spark, data_dir, train_mode)
-    network, schedule = Network("level_map"), Schedule()
     out_dir = out_dir or work_folder(spark, "train-level-map-adam")
-    states = _state_folder(spark, data_dir, out_dir, trial, network, train_mode, batch_size)
-    weights = {name: np.zeros(values.size) for name, values in network.initial_weights(SEED).items()}
-    learner = HeadLearner(batches_in_shard_order(train, batch_size), valid, network, weights, schedule)
+    states = _state_folder(spark, data_dir, out_dir, LEVEL_MAP, check_trial(trial), train_mode, schedule)
+    learner = LevelMapLearner(train, valid, schedule)
     if not learner.n_train:
         return local_frame(spark, [], LEVEL_MAP_HISTORY)
-    history = run_epochs(learner, start_adam(weights), schedule.epochs_between(0, stop_after), states=states)
+    history = run_epochs(learner, learner.start(), schedule.epochs_after(0), states=states)
     return local_frame(spark, _with_rates(history, schedule), LEVEL_MAP_HISTORY)
 
 
-def train_full_network(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    trial: str = DEFAULT_TRIAL,
-    train_mode: str = DEFAULT_MODE,
-    stop_after: int = 3,
-    architecture: str = "full",
-    activation: str = "gelu",
-    workers: int | None = None,
-    worker_batch_size: int = Workers.batch_size,
-    seed: int = SEED,
-) -> DataFrame:
-    """Train the network of ten convolution and ten attention blocks across the cluster.
-
-    The schedule spans 50 epochs, each over all training records. An epoch costs about a billion
-    operations per record, so a run stops after epoch ``stop_after``; a later run in the same ``out_dir``
-    with a higher number, up to 50, carries on exactly there. ``workers`` defaults to the number of cores.
-    """
-    train, valid = _train_and_valid(spark, data_dir, train_mode)
-    network, schedule = Network(architecture, activation), Schedule()
-    crew = Workers(workers or spark.sparkContext.defaultParallelism, worker_batch_size, seed=seed)
-    out_dir = out_dir or work_folder(spark, "train-full-network")
-    states = _state_folder(spark, data_dir, out_dir, trial, network, train_mode, worker_batch_size, seed)
-    best_models = CheckpointFolder(spark, model_path(out_dir, trial), trial)
-    learner = NetworkLearner(train, valid, network, schedule, crew)
-    if not (learner.n_train and learner.n_valid):
-        return local_frame(spark, [], NETWORK_HISTORY)
-    start, epochs = start_adam(network.initial_weights(seed)), schedule.epochs_between(0, stop_after)
-    history = run_epochs(learner, start, epochs, best_models=best_models, states=states)
-    rows = _with_rates(history, schedule, train_records=learner.n_train, valid_records=learner.n_valid)
-    return local_frame(spark, rows, NETWORK_HISTORY)
-
-
+@scratch_tables()
 def resume_training(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
-    model_dir: str | None = None,
+    model: ModelChoice = ModelChoice(),
     train_mode: str = DEFAULT_MODE,
-    architecture: str = "block",
-    activation: str = "gelu",
-    all_weights: bool = False,
-    stop_after: int = Schedule.epochs,
+    schedule: Schedule = Schedule(),
+    workers: Workers = Workers(),
 ) -> DataFrame:
-    """Reload the newest checkpoint and train its remaining epochs, taking up the decay where it left off.
+    """Reload a network and train all its weights for the remaining epochs, taking up the decay where it left off.
 
-    The checkpoint comes from ``saved_models``, or from ``model_dir``, and is left as it is. Improved
-    weights go to ``out_dir/resumed_models`` in the same format, from where they can be resumed in turn.
-    Unless ``all_weights`` is set, only the head is trained, in 16 steps per epoch and with one scan in all.
+    The loaded checkpoint is left as it is, and new ones can be resumed in turn. The state is saved after each
+    epoch, and a restart in ``out_dir`` goes on from the last finished one. The result depends on ``workers``,
+    but not on the cluster; choose as many as there are cores to spare.
     """
     train, valid = _train_and_valid(spark, data_dir, train_mode)
-    network, schedule = Network(architecture, activation), Schedule(warmup_epochs=0)
-    loaded = newest_model(read_models(spark, data_dir, model_dir))
-    network.check(loaded.arrays)
+    network, schedule, loaded = Network(model.activation), schedule.resumed, saved_model(spark, data_dir, model)
+    check_weights(loaded.arrays)
     out_dir = out_dir or work_folder(spark, "resume-training")
-    best_models = CheckpointFolder(spark, f"{out_dir}/resumed_models", loaded.trial, loaded.model_id + 1)
-    if all_weights:
-        crew = Workers(spark.sparkContext.defaultParallelism)
-        learner = NetworkLearner(train, valid, network, schedule, crew, score_training_set=True)
-    else:
-        batched = random_batches(spread(train, "record_id"), HEAD_BATCHES)
-        learner = HeadLearner(batched, valid, network, loaded.arrays, schedule)
+    origin = hashlib.sha256(b"".join(loaded.arrays.values())).hexdigest(), loaded.trained_epochs
+    settings = origin, network, train_mode, schedule, workers
+    states = _state_folder(spark, data_dir, out_dir, NETWORK, loaded.trial, *settings)
+    path = model_path(out_dir, NETWORK, loaded.trial)
+    best_models = CheckpointFolder(spark, path, NETWORK, loaded.trial, loaded.model_id + 1)
+
+    learner = NetworkLearner(train, valid, network, schedule, workers)
     if not (learner.n_train and learner.n_valid):
         return local_frame(spark, [], RESUMED_HISTORY)
     at_start = {f"start_{name}": error for name, error in learner.errors(loaded.arrays).items()}
-    epochs = schedule.epochs_between(loaded.trained_epochs, stop_after)
-    history = run_epochs(learner, start_adam(loaded.arrays), epochs, best_models=best_models)
+    epochs = schedule.epochs_after(loaded.trained_epochs)
+    history = run_epochs(learner, start_adam(loaded.arrays), epochs, best_models=best_models, states=states)
     return local_frame(spark, _with_rates(history, schedule, **at_start), RESUMED_HISTORY)
+
+
+def plan_learning_rates(spark: SparkSession, data_dir: str, *, schedule: Schedule = Schedule()) -> DataFrame:
+    """Lay out the learning rate of every step in each training mode, for a fresh run and for a resumed one.
+
+    A mode without sound training records has no steps.
+    """
+    shards = used_shards(TRAIN_MODES)
+    sizes = dict(collect_at_most(read_sound_records(spark, data_dir, shards).groupBy("shard").count(), len(shards)))
+
+    def steps_of(mode: str) -> DataFrame:
+        n_batches = schedule.steps_per_epoch(sum(sizes.get(shard, 0) for shard in train_shards(mode)))
+        step, per_epoch = F.col("id"), max(n_batches, 1)
+        return spark.range(schedule.epochs * n_batches).select(
+            F.lit(mode).alias("train_mode"),
+            step.alias("step_no"),
+            (F.floor(step / per_epoch) + 1).cast("int").alias("epoch"),
+            (step % per_epoch).alias("batch_id"),
+            learning_rate(schedule, step / per_epoch).alias("fresh_rate"),
+            learning_rate(schedule.resumed, step / per_epoch).alias("resumed_rate"),
+        )
+
+    return reduce(DataFrame.union, map(steps_of, TRAIN_MODES))

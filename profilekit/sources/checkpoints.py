@@ -11,19 +11,22 @@ from pyspark.sql import SparkSession
 
 from profilekit.sources.files import last_numbered, publish, read_bytes
 
+NETWORK, LINEAR, LEVEL_MAP = "block", "linear", "level_map"
+
 
 class Checkpoint(NamedTuple):
-    """Flat arrays by name, with the trial and the number of epochs that produced them."""
+    """Flat arrays by name, with the kind of model, and the trial and number of epochs that produced them."""
 
     model_id: int
     trial: str
     trained_epochs: int
     arrays: dict[str, np.ndarray]
+    architecture: str = NETWORK
 
 
 def checkpoint_at(table: pa.Table, row: int) -> Checkpoint:
-    """One row of a table in the format of ``saved_models``."""
-    facts = {name: table[name][row].as_py() for name in ("model_id", "trial", "trained_epochs")}
+    """One row of a table in the format of ``saved_models``, which itself holds networks and does not say so."""
+    facts = {name: table[name][row].as_py() for name in Checkpoint._fields if name in table.column_names}
     arrays = {
         name: table[name][row].values.to_numpy(zero_copy_only=False)
         for name in table.column_names
@@ -39,9 +42,10 @@ class CheckpointFolder:
     at all and is never written again, so a stop cannot damage what was saved before it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, trial: str, first_id: int = 1):
+    def __init__(self, spark: SparkSession, path: str, architecture: str, trial: str, first_id: int = 1):
         self._spark = spark
         self._path = path
+        self._architecture = architecture
         self._trial = trial
         self._newest_name = last_numbered(spark, path)
         self._next_id = max(first_id, int(self._newest_name.removesuffix(".parquet")) + 1 if self._newest_name else 0)
@@ -53,6 +57,7 @@ class CheckpointFolder:
             "model_id": pa.array([model_id], pa.int64()),
             "trial": pa.array([self._trial]),
             "trained_epochs": pa.array([trained_epochs], pa.int32()),
+            "architecture": pa.array([self._architecture]),
         }
         for name, values in arrays.items():
             columns[name] = pa.ListArray.from_arrays([0, values.size], values.ravel())

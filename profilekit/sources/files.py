@@ -5,7 +5,9 @@ import logging
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,18 @@ def _locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+class ScratchFolder:
+    """A new work folder. It is the only kind of folder that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = work_folder(spark, label)
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that this run wrote to it."""
+        self._file_system.delete(self._location, True)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, for code that does not know Spark's default file system."""
     return _locate(spark, path)[1].toUri().toASCIIString()
@@ -69,6 +83,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def file_stamps(spark: SparkSession, uris: Sequence[str]) -> int | None:
+    """A hash of the path, size and time of all files in the folder that these share, from its listing alone."""
+    if not uris:
+        return None
+    root = uris[0] if len(uris) == 1 else posixpath.commonprefix(uris).rpartition("/")[0]
+    listing = spark.read.load(unquote(root), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def last_numbered(spark: SparkSession, folder: str) -> str | None:
     """The last of the names in a folder that start with a digit, if there is any."""
     file_system, pattern = _locate(spark, f"{folder}/[0-9]*")

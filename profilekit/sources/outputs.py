@@ -1,13 +1,17 @@
 """Writing tables, and moving results of bounded size between Spark and Python."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from profilekit.sources.files import claim, work_folder
+from profilekit.sources.files import ScratchFolder, claim
+
+_scratch: ContextVar[dict[DataFrame, ScratchFolder]] = ContextVar("scratch")
 
 
 def read_like(frame: DataFrame, path: str) -> DataFrame:
@@ -25,9 +29,32 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 def materialise(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the frame once, into the shared work folder, where it outlives any lost executor."""
-    path = work_folder(frame.sparkSession, label)
-    frame.write.parquet(path, partitionBy=list(partition_by))
-    return read_like(frame, path)
+    folder = ScratchFolder(frame.sparkSession, label)
+    frame.write.parquet(folder.path, partitionBy=list(partition_by))
+    stored = read_like(frame, folder.path)
+    _scratch.get({})[stored] = folder
+    return stored
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of the block, remove the tables that were materialised in it.
+
+    Gives a function that keeps such a table: it then belongs to the enclosing block, if there is one.
+    """
+    enclosing, own = _scratch.get({}), {}
+
+    def keep(stored: DataFrame) -> DataFrame:
+        enclosing[stored] = own.pop(stored)
+        return stored
+
+    token = _scratch.set(own)
+    try:
+        yield keep
+    finally:
+        _scratch.reset(token)
+        for folder in own.values():
+            folder.remove()
 
 
 def collect_at_most(frame: DataFrame, max_rows: int) -> list[Row]:

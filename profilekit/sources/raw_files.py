@@ -1,95 +1,72 @@
 """Raw CSV and snapshot files, read as the tables that the jobs start from."""
 
-from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.catalogue import INPUT_SIDE, OUTPUT_SIDE
-from profilekit.layout import CHANNELS, STATE_PROFILES, TARGET_SCALARS
+from profilekit.functions.catalogue import CATALOGUE, Catalogue
+from profilekit.functions.csv_text import file_kind
+from profilekit.layout import NAMES_BY_KIND
+from profilekit.operators.numbering import bucket_starts
+from profilekit.sources.files import qualified_uri
 
-# A decoder gives a file's variables as arrays of [level, grid column] or [grid column], masked or not.
-Decoder = Callable[[bytes], Mapping[str, np.ndarray]]
+UNKNOWN_KIND = "unknown"
+CSV_SEARCH = {"pathGlobFilter": "*.csv*", "recursiveFileLookup": True}
+LINE_IDS_PER_BYTE = 1 << 12
+MAX_LINES_PER_TASK = 1 << 33
 
-VARIABLES_BY_SIDE = {INPUT_SIDE: CHANNELS, OUTPUT_SIDE: STATE_PROFILES + TARGET_SCALARS}
-LINE_IDS_PER_BYTE = 1 << 16
-DECODED_SCHEMA = "file_path string, written_at timestamp, var_name string, n_cols int, vals array<double>"
 
+@dataclass(frozen=True)
+class CsvPaths:
+    """The file or folder of each kind, relative to the folder of the delivery."""
 
-def read_csv_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The lines of ``<csv_dir>/<kind>/*.csv``, compressed or not, as a ``csv_lines`` table.
+    train_path: str = "train.csv"
+    test_path: str = "test.csv"
+    template_path: str = "sample_submission.csv"
 
-    A large file is read in blocks by many tasks. A line's id is the byte offset of its block, scaled up,
-    plus its place in the task, so ids rise within a file without any sorting. They depend on how the files
-    were cut into blocks, so store the result before using it twice.
+    def kind_of(self, relative_path: Column) -> Column:
+        """The kind whose path it is or lies in, else that which a folder on its way is named after."""
+        paths = {"train": self.train_path, "test": self.test_path, "template": self.template_path}
+        enclosed = F.concat(F.lit("/"), relative_path, F.lit("/"))
+        named = (F.when(enclosed.startswith(f"/{path.strip('/')}/"), kind) for kind, path in paths.items())
+        on_the_way = (F.when(enclosed.contains(f"/{kind}/"), kind) for kind in NAMES_BY_KIND)
+        return F.coalesce(*named, file_kind(relative_path), *on_the_way, F.lit(UNKNOWN_KIND))
+
+
+def list_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The CSV files below a folder, with their ``length``."""
+    return spark.read.load(csv_dir, "binaryFile", **CSV_SEARCH)
+
+
+def read_csv_lines(spark: SparkSession, csv_dir: str, paths: CsvPaths = CsvPaths()) -> DataFrame:
+    """The lines of all CSV files below a folder, compressed or not, as a ``csv_lines`` table.
+
+    ``file_name`` is the file's kind, a slash, and its whole path within the folder. A large file is read in
+    blocks by many tasks. Every file has its own range of ids. In that range, a line's id is the byte offset of
+    its block, scaled up, plus its place in the task, so ids are unique and rise within a file without any
+    sorting. They depend on how the files were cut into blocks, so store the result before using it twice.
     """
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    place_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    return spark.read.text(csv_dir, lineSep="\n", pathGlobFilter="*.csv*", recursiveFileLookup=True).select(
-        (F.col("_metadata.file_block_start") * LINE_IDS_PER_BYTE + place_in_task).alias("line_id"),
-        F.substring_index(path, "/", -2).alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def _snapshot_files(spark: SparkSession, archive_dir: str) -> DataFrame:
-    files = spark.read.load(archive_dir, "binaryFile", pathGlobFilter="*.nc", recursiveFileLookup=True)
-    return files.withColumn("file_path", _in_catalogue_spelling(F.col("path")))
-
-
-def _in_catalogue_spelling(path: Column) -> Column:
-    """The last three parts of a path, with ``sim`` for the name of whichever simulation wrote the file."""
-    return F.regexp_replace(F.substring_index(path, "/", -3), r"[^/]*(\.ml[io]\.[^/]*)$", "sim$1")
-
-
-def list_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The snapshot files below a folder as an ``archive_files`` table, without reading their content."""
-    return _snapshot_files(spark, archive_dir).selectExpr(
-        "file_path", "length AS size_bytes", "modificationTime AS fetched_at"
-    )
-
-
-def decode_netcdf(content: bytes) -> dict[str, np.ndarray]:
-    """The decoder for NetCDF files. It needs the ``netCDF4`` package on the executors."""
-    try:
-        import netCDF4
-    except ImportError as missing:
-        raise ImportError("reading NetCDF needs the netCDF4 package; or pass another decoder") from missing
-    with netCDF4.Dataset("snapshot.nc", memory=content) as dataset:
-        return {name: values[:] for name, values in dataset.variables.items() if name in CHANNELS + TARGET_SCALARS}
-
-
-def read_snapshot_slabs(spark: SparkSession, archive_dir: str, decoder: Decoder = decode_netcdf) -> DataFrame:
-    """The snapshot files below a folder as a ``snapshot_slabs`` table: one slab per file and needed variable."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, (side, content) in enumerate(zip(batch["side"].to_pylist(), batch["content"], strict=True)):
-                decoded = decoder(content.as_py())
-                found = {name: np.ma.asarray(decoded[name]) for name in VARIABLES_BY_SIDE[side] if name in decoded}
-                slabs = batch.select(["file_path", "written_at"]).take(np.full(len(found), row))
-                vals = [pa.array(values.astype(np.float64).ravel()) for values in found.values()]
-                yield (
-                    slabs.append_column("var_name", pa.array(found, pa.string()))
-                    .append_column("n_cols", pa.array([values.shape[-1] for values in found.values()], pa.int32()))
-                    .append_column("vals", pa.array(vals, pa.list_(pa.float64())))
-                )
-
-    side = F.regexp_extract("file_path", r"/sim\.(ml[io])\.", 1)
-    files = _snapshot_files(spark, archive_dir).where(side != "")
-    return (
-        files.select("file_path", F.col("modificationTime").alias("written_at"), side.alias("side"), "content")
-        .mapInArrow(decode, DECODED_SCHEMA)
-        .select(
-            F.xxhash64("file_path", "written_at", "var_name").alias("slab_id"),
-            F.substring_index("file_path", "/", 2).alias("folder"),
-            F.substring_index("file_path", "/", -1).alias("file_name"),
-            "var_name",
-            F.lit(0).alias("first_col"),
-            "n_cols",
-            "vals",
-            "written_at",
-        )
-    )
+    n_leading = len([part for part in qualified_uri(spark, csv_dir).split("/") if part])
+    relative = F.regexp_replace(path, rf"\A(?:[^/]+/+){{{n_leading}}}", "")
+
+    id_range = (F.col("length") * LINE_IDS_PER_BYTE + MAX_LINES_PER_TASK).alias("size")
+    name = F.concat_ws("/", paths.kind_of(relative), relative).alias("file_name")
+    files = list_csv_files(spark, csv_dir).select("_metadata.file_path", name, id_range)
+    place_in_task = F.monotonically_increasing_id() % MAX_LINES_PER_TASK
+    in_file = (F.col("_metadata.file_block_start") * LINE_IDS_PER_BYTE + place_in_task).alias("in_file")
+    lines = spark.read.text(csv_dir, lineSep="\n", **CSV_SEARCH).select("_metadata.file_path", in_file, "value")
+    numbered = lines.join(bucket_starts(files, [], ["file_name", "file_path"]), "file_path")
+    return numbered.selectExpr("start + in_file AS line_id", "file_name", "value AS line_text")
+
+
+def read_snapshot_files(spark: SparkSession, archive_dir: str, catalogue: Catalogue = CATALOGUE) -> DataFrame:
+    """The files below a folder as a ``snapshot_files`` table, by the last three parts of their paths.
+
+    A folder has each path once, so a file's id is its place in the catalogue; that of a stray file is null.
+    """
+    files = spark.read.load(archive_dir, "binaryFile", recursiveFileLookup=True)
+    path = F.substring_index("path", "/", -3)
+    named = {"file_id": catalogue.fetch_order(path).cast("bigint"), "file_path": path}
+    return files.withColumns(named).withColumnsRenamed({"modificationTime": "written_at", "length": "size_bytes"})

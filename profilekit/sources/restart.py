@@ -3,14 +3,14 @@
 import hashlib
 import json
 import logging
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.sources.files import claim, list_names, publish, read_bytes
+from profilekit.sources.files import claim, file_stamps, list_names, publish, read_bytes
+from profilekit.sources.outputs import collect_at_most
 
 Unit = int | str
 ROWS_PER_WAVE = 2_000_000
@@ -18,14 +18,27 @@ ROWS_PER_WAVE = 2_000_000
 logger = logging.getLogger(__name__)
 
 
+class Work(NamedTuple):
+    """How many rows a unit has, and a ``version`` that changes with its inputs."""
+
+    n_rows: int = 0
+    version: int | None = 0
+
+
 def fingerprint(tables: Iterable[DataFrame], *settings: object) -> str:
-    """A short text that changes when a file behind the tables changes, or one of the settings."""
-    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    stamps = reduce(DataFrame.union, (table.select(stamp.alias("stamp")) for table in tables))
-    files = stamps.distinct().agg(F.bit_xor("stamp")).first()[0]
+    """A short text that changes when a file behind the tables changes, or one of the settings. No row is read."""
+    files = [file_stamps(table.sparkSession, table.inputFiles()) for table in tables]
     return hashlib.sha256(repr((files, settings)).encode()).hexdigest()[:16]
 
 
+def work_by_unit(table: DataFrame, unit: Column, max_units: int) -> dict[Unit, Work]:
+    """The units of a stored table. A unit's version changes with the files that hold any of its rows."""
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    by_file = table.select(unit.alias("unit"), stamp.alias("stamp")).groupBy("unit", "stamp").count()
+    units = by_file.groupBy("unit").agg(F.sum("count"), F.bit_xor("stamp"))
+    return {name: Work(*work) for name, *work in collect_at_most(units, max_units)}
+
+
 class Progress:
     """The units of work, such as chunks or months, that are finished in one output folder.
 
@@ -37,14 +50,16 @@ class Progress:
         self._spark = spark
         self._folder = f"{output}/_finished/{inputs_fingerprint}"
 
-    def finished(self) -> set[Unit]:
-        """The units that have been marked."""
-        markers = list_names(self._spark, self._folder)
-        return {unit for name in markers for unit in json.loads(read_bytes(self._spark, f"{self._folder}/{name}"))}
+    def finished(self) -> dict[Unit, Work]:
+        """The units that have been marked, each as it was marked last."""
+        markers = (read_bytes(self._spark, f"{self._folder}/{name}") for name in list_names(self._spark, self._folder))
+        return {unit: Work(*work) for marker in markers for unit, work in json.loads(marker)}
 
-    def mark(self, units: Iterable[Unit] = ("all",)) -> None:
-        """Note that the output is complete, for these units or as a whole."""
-        publish(self._spark, f"{self._folder}/{uuid.uuid4().hex}.json", json.dumps(list(units)).encode())
+    def mark(self, units: Mapping[Unit, Work] | None = None) -> None:
+        """Note the state of these units, or that the output is complete as a whole."""
+        name = f"{len(list_names(self._spark, self._folder)):09d}.json"
+        marked = {"all": Work()} if units is None else units
+        publish(self._spark, f"{self._folder}/{name}", json.dumps(list(marked.items())).encode())
 
 
 def run_stage(spark: SparkSession, output: str, inputs_fingerprint: str, write: Callable[[], object]) -> None:
@@ -69,27 +84,32 @@ def _waves(sizes: Mapping[Unit, int], rows_per_wave: int) -> Iterator[list[Unit]
         yield wave
 
 
-def write_shards(
+def write_units(
     spark: SparkSession,
     path: str,
+    partition_by: str,
     inputs_fingerprint: str,
-    sizes: Mapping[Unit, int],
+    units: Mapping[Unit, Work],
     build: Callable[[list[Unit]], DataFrame],
     rows_per_wave: int = ROWS_PER_WAVE,
 ) -> None:
-    """Write a table partitioned by ``shard`` in waves, so that a stop loses one wave at most.
+    """Bring a partitioned table up to date in waves, so that a stop loses one wave at most.
 
-    ``sizes`` gives the rows of each unit, and ``build(units)`` all records of their shards. The first
-    wave replaces whatever other inputs left behind. Later waves replace only their own shards, whole,
-    which also clears the remains of a wave that was stopped.
+    ``build(units)`` gives all rows of the partitions of those units. Only units that are new or have another
+    version are built, and they replace their own partitions, whole. If the fingerprint has changed, or a unit
+    has shrunk and might leave a partition behind, the first wave replaces the whole table.
     """
     claim(spark, path)
     progress = Progress(spark, path, inputs_fingerprint)
     finished = progress.finished()
-    waves = list(_waves({unit: rows for unit, rows in sizes.items() if unit not in finished}, rows_per_wave))
-    logger.info("%s: %d unit(s) finished earlier, %d wave(s) to write", path, len(finished), len(waves))
-    for wave in waves if sizes else [[]]:
+    if any(unit not in units or units[unit].n_rows < work.n_rows for unit, work in finished.items()):
+        finished = {}
+    pending = {unit: work.n_rows for unit, work in units.items() if finished.get(unit) != work}
+    logger.info("%s: %d of %d unit(s) to write", path, len(pending), len(units))
+    for wave in _waves(pending, rows_per_wave) if units else [[]]:
+        if finished:
+            progress.mark({unit: units[unit]._replace(version=None) for unit in wave})
         writer = build(wave).write.option("partitionOverwriteMode", "dynamic" if finished else "static")
-        writer.parquet(path, mode="overwrite", partitionBy="shard")
-        progress.mark(wave)
-        finished.update(wave)
+        writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+        progress.mark(done := {unit: units[unit] for unit in wave})
+        finished |= done

@@ -5,23 +5,28 @@ from pyspark.sql import functions as F
 
 from profilekit.functions.vectors import unpack
 from profilekit.layout import TARGET_NAMES
-from profilekit.sources.files import claim
+from profilekit.sources.files import claim, publish
 
 # Ids are written as they are, white space included, and quoted in the standard way if they need it.
-CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_submission(rows: DataFrame, path: str, expected_rows: int) -> None:
+def write_submission(rows: DataFrame, path: str, expected_rows: int, one_header: bool = False) -> None:
     """Write ``sample_id`` and ``targets`` in ``row_id`` order, replacing an earlier submission as a whole.
 
-    ``path`` becomes a folder of parts, each with the header, that follow one another by name. Null and
+    ``path`` becomes a folder of parts that follow one another by name. Each has the header, so that it can
+    be read alone; with ``one_header`` only the first has, so that the parts joined are one CSV file. Null and
     NaN become empty cells. The parts are then counted, and must hold ``expected_rows`` rows.
     """
     missing_as_null = F.transform("targets", lambda value: F.when(~F.isnan(value), value))
     ordered = rows.orderBy("row_id").select("sample_id", missing_as_null.alias("cells"))
     wide = ordered.selectExpr("sample_id", *unpack("cells", TARGET_NAMES))
     claim(rows.sparkSession, path)
-    wide.write.options(**CSV_FORMAT).csv(path, mode="overwrite")
-    written = rows.sparkSession.read.schema(wide.schema).options(multiLine=True, **CSV_FORMAT).csv(path).count()
+    options = CSV_FORMAT | {"header": not one_header}
+    wide.write.options(**options).csv(path, mode="overwrite")
+    if one_header:
+        publish(rows.sparkSession, f"{path}/header.csv", f"{','.join(wide.columns)}\n".encode())
+    stored = rows.sparkSession.read.schema(wide.schema).options(multiLine=True, **options).csv(path)
+    written = stored.count() - one_header
     if written != expected_rows:
         raise RuntimeError(f"{path} has {written} rows, but the template has {expected_rows}")

@@ -25,6 +25,7 @@ COLUMN_TYPES = {
     **{table: _wide(NAMES_BY_KIND[kind]) for kind, table in WIDE_TABLES.items()},
     "csv_lines": {"line_id": "bigint", "file_name": "string", "line_text": "string"},
     "archive_files": {"file_path": "string", "size_bytes": "bigint", "fetched_at": "timestamp"},
+    "snapshot_files": {"file_id": "bigint", "file_path": "string", "content": "binary", "written_at": "timestamp"},
     "snapshot_slabs": {
         "slab_id": "bigint",
         "folder": "string",
@@ -70,28 +71,34 @@ def table_schema(name: str) -> str:
     return ", ".join(f"{column} {data_type}" for column, data_type in COLUMN_TYPES[name].items())
 
 
-def check_columns(frame: DataFrame, name: str) -> DataFrame:
-    """Return the frame if it has every declared column of the table by name and type, else raise."""
+def check_columns(frame: DataFrame, name: str) -> None:
+    """Raise unless the frame has every declared column of the table; for a wide table, with the declared type."""
     found = dict(frame.dtypes)
     faults = [
         f"{column} is {found.get(column, 'missing')}, expected {data_type}"
         for column, data_type in COLUMN_TYPES[name].items()
-        if found.get(column) != data_type
+        if column not in found or (name in WIDE_TABLES.values() and found[column] != data_type)
     ]
     if faults:
         raise ValueError(f"{name} has {len(faults)} wrong column(s): {'; '.join(faults[:MAX_FAULTS_SHOWN])}")
-    return frame
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table against its declared schema.
 
-    The wide tables are checked against the stored schema, because one misspelt name among 924 would
-    otherwise be read as a column of nulls and be cleaned to zeros without anybody noticing.
+    If it has files, their columns are checked first. An absent one would otherwise be read as nulls, and be
+    cleaned to zeros or cost all rows in a join without anybody noticing.
     """
     path = table_path(data_dir, name)
-    if name in WIDE_TABLES.values():
-        return check_columns(spark.read.parquet(path), name)
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    else:
+        check_columns(stored, name)
+        if stored.dtypes == list(COLUMN_TYPES[name].items()):
+            return stored
     return spark.read.schema(table_schema(name)).parquet(path).select(*COLUMN_TYPES[name])
 
 
@@ -101,16 +108,9 @@ def read_sample_ids(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it, against its declared schema.
-
-    A wide table that has files already is checked as in ``read_table``.
-    """
+    """Read a table as a stream of the files that arrive in it, checked as in ``read_table``."""
     path = table_path(data_dir, name)
-    try:
-        read_table(spark, data_dir, name)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+    read_table(spark, data_dir, name)
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         path = table_path(data_dir, f"{{{name}}}")

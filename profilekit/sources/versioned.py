@@ -29,6 +29,11 @@ class VersionedTable:
         self.version: int = newest.get("version", 0)
         self._folders: dict[str, int] = newest.get("folders", {})
 
+    @property
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows."""
+        return [name.partition("=")[2] for name in self._folders]
+
     def read(self, partitions: Iterable[int | str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         wanted = self._folders.keys()

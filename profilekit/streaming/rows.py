@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.operators.blocks import standardise_rows
 from profilekit.operators.scoring import pack_inputs, predict_targets
-from profilekit.plans.inputs import saved_predictor, saved_scaling, weighted_scaling
+from profilekit.plans.inputs import ModelChoice, saved_predictor, saved_scaling, weighted_scaling
 from profilekit.sources.files import work_folder
 from profilekit.sources.tables import read_stream
 from profilekit.streaming.runner import FILES_PER_BATCH, append_to_table
@@ -31,9 +31,10 @@ def stream_predict_test_rows(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    model: ModelChoice = ModelChoice(),
 ) -> DataFrame:
-    """Predict arriving test rows with the newest saved model and the constraints, and append the results."""
+    """Predict arriving test rows with a saved model and the constraints, and append the results."""
     arriving = pack_inputs(read_stream(spark, data_dir, "test_rows", files_per_batch))
-    predicted = predict_targets(arriving, saved_scaling(spark, data_dir), saved_predictor(spark, data_dir))
+    predicted = predict_targets(arriving, saved_scaling(spark, data_dir), saved_predictor(spark, data_dir, model))
     path = f"{out_dir or work_folder(spark, 'stream-predict-test-rows')}/streamed_predictions"
     return append_to_table(predicted, path, every)

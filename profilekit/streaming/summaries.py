@@ -5,6 +5,7 @@ They need no watermark and drop no late row. After each micro-batch the summary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from profilekit.functions.catalogue import CATALOGUE, Catalogue
 from profilekit.operators.archive import arrivals_per_clock_hour, first_arrivals
 from profilekit.operators.column_audits import running_moments
 from profilekit.sources.files import work_folder
@@ -36,10 +37,11 @@ def stream_archive_progress(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    catalogue: Catalogue = CATALOGUE,
 ) -> DataFrame:
     """Follow the fetch log, and count per clock hour the files that arrived and the pairs that became ready."""
     path = f"{out_dir or work_folder(spark, 'stream-archive-progress')}/archive_progress"
     table = VersionedTable(spark, path, "window_start timestamp, files_arrived bigint, pairs_ready bigint")
-    arrivals = first_arrivals(read_stream(spark, data_dir, "archive_files", files_per_batch))
+    arrivals = first_arrivals(read_stream(spark, data_dir, "archive_files", files_per_batch), catalogue)
     update_table(arrivals, path, lambda rows, _: table.replace(arrivals_per_clock_hour(rows)), "complete", every)
     return table.read()

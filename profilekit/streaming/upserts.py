@@ -6,10 +6,9 @@ A micro-batch reads and rewrites only the partitions that it touches, and the ne
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profilekit.operators.evaluation import validation_pairs
-from profilekit.operators.loss_table import LossTable
+from profilekit.operators.loss_table import LossTable, ValidationTargets
 from profilekit.operators.sample_table import SampleTable
-from profilekit.operators.slabs import classify, malformed
+from profilekit.operators.slabs import GRID, Grid, classify, malformed
 from profilekit.sources.files import work_folder
 from profilekit.sources.outputs import write_table
 from profilekit.sources.tables import read_stream, read_table
@@ -23,6 +22,7 @@ def stream_assemble_grid_rows(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    grid: Grid = GRID,
 ) -> DataFrame:
     """Assemble samples from slabs as they arrive, waiting for late sides and applying corrections.
 
@@ -30,11 +30,15 @@ def stream_assemble_grid_rows(
     """
     out_dir = out_dir or work_folder(spark, "stream-assemble-grid-rows")
     path = f"{out_dir}/streamed_samples"
-    table = SampleTable(spark, path)
+    table = SampleTable(spark, path, grid)
 
     def update(slabs: DataFrame, batch_id: int) -> None:
-        write_table(malformed(classify(slabs)), f"{out_dir}/quarantine/streamed_slabs/batch={batch_id}")
-        table.merge(slabs, batch_id)
+        classified = classify(slabs, grid).persist()
+        try:
+            write_table(malformed(classified), f"{out_dir}/quarantine/streamed_slabs/batch={batch_id}")
+            table.merge(classified, batch_id)
+        finally:
+            classified.unpersist()
 
     update_table(read_stream(spark, data_dir, "snapshot_slabs", files_per_batch), path, update, "append", every)
     return table.samples().select("sim_hour", "col_id", "last_written_at", "x", "targets")
@@ -50,7 +54,8 @@ def stream_validation_loss(
 ) -> DataFrame:
     """Keep each trial's validation loss per epoch up to date while predictions are logged and retried."""
     path = f"{out_dir or work_folder(spark, 'stream-validation-loss')}/validation_loss"
-    table, records = LossTable(spark, path), read_table(spark, data_dir, "shard_records")
+    table = LossTable(spark, path)
+    targets = ValidationTargets(read_table(spark, data_dir, "shard_records"), f"{path}_targets")
     arriving = read_stream(spark, data_dir, "valid_outputs", files_per_batch)
-    update_table(arriving, path, lambda outputs, _: table.merge(validation_pairs(outputs, records)), "append", every)
+    update_table(arriving, path, lambda outputs, _: table.merge(targets.pairs(outputs)), "append", every)
     return table.losses()

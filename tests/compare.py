@@ -3,6 +3,7 @@
 import csv
 import json
 import re
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -91,6 +92,24 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def full_plan(frame: DataFrame) -> str:
+    untruncated = {"spark.sql.maxMetadataStringLength": 100_000, "spark.sql.debug.maxToStringFields": 1000}
+    with sql_settings(frame.sparkSession, untruncated):
+        return physical_plan(frame)
+
+
+@contextmanager
+def spark_jobs(spark: SparkSession):
+    """A list that, after the block, holds the ids of the jobs that it ran."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def assert_quantiles(estimates, fractions, values: np.ndarray) -> None:
     """Each estimate is one of the values, with a rank that is off by 0.2 % of them at most."""
     if not len(values):
@@ -113,4 +132,7 @@ def sql_settings(spark: SparkSession, settings: dict):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,10 +8,12 @@ import os
 from functools import cache
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from profilekit.session import build_session
 from tests import handmade
 from tests.brute_force import Tables
+from tests.compare import UNSCALABLE_STEPS, physical_plan
 
 # The tables are too small for the optimising compiler to pay off.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -47,6 +49,8 @@ def table_sets(tmp_path_factory):
     @cache
     def by_name(name: str) -> Tables:
         if name not in ("handmade", "empty"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail(f"set TEST_DATA_DIR to the folder that holds the tables {name}", pytrace=False)
             return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
         folder = tmp_path_factory.mktemp(name)
         for table, rows in handmade.all_tables().items():
@@ -56,6 +60,18 @@ def table_sets(tmp_path_factory):
     return by_name
 
 
+@pytest.fixture(autouse=True)
+def scalable_writes(monkeypatch):
+    """The plan behind every table that a job writes must have no step that could only work on small data."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert not UNSCALABLE_STEPS.search(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+
+
 @pytest.fixture
 def tables(request, table_sets):
     return table_sets(request.param)

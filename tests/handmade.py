@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -18,6 +19,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "double": pa.float64(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<double>": pa.list_(pa.float64()),
@@ -330,6 +332,37 @@ def snapshot_slabs() -> list[dict]:
     return rows + rows[::13]
 
 
+def snap_content(first_col: int, n_cols: int, entries: list[tuple[bytes, list]]) -> bytes:
+    content = struct.pack("<4s3H", b"SNAP", first_col, n_cols, len(entries))
+    for name, vals in entries:
+        values = (2.0**120 if value is None else value for value in vals)
+        content += struct.pack(f"<16sH{len(vals)}d", name, len(vals) // max(n_cols, 1), *values)
+    return content
+
+
+def sample_files(hour: str, first_col: int, n_cols: int, day: int) -> list[dict]:
+    """Both files of some grid columns in one hour, without ids."""
+
+    def content(side: str) -> bytes:
+        entries = [(name.encode(), slab(hour, side, name, first_col, n_cols, day)["vals"]) for name in VARIABLES[side]]
+        return snap_content(first_col, n_cols, entries[::-1])
+
+    return [{"file_path": snapshot_path(hour, s), "content": content(s), "written_at": may(day)} for s in VARIABLES]
+
+
+def snapshot_files() -> list[dict]:
+    files = sample_files("0003-01-01-00000", 0, 3, 2) + sample_files("0005-07-07-03600", 383, 1, 2)
+    files += sample_files("0003-01-01-00000", 1, 1, 9)[:1] + sample_files("0009-01-31-82800", 5, 1, 4)[1:]
+    whole, path = files[0]["content"], files[0]["file_path"]
+    odd_entries = [(b"\xff\0x", [1.0]), (b"state_ps", [None]), (b"state_ps", [INF]), (b"STATE_T", [2.0] * 60)]
+    odd_entries += [(b"state_u", [NAN] * 59), (b"cam_out_SOLS", [3.0]), (b"state_v ", [4.0] * 60), (b"state_v", [])]
+    contents = [snap_content(2, 1, odd_entries), snap_content(0, 1, []), snap_content(999, 0, [(b"state_t", [])])]
+    contents += [None, b"", whole[:9], whole[:-1], whole + b"\0", b"PANS" + whole[4:], whole[:8] + b"\xff\xff"]
+    files += [{"file_path": path, "content": content, "written_at": may(10)} for content in contents]
+    files += [{"file_path": stray, "content": whole, "written_at": may(10)} for stray in STRAY_PATHS[::3]]
+    return [{"file_id": spaced_id(index), **file} for index, file in enumerate(files)]
+
+
 @cache
 def all_tables() -> dict[str, list[dict]]:
     return {
@@ -338,6 +371,7 @@ def all_tables() -> dict[str, list[dict]]:
         "submission_template": submission_template(),
         "csv_lines": csv_lines(),
         "archive_files": archive_files(),
+        "snapshot_files": snapshot_files(),
         "snapshot_slabs": snapshot_slabs(),
         "shard_records": shard_records(),
         "saved_stats": saved_stats(),

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
-from profilekit.plans import baselines
+from profilekit.operators import regression
+from profilekit.plans import baselines, training
 from tests import handmade
-from tests.brute_force import TRAIN_SHARDS, linear_mse, profile, ridge, shifted, standardise
-from tests.compare import assert_rows, rows_of
+from tests.brute_force import TRAIN_SHARDS, Tables, linear_mse, profile, ridge, shifted, standardise
+from tests.compare import assert_rows, rows_of, sql_settings
 
 TOLERANCE = {"rtol": 1e-7, "atol": 1e-10}
 
@@ -87,3 +89,43 @@ def test_one_kernel_is_fitted_for_all_levels(spark, tables):
             for (feature, out), weight in np.ndenumerate(slopes)
         ]
     assert_rows(baselines.fit_level_kernel(spark, tables.folder), expected, key=3, **TOLERANCE)
+
+
+def least_squares(x, targets, penalty):
+    """The ridge fit from NumPy's solver, on the centred cases above one row per penalised slope."""
+    features = np.vstack([x - x.mean(axis=0), np.sqrt(penalty * len(x)) * np.eye(556)])
+    slopes = np.linalg.lstsq(features, np.vstack([targets - targets.mean(axis=0), np.zeros((556, 368))]), 1e-15)[0]
+    return slopes, targets.mean(axis=0) - x.mean(axis=0) @ slopes
+
+
+@pytest.mark.parametrize(
+    "cells, shift",
+    [(np.s_[:, 3], 4e6), (np.s_[:, 560], 1e7), (np.s_[70, 60:120], 1e9), (np.s_[:, 556:], 1e7)],
+    ids=["one input", "one target", "one profile of one record", "all targets"],
+)
+def test_large_values_cost_no_accuracy(spark, tmp_path, out_dir, cells, shift):
+    values = np.random.default_rng(0).normal(size=(700, 924))
+    values[:, 556:] = 0.8 * values[:, :368] + 0.1 * values[:, 556:]
+    values[cells] += shift
+    records = [
+        {"record_id": n, "shard": 8 * (n >= 50), "x": row[:556], "targets": row[556:]}
+        for n, row in enumerate(values.tolist())
+    ]
+    tables = Tables(handmade.write_tables(tmp_path, shard_records=records))
+    slopes, _ = fit = least_squares(*tables.cases(), 0.1)
+    expected = zip(range(368), slopes.T, linear_mse(fit, *tables.cases(), axis=0), strict=True)
+    fitted = baselines.fit_ridge_coefficients(spark, tables.folder)
+    assert_rows(fitted.drop("intercept"), expected, rtol=1e-5, atol=1e-6)
+
+    history = training.train_best_model(spark, tables.folder, out_dir=out_dir, epochs=5).collect()
+    saved = pq.read_table(f"{out_dir}/models/linear/001")["coefficients"][-1]
+    kept = np.reshape(saved.as_py(), (557, 368))
+    lowest = min(row.val_mse for row in history)
+    assert linear_mse((kept[:-1], kept[-1]), *tables.cases(range(8))) == pytest.approx(lowest, rel=1e-6)
+
+
+def test_factors_of_many_tasks_are_merged_in_a_tree(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(regression, "FACTORS_PER_MERGE", 2)
+    handmade.write(tmp_path, "shard_records", handmade.shard_records(), n_files=7)
+    with sql_settings(spark, {"spark.sql.files.minPartitionNum": 16}):
+        test_training_modes_are_compared_on_the_same_validation_records(spark, Tables(str(tmp_path)))

@@ -5,8 +5,10 @@ import pytest
 
 from profilekit.layout import TARGET_NAMES
 from profilekit.operators import scoring
+from profilekit.operators.evaluation import mean_by_run
 from profilekit.plans import evaluation
-from tests.brute_force import GROUP_OF, constrained, model_mse, replaced
+from tests import handmade
+from tests.brute_force import GROUP_OF, constrained, grouped, model_mse, numbers, replaced
 from tests.compare import assert_quantiles, assert_rows, rows_of
 
 
@@ -82,3 +84,40 @@ def test_the_effect_of_the_constraints_is_measured_per_moisture_group(spark, tab
                 errors = ((values - truth)[:, used] / std[556:][used] for values in (predicted, corrected))
                 expected.append((*run, grp, hits[:, used].size, hits[:, used].sum(), *((e**2).mean() for e in errors)))
     assert_rows(evaluation.constraint_effect_on_error(spark, tables.folder), expected, key=3)
+
+
+def test_the_smallest_improvement_is_saved_and_a_tie_is_not(spark, tmp_path):
+    record = {"record_id": 1, "shard": 0, "x": [0.0] * 556, "targets": [0.0] * 368}
+    logged = {"trial": "t", "record_id": 1, "written_at": handmade.may(1)}
+    last_errors = enumerate([1e-5, 0.0, 0.0], 1)
+    outputs = [{**logged, "output_id": n, "epoch": n, "pred": [1.0] * 367 + [last]} for n, last in last_errors]
+    folder = handmade.write_tables(tmp_path, shard_records=[record], valid_outputs=outputs)
+    marks = evaluation.validation_loss_by_epoch(spark, folder).select("epoch", "saved", "best")
+    assert sorted(rows_of(marks)) == [(1, True, False), (2, True, True), (3, False, False)]
+
+
+def test_a_mean_loss_does_not_depend_on_the_order_of_its_terms(spark):
+    rng = np.random.default_rng(0)
+    terms = [0.0, *np.exp(rng.normal(0, 3, 2000))]
+    rows = [("t", epoch, term) for epoch in range(8) for term in rng.permutation(terms).tolist()]
+    means = mean_by_run(spark.createDataFrame(rows, "trial string, epoch int, record_mse double").repartition(5))
+    assert list({row[2:] for row in rows_of(means)}) == [(2001, pytest.approx(np.mean(terms), rel=1e-14))]
+
+
+def expected_backtest(tables):
+    records = tables.grid_records(tables.saved) if tables.rows("submission_template") else []
+    for place, own in grouped(records, lambda record: (int(record[0][5:7]), record[1])).items():
+        sound = numbers([values for *_, values in own if np.isfinite(values).all()]).reshape(-1, 924)
+        x, targets = np.hsplit(sound, [556])
+        errors = (model_mse(tables.newest_model, x, targets), (targets**2).mean()) if len(x) else (None, None)
+        yield *place, len(x), len(own) - len(x), *errors
+
+
+@pytest.mark.also_on("sf0.01")
+def test_snapshots_are_scored_by_season_and_grid_column(spark, tables):
+    assert_rows(evaluation.backtest_on_snapshots(spark, tables.folder), expected_backtest(tables), key=2)
+
+
+def test_without_weights_no_snapshot_is_scored(spark, tmp_path):
+    folder = handmade.write_tables(tmp_path, "snapshot_slabs", "saved_stats", "saved_models", submission_template=[])
+    assert evaluation.backtest_on_snapshots(spark, folder).isEmpty()

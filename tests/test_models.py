@@ -8,12 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from profilekit import layout
-from profilekit.functions.catalogue import N_HOURS
-from profilekit.models.layers import Layers, Signal, normal_cdf
+from profilekit.functions.catalogue import CATALOGUE
 from profilekit.models.networks import Network
+from profilekit.models.normal import normal_cdf
 from profilekit.models.optimiser import Schedule
-from profilekit.models.shapes import fold_outputs
 from profilekit.operators.records import MONTHLY_SHARDS, TRAIN_SHARDS_BY_MODE
+from tests.handmade import WEIGHT_SIZES
 
 
 def test_the_columns_stand_where_the_files_have_them():
@@ -36,7 +36,7 @@ def test_the_layout_is_that_of_the_stored_train_table(spark, tables):
 
 
 def test_the_modes_give_the_known_epoch_sizes_on_the_full_data():
-    chunk_rows, grid_rows = 1_009_152, N_HOURS * layout.GRID_COLUMNS
+    chunk_rows, grid_rows = 1_009_152, len(CATALOGUE.hours) * layout.GRID_COLUMNS
     sizes = {
         mode: sum(len(range(shard % 10, chunk_rows, 10)) for shard in shards if shard < 100)
         + grid_rows * (set(MONTHLY_SHARDS) <= set(shards))
@@ -57,57 +57,31 @@ def test_the_rate_warms_up_and_decays():
         Schedule(epochs=2)
 
 
-@pytest.mark.parametrize("architecture, activation", [("block", "gelu"), ("block", "relu"), ("full", "gelu")])
-def test_gradients_match_finite_differences_with_dropout_on(architecture, activation):
-    network, rng = Network(architecture, activation), np.random.default_rng(0)
-    weights = {name: values + rng.normal(0, 0.02, values.size) for name, values in network.initial_weights(1).items()}
-    x, targets = rng.normal(size=(2, 556)), rng.normal(size=(2, 368))
-    gradients = network.gradients(weights, x, targets, np.random.default_rng(5))
+def random_weights(rng):
+    return {name: rng.normal(name == "norm_gain", 0.1, size) for name, size in WEIGHT_SIZES.items()}
 
-    def loss(name, change):
-        layers = Layers(weights | {name: weights[name] + change}, activation, np.random.default_rng(5))
-        return ((fold_outputs(network.outputs(layers, x).value) - targets) ** 2).mean()
-
-    for name in list(weights)[:: 1 if architecture == "block" else 13]:
-        change = rng.normal(0, 1e-7, weights[name].size)
-        difference = loss(name, change) - loss(name, -change)
-        assert 2 * gradients[name] @ change == pytest.approx(difference, rel=1e-4, abs=1e-14)
-
-
-def test_attention_mixes_the_memory_head_by_head():
-    rng = np.random.default_rng(0)
-    x, memory = rng.normal(size=(2, 1, 5, 4))
-    maps = {part: (rng.normal(size=(4, 6)), rng.normal(size=6)) for part in ("query", "key", "value")}
-    maps["out"] = rng.normal(size=(6, 4)), rng.normal(size=4)
-    weights = {f"a_{part}_{kind}": values.ravel() for part, pair in maps.items() for kind, values in zip("wb", pair)}
 
-    def mapped(part, values):
-        return values @ maps[part][0] + maps[part][1]
+@pytest.mark.parametrize("activation", ["gelu", "relu"])
+def test_gradients_match_finite_differences(activation):
+    network, rng = Network(activation), np.random.default_rng(0)
+    weights, x, targets = random_weights(rng), rng.normal(size=(11, 556)), rng.normal(size=(11, 368))
+    gradients = network.gradients(weights, x, targets)
 
-    heads = []
-    for head in (slice(0, 3), slice(3, 6)):
-        shares = np.exp(mapped("query", x[0])[:, head] @ mapped("key", memory[0])[:, head].T / math.sqrt(3))
-        heads.append(shares / shares.sum(axis=1, keepdims=True) @ mapped("value", memory[0])[:, head])
-    attended = Layers(weights, "gelu").attend(Signal(x), Signal(memory), "a", heads=2, key_size=3, dropout=0.5)
-    np.testing.assert_allclose(attended.value[0], mapped("out", np.hstack(heads)))
-
-
-def test_the_full_network_has_the_weights_of_its_twenty_one_blocks():
-    def stack(window):
-        return sum(window * inputs * outputs + 3 * outputs for inputs, outputs in ((64, 256), (256, 128), (128, 64)))
+    def loss(name, change):
+        return ((network.predict(weights | {name: weights[name] + change}, x) - targets) ** 2).mean()
 
-    attention = sum(8 * width * key + 6 * key + 3 * width for key in (64, 16, 64, 16, 64) for width in (60, 64))
-    expected = 26 * 64 + 10 * stack(4) + attention + stack(1) + 65 * 14
-    assert sum(values.size for values in Network("full").initial_weights(0).values()) == expected
+    for name in weights:
+        change = rng.normal(0, 1e-9, weights[name].size)
+        difference = loss(name, change) - loss(name, -change)
+        assert 2 * gradients[name] @ change == pytest.approx(difference, rel=1e-4, abs=1e-15)
 
 
 def test_no_record_affects_another():
-    network, x = Network("full"), np.random.default_rng(0).normal(size=(10, 556))
-    weights = network.initial_weights(0)
+    network, rng = Network(), np.random.default_rng(0)
+    weights, x = random_weights(rng), rng.normal(size=(10, 556))
     np.testing.assert_allclose(network.predict(weights, x)[[9, 2]], network.predict(weights, x[[9, 2]]), atol=1e-10)
 
 
-@pytest.mark.parametrize("choice", [{"architecture": "deep"}, {"activation": "tanh"}])
-def test_unknown_network_settings_are_refused(choice):
-    with pytest.raises(ValueError, match="unknown setting"):
-        Network(**choice)
+def test_an_unknown_activation_is_refused():
+    with pytest.raises(ValueError, match="unknown activation"):
+        Network("tanh")

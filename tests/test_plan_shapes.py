@@ -7,12 +7,13 @@ import pytest
 from profilekit.functions.scaling import Scaling
 from profilekit.operators.blocks import to_blocks
 from profilekit.operators.chunks import Chunking
-from profilekit.operators.statistics import TARGET_POSITIONS, fit_stats
+from profilekit.operators.loss_table import ValidationTargets
+from profilekit.operators.statistics import TARGET_POSITIONS, first_template_row, fit_stats
 from profilekit.plans import audits, deliveries, evaluation, prediction, snapshots
 from profilekit.sources.outputs import write_table
 from profilekit.sources.tables import read_table
 from profilekit.streaming import summaries
-from tests.compare import assert_rows, physical_plan, rows_of, sql_settings
+from tests.compare import assert_rows, full_plan, physical_plan, rows_of, sql_settings
 
 CHUNKING = Chunking(123, tuple(range(10, 110, 10)))
 UNUSUAL_SESSION = {
@@ -24,12 +25,6 @@ UNUSUAL_SESSION = {
 }
 
 
-def full_plan(frame):
-    untruncated = {"spark.sql.maxMetadataStringLength": 100_000, "spark.sql.debug.maxToStringFields": 1000}
-    with sql_settings(frame.sparkSession, untruncated):
-        return physical_plan(frame)
-
-
 def columns_read(frame):
     return re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: (.*)", full_plan(frame))))
 
@@ -54,6 +49,26 @@ def test_the_constraints_read_only_the_water_of_the_test_table(spark, odd_tables
     assert sum(name.startswith(("state_", "pbuf_", "cam_")) for name in names) == 180
 
 
+def test_the_weights_are_read_through_a_filter_that_reaches_the_scan(spark, odd_tables):
+    first_row = first_template_row(read_table(spark, odd_tables.folder, "submission_template"))
+    assert "EqualTo(row_id,-20)" in full_plan(first_row)
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, odd_tables):
+    assert "Sort" not in physical_plan(deliveries.check_csv_headers(spark, odd_tables.folder))
+
+
+def test_pairs_are_ranged_by_run_before_they_are_exploded_into_sketches(spark, odd_tables):
+    below_the_explode = physical_plan(evaluation.approx_error_quantiles(spark, odd_tables.folder)).split("Generate")[1]
+    assert re.search(r"rangepartitioning\(trial\S* [^,]*, epoch\S* [^,]*, record_id", below_the_explode)
+
+
+def test_a_micro_batch_reads_only_its_buckets_of_the_stored_targets(spark, odd_tables, out_dir):
+    outputs, records = (read_table(spark, odd_tables.folder, name) for name in ("valid_outputs", "shard_records"))
+    plan = full_plan(ValidationTargets(records, out_dir).pairs(outputs.where("record_id = 0")))
+    assert "shard_records" not in plan and re.search(r"PartitionFilters: \[[^]]*\(bucket\S* = \d+\)", plan)
+
+
 @pytest.mark.parametrize("job", [prediction.apply_physical_constraints, evaluation.skill_per_target])
 def test_predictions_and_records_are_not_broadcast_even_when_they_look_small(spark, odd_tables, job):
     result = job(spark, odd_tables.folder)

@@ -1,5 +1,6 @@
 """From snapshot slabs to samples and monthly shards."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -7,15 +8,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from profilekit.layout import STATE_PROFILES
+from profilekit.layout import COLUMN_NAMES, STATE_PROFILES
 from profilekit.operators.sample_table import SampleTable
 from profilekit.operators.samples import grid_records
-from profilekit.plans import grid_shards, snapshots
+from profilekit.operators.slabs import Grid
+from profilekit.plans import grid_shards, snapshots, training
+from profilekit.plans import records as record_jobs
+from profilekit.plans.inputs import read_slabs
 from profilekit.sources import versioned
-from profilekit.sources.tables import read_table
 from tests import handmade
 from tests.brute_force import GROUP_OF, Tables, clean, finite_moments, grouped, ieee, numbers, standardise
-from tests.compare import EXACT, FLOAT_TOLERANCE, Stopped, assert_rows, data_files, stop, stop_after
+from tests.compare import EXACT, FLOAT_TOLERANCE, Stopped, assert_rows, data_files, full_plan, stop, stop_after
 
 LATE_FROM = handmade.may(16)
 
@@ -83,9 +86,9 @@ def test_late_slabs_insert_and_update_samples(spark, tables):
     assert_rows(snapshots.upsert_late_snapshots(spark, tables.folder), expected_upsert(tables), key=2, **EXACT)
 
 
-def test_a_merge_can_be_stopped_and_repeated_and_leaves_other_months_alone(spark, odd_tables, out_dir, monkeypatch):
+def test_a_merge_can_be_stopped_and_repeated_and_leaves_other_days_alone(spark, odd_tables, out_dir, monkeypatch):
     path = f"{out_dir}/samples"
-    slabs = read_table(spark, odd_tables.folder, "snapshot_slabs")
+    slabs = read_slabs(spark, odd_tables.folder, Grid())
     SampleTable(spark, path).merge(slabs.where(slabs.written_at < LATE_FROM), load=0)
     first_load = set(SampleTable(spark, path).samples().inputFiles())
 
@@ -98,7 +101,9 @@ def test_a_merge_can_be_stopped_and_repeated_and_leaves_other_months_alone(spark
         merged = snapshots.upsert_late_snapshots(spark, odd_tables.folder, out_dir=out_dir)
         assert_rows(merged, expected_upsert(odd_tables), key=2, **EXACT)
     untouched = {Path(file).parent.name for file in first_load & set(merged.inputFiles())}
-    assert untouched == {"sim_month=0005-07", "sim_month=0009-01"}
+    assert untouched == {"sim_day=0003-01-02", "sim_day=0005-07-07", "sim_day=0009-01-31"}
+    of_a_month = SampleTable(spark, path).samples(["0003-01"]).inputFiles()
+    assert {Path(file).parent.name for file in of_a_month} == {"sim_day=0003-01-01", "sim_day=0003-01-02"}
 
 
 def test_each_month_is_dealt_to_two_shards(spark, tables):
@@ -148,3 +153,51 @@ def test_the_enlarged_set_puts_both_sources_on_the_train_tables_scaling(spark, t
     assert len(pq.read_table(f"{out_dir}/additional/saved_stats.parquet")) == 924
     folders = {file.parts[-3:-1] for file in data_files(f"{out_dir}/additional/shard_records.parquet")}
     assert folders == {(f"split={row[3]}", f"shard={row[0]}") for row in expected}
+
+
+def test_the_training_jobs_use_every_sound_record_of_the_enlarged_set(spark, tmp_path, out_dir):
+    values = np.random.default_rng(0).normal(size=(100, 924))
+    tables = {
+        "train_rows": handmade.wide_rows(COLUMN_NAMES, ["id"] * 100, values),
+        "submission_template": handmade.wide_rows(COLUMN_NAMES[556:], ["id"], np.ones((1, 368))),
+        "snapshot_slabs": handmade.with_slab_ids(handmade.sample_slabs("0004-05-06-00000", 0, 5, 1)),
+    }
+    grid_shards.build_additional_training_set(spark, handmade.write_tables(tmp_path, **tables), out_dir=out_dir)
+    folder, mode = f"{out_dir}/additional", {"train_mode": "additional"}
+    assert record_jobs.shuffle_training_batches(spark, folder, epochs=1, **mode).count() == 20 + 5
+    assert record_jobs.interleave_shard_blocks(spark, folder, **mode).count() == 20 + 5
+    assert record_jobs.cut_validation_batches(spark, folder).count() == 8
+    stored = pq.read_table(f"{folder}/shard_records.parquet/split=train")["targets"].to_pylist()
+    first_epoch = training.train_level_map_adam(spark, folder, **mode).first()
+    assert len(stored) == 25 and first_epoch.train_mse == pytest.approx(np.square(stored).mean(), rel=1e-4)
+
+
+def test_one_late_slab_rebuilds_one_month_from_that_months_partition(spark, tmp_path, out_dir, monkeypatch):
+    folder = handmade.write_tables(tmp_path, "submission_template", "saved_stats", "snapshot_slabs")
+    grid_shards.build_grid_shards(spark, folder, out_dir=out_dir)
+    before, plans = data_files(out_dir), []
+
+    def noting_the_plan(*arguments):
+        plans.append(full_plan(records := grid_records(*arguments)))
+        return records
+
+    monkeypatch.setattr(grid_shards, "grid_records", noting_the_plan)
+    late = handmade.slab("0009-01-31-82800", "mli", "state_t", 5, 1, 30)
+    handmade.write(folder, "snapshot_slabs", handmade.with_slab_ids([late], 10_000))
+    rebuilt = grid_shards.build_grid_shards(spark, folder, out_dir=out_dir)
+    assert_rows(rebuilt, expected_grid_shards(Tables(folder)), key=2, **EXACT)
+    partitions = {file.parent.name for file in before ^ data_files(out_dir) if "=" in file.parent.name}
+    assert partitions == {"shard=901", "shard=902", "sim_month=0009-01"}
+    assert len(plans) == 1 and re.search(r"slabs_by_month\], PartitionFilters: \[[^]]*= 0009-01", plans[0])
+
+
+def test_the_step_the_width_of_the_grid_and_the_fate_of_infinities_are_settings(spark, odd_tables):
+    halved = snapshots.assemble_grid_rows(spark, odd_tables.folder, grid=Grid(grid_columns=380, step_seconds=600))
+    samples = {key: raw for key, (raw, _) in odd_tables.samples().items() if key[1] < 380}
+    expected = [(*key, raw[:556], [*(2 * raw[556:916]), *raw[916:]]) for key, raw in samples.items()]
+    assert_rows(halved, expected, key=2, **EXACT)
+
+    kept = expected_grid_shards(odd_tables)
+    zeroed = [(*row[:4], *(np.where(np.isinf(half), 0, half) for half in row[4:])) for row in kept]
+    assert_rows(grid_shards.build_grid_shards(spark, odd_tables.folder, zero_infinities=True), zeroed, key=2, **EXACT)
+    assert np.isinf(kept[0][5]).any()

@@ -10,7 +10,8 @@ from profilekit.operators.statistics import load_scaling
 from profilekit.sources import versioned
 from profilekit.sources.checkpoints import CheckpointFolder
 from profilekit.sources.files import publish, work_folder
-from profilekit.sources.outputs import collect_at_most, local_frame, write_table
+from profilekit.sources.outputs import collect_at_most, local_frame, materialise, scratch_tables, write_table
+from profilekit.sources.restart import Work, write_units
 from profilekit.sources.tables import read_table
 from profilekit.sources.versioned import VersionedTable
 from tests.compare import Stopped, rows_of, stop
@@ -59,11 +60,11 @@ def test_a_stopped_upsert_leaves_the_old_table_and_can_be_run_again(spark, out_d
 
 
 def test_a_half_written_checkpoint_is_never_seen(spark, out_dir):
-    CheckpointFolder(spark, out_dir, "t", first_id=5).save(3, {"w": np.array([1.5, 2.5], np.float32)})
+    CheckpointFolder(spark, out_dir, "linear", "t", first_id=5).save(3, {"w": np.array([1.5, 2.5], np.float32)})
     Path(out_dir, ".draft-of-a-stopped-run").write_bytes(b"PAR1")
-    newest = CheckpointFolder(spark, out_dir, "t").newest()
+    newest = CheckpointFolder(spark, out_dir, "linear", "t").newest()
     assert newest[:3] == (5, "t", 3) and newest.arrays["w"].dtype == np.float32
-    assert rows_of(spark.read.parquet(out_dir)) == [(5, "t", 3, [1.5, 2.5])]
+    assert rows_of(spark.read.parquet(out_dir)) == [(5, "t", 3, "linear", [1.5, 2.5])]
 
 
 def test_a_published_file_is_never_overwritten(spark, out_dir):
@@ -90,3 +91,39 @@ def test_a_result_that_should_be_small_is_refused_and_not_cut(spark):
 def test_statistics_with_a_missing_position_are_refused(spark, odd_tables):
     with pytest.raises(ValueError, match="one row for each pos"):
         load_scaling(read_table(spark, odd_tables.folder, "saved_stats").where("pos != 17"))
+
+
+def test_a_table_that_lacks_a_declared_column_is_refused(spark, odd_tables, tmp_path):
+    records = read_table(spark, odd_tables.folder, "shard_records")
+    records.drop("record_id").write.parquet(f"{tmp_path}/shard_records.parquet")
+    with pytest.raises(ValueError, match="record_id is missing"):
+        read_table(spark, str(tmp_path), "shard_records")
+
+
+def test_only_changed_units_are_written_and_a_lost_unit_leaves_nothing_behind(spark, out_dir):
+    built = []
+
+    def bring_up_to_date(versions):
+        def build(parts):
+            built.append(parts)
+            return frame(spark, *((part, str(versions[part])) for part in parts))
+
+        write_units(spark, out_dir, "part", "same", {part: Work(1, v) for part, v in versions.items()}, build)
+        assert dict(rows_of(spark.read.parquet(out_dir).selectExpr("part", "int(value)"))) == versions
+
+    for versions in ({1: 0, 2: 0}, {1: 0, 2: 0}, {1: 0, 2: 7, 3: 0}, {1: 0, 2: 0, 3: 0}, {1: 0, 3: 0}):
+        bring_up_to_date(versions)
+    assert built == [[1, 2], [2, 3], [2], [1, 3]]
+
+
+def test_a_block_removes_the_scratch_tables_that_it_made_and_does_not_keep(spark):
+    def stored_in(table):
+        return Path(table.inputFiles()[0].removeprefix("file://"))
+
+    earlier = stored_in(materialise(spark.range(1), "earlier"))
+    with scratch_tables():
+        with scratch_tables() as keep:
+            step = materialise(spark.range(3), "step")
+            files = stored_in(step), stored_in(keep(materialise(step, "result")))
+        assert [file.exists() for file in files] == [False, True]
+    assert earlier.exists() and not files[1].exists()

@@ -1,15 +1,28 @@
 """Filling the template and writing the submission, up to the run from the raw tables."""
 
+import csv
+import io
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from profilekit.layout import TARGET_NAMES
-from profilekit.plans import end_to_end, submission
+from profilekit.plans import end_to_end, submission, train_table
+from profilekit.plans.inputs import ModelChoice
 from tests import handmade
-from tests.brute_force import TRAIN_SHARDS, Tables, constrained, linear_mse, numbers, ridge, standardise
-from tests.compare import EXACT, Stopped, assert_rows, data_files, read_report, read_submission, stop
+from tests.brute_force import (
+    TRAIN_SHARDS,
+    Tables,
+    constrained,
+    linear_mse,
+    model_mse,
+    model_outputs,
+    numbers,
+    ridge,
+    standardise,
+)
+from tests.compare import EXACT, Stopped, assert_rows, data_files, read_report, read_submission, sql_settings, stop
 
 
 def template_ids(tables):
@@ -69,6 +82,54 @@ def test_the_saved_model_fills_the_template(spark, tables, out_dir):
     assert report["template_rows_without_test_row"] == sum(not row[2] for row in expected)
 
 
+def unconstrained(tables, model, x, stats=None):
+    return tables.restored(model_outputs(model, standardise(x, *tables.saved)), stats)
+
+
+def expected_from_checkpoint(tables, model):
+    origin = model["model_id"], model["trial"], model_mse(model, *tables.cases(range(8)))
+    predicted = {key: constrained(x, unconstrained(tables, model, x)) for key, x in tables.first_test_inputs.items()}
+    return [
+        (row_id, row_no, sample_id, *origin, sample_id in predicted, predicted.get(sample_id))
+        for row_no, (row_id, sample_id) in enumerate(template_ids(tables))
+    ]
+
+
+def test_the_best_checkpoint_gives_parts_that_join_into_one_file(spark, tables, out_dir):
+    with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        result = submission.submit_best_checkpoint(spark, tables.folder, out_dir=out_dir)
+    if not len(tables.cases(range(8))[0]):
+        assert result.isEmpty()
+        return
+    best = min(tables.rows("saved_models"), key=lambda model: model_mse(model, *tables.cases(range(8))))
+    assert_rows(result, expected_from_checkpoint(tables, best), rtol=1e-7)
+    parts = sorted(Path(f"{out_dir}/submission_{best['trial']}").glob("[!.]*"))
+    header, *lines = csv.reader(io.StringIO("".join(part.read_text() for part in parts)))
+    assert header == ["sample_id", *TARGET_NAMES] and len(parts) > 3
+    assert [line[0] for line in lines] == [sample_id or "" for _, sample_id in template_ids(tables)]
+    report = read_report(f"{out_dir}/reports/checkpoint_of_submission_{best['trial']}.json")
+    assert report["model_id"] == best["model_id"]
+
+
+def test_a_checkpoint_can_be_named_but_must_exist(spark, odd_tables):
+    named = submission.submit_best_checkpoint(spark, odd_tables.folder, model=ModelChoice(model_id=5))
+    assert_rows(named, expected_from_checkpoint(odd_tables, odd_tables.rows("saved_models")[1]), rtol=1e-7)
+    with pytest.raises(ValueError, match="no saved model with model_id 6"):
+        submission.submit_best_checkpoint(spark, odd_tables.folder, model=ModelChoice(model_id=6))
+
+
+def test_refreshed_statistics_and_weighted_constraints_of_another_step_can_be_used(spark, odd_tables, out_dir):
+    refreshed = sorted(train_table.refresh_target_stats(spark, odd_tables.folder, out_dir=out_dir).collect())
+    stats, weights = tuple(numbers(refreshed)[:, 1:3].T), np.pad(odd_tables.weights[556:], (0, 188))
+    predicted = {
+        sample_id: constrained(2 * x * weights, unconstrained(odd_tables, odd_tables.newest_model, x, stats))
+        for sample_id, x in odd_tables.first_test_inputs.items()
+    }
+    settings = {"refreshed_in": out_dir, "constraints": submission.Constraints(600, weigh_constraints=True)}
+    expected = [(*ids, ids[1] in predicted, predicted.get(ids[1])) for ids in template_ids(odd_tables)]
+    assert_rows(submission.predict_submission(spark, odd_tables.folder, **settings), expected, rtol=1e-7)
+
+
 def test_logged_predictions_fill_the_template(spark, tables, out_dir):
     outputs, inputs = tables.current_outputs("test_outputs", "sample_id"), tables.first_test_inputs
 

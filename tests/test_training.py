@@ -7,17 +7,17 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from profilekit.models.networks import Network
+from profilekit.models.networks import WEIGHT_SHAPES, Network
 from profilekit.models.optimiser import Schedule, adam_step, start_adam
 from profilekit.operators import linear_training
 from profilekit.operators.network_training import NetworkLearner, Workers
 from profilekit.operators.training import run_epochs
 from profilekit.plans import evaluation, prediction, training
-from profilekit.plans.inputs import read_sound_records
+from profilekit.plans.inputs import ModelChoice, read_sound_records
 from profilekit.sources import checkpoints
 from tests import handmade
-from tests.brute_force import Tables, linear_mse, model_mse, numbers, profile, standardise
-from tests.compare import Stopped, assert_rows, read_report, rows_of, stop_after
+from tests.brute_force import TRAIN_SHARDS, Tables, linear_mse, model_mse, model_outputs, numbers, profile, standardise
+from tests.compare import Stopped, assert_rows, read_report, rows_of, spark_jobs, sql_settings, stop_after
 
 
 def decayed_rate(progress):
@@ -29,6 +29,16 @@ def assert_keeps_best(rows):
     assert [row.saved for row in rows] == [row.val_mse < lowest for row, lowest in zip(rows, lowest_before)]
 
 
+def untrained_weights():
+    """Glorot weights, with a head that starts small."""
+    rng, weights = np.random.default_rng(1), {}
+    for name, shape in WEIGHT_SHAPES.items():
+        reach = math.sqrt(6 / sum(shape)) * (0.1 if name == "head_w" else 1)
+        values = rng.uniform(-1, 1, math.prod(shape)) * reach if len(shape) == 2 else np.full(shape, "gain" in name)
+        weights[name] = values.astype(np.float32)
+    return weights
+
+
 def train_and_valid(spark, folder):
     return read_sound_records(spark, folder, range(8, 100)), read_sound_records(spark, folder, range(8))
 
@@ -79,7 +89,7 @@ def test_the_kept_linear_model_has_the_lowest_validation_error(spark, tables, ou
     assert [row[:3] for row in rows] == [(epoch, len(x), len(valid[0])) for epoch in range(1, 51)]
     assert rows[0].baseline_mse == pytest.approx(((valid[1] - targets.mean(axis=0)) ** 2).mean())
     assert_keeps_best(rows)
-    kept = numbers(newest_checkpoint(f"{out_dir}/models/t2")["coefficients"]).reshape(557, 368)
+    kept = numbers(newest_checkpoint(f"{out_dir}/models/linear/t2")["coefficients"]).reshape(557, 368)
     assert linear_mse((kept[:-1], kept[-1]), *valid) == pytest.approx(min(row.val_mse for row in rows), rel=1e-9)
 
 
@@ -88,7 +98,7 @@ def test_a_thousand_records_train_a_model_well_below_the_baseline(spark, tmp_pat
     rows = training.train_best_model(spark, folder, out_dir=out_dir, train_mode="additional", epochs=8).collect()
     lowest = min(row.val_mse for row in rows)
     assert rows[0].train_records == 1000 and lowest < 0.2 * rows[0].baseline_mse
-    ranked = evaluation.rank_saved_models(spark, folder, model_dir=f"{out_dir}/models/001", architecture="linear")
+    ranked = evaluation.rank_saved_models(spark, folder, model_dir=f"{out_dir}/models/linear/001")
     assert ranked.where("model_rank = 1").first().val_mse == pytest.approx(lowest, rel=1e-9)
 
 
@@ -99,18 +109,39 @@ def test_the_level_map_follows_adam_on_the_records(spark, tables):
 def test_a_stopped_run_of_several_batches_goes_on_to_the_same_result(spark, odd_tables, out_dir, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(checkpoints, "publish", stop_after(7, checkpoints.publish))
-        training.train_level_map_adam(spark, odd_tables.folder, out_dir=out_dir, batch_size=10)
+        training.train_level_map_adam(spark, odd_tables.folder, out_dir=out_dir, schedule=Schedule(batch_size=10))
     # A second run that began again at epoch 1 would need more than the remaining 43 checkpoints.
     monkeypatch.setattr(checkpoints, "publish", stop_after(43, checkpoints.publish))
-    result = training.train_level_map_adam(spark, odd_tables.folder, out_dir=out_dir, batch_size=10)
+    result = training.train_level_map_adam(spark, odd_tables.folder, out_dir=out_dir, schedule=Schedule(batch_size=10))
     assert_rows(result, adam_on_the_records(odd_tables, 10))
 
 
-def test_batch_moments_are_paged_in_order_and_validation_may_be_missing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(linear_training, "BATCHES_PER_PAGE", 3)
+def test_many_batches_are_streamed_in_order_with_one_job_per_fetch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(linear_training, "BATCHES_PER_FETCH", 4)
     tables = Tables(handmade.write_tables(tmp_path, shard_records=handmade.learnable_records([60, 9] * 6)))
-    result = training.train_level_map_adam(spark, tables.folder, batch_size=2, stop_after=3)
-    assert_rows(result, list(adam_on_the_records(tables, 2))[:3])
+    with spark_jobs(spark) as jobs:
+        result = training.train_level_map_adam(spark, tables.folder, schedule=Schedule(batch_size=2))
+    assert_rows(result, adam_on_the_records(tables, 2))
+    assert len(jobs) < 50 * 2 + 20
+
+
+def test_more_than_a_thousand_batches_are_still_fetched_only_once(spark, tmp_path):
+    folder = handmade.write_tables(tmp_path, shard_records=handmade.learnable_records([9] * 1100))
+    with spark_jobs(spark) as jobs:
+        training.train_level_map_adam(spark, folder, schedule=Schedule(epochs=10, batch_size=1))
+    assert len(jobs) < 20
+
+
+@pytest.mark.parametrize("schedule", [Schedule(), Schedule(4, 5, 1.5, 0.0, 2.0, 0.25)])
+def test_every_step_has_the_rates_that_training_uses(spark, tables, schedule):
+    expected = []
+    for mode, shards in TRAIN_SHARDS.items():
+        steps = math.ceil(len(tables.cases(shards)[0]) / schedule.batch_size)
+        for step in range(schedule.epochs * steps):
+            cosine = (1 + math.cos(math.pi * step / steps / schedule.epochs)) / 2
+            resumed = schedule.peak_rate * (cosine + schedule.final_share * (1 - cosine))
+            expected.append((mode, step, step // steps + 1, step % steps, schedule.rate(step / steps), resumed))
+    assert_rows(training.plan_learning_rates(spark, tables.folder, schedule=schedule), expected, key=2)
 
 
 def assert_resumed(tables, rows, loaded, last_epoch, folder):
@@ -130,19 +161,59 @@ def assert_resumed(tables, rows, loaded, last_epoch, folder):
 def test_the_newest_model_trains_its_remaining_epochs(spark, tables, out_dir):
     rows = training.resume_training(spark, tables.folder, out_dir=out_dir).collect()
     if len(tables.cases()[0]) and len(tables.cases(range(8))[0]):
-        assert_resumed(tables, rows, tables.newest_model, 50, f"{out_dir}/resumed_models")
+        assert_resumed(tables, rows, tables.newest_model, 50, f"{out_dir}/models/block/{tables.newest_model['trial']}")
     else:
         assert not rows
 
 
-def test_a_new_checkpoint_can_be_resumed_with_all_its_weights(spark, odd_tables, out_dir):
-    folder = f"{out_dir}/resumed_models"
-    training.resume_training(spark, odd_tables.folder, out_dir=out_dir, stop_after=47)
+def test_a_named_checkpoint_is_resumed_and_a_new_one_can_be_resumed_in_turn(spark, odd_tables, out_dir):
+    folder = f"{out_dir}/models/block/b"
+    settings = {"out_dir": out_dir, "model": ModelChoice(model_id=5), "schedule": Schedule(epochs=5)}
+    assert [row.epoch for row in training.resume_training(spark, odd_tables.folder, **settings).collect()] == [4, 5]
     loaded = newest_checkpoint(folder)
-    assert loaded["conv_w"] == odd_tables.newest_model["conv_w"]
-    rows = training.resume_training(spark, odd_tables.folder, out_dir=out_dir, model_dir=folder, all_weights=True)
-    assert assert_resumed(odd_tables, rows.collect(), loaded, 50, folder)["conv_w"] != loaded["conv_w"]
-    assert loaded in pq.read_table(folder).to_pylist()
+    assert all(loaded[name] != odd_tables.rows("saved_models")[1][name] for name in WEIGHT_SHAPES)
+
+    settings |= {"model": ModelChoice(folder), "schedule": Schedule(epochs=6)}
+    (row,) = training.resume_training(spark, odd_tables.folder, **settings).collect()
+    assert (row.epoch, row.start_val_mse) == (6, pytest.approx(model_mse(loaded, *odd_tables.cases(range(8)))))
+    assert loaded in pq.read_table(folder).to_pylist() and newest_checkpoint(folder)["trained_epochs"] == 6
+
+
+def test_a_stopped_resumption_goes_on_to_the_same_rows_however_the_work_is_split(spark, tmp_path, monkeypatch):
+    def resume(name, n_files):
+        if not (tmp_path / name).exists():
+            handmade.write(handmade.write_tables(tmp_path / name, "saved_models"), "shard_records", records, n_files)
+        folder, schedule = str(tmp_path / name), Schedule(epochs=47, batch_size=8)
+        return training.resume_training(spark, folder, out_dir=folder, schedule=schedule, workers=Workers(2, 3))
+
+    records = handmade.shard_records()
+    at_once = rows_of(resume("at_once", 1))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(NetworkLearner, "train_epoch", stop_after(1, NetworkLearner.train_epoch))
+            resume("stopped", 4)
+        monkeypatch.setattr(NetworkLearner, "train_epoch", stop_after(2, NetworkLearner.train_epoch))
+        assert_rows(resume("stopped", 4), at_once, rtol=1e-12)
+
+
+def test_a_shorter_rerun_leaves_the_best_model_in_use_beside_another_architecture(spark, odd_tables, out_dir):
+    rows = training.train_best_model(spark, odd_tables.folder, out_dir=out_dir, trial="a", epochs=6).collect()
+    best = min(rows, key=lambda row: row.val_mse)
+    training.train_best_model(spark, odd_tables.folder, out_dir=out_dir, trial="a", epochs=1)
+    training.resume_training(spark, odd_tables.folder, out_dir=out_dir, schedule=Schedule(epochs=45))
+    kept = newest_checkpoint(f"{out_dir}/models/linear/a")
+    assert kept["trained_epochs"] == best.epoch > 1
+
+    x, coefficients = standardise(odd_tables.test[0], *odd_tables.saved), numbers(kept["coefficients"])
+    expected = {
+        "linear": np.append(x, 1) @ coefficients.reshape(557, 368),
+        "block": model_outputs(newest_checkpoint(f"{out_dir}/models/block/a"), x),
+    }
+    for architecture, outputs in expected.items():
+        model = ModelChoice(f"{out_dir}/models/{architecture}/a")
+        scored = prediction.score_saved_model(spark, odd_tables.folder, model=model)
+        assert min(rows_of(scored))[2] == pytest.approx(outputs)
 
 
 def test_a_fully_trained_model_has_no_epochs_left(spark, tmp_path):
@@ -151,54 +222,31 @@ def test_a_fully_trained_model_has_no_epochs_left(spark, tmp_path):
 
 
 def test_one_worker_with_one_batch_takes_a_plain_adam_step(spark, odd_tables):
-    network, schedule = Network("block"), Schedule(warmup_epochs=0)
-    start = start_adam(network.initial_weights(1))
-    learner = NetworkLearner(*train_and_valid(spark, odd_tables.folder), network, schedule, Workers(1, batch_size=64))
+    network, schedule = Network(), Schedule(warmup_epochs=0)
+    start = start_adam(untrained_weights())
+    learner = NetworkLearner(*train_and_valid(spark, odd_tables.folder), network, schedule, Workers(1))
     trained = learner.train_epoch(start, 1)
-    gradients = network.gradients(start.weights, *odd_tables.cases(), np.random.default_rng())
+    gradients = network.gradients(start.weights, *odd_tables.cases())
     for name, values in adam_step(start, gradients, 8e-4).arrays().items():
         np.testing.assert_allclose(trained.arrays()[name], values, atol=1e-5)
 
 
 def test_averaged_workers_learn_nearly_as_much_as_one_with_all_their_records(spark, tmp_path):
     folder = handmade.write_tables(tmp_path, shard_records=handmade.learnable_records([0] * 40 + [8] * 400))
-    network, schedule = Network("block"), Schedule(epochs=2, warmup_epochs=0, peak_rate=5e-3)
+    network, schedule = Network(), Schedule(epochs=2, batch_size=16, warmup_epochs=0, peak_rate=5e-3)
 
     def first_and_last_error(workers):
         learner = NetworkLearner(*train_and_valid(spark, folder), network, schedule, workers)
-        history = run_epochs(learner, start_adam(network.initial_weights(1)), range(1, 3))
-        return learner.errors(network.initial_weights(1))["val_mse"], history[-1]["val_mse"]
+        history = run_epochs(learner, start_adam(untrained_weights()), range(1, 3))
+        return learner.errors(untrained_weights())["val_mse"], history[-1]["val_mse"]
 
-    untrained, alone = first_and_last_error(Workers(1, batch_size=16))
-    _, averaged = first_and_last_error(Workers(4, batch_size=4, steps_per_slice=10))
+    untrained, alone = first_and_last_error(Workers(1))
+    _, averaged = first_and_last_error(Workers(4, steps_per_round=10))
     assert untrained - averaged > 0.9 * (untrained - alone)
     assert averaged < 0.5 * Tables(folder).cases([0])[1].var(axis=0).mean()
 
 
-def test_the_full_network_trains_goes_on_exactly_and_scores_the_test_table(spark, odd_tables, tmp_path, out_dir):
-    def train(folder, stop_after):
-        settings = {"out_dir": folder, "stop_after": stop_after, "workers": 2, "worker_batch_size": 6}
-        return training.train_full_network(spark, odd_tables.folder, **settings).collect()
-
-    rows = train(str(tmp_path / "at_once"), 2)
-    assert train(out_dir, 1) == rows[:1] and train(out_dir, 2) == rows
-    assert rows[1].val_mse < rows[0].val_mse
-    assert_keeps_best(rows)
-
-    weights = checkpoints.CheckpointFolder(spark, f"{out_dir}/models/001", "001").newest().arrays
-    x, targets = odd_tables.cases(range(8))
-    assert ((Network("full").predict(weights, x) - targets) ** 2).mean() == pytest.approx(rows[1].val_mse, rel=1e-4)
-    scored = sorted(rows_of(prediction.score_full_network(spark, odd_tables.folder, model_dir=f"{out_dir}/models/001")))
-    inputs = standardise(odd_tables.test, *odd_tables.saved)
-    finite, pred = np.isfinite(inputs).all(axis=1), numbers([row[2] for row in scored])
-    np.testing.assert_allclose(pred[finite], Network("full").predict(weights, inputs[finite]), atol=1e-3)
-    assert np.isnan(pred[~finite]).all()
-
-
-@pytest.mark.parametrize(
-    "job",
-    [training.train_best_model, training.train_level_map_adam, training.train_full_network, training.resume_training],
-)
+@pytest.mark.parametrize("job", [training.train_best_model, training.train_level_map_adam, training.resume_training])
 def test_an_unknown_mode_is_refused(spark, odd_tables, job):
     with pytest.raises(ValueError, match="unknown training mode"):
         job(spark, odd_tables.folder, train_mode="13files")
