@@ -12,12 +12,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.llm.decontamination import drop_contaminated
-from profilekit.llm.frames import store_step
+from profilekit.llm.frames import read, store_step
 from profilekit.llm.mixing import sample_mixture
-from profilekit.llm.queries import read, store_and_digest
+from profilekit.llm.queries import store_and_digest
 from profilekit.llm.simhash import drop_near_duplicates
 from profilekit.llm.toxicity import drop_toxic, fit_toxicity
 from profilekit.session import build_session
+from profilekit.sources.outputs import scratch_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,13 +58,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet, and read again by the next stage.
 
-    The token files go to the new folder ``token_dir``, or else to the shared work folder.
+    The token files go to the new folder ``token_dir``, or else to the shared work folder. All else that the
+    stages store is removed at the end.
     """
     *filters, (last_name, last_stage) = STAGES
     docs = read(spark, sf_dir)
-    for name, stage in filters:
-        docs = store_step(stage(spark, docs, sf_dir), name)
-    return store_step(last_stage(spark, docs, sf_dir, token_dir), last_name)
+    with scratch_tables() as keep:
+        for name, stage in filters:
+            docs = store_step(stage(spark, docs, sf_dir), name)
+        return keep(store_step(last_stage(spark, docs, sf_dir, token_dir), last_name))
 
 
 if __name__ == "__main__":

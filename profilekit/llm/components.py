@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from profilekit.llm.frames import store_step
 from profilekit.operators.distribution import look_up
+from profilekit.sources.outputs import scratch_tables
 
 
 def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
@@ -40,8 +41,10 @@ def _only_stars(links: DataFrame) -> bool:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For every ``node`` that the pairs ``a``, ``b`` link to another, its ``root``: the smallest one it reaches."""
     ordered = pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = store_step(ordered.where(F.col("high") != F.col("low")), "links")
     steps = cycle([_small_star, _large_star])
-    while not _only_stars(links):
-        links = store_step(next(steps)(links).distinct(), "links")
+    with scratch_tables() as keep:
+        links = store_step(ordered.where(F.col("high") != F.col("low")), "links")
+        while not _only_stars(links):
+            links = store_step(next(steps)(links).distinct(), "links")
+        keep(links)
     return links.select(F.explode(F.array("low", "high")).alias("node"), F.col("low").alias("root")).distinct()

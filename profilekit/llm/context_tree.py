@@ -21,10 +21,11 @@ from profilekit.llm.frames import spread_texts, store_step
 from profilekit.llm.tallies import KeysOf, partial_sums, per_document, training_counts
 from profilekit.llm.text import LOW_BYTES, eight_bytes, enclosed, lists_from
 from profilekit.operators.distribution import cluster_by
+from profilekit.sources.outputs import scratch_tables
 
 # UTF-8 never uses this byte. It fills the context before a text, and is predicted once at its end.
 BORDER = b"\xff"
-DEPTH = 4
+DEPTH, MAX_DEPTH = 4, 6
 # Contexts that end in the same two bytes form a subtree, which has at most 256 ** (depth - 1) grams.
 TRUNK_DEPTH = 2
 GRAMS_PER_TASK = 100_000
@@ -95,14 +96,8 @@ def _weigh_trunk(table: pa.Table) -> pa.Table:
     return pa.table({"short": table["short"], "own": _by_decision(own), "passed": _by_decision(passed)})
 
 
-def gram_code_lengths(docs: DataFrame, learn_from: Column, grams_of: KeysOf, depth: int) -> DataFrame:
-    """A stored table of every gram (``key``) of the documents, with its ``occurrences`` and its cost in ``bits``.
-
-    Subtrees are weighed in parallel. The trunk above them has at most 65,536 rows, and is broadcast back.
-    """
-    if not TRUNK_DEPTH <= depth <= 6:
-        raise ValueError(f"depth must be from {TRUNK_DEPTH} to 6")
-    counts = store_step(training_counts(docs, learn_from, grams_of, "bigint"), "gram-counts")
+def _costs(counts: DataFrame, depth: int) -> DataFrame:
+    """Subtrees are weighed in parallel. The trunk above them has at most 65,536 rows, and is broadcast back."""
     subtree = F.shiftright("key", 8 * (depth - TRUNK_DEPTH)) % (1 << 8 * TRUNK_DEPTH)
     bucketed = counts.withColumn("bucket", F.pmod(F.xxhash64(subtree), F.lit(counts.count() // GRAMS_PER_TASK + 1)))
     schema = "key bigint, occurrences bigint, learned bigint, deep array<double>, shares array<double>"
@@ -113,8 +108,16 @@ def gram_code_lengths(docs: DataFrame, learn_from: Column, grams_of: KeysOf, dep
     short = deep.groupBy("short").agg(F.sum("learned").alias("learned"), shares.alias("shares"))
     trunk = short.groupBy().applyInArrow(_weigh_trunk, "short bigint, own array<double>, passed array<double>")
     bits = -sum(F.log2(F.col("own")[n] + F.col("passed")[n] * F.col("deep")[n]) for n in range(8))
-    costs = deep.join(F.broadcast(store_step(trunk, "trunk")), "short")
-    return store_step(costs.select("key", "occurrences", bits.alias("bits")), "gram-code-lengths")
+    return deep.join(F.broadcast(store_step(trunk, "trunk")), "short").select("key", "occurrences", bits.alias("bits"))
+
+
+def gram_code_lengths(docs: DataFrame, learn_from: Column, grams_of: KeysOf, depth: int) -> DataFrame:
+    """A stored table of every gram (``key``) of the documents, with its ``occurrences`` and its cost in ``bits``."""
+    if not TRUNK_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from {TRUNK_DEPTH} to {MAX_DEPTH}")
+    with scratch_tables() as keep:
+        counts = store_step(training_counts(docs, learn_from, grams_of, "bigint"), "gram-counts")
+        return keep(store_step(_costs(counts, depth), "gram-code-lengths"))
 
 
 def code_lengths(docs: DataFrame, learn_from: Column, depth: int = DEPTH) -> DataFrame:

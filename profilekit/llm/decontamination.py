@@ -13,14 +13,16 @@ partition are ruled out. Candidates are then verified on the shingles themselves
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.llm.frames import broadcast_if_small, keyed_texts, row_key, store_step, text_or_empty
-from profilekit.operators.distribution import never_broadcast
+from profilekit.llm.frames import keyed_texts, row_key, store_step, text_or_empty
+from profilekit.operators.distribution import broadcast_if_small, look_up, never_broadcast
+from profilekit.sources.outputs import scratch_tables
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # One common phrase among an item's minima must not make a candidate of every document that has it.
 MINIMA_TO_AGREE = 3
 ROUNDING = 1e-9
+FILTER_BLOCK_BITS = 20
 
 
 def _words(text: str) -> Column:
@@ -28,6 +30,11 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _with_words(texts: DataFrame) -> DataFrame:
+    """As the output of a generator, a text is split once, and not again for every expression that uses it."""
+    return texts.withColumn("words", F.explode(F.array(_words("text")))).drop("text")
+
+
 def _shingle_starts(words: Column, width: int) -> Column:
     """Fewer words than ``width`` are one shingle."""
     return F.when(F.size(words) > 0, F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0))))
@@ -57,37 +64,51 @@ def _signatures(items: DataFrame, width: int, threshold: float) -> DataFrame:
     )
 
 
+def _likely_minima(hashed: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` passes a Bloom filter of the signatures, so that few are left to join.
+
+    The filter is a table of at most 2^20 blocks of 64 bits, however large the benchmark is.
+    """
+    block = F.shiftright("hash", 18).bitwiseAND((1 << FILTER_BLOCK_BITS) - 1).alias("block")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {shift} & 63))" for shift in (0, 6, 12)))
+    blocks = F.broadcast(signatures.groupBy(block).agg(F.bit_or(bits).alias("set_bits")))
+    return hashed.select("*", block).join(blocks, "block").where(F.col("set_bits").bitwiseAND(bits) == bits)
+
+
 def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
-    # Exploding a list of one makes Spark split a text once, and not again for every expression that uses it.
-    worded = texts.select("row_key", F.explode(F.array(_words("text"))).alias("words"))
     words = F.col("words")
-    placed = worded.select("row_key", "words", F.explode_outer(_shingle_starts(words, width)).alias("start"))
-    hashed = placed.select(
-        "row_key", F.size(words).alias("n_words"), F.xxhash64(*_shingle_words(words, F.col("start"), width)).alias("hash")
-    )
-    hits = hashed.join(broadcast_if_small(signatures), "hash").where(F.col("n_words") >= F.col("min_words"))
-    agreeing = hits.groupBy("row_key", "item", "min_agreeing").agg(F.count_distinct("hash").alias("n_agreeing"))
-    return agreeing.where(F.col("n_agreeing") >= F.col("min_agreeing")).select("row_key", "item")
+    placed = _with_words(texts).withColumn("start", F.explode_outer(_shingle_starts(words, width)))
+    shingle_hash = F.xxhash64(*_shingle_words(words, F.col("start"), width))
+    hashed = placed.select("row_key", F.size(words).alias("n_words"), shingle_hash.alias("hash"))
+    hits = _likely_minima(hashed, signatures).distinct().join(broadcast_if_small(signatures), "hash")
+    agreeing = hits.where(F.col("n_words") >= F.col("min_words")).groupBy("row_key", "item", "min_agreeing").count()
+    return agreeing.where(F.col("count") >= F.col("min_agreeing")).select("row_key", "item")
+
+
+def _containments(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """The exact containment of every candidate. Only texts that have candidates are cut into shingles again."""
+    shingles = _shingles(F.col("words"), width)
+    wanted = items.select("item", "item_id", F.array_distinct(shingles).alias("shingles"))
+    pairs = look_up(candidates, wanted, "item", salt_by="row_key")
+    by_document = pairs.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+    suspects = texts.join(broadcast_if_small(candidates.select("row_key")), "row_key", "left_semi")
+    checked = _with_words(suspects.dropDuplicates(["row_key"]).join(never_broadcast(by_document), "row_key"))
+    lacking = checked.select("row_key", "items", F.array_except(F.flatten("items.shingles"), shingles).alias("lacking"))
+    share = F.size(F.array_except("shingles", "lacking")) / F.size("shingles")
+    return lacking.select("*", F.inline("items")).select("row_key", "item_id", share.alias("containment"))
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     """``row_key``, ``item_id`` and ``containment`` of every contained item. Items with the same words are one."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    worded = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
-    distinct = worded.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    items = store_step(distinct.withColumn("item", F.unhex(F.md5(F.concat_ws(" ", "words")))), "benchmark-items")
-    texts = keyed_texts(docs)
-    signatures = store_step(_signatures(items, width, threshold), "item-signatures")
-    candidates = store_step(_candidates(texts, signatures, width), "leak-candidates")
-
-    suspects = texts.join(broadcast_if_small(candidates.select("row_key")), "row_key", "left_semi")
-    suspects = suspects.dropDuplicates(["row_key"]).select("row_key", F.explode(F.array(_words("text"))).alias("words"))
-    shingles = F.array_distinct(_shingles(F.col("words"), width))
-    pairs = candidates.join(never_broadcast(items.select("item", "item_id", shingles.alias("wanted"))), "item")
-    pairs = suspects.select("row_key", shingles.alias("present")).join(pairs.hint("shuffle_hash"), "row_key")
-    containment = F.size(F.array_intersect("present", "wanted")) / F.size("wanted")
-    measured = store_step(pairs.select("row_key", "item_id", containment.alias("containment")), "leak-containments")
+    texts, worded = keyed_texts(docs), _with_words(benchmark.select("item_id", "text"))
+    distinct = worded.where(F.size("words") > 0).groupBy("words").agg(F.min("item_id").alias("item_id"))
+    with scratch_tables() as keep:
+        items = store_step(distinct.withColumn("item", F.unhex(F.md5(F.concat_ws(" ", "words")))), "benchmark-items")
+        signatures = store_step(_signatures(items, width, threshold), "item-signatures")
+        candidates = store_step(_candidates(texts, signatures, width), "leak-candidates")
+        measured = keep(store_step(_containments(texts, items, candidates, width), "leak-containments"))
     return measured.where(F.col("containment") >= threshold)
 
 

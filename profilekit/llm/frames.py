@@ -1,22 +1,27 @@
-"""What the operators share on the Spark side: keys of documents, stored steps and checked broadcasts."""
+"""What the operators share on the Spark side: keys of documents, stored steps and bounded samples."""
 
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilekit.llm.text import chunk_slices
-from profilekit.operators.distribution import never_broadcast, spread
+from profilekit.operators.distribution import spread
 from profilekit.sources.outputs import materialise, pin
+from profilekit.sources.tables import table_path
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-MAX_BROADCAST_ROWS = 500_000
 MAX_CLASSES = 500
 # Work that needs no vocabulary is fastest on chunks whose arrays stay in the processor's cache.
 SMALL_CHUNK_BYTES = 256 << 10
 
 
+def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of the corpus."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text as every operator reads it: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -62,11 +67,6 @@ def store_step(frame: DataFrame, label: str) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width columns for a broadcast if it has few rows, else for a shuffle."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else never_broadcast(stored)
-
-
 def sample_per_class(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Up to ``max_rows`` rows of every class: those with the lowest ``draw``, a hash of ``doc_id``.
 

@@ -29,14 +29,13 @@ from profilekit.llm.text import (
     lists_from,
     locate_words,
     mix,
-    offsets_of,
     opens_character,
     ragged,
     run_sums,
     split_words,
 )
 from profilekit.operators.distribution import spread
-from profilekit.sources.outputs import collect_at_most
+from profilekit.sources.outputs import collect_at_most, scratch_tables
 
 UNDETERMINED = "und"
 FEATURE_BITS = 17
@@ -65,14 +64,17 @@ class LanguageModel:
     lexicon: np.ndarray
     listed_in: np.ndarray
 
+    def _lexicons_of(self, hashes: np.ndarray) -> np.ndarray:
+        entries = np.searchsorted(self.lexicon, hashes)
+        listed, listed_in = (np.pad(column, (0, 1))[entries] for column in (self.lexicon, self.listed_in))
+        return np.where(listed == hashes, listed_in, 0)
+
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For every feature of the words: the word's number, and the feature's."""
         words = pc.utf8_lower(words)
         data, offsets = enclosed(words, b"<", b">")
         blocks, lengths, numbers = eight_bytes(data), np.diff(offsets) - 2, np.arange(len(words))
-        hashes = hash_strings(words)
-        entry = np.searchsorted(self.lexicon, hashes)
-        kinds = [np.where(np.append(self.lexicon, GOLDEN)[entry] == hashes, np.append(self.listed_in, GOLDEN)[entry], 0)]
+        kinds = [self._lexicons_of(hash_strings(words))]
         for size in (np.minimum(lengths, n_bytes) for n_bytes in AFFIX_BYTES):
             kinds += [blocks[offsets[:-1] + 1] & LOW_BYTES[size], blocks[offsets[1:] - 1 - size] & LOW_BYTES[size]]
         owners, places = ragged(lengths)
@@ -111,8 +113,8 @@ class LanguageModel:
 def _code_points_before(texts: pa.Array, rows: np.ndarray, byte_places: np.ndarray) -> np.ndarray:
     data, offsets = bytes_of(texts)
     continuations = np.flatnonzero(~opens_character(data))
-    skipped = np.searchsorted(continuations, offsets[rows] + byte_places) - np.searchsorted(continuations, offsets[rows])
-    return (byte_places - skipped).astype(np.int32)
+    before_text, before_place = np.searchsorted(continuations, [offsets[rows], offsets[rows] + byte_places])
+    return (byte_places - (before_place - before_text)).astype(np.int32)
 
 
 def _lexicons(words: pa.Array, labels: np.ndarray, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
@@ -149,6 +151,7 @@ def _train(model: LanguageModel, words: pa.Array, labels: np.ndarray, passes: in
             values += rate * gradient / np.sqrt(so_far)
 
 
+@scratch_tables()
 def fit_language_model(
     docs: DataFrame, *, sample_rows: int = 300, sample_bytes: int = 2 << 20, passes: int = 1, seed: int = 42
 ) -> LanguageModel:

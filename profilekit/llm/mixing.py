@@ -6,6 +6,7 @@ after dimension, until all marginals fit. A document's probability is the produc
 and the raking takes that ceiling into account.
 """
 
+import json
 import logging
 import math
 from collections.abc import Mapping, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.llm.frames import row_key, store_step, text_or_empty, uniform_draw
-from profilekit.sources.outputs import collect_at_most
+from profilekit.sources.outputs import collect_at_most, scratch_tables
 
 Shares = Mapping[str, Mapping[str, float]]
 
@@ -53,8 +54,12 @@ def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]] = TO
     return F.coalesce(*(F.when(is_found, topic) for topic, is_found in found.items()), F.lit(GENERAL_TOPIC))
 
 
+def _constant_map(by_level: Mapping[str, float]) -> Column:
+    return F.from_json(F.lit(json.dumps(dict(by_level))), "map<string, double>")
+
+
 def _level(value: Column, named: Mapping[str, float]) -> Column:
-    return F.when(value.cast("string").isin(list(named)), value.cast("string")).otherwise(OTHER)
+    return F.when(F.map_contains_key(_constant_map(named), value), value).otherwise(OTHER)
 
 
 @dataclass(frozen=True)
@@ -69,8 +74,8 @@ class Mixture:
         """The chance of a document with these values to be sampled; 0 if one of them has no target."""
         product = F.lit(1.0)
         for name, factors in self.factors.items():
-            table = F.map_from_arrays(F.lit([*factors]), F.lit([*factors.values()])).cast("map<string,double>")
-            product *= F.coalesce(F.try_element_at(table, _level(dimensions[name], factors)), F.lit(0.0))
+            own = F.try_element_at(_constant_map(factors), dimensions[name].cast("string"))
+            product *= F.coalesce(own, F.lit(factors.get(OTHER, 0.0)))
         return F.least(product, F.lit(1.0))
 
     def selects(self, dimensions: Mapping[str, Column], key: Column, seed: int = 42) -> Column:
@@ -97,6 +102,7 @@ def _marginal(cells: DataFrame, name: str, weight: Column, n_levels: int) -> dic
     return dict(collect_at_most(cells.groupBy(name).agg(F.sum(F.col("n_tokens") * weight)), n_levels + 1))
 
 
+@scratch_tables()
 def rake(
     sized: DataFrame, targets: Shares, token_share: float, *, tolerance: float = 1e-3, max_sweeps: int = 100
 ) -> Mixture:
@@ -109,9 +115,10 @@ def rake(
     """
     if not 0 < token_share <= 1 or any(weight < 0 for named in targets.values() for weight in named.values()):
         raise ValueError("token_share must be above 0 and at most 1, and no target may be negative")
-    levels = [_level(F.col(name), named).alias(name) for name, named in targets.items()]
+    levels = [_level(F.col(name).cast("string"), named).alias(name) for name, named in targets.items()]
     cells = sized.where(F.col("n_tokens") > 0).groupBy(*levels).agg(F.sum("n_tokens").alias("n_tokens"))
-    cells = store_step(cells.repartition(math.prod(map(len, targets.values())) // CELLS_PER_TASK + 1), "cells")
+    n_tasks = math.prod(map(len, targets.values())) // CELLS_PER_TASK + 1
+    cells = store_step(cells.coalesce(n_tasks), "cells").coalesce(n_tasks)
     columns = {name: F.col(name) for name in targets}
     factors = {name: {level: float(weight > 0) for level, weight in named.items()} for name, named in targets.items()}
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.decontamination import find_contamination
+from profilekit.llm.frames import read
 from profilekit.llm.language_id import fit_language_model, identify_languages
 from profilekit.llm.lm_scoring import score_documents
 from profilekit.llm.mixing import plan_mixture
@@ -18,18 +19,12 @@ from profilekit.llm.token_counts import count_tokens
 from profilekit.llm.token_files import read_token_files, write_token_files
 from profilekit.llm.toxicity import fit_toxicity, score_toxicity
 from profilekit.sources.files import work_folder
-from profilekit.sources.tables import table_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
-def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of the corpus."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

@@ -39,6 +39,7 @@ from profilekit.llm.text import (
     split_words,
 )
 from profilekit.operators.distribution import cluster_by, look_up, never_broadcast
+from profilekit.sources.outputs import scratch_tables
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
@@ -200,9 +201,11 @@ def remove_repeated_windows(
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    texts, copies = keyed_texts(docs), _shared_passages(docs, window_words)
-    pieces = _pieces(texts, copies, window_words, max_passages_per_anchor)
-    repeats = look_up(copies, _search_shards(pieces, window_words, words_per_shard), "passage", "row_key")
-    spans = store_step(_gather_spans(repeats, "row_key", "first"), "repeated-spans")
+    texts = keyed_texts(docs)
+    with scratch_tables() as keep:
+        copies = _shared_passages(docs, window_words)
+        pieces = _pieces(texts, copies, window_words, max_passages_per_anchor)
+        repeats = look_up(copies, _search_shards(pieces, window_words, words_per_shard), "passage", "row_key")
+        spans = keep(store_step(_gather_spans(repeats, "row_key", "first"), "repeated-spans"))
     marked = texts.join(never_broadcast(spans), "row_key", "left").select("row_key.doc_id", "text", "spans")
     return marked.mapInArrow(_remove_spans, "doc_id bigint, n_words bigint, n_removed bigint, text string")

@@ -30,6 +30,7 @@ from profilekit.llm.tokenizing import encode_each, load_tokenizer, pre_token_spl
 from profilekit.operators.distribution import cluster_by, shuffle_partitions
 from profilekit.operators.numbering import bucket_starts
 from profilekit.sources.files import list_names, qualified_uri
+from profilekit.sources.outputs import scratch_tables
 
 TOKENS_PER_BATCH = 1 << 20
 FILE_SCHEMA = "part int, number int, name string, n_documents bigint, n_sequences bigint, n_tokens bigint"
@@ -124,6 +125,7 @@ def _id_lists(tokenizer: Tokenizer, strings: pa.Array) -> pa.Array:
     return pa.array((encoding.ids for encoding in encode_each(tokenizer, strings)), pa.list_(pa.int32()))
 
 
+@scratch_tables()
 def _frequent_encodings(docs: DataFrame, pre_tokens: KeysOf, tokenizer: Broadcast) -> pa.Table:
     """``key`` and ``ids`` of as many frequent pre-tokens as fit a broadcast. They save time and change no id."""
 
@@ -164,6 +166,7 @@ def _write_file(uri: str, runs: Iterable[tuple], length: int, id_type: pa.DataTy
     return {"n_documents": writer.n_documents, "n_sequences": writer.n_sequences, "n_tokens": writer.n_tokens}
 
 
+@scratch_tables()
 def write_token_files(
     docs: DataFrame,
     folder: str,

@@ -27,7 +27,7 @@ from profilekit.llm.frames import (
 )
 from profilekit.llm.text import GOLDEN, hash_strings, in_chunks, list_sizes, mix, offsets_of, split_words
 from profilekit.operators.distribution import spread
-from profilekit.sources.outputs import pin
+from profilekit.sources.outputs import pin, scratch_tables
 
 THRESHOLD = 0.7
 INTERCEPT = -1
@@ -164,6 +164,7 @@ class ToxicityModel:
         return map_texts(text, lambda texts: shared.value.predict(texts), "double")
 
 
+@scratch_tables()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 

@@ -57,7 +57,8 @@ def odd_corpus() -> tuple[Doc, ...]:
     docs = [Doc(3 * n - 9, prose(n, 30 + 4 * n, languages[n % 3]), languages[n % 3], f"s{n % 4}") for n in range(45)]
     docs += [Doc(200 + n, text, source="s0") for n, text in enumerate(ODD_TEXTS)]
     docs += [Doc(2**62, prose("long", 60_000), "north"), Doc(300, docs[20].text), Doc(301, f"{docs[44].text} Extra")]
-    docs += [docs[5], docs[5], Doc(docs[6].doc_id, prose("same id", 50)), Doc(None, prose("no id", 50)), Doc(None, None)]
+    docs += [docs[5], docs[5], Doc(docs[6].doc_id, prose("same id", 50))]
+    docs += [Doc(None, prose("no id", 50)), Doc(None, None)]
     return tuple(docs)
 
 

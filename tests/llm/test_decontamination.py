@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from profilekit.llm import frames
+from profilekit.llm import decontamination
 from profilekit.llm.decontamination import drop_contaminated, find_contamination
+from profilekit.operators import distribution
 from tests.llm.corpus import Doc, assert_same_rows, frame, kept_docs, odd_corpus, prose, shingles, words
 
 ITEM_SIZES = (5, 6, 9, 12, 14, 20, 21, 36, 37, 59, 300)
@@ -43,9 +44,11 @@ def benchmark(spark):
     return spark.createDataFrame(ITEMS + ITEMS[:2], "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("threshold, broadcast_rows", [(0.8, frames.MAX_BROADCAST_ROWS), (0.3, 0)])
-def test_exactly_the_contained_items_are_found(spark, benchmark, monkeypatch, threshold, broadcast_rows):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("threshold, is_large", [(0.8, False), (0.3, True)])
+def test_exactly_the_contained_items_are_found(spark, benchmark, monkeypatch, threshold, is_large):
+    if is_large:
+        monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(decontamination, "FILTER_BLOCK_BITS", 4)
     matches = [(doc.doc_id, contained_items(doc, threshold)) for doc in leaky_corpus()]
     expected = [(doc_id, bool(own), len(own), *(own[0] if own else (None, None))) for doc_id, own in matches]
     assert_same_rows(find_contamination(frame(spark, leaky_corpus()), benchmark, threshold=threshold), expected)

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from profilekit.llm.sketches import as_text, containment, merge, merge_by, resemblance, sketch, sketch_documents
 from tests.llm.corpus import Doc, frame, lower_words, odd_corpus, prose, shingles, words
