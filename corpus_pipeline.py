@@ -1,6 +1,6 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-    python corpus_pipeline.py DATA_DIR TOKEN_DIR
+    python corpus_pipeline.py DATA_DIR OUT_DIR
 
 ``DATA_DIR`` holds the tables ``documents``, ``labels`` and ``benchmark``. A stage takes the session, the rows
 that the stage before it kept, and that folder. All but the last return the rows they keep, with their columns
@@ -8,17 +8,21 @@ unchanged. How each treats nulls, repeats and other odd rows is told by the oper
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from profilekit.llm.decontamination import drop_contaminated
-from profilekit.llm.frames import read, store_step
+from profilekit.llm.frames import read, releasing_shuffles
 from profilekit.llm.mixing import sample_mixture
 from profilekit.llm.queries import store_and_digest
 from profilekit.llm.simhash import drop_near_duplicates
 from profilekit.llm.toxicity import drop_toxic, fit_toxicity
 from profilekit.session import build_session
-from profilekit.sources.outputs import scratch_tables
+from profilekit.sources.files import work_folder
+from profilekit.sources.outputs import scratch_tables, write_table
+from profilekit.sources.restart import fingerprint, run_stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,23 +59,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet, and read again by the next stage.
+def _write(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    with scratch_tables(), releasing_shuffles(docs.sparkSession):
+        write_table(stage(docs.sparkSession, docs, sf_dir), path)
 
-    The token files go to the new folder ``token_dir``, or else to the shared work folder. All else that the
-    stages store is removed at the end.
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written to ``out_dir/<stage>``, and read again by the next.
+
+    The token files go to ``out_dir/tokens``. A restart on the same input files skips the finished stages.
     """
-    *filters, (last_name, last_stage) = STAGES
+    out_dir = out_dir or work_folder(spark, "corpus-pipeline")
+    inputs = fingerprint(read(spark, sf_dir, name) for name in ("documents", "labels", "benchmark"))
     docs = read(spark, sf_dir)
-    with scratch_tables() as keep:
-        for name, stage in filters:
-            docs = store_step(stage(spark, docs, sf_dir), name)
-        return keep(store_step(last_stage(spark, docs, sf_dir, token_dir), last_name))
+    for name, stage in STAGES:
+        step = partial(stage, token_dir=f"{out_dir}/tokens") if stage is write_tokens else stage
+        run_stage(spark, f"{out_dir}/{name}", inputs, partial(_write, step, docs, sf_dir, f"{out_dir}/{name}"))
+        docs = spark.read.parquet(f"{out_dir}/{name}")
+    return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn a folder of raw documents into token files.")
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
-    parser.add_argument("token_dir", help="a new folder for the token files")
+    parser.add_argument("out_dir", help="the folder for every stage's result and for the token files")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.token_dir).show()
+    run(build_session(), arguments.data_dir, arguments.out_dir).show()

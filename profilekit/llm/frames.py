@@ -1,6 +1,7 @@
 """What the operators share on the Spark side: keys of documents, stored steps and bounded samples."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,19 +53,24 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     return F.arrow_udf(apply, result_type)(text_or_empty(text))
 
 
-def store_step(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame into the shared work folder, and have Spark release the shuffles that led to it.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block, Spark releases the shuffle files of every query as soon as it ends.
 
-    Nothing reads them again once the table is there, but they would hold their disk space until the next
-    full garbage collection.
+    They would otherwise hold their disk space until the next full garbage collection.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialise(frame, label)
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def store_step(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame into the shared work folder, after which nothing needs the shuffles that led to it."""
+    with releasing_shuffles(frame.sparkSession):
+        return materialise(frame, label)
 
 
 def sample_per_class(rows: DataFrame, label: str, max_rows: int) -> DataFrame:

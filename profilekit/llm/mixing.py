@@ -27,6 +27,7 @@ OTHER = "(other)"
 MAX_LEVELS = 200
 CELLS_PER_TASK = 100_000
 HEADROOM = 0.8
+MIN_GAIN = 0.01
 EXPONENT = 0.7
 GENERAL_TOPIC = "general"
 # Strings that mark a text's topic, for corpora that have no topic column. The first topic with a match wins.
@@ -103,15 +104,13 @@ def _marginal(cells: DataFrame, name: str, weight: Column, n_levels: int) -> dic
 
 
 @scratch_tables()
-def rake(
-    sized: DataFrame, targets: Shares, token_share: float, *, tolerance: float = 1e-3, max_sweeps: int = 100
-) -> Mixture:
+def rake(sized: DataFrame, targets: Shares, token_share: float, tolerance: float = 1e-3) -> Mixture:
     """Fit the factors with which a sample of ``token_share`` of all ``n_tokens`` meets the targets.
 
     ``sized`` has a column for every dimension of the targets, whose weights need not add up to 1. A level
     without tokens gives its share to the others. No document is sampled twice, so the sample is made smaller
-    if it would need over 80 % of some level's tokens. Targets that contradict each other are met as well as
-    ``max_sweeps`` allow, with a warning. Rows whose ``n_tokens`` is null or 0 do not affect the factors.
+    if it would need over 80 % of some level's tokens. Targets that contradict each other end the raking with
+    a warning, once a sweep gains less than 1 %. Rows without tokens do not affect the factors.
     """
     if not 0 < token_share <= 1 or any(weight < 0 for named in targets.values() for weight in named.values()):
         raise ValueError("token_share must be above 0 and at most 1, and no target may be negative")
@@ -132,17 +131,22 @@ def rake(
         shares[name] = {level: named[level] / sum(map(named.get, available)) for level in available}
         budget = min([budget, *(HEADROOM * available[level] / share for level, share in shares[name].items())])
 
-    for _ in range(max_sweeps):
-        error = 0.0
+    def sweep() -> float:
+        """Fit each dimension in turn; returns the worst relative miss that it had to correct."""
+        misses = [0.0]
         for name in targets:
             for level, tokens in sampled_tokens(name).items():
                 correction = budget * shares[name][level] / tokens
                 factors[name][level] *= correction
-                error = max(error, abs(correction - 1))
-        if error <= tolerance:
-            break
-    else:
-        logger.warning("after %d sweeps a marginal is still off by %.2g; do the targets conflict?", max_sweeps, error)
+                misses.append(abs(math.log(correction)))
+        return max(misses)
+
+    sweep()
+    before, error = math.inf, sweep()
+    while tolerance < error < (1 - MIN_GAIN) * before:
+        before, error = error, sweep()
+    if error > tolerance:
+        logger.warning("a marginal stays off by a share of %.2g; do the targets conflict?", error)
     return Mixture(factors, budget, error)
 
 
@@ -166,8 +170,8 @@ def plan_mixture(docs: DataFrame, targets: Shares | None = None, token_share: fl
     evened out with the exponent 0.7.
 
     A null source or language is the level ``(other)``. A null or empty text has no tokens and the probability
-    of its cell; a long one counts whole. Null and repeated ids keep their rows, and rows with the same id and
-    text share one draw. Other columns are ignored; no rows give no rows.
+    of its cell, which is 0 if a level has no target; a long one counts whole. Null and repeated ids keep their
+    rows, and rows with the same id and text share one draw. Other columns are ignored; no rows give no rows.
     """
     sized, mixture = _fit_documents(docs, targets, token_share)
     dimensions = {name: F.col(name) for name in document_dimensions()}

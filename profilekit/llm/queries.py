@@ -1,7 +1,7 @@
 """Jobs that apply one operator to the tables ``documents``, ``labels`` and ``benchmark`` of a data folder.
 
 Jobs that learn hold a fold of the documents out, chosen by a checksum of ``doc_id``, so that their results can
-be judged on rows that the model has not seen.
+be measured on rows that the model has not seen.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

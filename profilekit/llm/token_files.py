@@ -32,6 +32,7 @@ from profilekit.operators.numbering import bucket_starts
 from profilekit.sources.files import list_names, qualified_uri
 from profilekit.sources.outputs import scratch_tables
 
+MANIFEST = "manifest"
 TOKENS_PER_BATCH = 1 << 20
 FILE_SCHEMA = "part int, number int, name string, n_documents bigint, n_sequences bigint, n_tokens bigint"
 DOCUMENT_TYPE = pa.struct([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
@@ -176,7 +177,7 @@ def write_token_files(
     sequence_length: int = 2048,
     tokens_per_file: int = 1 << 28,
 ) -> DataFrame:
-    """Encode all documents, append ``end_id`` to each, and write them by ascending ``doc_id`` to a new folder.
+    """Encode all documents, append ``end_id`` to each, and write them by ascending ``doc_id`` to a folder.
 
     Returns the manifest: per file its ``name``, its ``start`` (the ids in all files before it), ``n_tokens``,
     ``n_sequences`` and ``n_documents``. Ids take 16 bits if the vocabulary allows, else 32.
@@ -188,8 +189,8 @@ def write_token_files(
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
     if sequence_length < 1 or not 0 <= end_id < 1 << 31:
         raise ValueError("sequence_length must be positive, and end_id from 0 to 2^31 - 1")
-    if list_names(spark, folder):
-        raise FileExistsError(f"{folder} is not empty")
+    if MANIFEST in list_names(spark, folder):
+        raise FileExistsError(f"{folder} holds finished token files already")
     id_type = pa.uint16() if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else pa.uint32()
     pre_tokens, shared = pre_token_splitter(tokenizer), spark.sparkContext.broadcast(tokenizer)
     known = spark.sparkContext.broadcast(_frequent_encodings(docs, pre_tokens, shared))
@@ -213,13 +214,13 @@ def write_token_files(
     files = store_step(in_order.mapInArrow(write, FILE_SCHEMA), "token-files")
     starts = bucket_starts(files.select("part", "number", F.col("n_tokens").alias("size")), [], ["part", "number"])
     manifest = files.join(starts, ["part", "number"]).select("name", "start", "n_tokens", "n_sequences", "n_documents")
-    manifest.write.parquet(posixpath.join(folder, "manifest"))
+    manifest.write.parquet(posixpath.join(folder, MANIFEST))
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The list of the token files in a folder."""
-    return spark.read.parquet(posixpath.join(folder, "manifest"))
+    return spark.read.parquet(posixpath.join(folder, MANIFEST))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
