@@ -70,16 +70,18 @@ def sim_month(hour: Column) -> Column:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """The files of a simulation: both sides of every hour from the start of ``first_year`` to the end of
-    January of ``last_year``, each at ``train/<month>/<prefix>.<side>.<hour>.nc``."""
+    """The files of a simulation, each at ``train/<month>/<prefix>.<side>.<hour>.nc``.
+
+    They cover both sides of every hour from the start of ``first_year`` to the end of January of ``last_year``.
+    """
 
     prefix: str = "sim"
     first_year: int = 3
     last_year: int = 9
 
     def __post_init__(self):
-        if "/" in self.prefix or not 0 <= self.first_year <= self.last_year < min(self.first_year + 100, 10_000):
-            raise ValueError("the prefix may hold no slash, and the years must rise, by less than a century")
+        if "/" in self.prefix or not 1 <= self.first_year <= self.last_year < min(self.first_year + 100, 10_000):
+            raise ValueError("the prefix may hold no slash, and the years must rise from 1 on, by less than a century")
 
     @property
     def n_months(self) -> int:

@@ -1,11 +1,10 @@
 """Assembling the current profiles of snapshot slabs into samples, and samples into monthly shards.
 
-By now repeats and corrections are gone, so every group is bounded by the grid: a sample has at most 39
-profiles and a model day at most 9,216 samples, however much of the input one month or file took up.
+By now repeats and corrections are gone, so every group is bounded by the grid: a model day has at most 9,216
+samples, however much of the input one month or file took up.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from profilekit.operators.chunks import deal
 from profilekit.operators.distribution import cluster_by
 from profilekit.operators.numbering import bucket_starts
 from profilekit.operators.records import SHARDS_PER_MONTH, first_monthly_shard, record_id
-from profilekit.operators.slabs import ALL_SLOTS_MASK, INPUT_SLOTS, SLOTS, Grid, covers, current_profiles
+from profilekit.operators.slabs import ALL_SLOTS_MASK, INPUT_SLOTS, Grid, complete_samples, covers, current_profiles
 from profilekit.sources.outputs import pin
 
 # Where things stand when the 39 profiles of a sample are strung together in slot order.
@@ -68,23 +67,9 @@ def with_times(rows: DataFrame) -> DataFrame:
     return hours.withColumn("sim_month", sim_month(F.col("sim_hour")))
 
 
-def _gather(profiles: DataFrame, grid: Grid, partitioning: Sequence[str] = ()) -> DataFrame:
-    gathered = (
-        profiles.groupBy(*partitioning, "hour_index", "col_id")
-        .agg(F.collect_list(F.struct("slot", "vals")).alias("profiles"))
-        .where(F.array_size("profiles") == len(SLOTS))
-        .withColumn("strung", F.flatten(F.sort_array("profiles").vals))
-    )
-    return with_times(gathered).withColumns(sample_columns(F.col("strung"), grid)).drop("profiles", "strung")
-
-
-def assemble(classified: DataFrame, grid: Grid, use_all_partitions: bool = False) -> DataFrame:
-    """One row per complete sample, with its time, ``col_id`` and raw ``x`` and ``targets``.
-
-    ``use_all_partitions`` is for costly work on the samples: Spark then does not merge small partitions.
-    """
-    profiles = current_profiles(classified)
-    return _gather(cluster_by(profiles, "hour_index", "col_id") if use_all_partitions else profiles, grid)
+def assemble(classified: DataFrame, grid: Grid) -> DataFrame:
+    """One row per complete sample, with its time, ``col_id`` and raw ``x`` and ``targets``."""
+    return with_times(complete_samples(classified)).withColumns(sample_columns(F.col("strung"), grid)).drop("strung")
 
 
 def state_tendencies(classified: DataFrame, grid: Grid) -> DataFrame:
@@ -115,9 +100,9 @@ def complete_days(coverage: DataFrame, grid: Grid) -> DataFrame:
 def grid_records(classified: DataFrame, days: DataFrame, scaling: Scaling, grid: Grid) -> DataFrame:
     """Standardise the complete samples of whole months, and deal each month's to its two shards in turn.
 
-    ``days`` come from slab coverage alone and tell where each day starts in its month. So one shuffle, into
-    runs of neighbouring days, serves assembly, numbering and the write after it. Every record also says
-    how many NaNs it held before and after cleaning.
+    ``days`` come from slab coverage alone and tell where each day starts in its month. So one shuffle of the
+    finished floats, into runs of neighbouring days, serves the numbering and the write after it. Every record
+    also says how many NaNs it held before and after cleaning.
     """
     year, month = (F.split_part("sim_month", F.lit("-"), F.lit(part)).cast("int") for part in (1, 2))
     runs = bucket_starts(days, ["sim_month"], ["day"]).select(
@@ -126,14 +111,13 @@ def grid_records(classified: DataFrame, days: DataFrame, scaling: Scaling, grid:
         first_monthly_shard(year, month).alias("first_shard"),
         F.floor(F.col("start") / SAMPLES_PER_RUN).alias("run"),
     )
-    profiles = cluster_by(with_day(current_profiles(classified)).join(runs, "day"), "first_shard", "run")
     in_day = Window.partitionBy(*runs.columns).orderBy("hour_index", "col_id")
     n_nan = count_equal("scaled", math.nan)
     cleaned = scaling.to_floats(F.when(n_nan > 0, F.transform("scaled", or_zero)).otherwise(F.col("scaled")))
+    scaled = assemble(classified, grid).withColumn("scaled", scaling.standardise(F.concat("x", "targets")))
+    records = with_day(scaled.select("hour_index", "col_id", cleaned.alias("record"), n_nan.alias("n_nan_before")))
     return (
-        _gather(profiles, grid, runs.columns)
-        .withColumn("scaled", scaling.standardise(F.concat("x", "targets")))
-        .withColumns({"record": cleaned, "n_nan_before": n_nan})
+        with_times(cluster_by(records.join(runs, "day"), "first_shard", "run"))
         .withColumn("place", F.col("start") + F.row_number().over(in_day) - 1)
         .withColumns(deal(F.col("place"), F.col("first_shard"), SHARDS_PER_MONTH))
         .select(

@@ -93,8 +93,8 @@ def _per_grid_column(slabs: DataFrame) -> DataFrame:
     return slabs.withColumn("col_id", explode_range(first_col, first_col + F.col("n_cols") - 1))
 
 
-def current_profiles(classified: DataFrame) -> DataFrame:
-    """Per hour, grid column and slot, the values by level from the newest well-formed slab that covers it.
+def _profiles(classified: DataFrame) -> DataFrame:
+    """The values by level that every well-formed slab has for each of its grid columns.
 
     A slab is transposed before it is exploded, so that its values are not copied once per grid column.
     """
@@ -105,12 +105,27 @@ def current_profiles(classified: DataFrame) -> DataFrame:
 
     offsets = F.sequence(F.lit(0), n_cols - 1)
     transposed = F.when(n_cols == 1, F.array(vals)).otherwise(F.transform(offsets, grid_column))
-    profiles = (
+    return (
         well_formed(classified)
         .select("*", F.posexplode(transposed).alias("offset", "profile"))
         .selectExpr("hour_index", "first_col + offset AS col_id", "slot", "written_at", "slab_id", "profile AS vals")
     )
-    return first_per_key(profiles, PROFILE_KEY, [F.desc("written_at"), F.desc("slab_id")])
+
+
+def current_profiles(classified: DataFrame) -> DataFrame:
+    """Per hour, grid column and slot, the values by level from the newest well-formed slab that covers it."""
+    return first_per_key(_profiles(classified), PROFILE_KEY, [F.desc("written_at"), F.desc("slab_id")])
+
+
+def complete_samples(classified: DataFrame) -> DataFrame:
+    """Per hour and grid column that has all slots, their current values ``strung`` together.
+
+    One aggregation keeps the newest version of each slot. So values are shuffled once, and a task sends at most
+    one row per sample, however often a slab was repeated or corrected.
+    """
+    newest = (f"max(if(slot = {slot}, struct(written_at, slab_id, vals), NULL)).vals" for slot in range(len(SLOTS)))
+    strung = F.expr(f"concat({', '.join(newest)})").alias("strung")
+    return _profiles(classified).groupBy("hour_index", "col_id").agg(strung).where("strung IS NOT NULL")
 
 
 def slab_verdicts(classified: DataFrame) -> DataFrame:

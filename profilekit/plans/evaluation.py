@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.operators import evaluation
+from profilekit.operators.distribution import cluster_by
 from profilekit.operators.records import VALID_SHARDS
 from profilekit.operators.samples import assemble
 from profilekit.operators.scoring import rank_models, record_errors
@@ -40,11 +41,12 @@ def backtest_on_snapshots(
     and so no rows.
     """
     has_weights = not read_sample_ids(spark, data_dir, "submission_template").isEmpty()
-    samples = assemble(read_slabs(spark, data_dir, grid).where(F.lit(has_weights)), grid, use_all_partitions=True)
+    samples = assemble(read_slabs(spark, data_dir, grid).where(F.lit(has_weights)), grid)
     record = weighted_scaling(spark, data_dir).to_record(F.concat("x", "targets"))
     month = F.substring_index("sim_month", "-", -1).cast("int").alias("month_no")
-    errors = record_errors(record, saved_predictor(spark, data_dir, model)).alias("errors")
-    return samples.select(month, "col_id", errors).groupBy("month_no", "col_id").agg(
+    records = cluster_by(samples.select(month, "hour_index", "col_id", record.alias("record")), "hour_index", "col_id")
+    errors = record_errors(F.col("record"), saved_predictor(spark, data_dir, model))
+    return records.withColumn("errors", errors).groupBy("month_no", "col_id").agg(
         F.count("errors.mse").alias("n_scored"),
         F.count_if(F.isnull("errors.mse")).alias("n_skipped"),
         *(F.avg(f"errors.{name}").alias(name) for name in ("mse", "baseline_mse")),

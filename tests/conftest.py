@@ -15,8 +15,11 @@ from tests import handmade
 from tests.brute_force import Tables
 from tests.compare import UNSCALABLE_STEPS, physical_plan
 
-# The tables are too small for the optimising compiler to pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tables are too small for the optimising compiler to pay off, and every local file costs a process.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 def pytest_addoption(parser):

@@ -46,12 +46,12 @@ def test_a_null_key_is_refused_and_not_dropped(spark):
         number_rows(spark.range(5).selectExpr("nullif(id, 3) AS key"), "key", "place")
 
 
-@pytest.mark.parametrize("rows_per_salt, listed_keys", [(50, distribution.MAX_SALTED_KEYS), (5, 22)])
+@pytest.mark.parametrize("rows_per_salt, listed_keys", [(50, distribution.MAX_SALTED_KEYS), (1, 120)])
 def test_hot_and_null_keys_are_salted_without_changing_the_result(spark, monkeypatch, rows_per_salt, listed_keys):
     monkeypatch.setattr(distribution, "ROWS_PER_SALT", rows_per_salt)
     monkeypatch.setattr(distribution, "MAX_SALTED_KEYS", listed_keys)
-    keys = ["hot", None, "missing"] + [f"k{n}" for n in range(20)]
-    chosen = np.random.default_rng(0).choice(len(keys), 6000, p=[0.45, 0.35, 0.1] + [0.005] * 20)
+    keys = ["hot", None, "missing"] + [f"k{n}" for n in range(200)]
+    chosen = np.random.default_rng(0).choice(len(keys), 6000, p=[0.45, 0.35, 0.1] + [0.0005] * 200)
     rows = spark.createDataFrame(pa.table({"name": [keys[index] for index in chosen], "id": range(len(chosen))}))
     values = {key: index for index, key in enumerate(keys) if key != "missing"}
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
