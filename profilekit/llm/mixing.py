@@ -28,7 +28,7 @@ MAX_LEVELS = 200
 CELLS_PER_TASK = 100_000
 HEADROOM = 0.8
 MIN_GAIN = 0.01
-EXPONENT = 0.7
+EXPONENT, MAX_BOOST = 0.7, 1.5
 GENERAL_TOPIC = "general"
 # Strings that mark a text's topic, for corpora that have no topic column. The first topic with a match wins.
 TOPIC_KEYWORDS = {
@@ -84,10 +84,21 @@ class Mixture:
         return uniform_draw(F.lit(seed), key) < self.probability(dimensions)
 
 
-def tempered_targets(sized: DataFrame, dimensions: Sequence[str], exponent: float) -> Shares:
+def _tempered_shares(tokens: Mapping[str, int], exponent: float, max_boost: float) -> dict[str, float]:
+    """The smallest levels are served first, and what their ceiling holds back goes to the larger ones."""
+    total, shares = sum(tokens.values()), {}
+    for level in sorted((level for level in tokens if tokens[level] > 0), key=tokens.get):
+        unserved = sum(amount**exponent for other, amount in tokens.items() if amount > 0 and other not in shares)
+        fair = (1 - sum(shares.values())) * tokens[level] ** exponent / unserved
+        shares[level] = min(fair, max_boost * tokens[level] / total)
+    return shares
+
+
+def tempered_targets(sized: DataFrame, dimensions: Sequence[str], exponent: float, max_boost: float) -> Shares:
     """Targets in proportion to each level's ``n_tokens`` to the power ``exponent``; below 1 evens them out.
 
-    Beyond the ``MAX_LEVELS`` largest levels of a dimension, the others share one target.
+    No level gets more than ``max_boost`` times its own share, or a tiny one would limit the size of the whole
+    sample. Beyond the ``MAX_LEVELS`` largest levels of a dimension, the others share one target.
     """
     total, targets = sized.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0], {}
     for name in dimensions:
@@ -95,7 +106,7 @@ def tempered_targets(sized: DataFrame, dimensions: Sequence[str], exponent: floa
         named = levels.where((F.col("level") != OTHER) & (F.col("tokens") > 0))
         tokens = dict(named.orderBy(F.desc("tokens"), "level").take(MAX_LEVELS))
         tokens[OTHER] = total - sum(tokens.values())
-        targets[name] = {level: amount**exponent for level, amount in tokens.items() if amount > 0}
+        targets[name] = _tempered_shares(tokens, exponent, max_boost)
     return targets
 
 
@@ -160,14 +171,15 @@ def _fit_documents(docs: DataFrame, targets: Shares | None, token_share: float)
     named = (column.alias(name) for name, column in dimensions.items())
     sized = docs.select(row_key(docs).alias("row_key"), *named, count_words("text").alias("n_tokens"))
     sized = store_step(sized, "document-sizes")
-    return sized, rake(sized, targets or tempered_targets(sized, list(dimensions), EXPONENT), token_share)
+    targets = targets or tempered_targets(sized, list(dimensions), EXPONENT, MAX_BOOST)
+    return sized, rake(sized, targets, token_share)
 
 
 def plan_mixture(docs: DataFrame, targets: Shares | None = None, token_share: float = 0.5, seed: int = 42) -> DataFrame:
     """Every row's ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``, ``probability`` and ``selected``.
 
     Tokens are words, and the topic comes from keywords. Without ``targets``, the corpus's own marginals are
-    evened out with the exponent 0.7.
+    evened out with the exponent 0.7, and none grows by more than half.
 
     A null source or language is the level ``(other)``. A null or empty text has no tokens and the probability
     of its cell, which is 0 if a level has no target; a long one counts whole. Null and repeated ids keep their
