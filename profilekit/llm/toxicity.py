@@ -3,8 +3,8 @@
 The features of a text are the hashed word n-grams and skip-grams that occur in it. They count once however
 often they occur, and are not divided by the text's length, so one insult in a long text still shows. Every
 feature has its own learning rate, and an L1 penalty leaves all but a few weights at exactly 0. While fitting,
-a feature's value is its log-count ratio (Wang and Manning, 2012), which keeps common words from drowning rare
-ones, and features of a single text are left out. The values are multiplied into the weights afterwards.
+a feature's value grows with its log-count ratio (Wang and Manning, 2012), which keeps common words from drowning
+rare ones, and features of a single text are left out. The values are multiplied into the weights afterwards.
 """
 
 import math
@@ -31,7 +31,7 @@ from profilekit.sources.outputs import pin, scratch_tables
 
 THRESHOLD = 0.7
 INTERCEPT = -1
-EVIDENCE_SMOOTHING = 8
+EVIDENCE_SMOOTHING = 12
 
 
 @dataclass(frozen=True)
@@ -48,10 +48,10 @@ class ToxicitySettings:
     hash_bits: int = 24
     sample_rows: int = 3_000
     sample_bytes: int = 12 << 20
-    passes: int = 10
-    rate: float = 1.0
-    rate_smoothing: float = 1.0
-    l1: float = 0.03
+    passes: int = 5
+    rate: float = 0.3
+    rate_smoothing: float = 2.0
+    l1: float = 0.008
     l2: float = 0.0
     seed: int = 42
 
@@ -113,13 +113,13 @@ def ftrl_proximal(
 
 
 def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
-    """How much more often each feature is in toxic texts than in others, as a smoothed log ratio; 0 if it is not."""
+    """The squared log of how much more often each feature is in toxic texts than in others; 0 if it is not."""
     counts = np.zeros((2, n_features))
     for features, label in zip(examples, labels):
         counts[label, features] += 1
     shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
     clean, toxic = counts / shares[:, None] + EVIDENCE_SMOOTHING
-    return np.maximum(np.log(toxic / clean), 0)
+    return np.maximum(np.log(toxic / clean), 0) ** 2
 
 
 def _fit_sample(batches: Iterator[pa.RecordBatch], settings: ToxicitySettings) -> Iterator[pa.RecordBatch]:

@@ -69,7 +69,7 @@ def test_the_weights_approach_the_optimum_of_the_penalised_loss():
     rng = np.random.default_rng(0)
     x = np.column_stack([np.ones(400), rng.random((400, 6)) < 0.4])
     labels = np.argsort(np.argsort(2 * x[:, 1] - x[:, 2] + rng.logistic(size=400))) // 200
-    settings = ToxicitySettings(passes=60, rate=0.2, l1=0.4)
+    settings = ToxicitySettings(passes=60, rate=0.2, rate_smoothing=1, l1=0.4)
     weights = ftrl_proximal([np.flatnonzero(row) for row in x], labels, np.ones(7), settings)
     gradient = x.T @ (1 / (1 + np.exp(-x @ weights)) - labels)
     assert gradient[:3] == pytest.approx([0, -8, 8], abs=1.5)
