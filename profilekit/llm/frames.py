@@ -1,9 +1,11 @@
 """What the operators share on the Spark side: keys of documents, stored steps and bounded samples."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,19 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     return F.arrow_udf(apply, result_type)(text_or_empty(text))
 
 
+class _WithItsCode:
+    def __init__(self, value: object):
+        self._content = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model together with its class, since executors need not have this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """In this block, Spark releases the shuffle files of every query as soon as it ends.

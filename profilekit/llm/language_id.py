@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.llm.chain import forward_backward
-from profilekit.llm.frames import MAX_CLASSES, sample_per_class, store_step, text_or_empty, within_bytes
+from profilekit.llm.frames import (
+    MAX_CLASSES,
+    broadcast_model,
+    sample_per_class,
+    store_step,
+    text_or_empty,
+    within_bytes,
+)
 from profilekit.llm.text import (
     GOLDEN,
     LOW_BYTES,
@@ -188,7 +195,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, and a long one is labelled whole. Null and
     repeated ids and repeated rows keep their rows. Other columns are ignored; no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, LABELLED_BYTES // len(shared.value.languages)):

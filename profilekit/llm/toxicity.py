@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from profilekit.llm.frames import (
     SMALL_CHUNK_BYTES,
+    broadcast_model,
     map_texts,
     sample_per_class,
     store_step,
@@ -160,7 +161,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """A column of scores from 0 to 1. A null or empty text has that of the intercept alone."""
-        shared = spark.sparkContext.broadcast(self)
+        shared = broadcast_model(spark, self)
         return map_texts(text, lambda texts: shared.value.predict(texts), "double")
 
 
