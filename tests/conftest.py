@@ -5,6 +5,7 @@ other sets: ``empty``, or folders under ``TEST_DATA_DIR``, as in ``--tables hand
 """
 
 import os
+from contextlib import chdir
 from functools import cache
 
 import pytest
@@ -41,8 +42,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": QUICK_START,
     }
-    # As on a cluster, a task that fails is tried again.
-    session = build_session("local[*,2]", settings)
+    # As on a cluster, a task that fails is tried again, and tasks cannot import the package from their folder.
+    with chdir(tmp_path_factory.mktemp("executor")):
+        session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
