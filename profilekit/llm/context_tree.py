@@ -97,7 +97,7 @@ def _weigh_trunk(table: pa.Table) -> pa.Table:
 
 
 def _costs(counts: DataFrame, depth: int) -> DataFrame:
-    """Subtrees are weighed in parallel. The trunk above them has at most 65,536 rows, and is broadcast back."""
+    """Subtrees are weighed in parallel. The trunk above them has a row per pair of bytes, so it is small."""
     subtree = F.shiftright("key", 8 * (depth - TRUNK_DEPTH)) % (1 << 8 * TRUNK_DEPTH)
     bucketed = counts.withColumn("bucket", F.pmod(F.xxhash64(subtree), F.lit(counts.count() // GRAMS_PER_TASK + 1)))
     schema = "key bigint, occurrences bigint, learned bigint, deep array<double>, shares array<double>"
@@ -106,9 +106,9 @@ def _costs(counts: DataFrame, depth: int) -> DataFrame:
 
     shares = F.array(*(F.sum(F.col("shares")[decision]) for decision in range(8)))
     short = deep.groupBy("short").agg(F.sum("learned").alias("learned"), shares.alias("shares"))
-    trunk = short.groupBy().applyInArrow(_weigh_trunk, "short bigint, own array<double>, passed array<double>")
+    trunk = counts.sparkSession.createDataFrame(_weigh_trunk(short.toArrow()))
     bits = -sum(F.log2(F.col("own")[n] + F.col("passed")[n] * F.col("deep")[n]) for n in range(8))
-    return deep.join(F.broadcast(store_step(trunk, "trunk")), "short").select("key", "occurrences", bits.alias("bits"))
+    return deep.join(F.broadcast(trunk), "short").select("key", "occurrences", bits.alias("bits"))
 
 
 def gram_code_lengths(docs: DataFrame, learn_from: Column, grams_of: KeysOf, depth: int) -> DataFrame:
