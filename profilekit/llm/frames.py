@@ -15,6 +15,7 @@ from profilekit.sources.outputs import materialise, pin
 from profilekit.sources.tables import table_path
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 MAX_CLASSES = 500
 # Work that needs no vocabulary is fastest on chunks whose arrays stay in the processor's cache.
 SMALL_CHUNK_BYTES = 256 << 10
@@ -31,9 +32,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """What tells documents apart in a join, even where ``doc_id`` is null or stands on several texts."""
-    doc_id = docs["doc_id"].cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(text_or_empty(docs["text"])).alias("text_hash"))
+    """What tells documents apart in a join, even where ``doc_id`` is null or stands on several texts.
+
+    It has the nullable fields of a stored key. A join would otherwise cast it, and lose its partitioning.
+    """
+    return F.struct(docs["doc_id"], F.xxhash64(text_or_empty(docs["text"]))).cast(KEY_TYPE)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilekit.llm.fm_index import SEPARATOR, FMIndex
-from profilekit.llm.frames import SMALL_CHUNK_BYTES, keyed_texts, spread_texts, store_step
+from profilekit.llm.frames import KEY_TYPE, SMALL_CHUNK_BYTES, keyed_texts, spread_texts, store_step
 from profilekit.llm.text import (
     hash_strings,
     hash_windows,
@@ -45,7 +45,6 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 MAX_PASSAGES_PER_ANCHOR = 1_000
 WORDS_PER_SHARD = 200_000
-KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
 SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -119,7 +118,7 @@ def _repeated_intervals(shard: pa.Table, window: int) -> pa.Table:
 
 def _shared_passages(docs: DataFrame, window: int) -> DataFrame:
     """Every copy of the passages whose anchor stands in more than one place."""
-    schema = f"{KEY}, first int, n_words int, anchor bigint, digest bigint"
+    schema = f"row_key {KEY_TYPE}, first int, n_words int, anchor bigint, digest bigint"
     outlines = store_step(spread_texts(docs).mapInArrow(partial(_outline_passages, window=window), schema), "passages")
     shared = store_step(outlines.groupBy("anchor").count().where(F.col("count") > 1).select("anchor"), "anchors")
     copies = outlines.join(never_broadcast(shared), "anchor", "left_semi")

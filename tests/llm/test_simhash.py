@@ -9,7 +9,7 @@ import xxhash
 from profilekit.llm.components import connected_components
 from profilekit.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from profilekit.operators import distribution
-from tests.compare import rows_of
+from tests.compare import physical_plan, rows_of
 from tests.llm.corpus import Doc, assert_same_rows, frame, kept_docs, lower_words, odd_corpus, prose, shingles
 
 
@@ -73,5 +73,10 @@ def test_a_long_chain_and_a_hub_are_followed_to_their_smallest_node(spark, monke
     assert_same_rows(found, [(node, min(group)) for node, group in groups.items() if len(group) > 1])
 
 
+def test_the_join_that_picks_the_kept_rows_is_the_last_shuffle_of_the_texts(spark):
+    after_the_join, _, _ = physical_plan(drop_near_duplicates(frame(spark, odd_corpus()[:3]))).partition("Join")
+    assert "Aggregate" in after_the_join and "Exchange" not in after_the_join
+
+
 def test_no_rows_give_no_rows(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
