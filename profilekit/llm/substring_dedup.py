@@ -169,6 +169,17 @@ def _gather_spans(rows: DataFrame, key: str, offset: str) -> DataFrame:
     return each.groupBy(key).agg(F.collect_set(moved).alias("spans"))
 
 
+def _marked_runs(marked: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For texts of these sizes, end to end, the longest runs of marked words in each."""
+    offsets, continues = offsets_of(sizes), np.zeros(len(marked) + 1, bool)
+    continues[1:-1] = marked[1:] & marked[:-1]
+    continues[offsets] = False
+    starts, stops = np.flatnonzero(marked & ~continues[:-1]), np.flatnonzero(marked & ~continues[1:]) + 1
+    rows = np.searchsorted(offsets, starts, side="right") - 1
+    ends = [(places - offsets[rows]).astype(np.int32) for places in (starts, stops)]
+    return lists_from(pa.StructArray.from_arrays(ends, ["start", "stop"]), np.bincount(rows, minlength=len(sizes)))
+
+
 def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, 4 * SMALL_CHUNK_BYTES):
         lists, spans = split_words(chunk["text"]), chunk["spans"].flatten()
@@ -178,7 +189,8 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         kept = np.cumsum(opened - closed)[:-1] == 0
         n_kept = run_sums(kept, sizes, np.int64)
         text = pc.binary_join(lists_from(words.filter(kept), n_kept), " ")
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": sizes, "n_removed": sizes - n_kept, "text": text})
+        counts = {"doc_id": chunk["doc_id"], "n_words": sizes, "n_removed": sizes - n_kept}
+        yield pa.record_batch(counts | {"text": text, "removed": _marked_runs(~kept, sizes)})
 
 
 def remove_repeated_windows(
@@ -190,9 +202,9 @@ def remove_repeated_windows(
 ) -> DataFrame:
     """Remove each word that is covered by a window whose words also start at any other place of the corpus.
 
-    Returns for every row ``doc_id``, ``n_words``, ``n_removed``, and as ``text`` the kept words joined by single
-    spaces. No copy is spared, and repeats within a document count. The last two settings shape the shards and
-    never change the result.
+    Returns for every row ``doc_id``, ``n_words``, ``n_removed``, as ``text`` the kept words joined by single
+    spaces, and the ``removed`` intervals in order, each from ``start`` up to ``stop`` in words from 0. No copy is
+    spared, and repeats within a document count. The last two settings shape the shards and never change the result.
 
     A null text has no words, one shorter than a window loses none, and a long one is searched whole. Null and
     repeated ids keep their rows; repeated rows are copies of each other. Other columns are ignored; no rows
@@ -207,4 +219,5 @@ def remove_repeated_windows(
         repeats = look_up(copies, _search_shards(pieces, window_words, words_per_shard), "passage", "row_key")
         spans = keep(store_step(_gather_spans(repeats, "row_key", "first"), "repeated-spans"))
     marked = texts.join(never_broadcast(spans), "row_key", "left").select("row_key.doc_id", "text", "spans")
-    return marked.mapInArrow(_remove_spans, "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    schema = f"doc_id bigint, n_words bigint, n_removed bigint, text string, removed {SPANS}"
+    return marked.mapInArrow(_remove_spans, schema)

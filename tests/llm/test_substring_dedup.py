@@ -1,6 +1,7 @@
 """The FM-index against plain search, and the removal of repeats against a count of all windows."""
 
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from profilekit.llm.fm_index import FMIndex
 from profilekit.llm.substring_dedup import remove_repeated_windows
-from tests.llm.corpus import Doc, assert_same_rows, frame, odd_corpus, prose, words
+from tests.llm.corpus import Doc, frame, odd_corpus, prose, words
 
 symbol_texts = st.lists(st.integers(0, 5), max_size=150).map(lambda symbols: bytes([*symbols, 0]))
 
@@ -20,7 +21,9 @@ def without_repeats(corpus, width):
     counts = Counter(window for own in windows for window in own)
     for doc, own, own_windows in zip(corpus, split, windows, strict=True):
         covered = {at + n for at, window in enumerate(own_windows) if counts[window] > 1 for n in range(width)}
-        yield doc.doc_id, len(own), len(covered), " ".join(word for at, word in enumerate(own) if at not in covered)
+        kept = " ".join(word for at, word in enumerate(own) if at not in covered)
+        edges = sorted(covered ^ {at + 1 for at in covered})
+        yield doc.doc_id, len(own), len(covered), kept, tuple(batched(edges, 2))
 
 
 def planted_corpus():
@@ -49,7 +52,8 @@ def test_matching_statistics_are_those_of_plain_search(indexed, streamed, occurr
 @pytest.mark.parametrize("width, passages_per_anchor", [(35, 1000), (35, 2), (4, 1000)])
 def test_exactly_the_repeated_windows_go(spark, width, passages_per_anchor):
     corpus, shards = planted_corpus(), {"words_per_shard": 2000, "max_passages_per_anchor": passages_per_anchor}
-    assert_same_rows(remove_repeated_windows(frame(spark, corpus), width, **shards), without_repeats(corpus, width))
+    cleaned = remove_repeated_windows(frame(spark, corpus), width, **shards).collect()
+    assert Counter((*row[:-1], tuple(row.removed)) for row in cleaned) == Counter(without_repeats(corpus, width))
 
 
 def test_no_rows_give_no_rows(no_docs):
