@@ -53,7 +53,7 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
 
 def look_up(rows: DataFrame, values: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """Left join of narrow ``rows`` with ``values`` that have one row per ``key``.
+    """Left join of narrow ``rows`` with ``values`` that have one row, or a few, per ``key``.
 
     Adaptive execution measures skew by the bytes that go into a join, and would miss a key whose few
     bytes fan out into many wide rows. So all hot keys, null included, are salted by the ``salt_by``
