@@ -8,9 +8,12 @@ So items are partitioned by size, and each partition has its own length of botto
 of minima that a document must have. Both follow from the partition's upper size: the signature is longer than
 the number of shingles that a contained item can lack, so the search misses nothing. Documents too short for a
 partition are ruled out. Candidates are then verified on the shingles themselves.
+
+Benchmarks often repeat an instruction in every item. Such stock phrases rank after all other shingles, or every
+document that quotes one would be paired with all those items. The search misses nothing under any ranking.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.llm.frames import keyed_texts, row_key, store_step, text_or_empty
@@ -21,6 +24,9 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # One common phrase among an item's minima must not make a candidate of every document that has it.
 MINIMA_TO_AGREE = 3
+# A shingle that more items than this have is a stock phrase.
+STOCK_PHRASE_ITEMS = 8
+ITEMS_PER_BLOCK = 1_000
 ROUNDING = 1e-9
 FILTER_BLOCK_BITS = 20
 
@@ -48,15 +54,22 @@ def _shingles(words: Column, width: int) -> Column:
     return F.transform(_shingle_starts(words, width), lambda at: F.concat_ws(" ", *_shingle_words(words, at, width)))
 
 
-def _signatures(items: DataFrame, width: int, threshold: float) -> DataFrame:
-    """A row for every minimum ``hash`` of every item, with what the item's size partition asks of a document."""
+def _ranked_hashes(items: DataFrame, width: int) -> DataFrame:
+    """The distinct ``hashes`` of every item in ascending order, but stock phrases last, the rarer ones first."""
     words = F.col("words")
     hashes = F.transform(_shingle_starts(words, width), lambda at: F.xxhash64(*_shingle_words(words, at, width)))
-    hashed = items.select("item", F.sort_array(F.array_distinct(hashes)).alias("hashes"))
+    each = items.select("item", F.explode(F.array_distinct(hashes)).alias("hash"))
+    stock = each.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS)
+    marked = look_up(each, stock, "hash", salt_by="item").fillna(0, "count")
+    return marked.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"].alias("hashes"))
+
+
+def item_signatures(items: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Every minimum ``hash`` of the ``words`` of every ``item``, with what its size partition asks of a document."""
     largest = F.pow(2, F.ceil(F.log2(F.size("hashes")) - ROUNDING))
     may_lack = F.floor((1 - threshold) * largest + ROUNDING).cast("int")
     signature = F.slice("hashes", 1, may_lack + MINIMA_TO_AGREE)
-    return hashed.select(
+    return _ranked_hashes(items, width).select(
         "item",
         F.explode(signature).alias("hash"),
         (F.size(signature) - may_lack).alias("min_agreeing"),
@@ -76,23 +89,29 @@ def _likely_minima(hashed: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
+    """The pairs of ``row_key`` and ``item`` in which the document has enough of the item's minima."""
     words = F.col("words")
     placed = _with_words(texts).withColumn("start", F.explode_outer(_shingle_starts(words, width)))
     shingle_hash = F.xxhash64(*_shingle_words(words, F.col("start"), width))
     hashed = placed.select("row_key", F.size(words).alias("n_words"), shingle_hash.alias("hash"))
-    hits = _likely_minima(hashed, signatures).distinct().join(broadcast_if_small(signatures), "hash")
+    likely = store_step(_likely_minima(hashed, signatures).select(*hashed.columns).distinct(), "likely-minima")
+    hits = look_up(likely, signatures, "hash", salt_by="row_key")
     agreeing = hits.where(F.col("n_words") >= F.col("min_words")).groupBy("row_key", "item", "min_agreeing").count()
     return agreeing.where(F.col("count") >= F.col("min_agreeing")).select("row_key", "item")
 
 
 def _containments(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
-    """The exact containment of every candidate. Only texts that have candidates are cut into shingles again."""
+    """The exact containment of every candidate. Only texts that have candidates are cut into shingles again.
+
+    A text meets its candidates in blocks, so one that quotes a whole benchmark does not gather it in one row.
+    """
     shingles = _shingles(F.col("words"), width)
     wanted = items.select("item", "item_id", F.array_distinct(shingles).alias("shingles"))
-    pairs = look_up(candidates, wanted, "item", salt_by="row_key")
-    by_document = pairs.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+    block = F.ceil(F.row_number().over(Window.partitionBy("row_key").orderBy("item")) / ITEMS_PER_BLOCK)
+    pairs = look_up(candidates.withColumn("block", block), wanted, "item", salt_by="row_key")
+    blocks = pairs.groupBy("row_key", "block").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
     suspects = texts.join(broadcast_if_small(candidates.select("row_key")), "row_key", "left_semi")
-    checked = _with_words(suspects.dropDuplicates(["row_key"]).join(never_broadcast(by_document), "row_key"))
+    checked = _with_words(suspects.dropDuplicates(["row_key"]).join(never_broadcast(blocks), "row_key"))
     lacking = checked.select("row_key", "items", F.array_except(F.flatten("items.shingles"), shingles).alias("lacking"))
     share = F.size(F.array_except("shingles", "lacking")) / F.size("shingles")
     return lacking.select("*", F.inline("items")).select("row_key", "item_id", share.alias("containment"))
@@ -106,7 +125,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float
     distinct = worded.where(F.size("words") > 0).groupBy("words").agg(F.min("item_id").alias("item_id"))
     with scratch_tables() as keep:
         items = store_step(distinct.withColumn("item", F.unhex(F.md5(F.concat_ws(" ", "words")))), "benchmark-items")
-        signatures = store_step(_signatures(items, width, threshold), "item-signatures")
+        signatures = store_step(item_signatures(items, width, threshold), "item-signatures")
         candidates = store_step(_candidates(texts, signatures, width), "leak-candidates")
         measured = keep(store_step(_containments(texts, items, candidates, width), "leak-containments"))
     return measured.where(F.col("containment") >= threshold)

@@ -1,11 +1,12 @@
 """The containment search against a comparison of every document with every item."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from profilekit.llm import decontamination
-from profilekit.llm.decontamination import drop_contaminated, find_contamination
+from profilekit.llm.decontamination import drop_contaminated, find_contamination, item_signatures
 from profilekit.operators import distribution
 from tests.llm.corpus import Doc, assert_same_rows, frame, kept_docs, odd_corpus, prose, shingles, words
 
@@ -49,6 +50,7 @@ def test_exactly_the_contained_items_are_found(spark, benchmark, monkeypatch, th
     if is_large:
         monkeypatch.setattr(distribution, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(decontamination, "FILTER_BLOCK_BITS", 4)
+        monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 2)
     matches = [(doc.doc_id, contained_items(doc, threshold)) for doc in leaky_corpus()]
     expected = [(doc_id, bool(own), len(own), *(own[0] if own else (None, None))) for doc_id, own in matches]
     assert_same_rows(find_contamination(frame(spark, leaky_corpus()), benchmark, threshold=threshold), expected)
@@ -59,6 +61,25 @@ def test_the_filter_keeps_all_clean_rows_as_they_are(spark, benchmark):
     assert sorted(kept, key=repr) == sorted((doc for doc in leaky_corpus() if not contained_items(doc, 0.8)), key=repr)
 
 
+def test_an_instruction_that_all_items_share_stays_out_of_their_signatures(spark):
+    instruction = prose("instruction", 15)
+    items = [(n, words(f"{instruction} {prose(n, 30, 'east')}")) for n in range(40)]
+    signatures = item_signatures(spark.createDataFrame(items, "item int, words array<string>"), 5, 0.8).collect()
+    assert {row.item for row in signatures} == set(range(40))
+    assert max(Counter(row.hash for row in signatures).values()) <= decontamination.STOCK_PHRASE_ITEMS
+
+
+def test_items_that_are_mostly_a_shared_instruction_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 7)
+    instruction = prose("instruction", 23)
+    benchmark = spark.createDataFrame([(n, f"{instruction} {n}") for n in range(30)], "item_id bigint, text string")
+    quoting = [Doc(n, f"{prose(n, 9)} {instruction}") for n in range(6)]
+    docs = frame(spark, [*quoting, Doc(6, f"{instruction} 17"), Doc(7, " ".join(words(instruction)[:19]))])
+    expected = [(doc.doc_id, True, 30, 0, 0.95) for doc in quoting] + [(6, True, 30, 17, 1), (7, False, 0, None, None)]
+    assert_same_rows(find_contamination(docs, benchmark), expected)
+
+
 def test_empty_tables_hold_no_leaks(docs, no_docs, benchmark):
     assert find_contamination(no_docs, benchmark).isEmpty()
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(odd_corpus())
