@@ -21,6 +21,7 @@ from profilekit.llm.frames import row_key, store_step, text_or_empty, uniform_dr
 from profilekit.sources.outputs import collect_at_most, scratch_tables
 
 Shares = Mapping[str, Mapping[str, float]]
+Dimensions = Mapping[str, Column]
 
 # The level of nulls, and of all values that the targets do not name.
 OTHER = "(other)"
@@ -71,7 +72,7 @@ class Mixture:
     expected_tokens: float = 0.0
     error: float = 0.0
 
-    def probability(self, dimensions: Mapping[str, Column]) -> Column:
+    def probability(self, dimensions: Dimensions) -> Column:
         """The chance of a document with these values to be sampled; 0 if one of them has no target."""
         product = F.lit(1.0)
         for name, factors in self.factors.items():
@@ -79,7 +80,7 @@ class Mixture:
             product *= F.coalesce(own, F.lit(factors.get(OTHER, 0.0)))
         return F.least(product, F.lit(1.0))
 
-    def selects(self, dimensions: Mapping[str, Column], key: Column, seed: int = 42) -> Column:
+    def selects(self, dimensions: Dimensions, key: Column, seed: int = 42) -> Column:
         """Whether a document is sampled. This depends on its ``key`` and the seed, not on the partitioning."""
         return uniform_draw(F.lit(seed), key) < self.probability(dimensions)
 
@@ -162,43 +163,65 @@ def rake(sized: DataFrame, targets: Shares, token_share: float, tolerance: float
 
 
 def document_dimensions() -> dict[str, Column]:
-    """The dimensions by which a table of documents is mixed."""
+    """The dimensions by which a table of documents is mixed, unless others are given."""
     return {"source": F.col("source"), "lang": F.col("lang"), "topic": keyword_topic("text")}
 
 
-def _fit_documents(docs: DataFrame, targets: Shares | None, token_share: float) -> tuple[DataFrame, Mixture]:
-    dimensions = document_dimensions()
+def _fit_documents(
+    docs: DataFrame, targets: Shares | None, token_share: float, dimensions: Dimensions, n_tokens: Column | None
+) -> tuple[DataFrame, Mixture]:
+    if unknown := set(targets or ()) - set(dimensions):
+        raise ValueError(f"there are targets for {sorted(unknown)}, but the dimensions are {list(dimensions)}")
     named = (column.alias(name) for name, column in dimensions.items())
-    sized = docs.select(row_key(docs).alias("row_key"), *named, count_words("text").alias("n_tokens"))
-    sized = store_step(sized, "document-sizes")
+    size = count_words("text") if n_tokens is None else F.greatest(n_tokens.cast("bigint"), F.lit(0))
+    sized = store_step(docs.select(row_key(docs).alias("row_key"), *named, size.alias("n_tokens")), "document-sizes")
     targets = targets or tempered_targets(sized, list(dimensions), EXPONENT, MAX_BOOST)
     return sized, rake(sized, targets, token_share)
 
 
-def plan_mixture(docs: DataFrame, targets: Shares | None = None, token_share: float = 0.5, seed: int = 42) -> DataFrame:
-    """Every row's ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``, ``probability`` and ``selected``.
+def plan_mixture(
+    docs: DataFrame,
+    targets: Shares | None = None,
+    token_share: float = 0.5,
+    seed: int = 42,
+    *,
+    dimensions: Dimensions | None = None,
+    n_tokens: Column | None = None,
+) -> DataFrame:
+    """Every row's ``doc_id``, its value in each dimension, ``n_tokens``, ``probability`` and ``selected``.
 
-    Tokens are words, and the topic comes from keywords. Without ``targets``, the corpus's own marginals are
-    evened out with the exponent 0.7, and none grows by more than half.
+    By default the dimensions are ``source``, ``lang`` and a ``topic`` from keywords, and tokens are words. A
+    corpus with its own topics or token counts gives them as ``dimensions`` and ``n_tokens``. Without ``targets``,
+    the corpus's own marginals are evened out with the exponent 0.7, and none grows by more than half.
 
-    A null source or language is the level ``(other)``. A null or empty text has no tokens and the probability
-    of its cell, which is 0 if a level has no target; a long one counts whole. Null and repeated ids keep their
-    rows, and rows with the same id and text share one draw. Other columns are ignored; no rows give no rows.
+    A null in a dimension is the level ``(other)``, and a null or negative count is 0. A null or empty text has no
+    tokens and the probability of its cell, which is 0 if a level has no target; a long one counts whole. Null and
+    repeated ids keep their rows, and rows with the same id and text share one draw. Other columns are ignored; no
+    rows give no rows.
     """
-    sized, mixture = _fit_documents(docs, targets, token_share)
-    dimensions = {name: F.col(name) for name in document_dimensions()}
+    dimensions = dimensions or document_dimensions()
+    sized, mixture = _fit_documents(docs, targets, token_share, dimensions, n_tokens)
+    stored = {name: F.col(name) for name in dimensions}
     return sized.select(
         "row_key.doc_id",
-        *dimensions,
+        *stored,
         "n_tokens",
-        mixture.probability(dimensions).alias("probability"),
-        mixture.selects(dimensions, F.col("row_key"), seed).alias("selected"),
+        mixture.probability(stored).alias("probability"),
+        mixture.selects(stored, F.col("row_key"), seed).alias("selected"),
     )
 
 
 def sample_mixture(
-    docs: DataFrame, targets: Shares | None = None, token_share: float = 0.5, seed: int = 42
+    docs: DataFrame,
+    targets: Shares | None = None,
+    token_share: float = 0.5,
+    seed: int = 42,
+    *,
+    dimensions: Dimensions | None = None,
+    n_tokens: Column | None = None,
 ) -> DataFrame:
     """The rows that ``plan_mixture`` selects, with all their columns. The texts are not shuffled."""
-    _, mixture = _fit_documents(docs, targets, token_share)
-    return docs.where(mixture.selects(document_dimensions(), row_key(docs), seed))
+    dimensions = dimensions or document_dimensions()
+    with scratch_tables():
+        _, mixture = _fit_documents(docs, targets, token_share, dimensions, n_tokens)
+    return docs.where(mixture.selects(dimensions, row_key(docs), seed))
