@@ -53,10 +53,13 @@ def mixture_plan(spark: SparkSession, data_dir: str, *, token_share: float = 0.5
 
 
 def store_and_digest(docs: DataFrame, folder: str | None = None, tokenizer_file: str = TRAINING_TOKENIZER) -> DataFrame:
-    """Write token files, and read from them every document's ``start``, ``n_tokens`` and the CRC-32 of its ids."""
+    """Write token files, and read from them every document's ``start``, ``n_tokens`` and the CRC-32 of its ids.
+
+    They supersede those of an earlier run in the same folder.
+    """
     spark = docs.sparkSession
     folder = folder or work_folder(spark, "tokens")
-    write_token_files(docs, folder, tokenizer_file, end_id=END_ID)
+    write_token_files(docs, folder, tokenizer_file, end_id=END_ID, supersede=True)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -6,7 +6,8 @@ files. Only the last sequence of a file is padded, with id 0 and a false mask. A
 have the same number of rows, so any sequence is found by arithmetic and read without a copy.
 
 The Parquet table ``manifest`` beside the files lists them in order. Every attempt of a task writes under new
-names, and the manifest names only the files of attempts that succeeded, so a lost executor does no harm.
+names, and the manifest names only the files of attempts that succeeded, so a lost executor does no harm. Nor does
+a stopped job, as each version of the manifest appears whole or not at all.
 """
 
 import posixpath
@@ -29,10 +30,11 @@ from profilekit.llm.text import in_chunks, list_sizes, lists_from, offsets_of, r
 from profilekit.llm.tokenizing import encode_each, load_tokenizer, pre_token_splitter
 from profilekit.operators.distribution import cluster_by, shuffle_partitions
 from profilekit.operators.numbering import bucket_starts
-from profilekit.sources.files import list_names, qualified_uri
+from profilekit.sources.files import qualified_uri
 from profilekit.sources.outputs import scratch_tables
+from profilekit.sources.versioned import VersionedTable
 
-MANIFEST = "manifest"
+MANIFEST_SCHEMA = "name string, start bigint, n_tokens bigint, n_sequences bigint, n_documents bigint"
 TOKENS_PER_BATCH = 1 << 20
 FILE_SCHEMA = "part int, number int, name string, n_documents bigint, n_sequences bigint, n_tokens bigint"
 DOCUMENT_TYPE = pa.struct([("doc_id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.int64())])
@@ -167,6 +169,10 @@ def _write_file(uri: str, runs: Iterable[tuple], length: int, id_type: pa.DataTy
     return {"n_documents": writer.n_documents, "n_sequences": writer.n_sequences, "n_tokens": writer.n_tokens}
 
 
+def _manifest_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, posixpath.join(folder, "manifest"), MANIFEST_SCHEMA)
+
+
 @scratch_tables()
 def write_token_files(
     docs: DataFrame,
@@ -176,11 +182,13 @@ def write_token_files(
     end_id: int,
     sequence_length: int = 2048,
     tokens_per_file: int = 1 << 28,
+    supersede: bool = False,
 ) -> DataFrame:
     """Encode all documents, append ``end_id`` to each, and write them by ascending ``doc_id`` to a folder.
 
     Returns the manifest: per file its ``name``, its ``start`` (the ids in all files before it), ``n_tokens``,
-    ``n_sequences`` and ``n_documents``. Ids take 16 bits if the vocabulary allows, else 32.
+    ``n_sequences`` and ``n_documents``. Ids take 16 bits if the vocabulary allows, else 32. A folder that has a
+    manifest is refused, unless the new one is to ``supersede`` it; the earlier files then stay, but are not listed.
 
     A null or empty text is the end id alone, and a long one is written whole. Null ids come first. Rows with
     the same ``doc_id`` are all written, ordered by a hash of their text. Other columns are ignored. A table
@@ -189,7 +197,8 @@ def write_token_files(
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_file)
     if sequence_length < 1 or not 0 <= end_id < 1 << 31:
         raise ValueError("sequence_length must be positive, and end_id from 0 to 2^31 - 1")
-    if MANIFEST in list_names(spark, folder):
+    manifest = _manifest_table(spark, folder)
+    if manifest.version and not supersede:
         raise FileExistsError(f"{folder} holds finished token files already")
     id_type = pa.uint16() if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else pa.uint32()
     pre_tokens, shared = pre_token_splitter(tokenizer), spark.sparkContext.broadcast(tokenizer)
@@ -213,14 +222,16 @@ def write_token_files(
     in_order = texts.repartitionByRange(shuffle_partitions(docs), *order).sortWithinPartitions(*order)
     files = store_step(in_order.mapInArrow(write, FILE_SCHEMA), "token-files")
     starts = bucket_starts(files.select("part", "number", F.col("n_tokens").alias("size")), [], ["part", "number"])
-    manifest = files.join(starts, ["part", "number"]).select("name", "start", "n_tokens", "n_sequences", "n_documents")
-    manifest.write.parquet(posixpath.join(folder, MANIFEST))
-    return read_manifest(spark, folder)
+    manifest.replace(files.join(starts, ["part", "number"]))
+    return manifest.read()
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The list of the token files in a folder."""
-    return spark.read.parquet(posixpath.join(folder, MANIFEST))
+    manifest = _manifest_table(spark, folder)
+    if not manifest.version:
+        raise FileNotFoundError(f"{folder} holds no finished token files")
+    return manifest.read()
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
