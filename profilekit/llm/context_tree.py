@@ -6,6 +6,9 @@ coded the training texts. Both depend on counts alone, not on the order of the t
 the whole corpus and is computed from a table of *grams*: a byte with its full context.
 
 A gram is an integer whose lowest byte is the oldest of the context, and whose highest is the byte to predict.
+
+The tree is weighed from the leaves up, in tiers of three depths. A subtree within a tier has at most 256 ** 3
+grams, which bounds the work of a task however deep the tree and however large the corpus.
 """
 
 import math
@@ -20,15 +23,20 @@ from pyspark.sql import functions as F
 from profilekit.llm.frames import spread_texts, store_step
 from profilekit.llm.tallies import KeysOf, partial_sums, per_document, training_counts
 from profilekit.llm.text import LOW_BYTES, eight_bytes, enclosed, lists_from
-from profilekit.operators.distribution import cluster_by
+from profilekit.operators.distribution import cluster_by, never_broadcast
 from profilekit.sources.outputs import scratch_tables
 
 # UTF-8 never uses this byte. It fills the context before a text, and is predicted once at its end.
 BORDER = b"\xff"
-DEPTH, MAX_DEPTH = 4, 6
-# Contexts that end in the same two bytes form a subtree, which has at most 256 ** (depth - 1) grams.
+DEPTH, MAX_DEPTH = 5, 6
+# Contexts shorter than this form the trunk, which has at most 256 ** 2 grams and is weighed in one piece.
 TRUNK_DEPTH = 2
+DEPTHS_PER_TIER = 3
 GRAMS_PER_TASK = 100_000
+COUNTS, BY_DECISION = ("occurrences", "learned"), ("own", "passed", "shares")
+TIER_SCHEMA = (
+    "key bigint, occurrences bigint, learned bigint, own array<double>, passed array<double>, shares array<double>"
+)
 LOG_2 = math.log(2)
 
 
@@ -84,31 +92,38 @@ def _by_decision(columns: tuple[np.ndarray, ...]) -> pa.Array:
     return lists_from(np.stack(columns, axis=1).ravel(), np.full(len(columns[0]), 8))
 
 
-def _weigh_subtrees(table: pa.Table, depth: int) -> pa.Table:
-    own, _, shares = zip(*_weigh(table["key"].to_numpy(), table["learned"].to_numpy(), depth, TRUNK_DEPTH, None))
-    kept = table.drop_columns("bucket")
-    return kept.append_column("deep", _by_decision(own)).append_column("shares", _by_decision(shares))
+def _weigh_table(grams: pa.Table, depth: int, last_depth: int) -> pa.Table:
+    """``_weigh`` for whole subtrees. Above the leaves, the grams bring the ``shares`` of their longer contexts."""
+    below = None
+    if "shares" in grams.column_names:
+        below = grams["shares"].combine_chunks().flatten().to_numpy().reshape(-1, 8)
+    weighed = zip(*_weigh(grams["key"].to_numpy(), grams["learned"].to_numpy(), depth, last_depth, below))
+    kept = {name: grams[name] for name in ("key", *COUNTS)}
+    return pa.table(kept | dict(zip(BY_DECISION, map(_by_decision, weighed))))
 
 
-def _weigh_trunk(table: pa.Table) -> pa.Table:
-    below = table["shares"].combine_chunks().flatten().to_numpy().reshape(-1, 8)
-    own, passed, _ = zip(*_weigh(table["short"].to_numpy(), table["learned"].to_numpy(), TRUNK_DEPTH - 1, 0, below))
-    return pa.table({"short": table["short"], "own": _by_decision(own), "passed": _by_decision(passed)})
+def _weigh_tier(grams: DataFrame, depth: int, last_depth: int) -> DataFrame:
+    """Weigh the subtrees in parallel: those of the contexts that end in the same ``last_depth`` bytes."""
+    subtree = F.shiftright("key", 8 * (depth - last_depth)) % (1 << 8 * last_depth)
+    bucketed = grams.withColumn("bucket", F.pmod(F.xxhash64(subtree), F.lit(grams.count() // GRAMS_PER_TASK + 1)))
+    buckets = cluster_by(bucketed, "bucket").groupBy("bucket")
+    return store_step(buckets.applyInArrow(lambda table: _weigh_table(table, depth, last_depth), TIER_SCHEMA), "tier")
 
 
-def _costs(counts: DataFrame, depth: int) -> DataFrame:
-    """Subtrees are weighed in parallel. The trunk above them has a row per pair of bytes, so it is small."""
-    subtree = F.shiftright("key", 8 * (depth - TRUNK_DEPTH)) % (1 << 8 * TRUNK_DEPTH)
-    bucketed = counts.withColumn("bucket", F.pmod(F.xxhash64(subtree), F.lit(counts.count() // GRAMS_PER_TASK + 1)))
-    schema = "key bigint, occurrences bigint, learned bigint, deep array<double>, shares array<double>"
-    deep = cluster_by(bucketed, "bucket").groupBy("bucket").applyInArrow(lambda t: _weigh_subtrees(t, depth), schema)
-    deep = store_step(deep, "subtrees").withColumn("short", F.shiftright("key", 8 * (depth - TRUNK_DEPTH + 1)))
+def _mixtures(grams: DataFrame, depth: int) -> DataFrame:
+    """For every gram, ``own`` and ``passed`` of all its contexts together, from ``depth`` up to the root."""
+    if depth < TRUNK_DEPTH:
+        return grams.sparkSession.createDataFrame(_weigh_table(grams.toArrow(), depth, 0))
+    last_depth = max(depth - DEPTHS_PER_TIER + 1, TRUNK_DEPTH)
+    tier = _weigh_tier(grams, depth, last_depth).withColumn("short", F.shiftright("key", 8 * (depth - last_depth + 1)))
+    shares = F.array(*(F.sum(F.col("shares")[n]) for n in range(8))).alias("shares")
+    shorter = tier.groupBy(F.col("short").alias("key")).agg(*(F.sum(name).alias(name) for name in COUNTS), shares)
 
-    shares = F.array(*(F.sum(F.col("shares")[decision]) for decision in range(8)))
-    short = deep.groupBy("short").agg(F.sum("learned").alias("learned"), shares.alias("shares"))
-    trunk = counts.sparkSession.createDataFrame(_weigh_trunk(short.toArrow()))
-    bits = -sum(F.log2(F.col("own")[n] + F.col("passed")[n] * F.col("deep")[n]) for n in range(8))
-    return deep.join(F.broadcast(trunk), "short").select("key", "occurrences", bits.alias("bits"))
+    above = _mixtures(shorter, last_depth - 1).selectExpr("key AS short", "own AS given", "passed AS open")
+    joined = tier.join(F.broadcast(above) if last_depth == TRUNK_DEPTH else never_broadcast(above), "short")
+    own = F.array(*(F.col("given")[n] + F.col("open")[n] * F.col("own")[n] for n in range(8)))
+    passed = F.array(*(F.col("open")[n] * F.col("passed")[n] for n in range(8)))
+    return joined.select("key", "occurrences", own.alias("own"), passed.alias("passed"))
 
 
 def gram_code_lengths(docs: DataFrame, learn_from: Column, grams_of: KeysOf, depth: int) -> DataFrame:
@@ -117,7 +132,9 @@ def gram_code_lengths(docs: DataFrame, learn_from: Column, grams_of: KeysOf, dep
         raise ValueError(f"depth must be from {TRUNK_DEPTH} to {MAX_DEPTH}")
     with scratch_tables() as keep:
         counts = store_step(training_counts(docs, learn_from, grams_of, "bigint"), "gram-counts")
-        return keep(store_step(_costs(counts, depth), "gram-code-lengths"))
+        bits = -sum(F.log2(F.col("own")[n]) for n in range(8))
+        costs = _mixtures(counts, depth).select("key", "occurrences", bits.alias("bits"))
+        return keep(store_step(costs, "gram-code-lengths"))
 
 
 def code_lengths(docs: DataFrame, learn_from: Column, depth: int = DEPTH) -> DataFrame:

@@ -68,7 +68,7 @@ def test_scores_are_those_of_the_definitions_when_most_keys_are_too_rare_to_broa
     monkeypatch.setattr(context_tree, "GRAMS_PER_TASK", 500)
     training = [lower_words(doc.text) for doc in odd_corpus() if doc.doc_id is not None and doc.doc_id % 5]
     counts = Counter(token for tokens in training for token in [*tokens, None])
-    total, tree = counts.total(), PlainTree([" ".join(tokens) for tokens in training], 4)
+    total, tree = counts.total(), PlainTree([" ".join(tokens) for tokens in training], context_tree.DEPTH)
 
     def expected(doc):
         text, tokens = " ".join(lower_words(doc.text)), [*lower_words(doc.text), None]
@@ -79,12 +79,13 @@ def test_scores_are_those_of_the_definitions_when_most_keys_are_too_rare_to_broa
     assert_close(score_documents(docs, F.col("doc_id") % 5 != 0), list(map(expected, odd_corpus())))
 
 
-def test_unseen_prose_codes_shorter_than_the_same_letters_reversed(spark):
+@pytest.mark.parametrize("depth", [2, 4, 6])
+def test_unseen_prose_codes_shorter_than_the_same_letters_reversed(spark, depth):
     training = list(odd_corpus()[:44])
     unseen = [Doc(1000, odd_corpus()[44].text), Doc(1001, odd_corpus()[44].text[::-1]), Doc(1002, None)]
-    lengths = code_lengths(frame(spark, training + unseen), F.col("doc_id") < 1000, depth=2).where("doc_id >= 1000")
+    lengths = code_lengths(frame(spark, training + unseen), F.col("doc_id") < 1000, depth).where("doc_id >= 1000")
     plain, backwards, empty = sorted(rows_of(lengths))
-    tree = PlainTree([doc.text for doc in training], 2)
+    tree = PlainTree([doc.text for doc in training], depth)
     assert [plain[1], backwards[1], empty[1]] == pytest.approx([tree.bits(doc.text or "") for doc in unseen])
     assert plain[2] < 2 and backwards[2] > 2 * plain[2]
 
