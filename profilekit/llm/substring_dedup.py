@@ -27,16 +27,19 @@ from pyspark.sql import functions as F
 from profilekit.llm.fm_index import SEPARATOR, FMIndex
 from profilekit.llm.frames import KEY_TYPE, SMALL_CHUNK_BYTES, keyed_texts, spread_texts, store_step
 from profilekit.llm.text import (
+    bytes_of,
     hash_strings,
     hash_windows,
     in_chunks,
     joined_words,
     list_sizes,
     lists_from,
+    locate_words,
     offsets_of,
     ragged,
     run_sums,
     split_words,
+    strings_from,
 )
 from profilekit.operators.distribution import cluster_by, look_up, never_broadcast
 from profilekit.sources.outputs import scratch_tables
@@ -180,15 +183,28 @@ def _marked_runs(marked: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return lists_from(pa.StructArray.from_arrays(ends, ["start", "stop"]), np.bincount(rows, minlength=len(sizes)))
 
 
-def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(texts: pa.Array, sizes: np.ndarray, first_bytes: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """The texts as they are, but for the words that are not kept and the blanks after each of those."""
+    data, offsets = bytes_of(texts)
+    first_words = offsets_of(sizes)[:-1]
+    # The blanks before a text's first word are one more stretch, which always stays.
+    starts = np.insert(np.repeat(offsets[:-1], sizes) + first_bytes, first_words, offsets[:-1])
+    stays, lengths = np.insert(kept, first_words, True), np.diff(starts, append=len(data))
+    return strings_from(data[np.repeat(stays, lengths)], offsets_of(run_sums(lengths * stays, sizes + 1)))
+
+
+def _remove_spans(batches: Iterator[pa.RecordBatch], keep_layout: bool) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches, 4 * SMALL_CHUNK_BYTES):
-        lists, spans = split_words(chunk["text"]), chunk["spans"].flatten()
+        (lists, first_bytes), spans = locate_words(chunk["text"]), chunk["spans"].flatten()
         words, sizes = lists.flatten(), list_sizes(lists)
         begins = offsets_of(sizes)[pc.list_parent_indices(chunk["spans"]).to_numpy()]
         opened, closed = (np.bincount(begins + end.to_numpy(), minlength=len(words) + 1) for end in spans.flatten())
         kept = np.cumsum(opened - closed)[:-1] == 0
         n_kept = run_sums(kept, sizes, np.int64)
-        text = pc.binary_join(lists_from(words.filter(kept), n_kept), " ")
+        if keep_layout:
+            text = _cut_out(chunk["text"], sizes, first_bytes, kept)
+        else:
+            text = pc.binary_join(lists_from(words.filter(kept), n_kept), " ")
         counts = {"doc_id": chunk["doc_id"], "n_words": sizes, "n_removed": sizes - n_kept}
         yield pa.record_batch(counts | {"text": text, "removed": _marked_runs(~kept, sizes)})
 
@@ -197,6 +213,7 @@ def remove_repeated_windows(
     docs: DataFrame,
     window_words: int = WINDOW_WORDS,
     *,
+    keep_layout: bool = False,
     words_per_shard: int = WORDS_PER_SHARD,
     max_passages_per_anchor: int = MAX_PASSAGES_PER_ANCHOR,
 ) -> DataFrame:
@@ -204,7 +221,9 @@ def remove_repeated_windows(
 
     Returns for every row ``doc_id``, ``n_words``, ``n_removed``, as ``text`` the kept words joined by single
     spaces, and the ``removed`` intervals in order, each from ``start`` up to ``stop`` in words from 0. No copy is
-    spared, and repeats within a document count. The last two settings shape the shards and never change the result.
+    spared, and repeats within a document count. With ``keep_layout``, every kept word keeps the blanks after it,
+    so line breaks and indents stay, and a text without repeats is unchanged. The last two settings shape the
+    shards and never change the result.
 
     A null text has no words, one shorter than a window loses none, and a long one is searched whole. Null and
     repeated ids keep their rows; repeated rows are copies of each other. Other columns are ignored; no rows
@@ -220,4 +239,4 @@ def remove_repeated_windows(
         spans = keep(store_step(_gather_spans(repeats, "row_key", "first"), "repeated-spans"))
     marked = texts.join(never_broadcast(spans), "row_key", "left").select("row_key.doc_id", "text", "spans")
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, text string, removed {SPANS}"
-    return marked.mapInArrow(_remove_spans, schema)
+    return marked.mapInArrow(partial(_remove_spans, keep_layout=keep_layout), schema)

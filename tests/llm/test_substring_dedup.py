@@ -1,5 +1,6 @@
 """The FM-index against plain search, and the removal of repeats against a count of all windows."""
 
+import re
 from collections import Counter
 from itertools import batched
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from profilekit.llm.fm_index import FMIndex
 from profilekit.llm.substring_dedup import remove_repeated_windows
-from tests.llm.corpus import Doc, frame, odd_corpus, prose, words
+from tests.llm.corpus import Doc, assert_same_rows, frame, odd_corpus, prose, words
 
 symbol_texts = st.lists(st.integers(0, 5), max_size=150).map(lambda symbols: bytes([*symbols, 0]))
 
@@ -56,5 +57,17 @@ def test_exactly_the_repeated_windows_go(spark, width, passages_per_anchor):
     assert Counter((*row[:-1], tuple(row.removed)) for row in cleaned) == Counter(without_repeats(corpus, width))
 
 
+def test_the_layout_of_what_stays_can_be_kept(spark):
+    def laid_out(text, removed):
+        leading, *stretches = re.split(r"(?<![^ \t-\r])(?=[^ \t-\r])", text or "")
+        gone = {at for start, stop in removed for at in range(start, stop)}
+        return leading + "".join(stretch for at, stretch in enumerate(stretches) if at not in gone)
+
+    corpus = [*planted_corpus(), Doc(5000, f"  Title\n\n{prose(90, 90)}\nif so:\n\tend\n")]
+    expected = [(doc.doc_id, laid_out(doc.text, row[-1])) for doc, row in zip(corpus, without_repeats(corpus, 35))]
+    assert_same_rows(remove_repeated_windows(frame(spark, corpus), keep_layout=True).select("doc_id", "text"), expected)
+    assert expected[-1] == (5000, "  Title\n\nif so:\n\tend\n")
+
+
 def test_no_rows_give_no_rows(no_docs):
     assert remove_repeated_windows(no_docs).isEmpty()
