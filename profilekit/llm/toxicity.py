@@ -1,8 +1,11 @@
 """Toxicity scores from a logistic regression that is fitted by FTRL-proximal (McMahan et al., 2013).
 
-The features of a text are the hashed word n-grams and skip-grams that occur in it. They count once however
-often they occur, and are not divided by the text's length, so one insult in a long text still shows. Every
-feature has its own learning rate, and an L1 penalty leaves all but a few weights at exactly 0. While fitting,
+The features of a text are the hashed word n-grams and skip-grams that occur in it. A word also counts as its
+stems, so what is learned from some forms of an insult carries over to the others. Features count once however
+often they occur, and are not divided by the text's length, so one insult in a long text still shows. A long text
+scores as its worst passage, or faint evidence from all over a clean book would add up to a false alarm.
+
+Every feature has its own learning rate, and an L1 penalty leaves all but a few weights at exactly 0. While fitting,
 a feature's value grows with its log-count ratio (Wang and Manning, 2012), which keeps common words from drowning
 rare ones, and features of a single text are left out. The values are multiplied into the weights afterwards.
 """
@@ -26,7 +29,7 @@ from profilekit.llm.frames import (
     text_or_empty,
     within_bytes,
 )
-from profilekit.llm.text import GOLDEN, hash_strings, in_chunks, list_sizes, mix, offsets_of, split_words
+from profilekit.llm.text import GOLDEN, hash_strings, in_chunks, list_sizes, mix, offsets_of, ragged, split_words
 from profilekit.operators.distribution import spread
 from profilekit.sources.outputs import pin, scratch_tables
 
@@ -40,12 +43,17 @@ class ToxicitySettings:
     """How texts become features, and how the weights are fitted.
 
     A pattern lists the distances of a feature's further words from its first: ``()`` is a single word, ``(1,)``
-    a bigram, ``(2,)`` a bigram that skips a word. The model is fitted on a sample of whole texts, with at most
-    ``sample_rows`` rows and about ``sample_bytes`` bytes of each class. The L1 penalty of a pass is ``l1`` times
-    the root of the sample's size, which is how the gradient of a useless feature grows.
+    a bigram, ``(2,)`` a bigram that skips a word. A word's stems are its first ``stem_letters``, which needs no
+    knowledge of its language. A passage has twice ``passage_step`` words, and one begins at every step.
+
+    The model is fitted on a sample of whole texts, with at most ``sample_rows`` rows and about ``sample_bytes``
+    bytes of each class. The L1 penalty of a pass is ``l1`` times the root of the sample's size, which is how the
+    gradient of a useless feature grows.
     """
 
     patterns: tuple[tuple[int, ...], ...] = ((), (1,), (2,), (3,))
+    stem_letters: tuple[int, ...] = (3, 5, 7)
+    passage_step: int = 250
     hash_bits: int = 24
     sample_rows: int = 3_000
     sample_bytes: int = 12 << 20
@@ -57,21 +65,31 @@ class ToxicitySettings:
     seed: int = 42
 
 
-def hashed_features(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
-    """For every n-gram and skip-gram of lower-cased runs of letters and digits: its text's row, and its feature."""
-    words = split_words(pc.utf8_lower(texts), str.isalnum)
-    hashes, rows = hash_strings(words.flatten()), np.repeat(np.arange(len(texts)), list_sizes(words))
-    owners, features = [], []
+def _placed_features(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many words each text has, at which of all words each feature begins, and the features."""
+    lists = split_words(pc.utf8_lower(texts), str.isalnum)
+    words, sizes = lists.flatten(), list_sizes(lists)
+    hashes, rows = hash_strings(words), np.repeat(np.arange(len(texts)), sizes)
+    starts, features = [], []
     for pattern in settings.patterns:
         reach = max(pattern, default=0)
         size = max(len(hashes) - reach, 0)
         combined = hashes[:size]
         for distance in pattern:
             combined = mix((combined + distance) * GOLDEN + hashes[distance : distance + size])
-        in_one_text = rows[:size] == rows[reach:]
-        owners.append(rows[:size][in_one_text])
-        features.append((combined[in_one_text] >> 64 - settings.hash_bits).view(np.int64))
-    return np.concatenate(owners), np.concatenate(features)
+        starts.append(np.flatnonzero(rows[:size] == rows[reach:]))
+        features.append(combined[starts[-1]])
+    for n_letters in settings.stem_letters:
+        stems = hash_strings(pc.utf8_slice_codeunits(words, 0, n_letters))
+        starts.append(np.flatnonzero(stems != hashes))
+        features.append(stems[starts[-1]])
+    return sizes, np.concatenate(starts), (np.concatenate(features) >> 64 - settings.hash_bits).view(np.int64)
+
+
+def hashed_features(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    """For every n-gram, skip-gram and stem of lower-cased runs of letters and digits: its row, and its feature."""
+    sizes, starts, features = _placed_features(texts, settings)
+    return np.repeat(np.arange(len(texts)), sizes)[starts], features
 
 
 def _once_per_text(rows: np.ndarray, features: np.ndarray, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,14 +168,20 @@ class ToxicityModel:
     weights: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """The score of every text."""
-        rows, features = hashed_features(texts, self.settings)
+        """The score of every text: the highest among its passages, which cover all its words."""
+        sizes, starts, features = _placed_features(texts, self.settings)
         # A small table of the weighted features' last bits rules out nearly all others at little cost.
         likely = np.flatnonzero(np.isin(features & 0xFFFF, self.features & 0xFFFF, kind="table"))
         weighted = likely[np.isin(features[likely], self.features, kind="sort")]
-        rows, features = _once_per_text(rows[weighted], features[weighted], self.settings.hash_bits)
-        margins = np.bincount(rows, self.weights[np.searchsorted(self.features, features)], len(texts))
-        return pa.array(_sigmoid(self.intercept + margins))
+        rows, places = (of_words[starts[weighted]] for of_words in ragged(sizes))
+
+        step = self.settings.passage_step
+        n_passages = np.maximum((sizes - 1) // step, 1)
+        firsts = offsets_of(n_passages)
+        around = firsts[rows] + np.clip([places // step - 1, places // step], 0, n_passages[rows] - 1)
+        passages, features = _once_per_text(around.ravel(), np.tile(features[weighted], 2), self.settings.hash_bits)
+        margins = np.bincount(passages, self.weights[np.searchsorted(self.features, features)], firsts[-1])
+        return pa.array(_sigmoid(self.intercept + np.maximum.reduceat(margins, firsts[:-1])))
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """A column of scores from 0 to 1. A null or empty text has that of the intercept alone."""
@@ -189,8 +213,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` (1 from the threshold on) of every row.
 
-    Texts are scored whole, and null counts as empty. Null and repeated ids and repeated rows keep their rows.
-    Other columns are ignored; no rows give no rows.
+    A long text is read whole and scores as its worst passage; null counts as empty. Null and repeated ids and
+    repeated rows keep their rows. Other columns are ignored; no rows give no rows.
     """
     scored = spread(docs, "doc_id").select("doc_id", model.score(docs.sparkSession, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

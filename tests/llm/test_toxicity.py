@@ -1,12 +1,14 @@
 """Toxicity scores, by accuracy on rows that the model has not seen."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from profilekit.llm.toxicity import (
+    ToxicityModel,
     ToxicitySettings,
     drop_toxic,
     fit_toxicity,
@@ -44,17 +46,39 @@ def test_unseen_documents_are_told_apart_by_few_weights(spark, model):
     assert len(model.features) < 200
 
 
-def test_a_score_is_the_logistic_of_the_weights_of_a_texts_distinct_features(docs, model):
-    weights = dict(zip(model.features.tolist(), model.weights, strict=True))
+def test_a_score_is_the_logistic_of_the_weights_of_the_worst_passages_distinct_features(docs, model):
+    weights, step = dict(zip(model.features.tolist(), model.weights, strict=True)), model.settings.passage_step
+
+    def margin(passage):
+        features = set(hashed_features(pa.array([" ".join(passage)]), model.settings)[1].tolist())
+        return model.intercept + sum(weights.get(feature, 0) for feature in features)
 
     def score(text):
-        features = set(hashed_features(pa.array([text or ""]), model.settings)[1].tolist())
-        return 1 / (1 + np.exp(-model.intercept - sum(weights.get(feature, 0) for feature in features)))
+        words = re.findall(r"[^\W_]+", text or "")
+        worst = max(margin(words[at : at + 2 * step]) for at in range(0, max(len(words) - step, 1), step))
+        return 1 / (1 + np.exp(-worst))
 
     found = sorted(row[1] for row in rows_of(score_toxicity(docs, model)))
     assert found == pytest.approx(sorted(score(doc.text) for doc in odd_corpus()))
 
 
+def test_an_insult_is_known_in_forms_that_were_never_labelled(model):
+    inflected = f"{prose(1, 60)} Nitwitted {prose(2, 20)} lummoxes!"
+    assert model.predict(pa.array([inflected]))[0].as_py() >= 0.7
+
+
+def test_evidence_adds_up_within_a_passage_wherever_it_lies_but_not_across_a_text():
+    settings = ToxicitySettings(patterns=((),), stem_letters=(), passage_step=5)
+    features = np.sort(hashed_features(pa.array(["dolt dunce"]), settings)[1])
+    model = ToxicityModel(settings, -3.0, features, np.array([2.0, 2.0]))
+
+    def verdicts(gap):
+        texts = [f"{'so ' * lead}dolt {'so ' * gap}dunce{' so' * tail}" for lead in range(22) for tail in range(9)]
+        return set(model.predict(pa.array(texts)).to_numpy() >= 0.7)
+
+    assert (verdicts(0), verdicts(4), verdicts(9)) == ({True}, {True}, {False})
+
+
 def test_the_filter_keeps_all_clean_rows_as_they_are(spark, model):
     kept = kept_docs(drop_toxic(frame(spark, [*odd_corpus(), Doc(None, insulting(3, 40))]), model))
     assert sorted(kept, key=repr) == sorted(odd_corpus(), key=repr)
