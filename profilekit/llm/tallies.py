@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.llm.frames import keyed_texts
+from profilekit.llm.frames import SMALL_CHUNK_BYTES, broadcast_model, keyed_texts
+from profilekit.llm.key_table import KeyTable
 from profilekit.llm.text import bytes_of, in_chunks, list_sizes, run_sums
 from profilekit.operators.distribution import never_broadcast
 
@@ -24,6 +25,13 @@ MAX_BROADCAST_BYTES = 16 << 20
 BANDS_PER_OCTAVE = 4
 
 
+def _counted(keys: pa.Array) -> pa.Array:
+    """Every distinct key with its count. Integers are sorted, which is several times faster than hashing them."""
+    if keys.type != pa.int64():
+        return pc.value_counts(keys)
+    return pa.StructArray.from_arrays(np.unique(keys.to_numpy(), return_counts=True), ["values", "counts"])
+
+
 def _merged(counts: Sequence[pa.Array]) -> pa.RecordBatch:
     together = pa.concat_arrays(counts)
     keys = together.field("values").dictionary_encode()
@@ -37,7 +45,7 @@ def partial_counts(texts: DataFrame, keys_of: KeysOf, key_type: str) -> DataFram
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for chunk in in_chunks(batches):
-            held.append(pc.value_counts(keys_of(chunk["text"]).flatten()))
+            held.append(_counted(keys_of(chunk["text"]).flatten()))
             if sum(counts.nbytes for counts in held) > MAX_HELD_BYTES:
                 yield _merged(held)
                 held = []
@@ -68,15 +76,15 @@ def split_by_frequency(table: DataFrame, values: Sequence[str]) -> tuple[DataFra
         if room < 0:
             last_rare = number
             break
-    return tuple(table.where(side).select("key", *values) for side in (band > last_rare, band <= last_rare))
+    return table.where(band > last_rare), table.where(band <= last_rare)
 
 
-def _join_frequent(chunk: pa.RecordBatch, keys_of: KeysOf, frequent: pa.Table) -> Iterator[pa.RecordBatch]:
+def _join_frequent(chunk: pa.RecordBatch, keys_of: KeysOf, frequent: KeyTable) -> Iterator[pa.RecordBatch]:
     """A row for every document with its sums over frequent keys, then one for each of its other keys."""
     lists = keys_of(chunk["text"])
-    keys, sizes, values = lists.flatten(), list_sizes(lists), frequent.column_names[1:]
-    found = pc.index_in(keys, frequent["key"]).fill_null(len(frequent)).to_numpy()
-    sums = {name: run_sums(np.append(frequent[name].to_numpy(), 0)[found], sizes) for name in values}
+    keys, sizes = lists.flatten(), list_sizes(lists)
+    found = frequent.rows_of(keys)
+    sums = {name: run_sums(values.take(found), sizes) for name, values in frequent.values.items()}
     sums = {"copies": np.ones_like(sizes), "n_bytes": np.diff(bytes_of(chunk["text"])[1]), "n_keys": sizes, **sums}
     no_key = {"key": pa.nulls(len(chunk), keys.type), "frequency": np.zeros_like(sizes)}
     yield pa.record_batch({"row_key": chunk["row_key"], **no_key, **sums})
@@ -98,10 +106,11 @@ def partial_sums(texts: DataFrame, keys_of: KeysOf, table: DataFrame, values: Se
     text, repeats included. A key that the table lacks has the value 0.
     """
     frequent, rare = split_by_frequency(table, values)
-    shared = texts.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
+    listed = frequent.select("key", "occurrences", *values).toArrow()
+    shared = broadcast_model(texts.sparkSession, KeyTable(listed, values))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+        for chunk in in_chunks(batches, SMALL_CHUNK_BYTES):
             yield from _join_frequent(chunk, keys_of, shared.value)
 
     types = dict(table.dtypes + texts.dtypes)
@@ -109,7 +118,7 @@ def partial_sums(texts: DataFrame, keys_of: KeysOf, table: DataFrame, values: Se
     rows = texts.mapInArrow(join, ", ".join(f"{name} {types.get(name, 'bigint')}" for name in columns))
     # A document's own row has no key. Any key will do, as its frequency is 0, and nulls would meet in one task.
     any_key = F.coalesce(rows["key"], F.xxhash64("row_key").cast(types["key"]))
-    joined = rows.withColumn("key", any_key).join(never_broadcast(rare), "key", "left")
+    joined = rows.withColumn("key", any_key).join(never_broadcast(rare.select("key", *values)), "key", "left")
     sums = [(rows[name] + rows["frequency"] * F.coalesce(rare[name], F.lit(0))).alias(name) for name in values]
     return joined.select("row_key", "copies", "n_bytes", "n_keys", *sums)
 
