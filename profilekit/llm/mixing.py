@@ -4,28 +4,31 @@ Targets are marginals: the share of all sampled tokens that each source, each la
 have. Documents are summed into cells, one per combination. Raking then scales one factor per level, dimension
 after dimension, until all marginals fit. A document's probability is the product of its factors, but at most 1,
 and the raking takes that ceiling into account.
+
+Targets and factors are tables that are joined to the cells and the documents, so a dimension may have any number
+of levels, and each is raked on its own.
 """
 
-import json
 import logging
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.frames import row_key, store_step, text_or_empty, uniform_draw
-from profilekit.sources.outputs import collect_at_most, scratch_tables
+from profilekit.operators.distribution import MAX_BROADCAST_KEYS, look_up, shuffle_partitions
+from profilekit.sources.outputs import local_frame, pin, scratch_tables
 
-Shares = Mapping[str, Mapping[str, float]]
+# For every dimension the weight of each level: a mapping, or a table with one row of ``level`` and ``weight`` each.
+Shares = Mapping[str, Mapping[str, float] | DataFrame]
 Dimensions = Mapping[str, Column]
 
 # The level of nulls, and of all values that the targets do not name.
 OTHER = "(other)"
-MAX_LEVELS = 200
 CELLS_PER_TASK = 100_000
 HEADROOM = 0.8
 MIN_GAIN = 0.01
@@ -56,101 +59,175 @@ def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]] = TO
     return F.coalesce(*(F.when(is_found, topic) for topic, is_found in found.items()), F.lit(GENERAL_TOPIC))
 
 
-def _constant_map(by_level: Mapping[str, float]) -> Column:
-    return F.from_json(F.lit(json.dumps(dict(by_level))), "map<string, double>")
+def _level(value: Column) -> Column:
+    return F.coalesce(F.make_valid_utf8(value.cast("string")), F.lit(OTHER))
 
 
-def _level(value: Column, named: Mapping[str, float]) -> Column:
-    return F.when(F.map_contains_key(_constant_map(named), value), value).otherwise(OTHER)
+@dataclass(frozen=True)
+class Levels:
+    """A computed table with one row per ``level``. A small one is held in memory, and a large one is stored."""
 
+    rows: DataFrame
+    size: int
 
-@dataclass(frozen=True)
-class Mixture:
-    """The raked factor of every level, the tokens they yield, and the worst relative miss of a marginal."""
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Levels":
+        """Compute a table whose size is not known yet."""
+        head = rows.take(MAX_BROADCAST_KEYS + 1)
+        if len(head) <= MAX_BROADCAST_KEYS:
+            return cls(local_frame(rows.sparkSession, map(Row.asDict, head), rows.schema), len(head))
+        stored = store_step(rows, "levels")
+        return cls(stored, stored.count())
 
-    factors: Shares
-    expected_tokens: float = 0.0
-    error: float = 0.0
+    @property
+    def is_stored(self) -> bool:
+        """Whether there are too many levels to broadcast."""
+        return self.size > MAX_BROADCAST_KEYS
 
-    def probability(self, dimensions: Dimensions) -> Column:
-        """The chance of a document with these values to be sampled; 0 if one of them has no target."""
-        product = F.lit(1.0)
-        for name, factors in self.factors.items():
-            own = F.try_element_at(_constant_map(factors), dimensions[name].cast("string"))
-            product *= F.coalesce(own, F.lit(factors.get(OTHER, 0.0)))
-        return F.least(product, F.lit(1.0))
+    def updated(self, rows: DataFrame) -> "Levels":
+        """Compute new rows for the same levels."""
+        return replace(self, rows=store_step(rows, "levels") if self.is_stored else pin(rows, self.size))
 
-    def selects(self, dimensions: Dimensions, key: Column, seed: int = 42) -> Column:
-        """Whether a document is sampled. This depends on its ``key`` and the seed, not on the partitioning."""
-        return uniform_draw(F.lit(seed), key) < self.probability(dimensions)
+    def summary(self, *aggregates: Column) -> Row:
+        """Aggregates over all levels."""
+        return self.rows.coalesce(self.size // CELLS_PER_TASK + 1).agg(*aggregates).first()
 
+    def with_factor(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the ``factor`` of the level in ``key``, or null. Rows of a common level are shared out by ``draw``."""
+        factors = self.rows.select(F.col("level").alias(key), "factor")
+        return look_up(rows, factors, key, "draw") if self.is_stored else rows.join(F.broadcast(factors), key, "left")
 
-def _tempered_shares(tokens: Mapping[str, int], exponent: float, max_boost: float) -> dict[str, float]:
-    """The smallest levels are served first, and what their ceiling holds back goes to the larger ones."""
-    total, shares = sum(tokens.values()), {}
-    for level in sorted((level for level in tokens if tokens[level] > 0), key=tokens.get):
-        unserved = sum(amount**exponent for other, amount in tokens.items() if amount > 0 and other not in shares)
-        fair = (1 - sum(shares.values())) * tokens[level] ** exponent / unserved
-        shares[level] = min(fair, max_boost * tokens[level] / total)
-    return shares
 
+def _level_keys(dimensions: Iterable[str]) -> dict[str, str]:
+    """Names for the columns of levels, so that no dimension's name can clash with another column."""
+    return {name: f"level_{place}" for place, name in enumerate(dimensions)}
 
-def tempered_targets(sized: DataFrame, dimensions: Sequence[str], exponent: float, max_boost: float) -> Shares:
-    """Targets in proportion to each level's ``n_tokens`` to the power ``exponent``; below 1 evens them out.
 
-    No level gets more than ``max_boost`` times its own share, or a tiny one would limit the size of the whole
-    sample. Beyond the ``MAX_LEVELS`` largest levels of a dimension, the others share one target.
-    """
-    total, targets = sized.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0], {}
-    for name in dimensions:
-        levels = sized.groupBy(F.col(name).cast("string").alias("level")).agg(F.sum("n_tokens").alias("tokens"))
-        named = levels.where((F.col("level") != OTHER) & (F.col("tokens") > 0))
-        tokens = dict(named.orderBy(F.desc("tokens"), "level").take(MAX_LEVELS))
-        tokens[OTHER] = total - sum(tokens.values())
-        targets[name] = _tempered_shares(tokens, exponent, max_boost)
-    return targets
+def _with_probability(rows: DataFrame, factors: Mapping[str, Levels], unnamed: Mapping[str, float]) -> DataFrame:
+    """Add the product of every row's factors, but at most 1. Levels without a row take ``unnamed``, or else 0."""
+    rows = rows.withColumn("probability", F.lit(1.0))
+    for name, key in _level_keys(factors).items():
+        product = F.col("probability") * F.coalesce("factor", F.lit(unnamed.get(name, 0.0)))
+        rows = factors[name].with_factor(rows, key).withColumn("probability", product).drop("factor")
+    return rows.withColumn("probability", F.least("probability", F.lit(1.0)))
 
 
-def _marginal(cells: DataFrame, name: str, weight: Column, n_levels: int) -> dict[str, float]:
-    return dict(collect_at_most(cells.groupBy(name).agg(F.sum(F.col("n_tokens") * weight)), n_levels + 1))
+@dataclass(frozen=True)
+class Mixture:
+    """The raked ``factor`` of every level, the tokens they yield, and the worst relative miss of a marginal."""
 
+    factors: Mapping[str, Levels]
+    expected_tokens: float = 0.0
+    error: float = 0.0
 
-@scratch_tables()
-def rake(sized: DataFrame, targets: Shares, token_share: float, tolerance: float = 1e-3) -> Mixture:
-    """Fit the factors with which a sample of ``token_share`` of all ``n_tokens`` meets the targets.
+    def draw(self, rows: DataFrame, dimensions: Dimensions, key: Column, seed: int = 42) -> DataFrame:
+        """Every row as the struct ``row``, its ``probability`` to be sampled, and whether it is ``selected``.
+
+        The probability is 0 if one of the row's values has no target. The draw depends on the row's ``key`` and
+        the seed, not on the partitioning.
+        """
+        levels = (_level(dimensions[name]).alias(own) for name, own in _level_keys(self.factors).items())
+        drawn = rows.select(F.struct("*").alias("row"), uniform_draw(F.lit(seed), key).alias("draw"), *levels)
+        of_other = F.coalesce(F.max(F.when(F.col("level") == OTHER, F.col("factor"))), F.lit(0.0))
+        unnamed = {name: factors.summary(of_other)[0] for name, factors in self.factors.items()}
+        selected = (F.col("draw") < F.col("probability")).alias("selected")
+        return _with_probability(drawn, self.factors, unnamed).select("row", "probability", selected)
+
+    def kept_by(self, keep: Callable[[DataFrame], DataFrame]) -> "Mixture":
+        """Let the stored factors outlive the block of scratch tables that gave ``keep``."""
+        for factors in self.factors.values():
+            if factors.is_stored:
+                keep(factors.rows)
+        return self
+
+
+def _tempered_shares(levels: Levels, exponent: float, max_boost: float) -> DataFrame:
+    """What the ceiling of some levels holds back goes to the others, until no further level reaches its own."""
+    tempered = F.pow("tokens", exponent)
+    total, unserved = levels.summary(F.sum("tokens"), F.sum(tempered))
+    ceiling = max_boost * F.col("tokens") / F.lit(total)
+    scale, served, n_full, n_before = 0.0, 0.0, 0, -1
+    while unserved and n_full > n_before:
+        scale, n_before = (1 - served) / unserved, n_full
+        is_full = scale * tempered >= ceiling
+        n_full, served, unserved = levels.summary(
+            F.count_if(is_full), F.sum(F.when(is_full, ceiling).otherwise(0.0)), F.sum(F.when(~is_full, tempered))
+        )
+    return levels.rows.select("level", F.least(scale * tempered, ceiling).alias("weight"))
+
+
+def tempered_targets(
+    sized: DataFrame, dimensions: Sequence[str], exponent: float, max_boost: float
+) -> dict[str, DataFrame]:
+    """Targets in proportion to each level's ``n_tokens`` to the power ``exponent``; below 1 evens them out.
 
-    ``sized`` has a column for every dimension of the targets, whose weights need not add up to 1. A level
-    without tokens gives its share to the others. No document is sampled twice, so the sample is made smaller
-    if it would need over 80 % of some level's tokens. Targets that contradict each other end the raking with
-    a warning, once a sweep gains less than 1 %. Rows without tokens do not affect the factors.
+    Every ``level`` that has tokens gets its own ``weight``. None gets more than ``max_boost`` times its own
+    share, or a tiny one would limit the size of the whole sample.
     """
-    if not 0 < token_share <= 1 or any(weight < 0 for named in targets.values() for weight in named.values()):
-        raise ValueError("token_share must be above 0 and at most 1, and no target may be negative")
-    levels = [_level(F.col(name).cast("string"), named).alias(name) for name, named in targets.items()]
-    cells = sized.where(F.col("n_tokens") > 0).groupBy(*levels).agg(F.sum("n_tokens").alias("n_tokens"))
-    n_tasks = math.prod(map(len, targets.values())) // CELLS_PER_TASK + 1
-    cells = store_step(cells.coalesce(n_tasks), "cells").coalesce(n_tasks)
-    columns = {name: F.col(name) for name in targets}
-    factors = {name: {level: float(weight > 0) for level, weight in named.items()} for name, named in targets.items()}
-
-    def sampled_tokens(name: str) -> dict[str, float]:
-        found = _marginal(cells, name, Mixture(factors).probability(columns), len(targets[name]))
-        return {level: tokens for level, tokens in found.items() if tokens > 0}
-
-    budget, shares = token_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0), {}
-    for name, named in targets.items():
-        available = sampled_tokens(name)
-        shares[name] = {level: named[level] / sum(map(named.get, available)) for level in available}
-        budget = min([budget, *(HEADROOM * available[level] / share for level, share in shares[name].items())])
+    targets = {}
+    for name in dimensions:
+        levels = sized.groupBy(_level(F.col(name)).alias("level")).agg(F.sum("n_tokens").alias("tokens"))
+        targets[name] = _tempered_shares(Levels.of(levels.where(F.col("tokens") > 0)), exponent, max_boost)
+    return targets
+
+
+def _first_factors(spark: SparkSession, named: Mapping[str, float] | DataFrame) -> Levels:
+    """Every ``level`` with its ``weight`` and a ``factor`` of 1, or of 0 if it is not wanted."""
+    if not isinstance(named, DataFrame):
+        spelled = (str(level).lower() if isinstance(level, bool) else str(level) for level in named)
+        rows = ({"level": level, "weight": float(weight)} for level, weight in zip(spelled, named.values()))
+        named = local_frame(spark, rows, "level string, weight double")
+    weight = F.col("weight").cast("double")
+    columns = _level(F.col("level")), weight, (weight > 0).cast("double")
+    levels = Levels.of(named.select(*columns).toDF("level", "weight", "factor"))
+    n_valid = F.count_distinct(F.when(weight >= 0, F.col("level")))
+    if levels.summary(n_valid)[0] < levels.size:
+        raise ValueError("no target may be negative or null, and no level may have two")
+    return levels
+
+
+def _cells(sized: DataFrame, factors: Mapping[str, Levels]) -> DataFrame:
+    """The ``n_tokens`` and a ``draw`` of every combination of levels. Values without a target count as one."""
+    keys, tokens = _level_keys(factors), F.sum("n_tokens").alias("n_tokens")
+    draw = F.xxhash64(F.lit(0), *keys.values())
+    levels = (_level(F.col(name)).alias(key) for name, key in keys.items())
+    cells = sized.where(F.col("n_tokens") > 0).groupBy(*levels).agg(tokens).withColumn("draw", draw)
+    for name, key in keys.items():
+        level = F.when(F.col("factor").isNotNull(), F.col(key)).otherwise(OTHER)
+        cells = factors[name].with_factor(cells, key).withColumn(key, level).drop("factor")
+    return cells.groupBy(*keys.values()).agg(tokens).withColumn("draw", draw)
+
+
+def _rake(sized: DataFrame, targets: Shares, token_share: float, tolerance: float) -> Mixture:
+    factors = {name: _first_factors(sized.sparkSession, named) for name, named in targets.items()}
+    max_cells = math.prod(levels.size for levels in factors.values())
+    n_tasks = min(max_cells // CELLS_PER_TASK + 1, shuffle_partitions(sized))
+    cells = store_step(_cells(sized, factors).coalesce(n_tasks), "cells").coalesce(n_tasks)
+    keys, tokens, weight = _level_keys(factors), F.col("tokens"), F.col("weight")
+
+    def sampled_tokens(name: str) -> DataFrame:
+        """Every level that has a target, with the ``tokens`` that the present factors sample of it."""
+        sampled = _with_probability(cells, factors, {}).select(keys[name], F.col("n_tokens") * F.col("probability"))
+        both = sampled.toDF("level", "tokens").unionByName(factors[name].rows, allowMissingColumns=True)
+        own = (F.max(column).alias(column) for column in ("weight", "factor"))
+        summed = both.coalesce(n_tasks).groupBy("level").agg(*own, F.sum(tokens).alias("tokens"))
+        return summed.where(weight.isNotNull())
+
+    budget, total_weights = token_share * (cells.agg(F.sum("n_tokens")).first()[0] or 0), {}
+    for name in targets:
+        available = sampled_tokens(name).where(tokens > 0)
+        total_weights[name], scarcest = available.agg(F.sum(weight), F.min(tokens / weight)).first()
+        if scarcest is not None:
+            budget = min(budget, HEADROOM * scarcest * total_weights[name])
 
     def sweep() -> float:
         """Fit each dimension in turn; returns the worst relative miss that it had to correct."""
         misses = [0.0]
         for name in targets:
-            for level, tokens in sampled_tokens(name).items():
-                correction = budget * shares[name][level] / tokens
-                factors[name][level] *= correction
-                misses.append(abs(math.log(correction)))
+            correction = F.when(tokens > 0, budget * (weight / F.lit(total_weights[name])) / tokens).otherwise(1.0)
+            corrected = {"factor": F.col("factor") * correction, "miss": F.abs(F.log(correction))}
+            factors[name] = factors[name].updated(sampled_tokens(name).withColumns(corrected).drop("tokens"))
+            misses.append(factors[name].summary(F.max("miss"))[0] or 0.0)
         return max(misses)
 
     sweep()
@@ -162,6 +239,20 @@ def rake(sized: DataFrame, targets: Shares, token_share: float, tolerance: float
     return Mixture(factors, budget, error)
 
 
+def rake(sized: DataFrame, targets: Shares, token_share: float, tolerance: float = 1e-3) -> Mixture:
+    """Fit the factors with which a sample of ``token_share`` of all ``n_tokens`` meets the targets.
+
+    ``sized`` has a column for every dimension of the targets, whose weights need not add up to 1. A level
+    without tokens gives its share to the others. No document is sampled twice, so the sample is made smaller
+    if it would need over 80 % of some level's tokens. Targets that contradict each other end the raking with
+    a warning, once a sweep gains less than 1 %. Rows without tokens do not affect the factors.
+    """
+    if not 0 < token_share <= 1:
+        raise ValueError("token_share must be above 0 and at most 1")
+    with scratch_tables() as keep:
+        return _rake(sized, targets, token_share, tolerance).kept_by(keep)
+
+
 def document_dimensions() -> dict[str, Column]:
     """The dimensions by which a table of documents is mixed, unless others are given."""
     return {"source": F.col("source"), "lang": F.col("lang"), "topic": keyword_topic("text")}
@@ -202,13 +293,8 @@ def plan_mixture(
     dimensions = dimensions or document_dimensions()
     sized, mixture = _fit_documents(docs, targets, token_share, dimensions, n_tokens)
     stored = {name: F.col(name) for name in dimensions}
-    return sized.select(
-        "row_key.doc_id",
-        *stored,
-        "n_tokens",
-        mixture.probability(stored).alias("probability"),
-        mixture.selects(stored, F.col("row_key"), seed).alias("selected"),
-    )
+    own = (f"row.{name}" for name in ("row_key.doc_id", *dimensions, "n_tokens"))
+    return mixture.draw(sized, stored, F.col("row_key"), seed).select(*own, "probability", "selected")
 
 
 def sample_mixture(
@@ -220,8 +306,11 @@ def sample_mixture(
     dimensions: Dimensions | None = None,
     n_tokens: Column | None = None,
 ) -> DataFrame:
-    """The rows that ``plan_mixture`` selects, with all their columns. The texts are not shuffled."""
+    """The rows that ``plan_mixture`` selects, with all their columns.
+
+    The texts are shuffled only for a dimension that has too many levels to broadcast.
+    """
     dimensions = dimensions or document_dimensions()
-    with scratch_tables():
-        _, mixture = _fit_documents(docs, targets, token_share, dimensions, n_tokens)
-    return docs.where(mixture.selects(dimensions, row_key(docs), seed))
+    with scratch_tables() as keep:
+        mixture = _fit_documents(docs, targets, token_share, dimensions, n_tokens)[1].kept_by(keep)
+    return mixture.draw(docs, dimensions, row_key(docs), seed).where("selected").select("row.*")
