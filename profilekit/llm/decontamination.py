@@ -11,6 +11,9 @@ partition are ruled out. Candidates are then verified on the shingles themselves
 
 Benchmarks often repeat an instruction in every item. Such stock phrases rank after all other shingles, or every
 document that quotes one would be paired with all those items. The search misses nothing under any ranking.
+
+An item with fewer words than a shingle is one short shingle. Documents are also cut into shingles of every such
+length that the benchmark has, so the item is found wherever its words stand in a row.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from profilekit.llm.frames import keyed_texts, row_key, store_step, text_or_empty
 from profilekit.operators.distribution import broadcast_if_small, look_up, never_broadcast
-from profilekit.sources.outputs import scratch_tables
+from profilekit.sources.outputs import collect_at_most, scratch_tables
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -54,6 +57,12 @@ def _shingles(words: Column, width: int) -> Column:
     return F.transform(_shingle_starts(words, width), lambda at: F.concat_ws(" ", *_shingle_words(words, at, width)))
 
 
+def _shingle_widths(items: DataFrame, width: int) -> list[int]:
+    """In ascending order, how many words the shingles of the items have."""
+    widths = items.select(F.least(F.size("words"), F.lit(width))).distinct()
+    return sorted(row[0] for row in collect_at_most(widths, width)) or [width]
+
+
 def _ranked_hashes(items: DataFrame, width: int) -> DataFrame:
     """The distinct ``hashes`` of every item in ascending order, but stock phrases last, the rarer ones first."""
     words = F.col("words")
@@ -88,11 +97,12 @@ def _likely_minima(hashed: DataFrame, signatures: DataFrame) -> DataFrame:
     return hashed.select("*", block).join(blocks, "block").where(F.col("set_bits").bitwiseAND(bits) == bits)
 
 
-def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFrame:
+def _candidates(texts: DataFrame, signatures: DataFrame, widths: list[int]) -> DataFrame:
     """The pairs of ``row_key`` and ``item`` in which the document has enough of the item's minima."""
     words = F.col("words")
-    placed = _with_words(texts).withColumn("start", F.explode_outer(_shingle_starts(words, width)))
-    shingle_hash = F.xxhash64(*_shingle_words(words, F.col("start"), width))
+    placed = _with_words(texts).withColumn("start", F.explode_outer(_shingle_starts(words, widths[0])))
+    hashes = [F.xxhash64(*_shingle_words(words, F.col("start"), width)) for width in widths]
+    shingle_hash = F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]
     hashed = placed.select("row_key", F.size(words).alias("n_words"), shingle_hash.alias("hash"))
     likely = store_step(_likely_minima(hashed, signatures).select(*hashed.columns).distinct(), "likely-minima")
     hits = look_up(likely, signatures, "hash", salt_by="row_key")
@@ -100,13 +110,14 @@ def _candidates(texts: DataFrame, signatures: DataFrame, width: int) -> DataFram
     return agreeing.where(F.col("count") >= F.col("min_agreeing")).select("row_key", "item")
 
 
-def _containments(texts: DataFrame, items: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+def _containments(texts: DataFrame, items: DataFrame, candidates: DataFrame, widths: list[int]) -> DataFrame:
     """The exact containment of every candidate. Only texts that have candidates are cut into shingles again.
 
     A text meets its candidates in blocks, so one that quotes a whole benchmark does not gather it in one row.
     """
-    shingles = _shingles(F.col("words"), width)
-    wanted = items.select("item", "item_id", F.array_distinct(shingles).alias("shingles"))
+    by_width = [_shingles(F.col("words"), width) for width in widths]
+    shingles = F.concat(*by_width)
+    wanted = items.select("item", "item_id", F.array_distinct(by_width[-1]).alias("shingles"))
     block = F.ceil(F.row_number().over(Window.partitionBy("row_key").orderBy("item")) / ITEMS_PER_BLOCK)
     pairs = look_up(candidates.withColumn("block", block), wanted, "item", salt_by="row_key")
     blocks = pairs.groupBy("row_key", "block").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
@@ -126,8 +137,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float
     with scratch_tables() as keep:
         items = store_step(distinct.withColumn("item", F.unhex(F.md5(F.concat_ws(" ", "words")))), "benchmark-items")
         signatures = store_step(item_signatures(items, width, threshold), "item-signatures")
-        candidates = store_step(_candidates(texts, signatures, width), "leak-candidates")
-        measured = keep(store_step(_containments(texts, items, candidates, width), "leak-containments"))
+        widths = _shingle_widths(items, width)
+        candidates = store_step(_candidates(texts, signatures, widths), "leak-candidates")
+        measured = keep(store_step(_containments(texts, items, candidates, widths), "leak-containments"))
     return measured.where(F.col("containment") >= threshold)
 
 
@@ -139,7 +151,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. The best item has the highest ``containment``, then the lowest
     ``item_id``; both are null for a clean document. Items with the same words count once, under their lowest id.
 
-    Items without words match nothing, and those shorter than a shingle only a document of just those words.
+    Items without words match nothing. One shorter than a shingle matches every document that has its words in
+    a row, so an item that is just a common word marks many documents.
     A null or empty text is clean, and a long one is searched whole. Null and repeated ids and repeated rows
     keep their rows. Other columns are ignored. Without items all is clean; no rows give no rows.
     """

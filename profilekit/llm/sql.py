@@ -30,9 +30,14 @@ WITH split AS (
         SELECT * FROM split WHERE NOT is_item
         UNION ALL SELECT true, min(id), words FROM split WHERE is_item GROUP BY words
     ) WHERE len(words) > 0
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM texts WHERE is_item
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT is_item, id, text_no, array_to_string(words[start : start + 4], ' ') AS shingle
-    FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS start FROM texts)
+    SELECT DISTINCT is_item, id, text_no, array_to_string(words[start : start + width - 1], ' ') AS shingle
+    FROM (
+        SELECT *, unnest(range(1, len(words) - width + 2)) AS start
+        FROM texts, widths WHERE NOT is_item OR width = least(len(words), 5)
+    )
 ), contained AS (
     SELECT docs.id AS doc_id, items.id AS item_id, count(*) / items.size AS containment
     FROM (SELECT *, count(*) OVER (PARTITION BY text_no) AS size FROM shingles WHERE is_item) AS items

@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 
+import duckdb
 import pytest
 
-from profilekit.llm import decontamination
+from profilekit.llm import decontamination, sql
 from profilekit.llm.decontamination import drop_contaminated, find_contamination, item_signatures
 from profilekit.operators import distribution
 from tests.llm.corpus import Doc, assert_same_rows, frame, kept_docs, odd_corpus, prose, shingles, words
@@ -30,12 +31,13 @@ def leaky_corpus():
     return [*odd_corpus(), *(Doc(1000 + n, text) for n, text in enumerate(texts)), *[Doc(None, texts[0])] * 2]
 
 
-def shingle_set(text):
-    return frozenset(shingles(re.findall(r"[^\W_]+", (text or "").lower()), 5))
+def shingle_set(text, width=5):
+    return frozenset(shingles(re.findall(r"[^\W_]+", (text or "").lower()), width))
 
 
 def contained_items(doc, threshold):
-    present, items = shingle_set(doc.text), {shingle_set(text): item_id for item_id, text in reversed(ITEMS)}
+    present = {shingle for width in range(1, 6) for shingle in shingle_set(doc.text, width)}
+    items = {shingle_set(text): item_id for item_id, text in reversed(ITEMS)}
     shares = [(item_id, len(wanted & present) / len(wanted)) for wanted, item_id in items.items() if wanted]
     return sorted((match for match in shares if match[1] >= threshold), key=lambda match: (-match[1], match[0]))
 
@@ -61,6 +63,24 @@ def test_the_filter_keeps_all_clean_rows_as_they_are(spark, benchmark):
     assert sorted(kept, key=repr) == sorted((doc for doc in leaky_corpus() if not contained_items(doc, 0.8)), key=repr)
 
 
+@pytest.mark.parametrize("sizes", [(1, 2, 3, 4, 5, 9), (2, 4), (3,)])
+def test_short_items_are_found_anywhere_in_a_longer_document(spark, sizes):
+    items = {size: " ".join(f"w{size}x{place}" for place in range(size)) for size in sizes}
+    holding = [(size, form.format(item)) for size, item in items.items() for form in ("{}", "a {}", "{} a b c d e")]
+    holding += [(size, f"a b c d e: {item.upper()}{end}") for size, item in items.items() for end in ("", ". f g")]
+    clean = [f"a b c d e{item.replace(' ', ' and ')}" for item in items.values()]
+    clean += [item.replace(" ", " and ") for size, item in items.items() if size > 1]
+    docs = frame(spark, [Doc(*row) for row in enumerate([text for _, text in holding] + clean)])
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    expected = [(n, True, 1, size, 1) for n, (size, _) in enumerate(holding)]
+    expected += [(len(holding) + n, False, 0, None, None) for n in range(len(clean))]
+    assert_same_rows(find_contamination(docs, benchmark), expected)
+    with duckdb.connect() as database:
+        database.register("documents", docs.select("doc_id", "text").toArrow())
+        database.register("benchmark", benchmark.toArrow())
+        assert Counter(database.sql(sql.BENCHMARK_LEAKS).fetchall()) == Counter(expected)
+
+
 def test_an_instruction_that_all_items_share_stays_out_of_their_signatures(spark):
     instruction = prose("instruction", 15)
     items = [(n, words(f"{instruction} {prose(n, 30, 'east')}")) for n in range(40)]
