@@ -4,10 +4,11 @@ A sketch of fixed size keeps a smaller part of a longer text, so a page and the
 nothing in common. A scaled sketch keeps the same shingles of both. So containment can be estimated between
 texts of any sizes, and the sketch of a union is the union of the sketches.
 
-A text so short that none of its hashes is below the threshold keeps its smallest one instead, marked by a
-negative sign. It serves only to tell such texts apart, and drops out as soon as a merge brings a real hash.
+A text so short that none of its hashes is below the threshold keeps all of them instead, marked by a negative
+sign. Two such texts are compared exactly. Marked hashes drop out as soon as a merge brings a real hash.
 """
 
+import string
 from functools import partial
 
 import numpy as np
@@ -16,13 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profilekit.llm.frames import map_texts
+from profilekit.llm.frames import map_texts, text_or_empty
 from profilekit.llm.text import (
     hash_strings,
     hash_windows,
     list_sizes,
     lists_from,
-    offsets_of,
     run_sums,
     shingle_ranges,
     split_words,
@@ -43,10 +43,9 @@ def _sketches(texts: pa.Array, shingle_words: int, scale: int) -> pa.Array:
     hashes = (hash_windows(apart, shingle_words)[starts + rows * shingle_words] >> 1).view(np.int64)
 
     kept = hashes <= np.iinfo(np.int64).max // scale
-    smallest = np.minimum.reduceat(hashes, offsets_of(counts)[:-1][counts > 0])
-    lacks = run_sums(kept, counts, np.int64)[counts > 0] == 0
-    rows = np.append(rows[kept], np.flatnonzero(counts)[lacks])
-    hashes = np.append(hashes[kept], -smallest[lacks])
+    marked = np.repeat(run_sums(kept, counts, np.int64) == 0, counts)
+    rows = np.append(rows[kept], rows[marked])
+    hashes = np.append(hashes[kept], -hashes[marked])
     order = np.lexsort([hashes, rows])
     rows, hashes = rows[order], hashes[order]
     is_new = (np.diff(rows, prepend=-1) != 0) | (hashes != np.roll(hashes, 1))
@@ -67,7 +66,7 @@ def merge(first: Column, second: Column) -> Column:
     """The sketch of the shingles of two texts together."""
     union = F.sort_array(F.array_union(first, second))
     real = F.filter(union, lambda value: value >= 0)
-    return F.when(F.size(real) > 0, real).otherwise(F.slice(F.reverse(union), 1, 1))
+    return F.when(F.size(real) > 0, real).otherwise(union)
 
 
 def containment(part: Column, whole: Column) -> Column:
@@ -76,6 +75,31 @@ def containment(part: Column, whole: Column) -> Column:
     return F.when(part == whole, 1.0).when(F.get(part, 0) >= 0, estimate)
 
 
+def _lower_words(text: Column | str) -> Column:
+    lowered = F.translate(text_or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+
+
+def short_text_containment(part: Column | str, whole: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """From two texts, the exact share of the shingles of ``part`` that are in ``whole``; null if it has no words.
+
+    It answers where ``containment`` is null. ``whole`` is searched once per shingle, so ``part`` should be short.
+    """
+
+    def spaced(words: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    def share(pair: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(pair.part) - shingle_words + 1, F.lit(1)))
+        shingles = F.array_distinct(F.transform(starts, lambda at: spaced(F.slice(pair.part, at, shingle_words))))
+        found = F.filter(shingles, lambda shingle: pair.whole.contains(shingle))
+        return F.when(F.size(pair.part) > 0, F.size(found) / F.size(shingles))
+
+    # As the argument of a lambda, each text is split once, and not again for every shingle.
+    split = F.struct(_lower_words(part).alias("part"), spaced(_lower_words(whole)).alias("whole"))
+    return F.transform(F.array(split), share)[0]
+
+
 def resemblance(first: Column, second: Column) -> Column:
     """The estimated Jaccard similarity of two texts' shingles; 1 for two texts without words."""
     n_either = F.size(F.array_union(first, second))

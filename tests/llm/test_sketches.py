@@ -4,7 +4,16 @@ from collections import Counter
 
 import pytest
 
-from profilekit.llm.sketches import as_text, containment, merge, merge_by, resemblance, sketch, sketch_documents
+from profilekit.llm.sketches import (
+    as_text,
+    containment,
+    merge,
+    merge_by,
+    resemblance,
+    short_text_containment,
+    sketch,
+    sketch_documents,
+)
 from tests.llm.corpus import Doc, frame, lower_words, odd_corpus, prose, shingles, words
 
 
@@ -15,12 +24,12 @@ def compared(spark, pairs):
     return sketched.withColumns(measures).collect()
 
 
-def test_a_sketch_is_all_hashes_below_the_threshold_or_else_the_smallest(docs):
+def test_a_sketch_is_all_hashes_below_the_threshold_or_else_all_marked(docs):
     rows = docs.select("doc_id", sketch("text", scale=1).alias("every"), sketch("text").alias("kept")).collect()
     n_shingles = Counter((doc.doc_id, len(set(shingles(lower_words(doc.text), 5)))) for doc in odd_corpus())
     assert Counter((row.doc_id, len(row.every)) for row in rows) == n_shingles
     for _, every, kept in rows:
-        assert kept == ([value for value in every if value < 2**60] or [-value for value in every[:1]])
+        assert kept == ([value for value in every if value < 2**60] or sorted(-value for value in every))
     assert sorted(row.sketch for row in sketch_documents(docs).collect()) == sorted(row.kept for row in rows)
 
 
@@ -46,3 +55,16 @@ def test_short_and_empty_texts_are_alike_only_if_their_words_are(spark, no_docs)
     assert [row.like for row in rows] == [1, 0, 1, 0]
     assert [len(row.text) for row in rows] == [0, 0, 16, 16]
     assert sketch_documents(no_docs).isEmpty()
+
+
+def test_texts_without_a_real_hash_resemble_each_other_exactly(spark):
+    pairs = [(f"a b c d {n} f", f"a b c d {n} g") for n in range(20)]
+    marked = [row.like for row in compared(spark, pairs) if row.a[0] < 0 and row.b[0] < 0]
+    assert marked and marked == pytest.approx([1 / 3] * len(marked))
+
+
+def test_a_short_text_is_found_in_a_long_one(spark):
+    book = f"{prose(1, 5000)} One two\nthree  four five six"
+    shares = {"one TWO": 1, "two three four five six": 1, "one two three four five x": 0.5, "ne two": 0, " ": None}
+    pairs = spark.createDataFrame([(part, book) for part in shares], "part string, whole string")
+    assert dict(pairs.select("part", short_text_containment("part", "whole")).collect()) == shares
