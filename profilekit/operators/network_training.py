@@ -5,6 +5,9 @@ part of the batches, and then the workers' states are averaged (Stich, "Local SG
 little", 2019). That is one round. Every epoch deals the records anew to rounds, workers and batches, by a hash
 of their ids. So the result follows from the records and the settings alone: not from the cluster, the files, or
 whether a task had to run again.
+
+An epoch moves the records once. Its shuffle has a partition for every share, which is what one worker gets in one
+round, and each round is a job on its own partitions of that shuffle.
 """
 
 import math
@@ -14,16 +17,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from profilekit.layout import N_TARGETS
+from profilekit.layout import N_INPUTS, N_TARGETS
 from profilekit.models.networks import Network
 from profilekit.models.optimiser import Schedule, TrainingState, Weights, adam_step
-from profilekit.models.shapes import blocks, record_matrices, to_lists, to_matrix
-from profilekit.operators.batches import BATCH_SIZE, SEED
+from profilekit.models.shapes import blocks, record_matrices
+from profilekit.operators.batches import SEED
 from profilekit.operators.distribution import spread
-from profilekit.sources.outputs import collect_at_most, materialise, scratch_tables
+from profilekit.sources.outputs import collect_at_most, materialise
+
+# Records are packed and scored this many at a time. That bounds a task's memory, and changes no result.
+RECORDS_PER_BLOCK = 1024
+PACKED_RECORD = np.dtype([("draw", "<i8"), ("x", "<f4", N_INPUTS), ("targets", "<f4", N_TARGETS)])
 
 
 @dataclass(frozen=True)
@@ -45,20 +53,36 @@ def _unflatten(like: TrainingState, flat: np.ndarray) -> TrainingState:
     return TrainingState.from_arrays({name: part.astype(arrays[name].dtype) for name, part in zip(arrays, parts)})
 
 
+def _pack_by_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's records as one parcel of bytes per share, which a worker reads without converting any value."""
+    for block in blocks(batches, RECORDS_PER_BLOCK):
+        records, shares = np.empty(len(block), PACKED_RECORD), block["share"].to_numpy()
+        records["draw"] = block["draw"].to_numpy()
+        records["x"], records["targets"] = record_matrices(block, np.float32)
+        order = np.argsort(shares, stable=True)
+        present, starts = np.unique(shares[order], return_index=True)
+        parcels = [records[members].tobytes() for members in np.split(order, starts[1:])]
+        yield pa.record_batch({"share": present, "records": parcels})
+
+
 def _train_share(
-    batches: Iterator[pa.RecordBatch], network: Network, state: TrainingState, rates: list[float], batch_size: int
-) -> Iterator[pa.RecordBatch]:
+    parcels: Iterator[Row], network: Network, state: TrainingState, rates: list[float], batch_size: int
+) -> Iterator[tuple[int, np.ndarray]]:
     """One worker's round. Its share is a little uneven, so a batch beyond the planned ones has the last rate."""
-    if received := list(batches):
-        share = pa.concat_batches(received).sort_by("draw")
-        for step, batch in enumerate(blocks([share], batch_size)):
-            gradients = network.gradients(state.weights, *record_matrices(batch, np.float32))
+    received = bytearray()
+    for parcel in parcels:
+        received += parcel.records
+    if received:
+        share = np.frombuffer(received, PACKED_RECORD)
+        order = np.argsort(share["draw"], stable=True)
+        for step, batch in enumerate(np.split(order, range(batch_size, len(share), batch_size))):
+            gradients = network.gradients(state.weights, share["x"][batch], share["targets"][batch])
             state = adam_step(state, gradients, rates[min(step, len(rates) - 1)])
-        yield pa.record_batch({"n_records": [len(share)], "state": to_lists(_flatten(state)[None])})
+        yield len(share), _flatten(state)
 
 
 def _squared_errors(batches: Iterator[pa.RecordBatch], network: Network, weights: Weights) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, BATCH_SIZE):
+    for block in blocks(batches, RECORDS_PER_BLOCK):
         x, targets = record_matrices(block)
         errors = np.square(network.predict(weights, x) - targets).sum(axis=1) / N_TARGETS
         yield pa.record_batch({"name": block["name"], "error": errors})
@@ -80,29 +104,33 @@ class NetworkLearner:
         sizes = dict(collect_at_most(self._records.groupBy("name").count(), 2))
         self.n_train, self.n_valid = sizes.get("train_mse", 0), sizes.get("val_mse", 0)
 
-    def _rounds(self, epoch: int, n_rounds: int) -> list[DataFrame]:
-        """The records of every round. Several rounds are stored apart until the epoch ends."""
-        draw = F.xxhash64("record_id", F.lit(self._workers.seed), F.lit(epoch)).alias("draw")
-        drawn = self._records.where("name = 'train_mse'").select(draw, "x", "targets")
-        if n_rounds == 1:
-            return [drawn]
-        dealt = drawn.withColumn("round", F.pmod(F.shiftright("draw", 32), n_rounds)).hint("rebalance", "round")
-        stored = materialise(dealt, "epoch-rounds", ["round"])
-        return [stored.where(F.col("round") == number).drop("round") for number in range(n_rounds)]
-
-    @scratch_tables()
+    def _shares(self, epoch: int, n_rounds: int) -> RDD[Row]:
+        """The parcels of the training records, in one partition per share: by round, then by worker."""
+        n_workers = self._workers.n_workers
+        draw = F.xxhash64("record_id", F.lit(self._workers.seed), F.lit(epoch))
+        share = (F.pmod(F.shiftright(draw, 32), n_rounds) * n_workers + F.pmod(draw, n_workers)).cast("int")
+        return (
+            self._records.where("name = 'train_mse'")
+            .select(share.alias("share"), draw.alias("draw"), "x", "targets")
+            .mapInArrow(_pack_by_share, "share int, records binary")
+            .repartitionById(n_rounds * n_workers, "share")
+            .rdd
+        )
+
     def train_epoch(self, state: TrainingState, epoch: int) -> TrainingState:
         """One step for every batch of the schedule, averaged after each round by the records that a worker had."""
         n_workers, n_steps = self._workers.n_workers, self._schedule.steps_per_epoch(self.n_train)
         steps_by_round = np.array_split(range(n_steps), math.ceil(n_steps / self._workers.steps_per_round))
         batch_size = math.ceil(self._schedule.batch_size / n_workers)
-        for steps, records in zip(steps_by_round, self._rounds(epoch, len(steps_by_round)), strict=True):
+        shares = self._shares(epoch, len(steps_by_round))
+        for number, steps in enumerate(steps_by_round):
             rates = [self._schedule.rate(epoch - 1 + step / n_steps) for step in steps.tolist()]
             train = partial(_train_share, network=self._network, state=state, rates=rates, batch_size=batch_size)
-            shares = records.repartitionById(n_workers, F.pmod("draw", F.lit(n_workers)).cast("int"))
-            trained = shares.mapInArrow(train, "n_records bigint, state array<double>").toArrow()
-            states = to_matrix(trained["state"].combine_chunks(), len(_flatten(state)))
-            state = _unflatten(state, np.average(states, axis=0, weights=trained["n_records"].to_numpy()))
+            partitions = list(range(number * n_workers, (number + 1) * n_workers))
+            sizes, states = zip(*shares.context.runJob(shares, train, partitions), strict=True)
+            state = _unflatten(state, np.average(states, axis=0, weights=sizes))
+        # Spark would otherwise keep the shuffle files of all epochs until it happens to collect its garbage.
+        shares.cleanShuffleDependencies()
         return state
 
     def errors(self, weights: Weights) -> dict[str, float]:

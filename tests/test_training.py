@@ -6,9 +6,10 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from profilekit.models.networks import WEIGHT_SHAPES, Network
-from profilekit.models.optimiser import Schedule, adam_step, start_adam
+from profilekit.models.optimiser import Schedule, TrainingState, adam_step, start_adam
 from profilekit.operators import linear_training
 from profilekit.operators.network_training import NetworkLearner, Workers
 from profilekit.operators.training import run_epochs
@@ -17,7 +18,7 @@ from profilekit.plans.inputs import ModelChoice, read_sound_records
 from profilekit.sources import checkpoints
 from tests import handmade
 from tests.brute_force import TRAIN_SHARDS, Tables, linear_mse, model_mse, model_outputs, numbers, profile, standardise
-from tests.compare import Stopped, assert_rows, read_report, rows_of, spark_jobs, sql_settings, stop_after
+from tests.compare import Stopped, assert_rows, read_report, rows_of, spark_jobs, sql_settings, stop, stop_after
 
 
 def decayed_rate(progress):
@@ -231,6 +232,48 @@ def test_one_worker_with_one_batch_takes_a_plain_adam_step(spark, odd_tables):
         np.testing.assert_allclose(trained.arrays()[name], values, atol=1e-5)
 
 
+def test_an_epoch_shuffles_the_records_once_and_writes_no_copy(spark, odd_tables, monkeypatch):
+    schedule, workers = Schedule(batch_size=8), Workers(2, steps_per_round=2)
+    learner = NetworkLearner(*train_and_valid(spark, odd_tables.folder), Network(), schedule, workers)
+    assert schedule.steps_per_epoch(learner.n_train) == 5
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop)
+    with spark_jobs(spark) as jobs:
+        learner.train_epoch(start_adam(untrained_weights()), 1)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # One stage deals the records, and one trains before each of the three averagings.
+    assert sum(tracker.getStageInfo(stage).numCompletedTasks > 0 for stage in stages) <= 1 + 3
+
+
+@pytest.mark.parametrize("n_workers", [3, 12], ids=["several batches a worker", "some workers without records"])
+def test_every_record_trains_once_in_the_place_that_its_draw_gives_it(spark, odd_tables, n_workers):
+    network, schedule = Network(), Schedule(batch_size=8, warmup_epochs=0)
+    train, valid = train_and_valid(spark, odd_tables.folder)
+    drawn = sorted(rows_of(train.selectExpr("xxhash64(record_id, 42, 7)", "x", "targets")))
+    expected, size = start_adam(untrained_weights()), math.ceil(8 / n_workers)
+    trained = NetworkLearner(train, valid, network, schedule, Workers(n_workers, 2)).train_epoch(expected, 7)
+
+    for number, steps in enumerate([(0, 1), (2, 3), (4,)]):
+        due = [row for row in drawn if (row[0] >> 32) % 3 == number]
+        shares, states = [[row for row in due if row[0] % n_workers == worker] for worker in range(n_workers)], []
+        for share in shares:
+            state = expected
+            for index, start in enumerate(range(0, len(share), size)):
+                _, x, targets = zip(*share[start : start + size])
+                gradients = network.gradients(state.weights, np.float32(x), np.float32(targets))
+                state = adam_step(state, gradients, schedule.rate(6 + steps[min(index, len(steps) - 1)] / 5))
+            states.append(state.arrays())
+        sizes = [len(share) for share in shares]
+        expected = TrainingState.from_arrays(
+            {
+                name: np.average([state[name] for state in states], axis=0, weights=sizes).astype(values.dtype)
+                for name, values in expected.arrays().items()
+            }
+        )
+    for name, values in expected.arrays().items():
+        np.testing.assert_allclose(trained.arrays()[name], values, atol=1e-6)
+
+
 def test_averaged_workers_learn_nearly_as_much_as_one_with_all_their_records(spark, tmp_path):
     folder = handmade.write_tables(tmp_path, shard_records=handmade.learnable_records([0] * 40 + [8] * 400))
     network, schedule = Network(), Schedule(epochs=2, batch_size=16, warmup_epochs=0, peak_rate=5e-3)
