pair_snapshot_tendencies: shuffle the profiles once

Symptom: Pairing the state profiles shuffled 106 MB for 31 MB of slabs.
Evidence: Every profile crossed two exchanges, 54 MB to find its newest version and 52 MB more to meet its other side.
Fix: current_profiles and first_per_key can take a short list of slots and pick the newest of each in one aggregation by sample, so the pairing needs no exchange of its own. Repeats are still dropped before the shuffle.
Effect: at 1 GB of input CPU 243 -> 242 s, shuffle 1.09 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 748 -> 560 s, shuffle 6.48 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.92 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 274 -> 240 s, shuffle 0.90 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -17,13 +17,31 @@ MAX_SALTED_KEYS = 100_000
 MAX_SALTS = 100_000
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of every key by ``order``.
+def first_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    descending: bool = False,
+    last_key_in: Sequence[int] = (),
+) -> DataFrame:
+    """The first row of every key by ``order``, with the greatest values first if ``descending``.
 
     Spark applies a rank filter like this one on both sides of the shuffle, so each task sends at most
     one row per key, however often that key is repeated.
+
+    ``last_key_in`` keeps only a few values of the last key, and needs an ``order`` of column names. An
+    aggregation then picks the row for each value, again on both sides of the shuffle. It shuffles by the
+    other keys alone, so the result can be grouped by them without moving again.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    if last_key_in:
+        *others, last = keys
+        row = F.struct(*order, *rows.drop(*others, *order).columns)
+        first = F.max if descending else F.min
+        firsts = F.array(*(first(F.when(F.col(last) == value, row)) for value in last_key_in))
+        gathered = rows.groupBy(*others).agg(F.array_compact(firsts).alias("_firsts"))
+        return gathered.select(*others, F.inline("_firsts")).select(*rows.columns)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if descending else order)))
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -19,7 +19,15 @@ from profilekit.operators.chunks import deal
 from profilekit.operators.distribution import cluster_by
 from profilekit.operators.numbering import bucket_starts
 from profilekit.operators.records import SHARDS_PER_MONTH, first_monthly_shard, record_id
-from profilekit.operators.slabs import ALL_SLOTS_MASK, INPUT_SLOTS, Grid, complete_samples, covers, current_profiles
+from profilekit.operators.slabs import (
+    ALL_SLOTS_MASK,
+    INPUT_SLOTS,
+    STATE_SLOT_NUMBERS,
+    Grid,
+    complete_samples,
+    covers,
+    current_profiles,
+)
 from profilekit.sources.outputs import pin
 
 # Where things stand when the 39 profiles of a sample are strung together in slot order.
@@ -73,11 +81,14 @@ def assemble(classified: DataFrame, grid: Grid) -> DataFrame:
 
 
 def state_tendencies(classified: DataFrame, grid: Grid) -> DataFrame:
-    """The tendency of every state profile that has both sides, whether or not its sample is complete."""
+    """The tendency of every state profile that has both sides, whether or not its sample is complete.
+
+    The shuffle that finds the current profiles also brings the two sides together, so values move once.
+    """
     variable = F.col("slot") % len(INPUT_SLOTS)
     sides = F.col("sides")
     return (
-        current_profiles(classified.where(F.col("var_name").isin(*STATE_PROFILES)))
+        current_profiles(classified.where(F.col("var_name").isin(*STATE_PROFILES)), STATE_SLOT_NUMBERS)
         .groupBy("hour_index", "col_id", variable.alias("variable"))
         .agg(F.sort_array(F.collect_list(F.struct("slot", "vals"))).alias("sides"))
         .where(F.array_size(sides) == 2)

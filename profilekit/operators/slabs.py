@@ -5,6 +5,7 @@ one grid column in one hour and needs 39 variables. Each has a ``slot``: first t
 model step, in the order of the inputs, then the 14 from after it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ from profilekit.sources.outputs import materialise
 INPUT_SLOTS = tuple(f"{INPUT_SIDE}:{name}" for name in STATE_PROFILES + INPUT_SCALARS + GAS_PROFILES)
 OUTPUT_SLOTS = tuple(f"{OUTPUT_SIDE}:{name}" for name in STATE_PROFILES + TARGET_SCALARS)
 SLOTS = INPUT_SLOTS + OUTPUT_SLOTS
+STATE_SLOT_NUMBERS = tuple(slot for slot, label in enumerate(SLOTS) if label.partition(":")[2] in STATE_PROFILES)
 
 # Sets of slots as bit masks.
 ALL_SLOTS_MASK = (1 << len(SLOTS)) - 1
@@ -112,9 +114,13 @@ def _profiles(classified: DataFrame) -> DataFrame:
     )
 
 
-def current_profiles(classified: DataFrame) -> DataFrame:
-    """Per hour, grid column and slot, the values by level from the newest well-formed slab that covers it."""
-    return first_per_key(_profiles(classified), PROFILE_KEY, [F.desc("written_at"), F.desc("slab_id")])
+def current_profiles(classified: DataFrame, slots: Sequence[int] = ()) -> DataFrame:
+    """Per hour, grid column and slot, the values by level from the newest well-formed slab that covers it.
+
+    Given a few ``slots``, only these are kept, and those of one sample end up in the same partition.
+    """
+    version = ["written_at", "slab_id"]
+    return first_per_key(_profiles(classified), PROFILE_KEY, version, descending=True, last_key_in=slots)
 
 
 def complete_samples(classified: DataFrame) -> DataFrame:

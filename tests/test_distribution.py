@@ -67,6 +67,16 @@ def test_repeats_of_a_key_are_dropped_before_the_shuffle(spark):
     assert sorted(rows_of(first)) == [(998, 0), (999, 1)]
 
 
+@pytest.mark.parametrize("descending", [False, True])
+def test_listed_values_of_the_last_key_give_the_same_first_rows_ready_for_grouping(spark, descending):
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 3, 0) AS key", "id % 4 AS part", "nullif(id % 7, 0) AS day")
+    keys, order, parts = ["key", "part"], ["day", "id"], [1, 3, 9]
+    ranked = first_per_key(rows, keys, order, descending=descending).where(F.col("part").isin(parts))
+    listed = first_per_key(rows, keys, order, descending=descending, last_key_in=parts)
+    assert listed.count() == 6 and sorted(rows_of(listed)) == sorted(rows_of(ranked))
+    assert physical_plan(listed.groupBy("key").count()).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("held_bytes", [sums.MAX_HELD_BYTES, 100_000])
 def test_vectors_are_summed_by_key_however_often_a_task_sends_its_totals(spark, monkeypatch, held_bytes):
     monkeypatch.setattr(sums, "MAX_HELD_BYTES", held_bytes)

@@ -10,12 +10,13 @@ import pytest
 
 from profilekit.layout import COLUMN_NAMES, STATE_PROFILES
 from profilekit.operators.sample_table import SampleTable
-from profilekit.operators.samples import grid_records
-from profilekit.operators.slabs import Grid
+from profilekit.operators.samples import grid_records, state_tendencies
+from profilekit.operators.slabs import Grid, classify
 from profilekit.plans import grid_shards, snapshots, training
 from profilekit.plans import records as record_jobs
 from profilekit.plans.inputs import read_slabs
 from profilekit.sources import versioned
+from profilekit.sources.tables import table_schema
 from tests import handmade
 from tests.brute_force import GROUP_OF, Tables, clean, finite_moments, grouped, ieee, numbers, standardise
 from tests.compare import EXACT, FLOAT_TOLERANCE, Stopped, assert_rows, data_files, full_plan, stop, stop_after
@@ -59,6 +60,37 @@ def test_state_profiles_with_both_sides_give_tendencies(spark, tables):
     assert_rows(snapshots.pair_snapshot_tendencies(spark, tables.folder), expected, key=3, **EXACT)
 
 
+def test_profiles_are_paired_in_one_shuffle_that_carries_no_repeats(spark, odd_tables):
+    plan = full_plan(snapshots.pair_snapshot_tendencies(spark, odd_tables.folder))
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert "partial_max" in plan.partition("Exchange")[2]
+
+
+def test_repeats_never_stand_in_for_a_side_and_versions_without_a_time_or_id_lose(spark):
+    hour = "0003-01-01-00000"
+
+    def version(col_id, side, slab_id, day, value):
+        place = handmade.slab(hour, side, "state_v", col_id, 1, 1)
+        return place | {"slab_id": slab_id, "written_at": day and handmade.may(day), "vals": [value] * 60}
+
+    # Versions made up for the test, with another oddity in each grid column.
+    versions = [
+        *(version(0, "mli", slab_id, 1, 1.0) for slab_id in (1, 1, 2)),
+        *(version(1, "mlo", slab_id, 1, 1.0) for slab_id in (3, 4)),
+        *(version(col_id, "mli", 10 + col_id, 1, 0.0) for col_id in range(2, 7)),
+        *(version(2, "mlo", *rest) for rest in [(20, 2, 9.0), (21, 2, 1200.0), (21, 2, 1200.0), (22, 1, 9.0)]),
+        *(version(3, "mlo", *rest) for rest in [(30, 1, 2400.0), (31, None, 9e9), (None, 1, 9e9)]),
+        version(4, "mlo", None, None, 3600.0),
+        *(version(5, "mlo", *rest) for rest in [(50, 1, 9.0), (51, 2, None)]),
+        version(6, "mlo", 60, 1, 9.0) | {"vals": None},
+        version(None, "mlo", 70, 1, 9.0),
+    ]
+    slabs = classify(spark.createDataFrame(versions, table_schema("snapshot_slabs")))
+    expected = [(hour, col_id, "state_v", [rate] * 60) for col_id, rate in enumerate((1.0, 2.0, 3.0, np.nan), 2)]
+    assert_rows(state_tendencies(slabs, Grid()), expected, key=3, **EXACT)
+    assert_rows(state_tendencies(slabs.where("slab_id < 0"), Grid()), [])
+
+
 def test_complete_samples_are_assembled(spark, tables):
     expected = [(*key, raw[:556], raw[556:]) for key, (raw, _) in tables.samples().items()]
     assert_rows(snapshots.assemble_grid_rows(spark, tables.folder), expected, key=2, **EXACT)
