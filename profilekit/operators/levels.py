profiles_to_targets: shuffle only the profile channels

Symptom: Folding per-level output shuffled 66 MB for 15 MB of records.
Evidence: The partial aggregate collected all 14 channels of every level, though eight of them are only averaged and already travelled as sums and counts.
Fix: fold_levels collects just the six profile channels and takes each profile from the sorted levels by name. It still refuses a record that lacks 60 levels of 14 channels.
Effect: at 1 GB of input CPU 193 -> 206 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 528 -> 434 s, shuffle 3.94 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 199 -> 202 s, shuffle 0.66 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,7 @@ from profilekit.layout import (
     NORM_EPSILON,
     PROFILE_STARTS,
     SCALAR_POSITIONS,
+    TARGET_PROFILES,
 )
 from profilekit.models.shapes import N_PROFILE_OUTPUTS, blocks, to_lists, to_matrix
 
@@ -81,18 +82,18 @@ def fold_levels(level_rows: DataFrame) -> DataFrame:
 
     The first six channels become profiles, and the other eight their means over the levels. The rows
     may come in any order. The job fails if a record does not have each level once, with 14 channels.
+
+    Only the six profile channels are shuffled level by level; the others travel as sums and counts.
     """
     levels = F.col("levels")
+    profile_channels = (F.get("channels", k).alias(name) for k, name in enumerate(TARGET_PROFILES))
     folded = level_rows.groupBy("record_id").agg(
-        F.sort_array(F.collect_list(F.struct("lev", "channels"))).alias("levels"),
+        F.sort_array(F.collect_list(F.struct("lev", *profile_channels))).alias("levels"),
         F.bool_and(has_length("channels", N_OUTPUT_CHANNELS)).alias("has_channels"),
         F.array(*(F.avg(F.get("channels", k)) for k in range(N_PROFILE_OUTPUTS, N_OUTPUT_CHANNELS))).alias("means"),
     )
-    profiles = F.transform(
-        F.sequence(F.lit(0), F.lit(N_PROFILE_OUTPUTS - 1)),
-        lambda channel: F.transform(levels, lambda level: level.channels[channel].cast("double")),
-    )
+    profiles = (levels[name].cast("array<double>") for name in TARGET_PROFILES)
     is_whole = F.col("has_channels") & (levels.lev == literal_array(range(LEVELS), "int"))
     failure = F.format_string(f"record %d lacks {LEVELS} levels of {N_OUTPUT_CHANNELS} channels", "record_id")
-    pred = F.when(is_whole, F.concat(F.flatten(profiles), "means")).otherwise(F.raise_error(failure))
+    pred = F.when(is_whole, F.concat(*profiles, "means")).otherwise(F.raise_error(failure))
     return folded.select("record_id", pred.alias("pred"))

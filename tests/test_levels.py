@@ -1,5 +1,7 @@
 """Reshaping and computing along the level axis."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -7,7 +9,7 @@ from pyspark.errors import PySparkException
 from profilekit.operators.levels import fold_levels
 from profilekit.plans import levels
 from tests.brute_force import embedded, normed_block, profile, shifted
-from tests.compare import EXACT, assert_rows, rows_of
+from tests.compare import EXACT, assert_rows, full_plan, rows_of
 
 LEVEL_SCHEMA = "record_id bigint, lev int, channels array<double>"
 
@@ -78,3 +80,35 @@ def test_the_fold_refuses_a_record_with_wrong_levels_or_channels(spark, level_nu
     rows = spark.createDataFrame([(7, level, [0.0] * width) for level in level_numbers], LEVEL_SCHEMA)
     with pytest.raises(PySparkException, match="record 7 lacks 60 levels of 14 channels"):
         fold_levels(rows).collect()
+
+
+def test_the_fold_shuffles_only_the_profile_channels_level_by_level(spark):
+    before_the_shuffle = full_plan(fold_levels(spark.createDataFrame([], LEVEL_SCHEMA))).partition("Exchange")[2]
+    collected = re.search(r"partial_collect_list\((.*?)\), partial_", before_the_shuffle)[1]
+    assert re.findall(r"channels#\d+(\[\d+])?", collected) == [f"[{channel}]" for channel in range(6)]
+
+
+def test_the_fold_keeps_missing_values_and_a_missing_id(spark):
+    outputs = [[float(level)] * 14 for level in range(60)]
+    outputs[0][0], outputs[1][5], outputs[2][3], outputs[59][6], outputs[4][7] = None, np.nan, np.inf, None, np.nan
+    rows = spark.createDataFrame([(None, level, [*row[:13], None]) for level, row in enumerate(outputs)], LEVEL_SCHEMA)
+    profiles = [row[channel] for channel in range(6) for row in outputs]
+    assert_rows(fold_levels(rows), [(None, [*profiles, 29.0, np.nan, *[29.5] * 5, None])], **EXACT)
+    assert_rows(fold_levels(rows.where("lev < 0")), [])
+
+
+@pytest.mark.parametrize(
+    "last_rows",
+    [
+        [(59, None)],
+        [(59, [])],
+        [(59, [0.0] * 15)],
+        [(None, [0.0] * 14)],
+        [(59, [0.0] * 14), (None, [0.0] * 14)],
+        [(level, [0.0] * 14) for level in (59, *range(60))],
+    ],
+)
+def test_the_fold_refuses_odd_rows_and_a_repeated_record(spark, last_rows):
+    rows = [(7, level, [0.0] * 14) for level in range(59)] + [(7, *row) for row in last_rows]
+    with pytest.raises(PySparkException, match="record 7 lacks 60 levels of 14 channels"):
+        fold_levels(spark.createDataFrame(rows, LEVEL_SCHEMA)).collect()
