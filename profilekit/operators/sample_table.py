@@ -2,12 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.catalogue import DAY_HOURS, sim_hour
 from profilekit.operators.distribution import cluster_by
-from profilekit.operators.samples import sample_columns, with_times
+from profilekit.operators.samples import sample_columns, with_day, with_times
 from profilekit.operators.slabs import GRID, SLOTS, Grid, current_profiles, well_formed
 from profilekit.sources.outputs import collect_at_most
 from profilekit.sources.versioned import VersionedTable
@@ -44,18 +44,27 @@ class SampleTable:
         strung = complete.withColumn("profiles", F.flatten("profiles.vals"))
         return strung.withColumns(sample_columns(F.col("profiles"), self._grid)).drop("hour_index", "profiles")
 
-    def merge(self, classified: DataFrame, load: int) -> None:
-        """Upsert the samples that the well-formed slabs belong to. ``load`` rises from merge to merge."""
-        day = F.substring_index(sim_hour(F.col("hour_index")), "-", 3).alias("sim_day")
-        touched = well_formed(classified).select(day).distinct()
-        days = [row.sim_day for row in collect_at_most(touched, len(self._grid.catalogue.hours) // DAY_HOURS)]
+    def merge(self, classified: DataFrame, load: int, touched: DataFrame | None = None) -> None:
+        """Upsert the samples that the well-formed slabs belong to. ``load`` rises from merge to merge.
+
+        ``touched`` saves a pass over the slabs. If given, it must have a row for every ``day`` that they belong to.
+        """
+        if touched is None:
+            touched = with_day(well_formed(classified)).select("day").distinct()
+        named = touched.select(_sim_day(F.col("day") * DAY_HOURS))
+        days = [row.sim_day for row in collect_at_most(named, len(self._grid.catalogue.hours) // DAY_HOURS)]
         if days:
+            day = _sim_day(F.col("hour_index"))
             profile = F.struct("slot", "written_at", "slab_id", "vals").alias("arrived")
             arrived = current_profiles(classified).select(day, "hour_index", "col_id", profile)
             both = self._table.read(days).unionByName(arrived, allowMissingColumns=True)
             self._table.replace(_merged(cluster_by(both, "sim_day"), load))
 
 
+def _sim_day(hour_index: Column) -> Column:
+    return F.substring_index(sim_hour(hour_index), "-", 3).alias("sim_day")
+
+
 def _merged(stored_and_arrived: DataFrame, load: int) -> DataFrame:
     """The new row of each sample, from its one stored row and its at most 39 arrived profiles."""
     gathered = stored_and_arrived.groupBy("sim_day", "hour_index", "col_id").agg(

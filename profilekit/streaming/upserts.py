@@ -4,17 +4,30 @@ No watermark could ever release such state, so it is kept in partitioned tables
 A micro-batch reads and rewrites only the partitions that it touches, and the newest version always wins.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from profilekit.functions.catalogue import day_index
 from profilekit.operators.loss_table import LossTable, ValidationTargets
 from profilekit.operators.sample_table import SampleTable
 from profilekit.operators.slabs import GRID, Grid, classify, malformed
 from profilekit.sources.files import work_folder
-from profilekit.sources.outputs import write_table
+from profilekit.sources.outputs import local_frame, write_table
 from profilekit.sources.tables import read_stream, read_table
 from profilekit.streaming.runner import FILES_PER_BATCH, update_table
 
 
+def _set_malformed_aside(classified: DataFrame, path: str) -> DataFrame:
+    """Write the malformed slabs to ``path``, and return every ``day`` of the others, noted in the same pass.
+
+    The catalogue bounds the days. They are observed on top of any cache, so a retried task reports them again.
+    """
+    seen = Observation()
+    days = F.collect_set(F.when(F.col("fault").isNull(), day_index(F.col("hour_index"))))
+    write_table(malformed(classified.observe(seen, days.alias("days"))), path)
+    return local_frame(classified.sparkSession, ({"day": day} for day in seen.get["days"]), "day int")
+
+
 def stream_assemble_grid_rows(
     spark: SparkSession,
     data_dir: str,
@@ -35,8 +48,8 @@ def stream_assemble_grid_rows(
     def update(slabs: DataFrame, batch_id: int) -> None:
         classified = classify(slabs, grid).persist()
         try:
-            write_table(malformed(classified), f"{out_dir}/quarantine/streamed_slabs/batch={batch_id}")
-            table.merge(classified, batch_id)
+            touched = _set_malformed_aside(classified, f"{out_dir}/quarantine/streamed_slabs/batch={batch_id}")
+            table.merge(classified, batch_id, touched)
         finally:
             classified.unpersist()
 

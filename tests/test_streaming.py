@@ -6,10 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from profilekit.operators import sample_table
+from profilekit.sources.outputs import collect_at_most
 from profilekit.streaming import rows, summaries, upserts
 from tests import handmade
-from tests.brute_force import clean, finite_moments, standardise
-from tests.compare import assert_rows, rows_of
+from tests.brute_force import Tables, clean, finite_moments, standardise
+from tests.compare import EXACT, assert_rows, physical_plan, rows_of
 
 
 def standardised_rows(tables):
@@ -73,6 +75,36 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, odd_tables, tmp_path, o
     assert_rows(run_with_a_crash(spark, job, source, tmp_path, out_dir), expected(odd_tables), key, rtol=1e-7)
 
 
+def test_the_days_of_a_micro_batch_need_no_pass_of_their_own(spark, odd_tables, monkeypatch):
+    plans = []
+
+    def noting_the_plan(frame, max_rows):
+        plans.append(physical_plan(frame))
+        return collect_at_most(frame, max_rows)
+
+    monkeypatch.setattr(sample_table, "collect_at_most", noting_the_plan)
+    assembled = upserts.stream_assemble_grid_rows(spark, odd_tables.folder, files_per_batch=1)
+    assert_rows(assembled, samples(odd_tables), key=2, **EXACT)
+    assert [plan.split()[0] for plan in plans] == ["LocalTableScan"] * 3
+
+
+def test_empty_malformed_and_repeated_slabs_leave_the_other_samples_alone(spark, tmp_path, out_dir):
+    corrected, untouched = "0003-01-01-82800", "0003-01-02-00000"
+    stored = handmade.sample_slabs(corrected, 0, 2, 1) + handmade.sample_slabs(untouched, 0, 1, 1)
+    correction = handmade.with_slab_ids([handmade.slab(corrected, "mlo", "state_t", 1, 1, 2)], 1000)
+    # Damaged slabs, made up for the test.
+    whole = handmade.slab(untouched, "mli", "state_t", 0, 1, 2)
+    damaged = handmade.with_slab_ids([whole | {name: None} for name in ("folder", "var_name", "n_cols", "vals")], 2000)
+    for arriving in ([], handmade.with_slab_ids(stored), [], damaged, damaged + correction * 2):
+        handmade.write(tmp_path, "snapshot_slabs", arriving)
+        assembled = upserts.stream_assemble_grid_rows(spark, str(tmp_path), out_dir=out_dir)
+        assert_rows(assembled, samples(Tables(str(tmp_path))), key=2, **EXACT)
+    folders = {Path(file).parts[-3:-1] for file in assembled.inputFiles()}
+    assert folders == {("version=2", "sim_day=0003-01-01"), ("version=1", "sim_day=0003-01-02")}
+    set_aside = spark.read.parquet(f"{out_dir}/quarantine/streamed_slabs")
+    assert_rows(set_aside.groupBy("batch").count(), [(3, 4), (4, 4)])
+
+
 def test_archive_progress_is_the_same_after_a_restart(spark, odd_tables, tmp_path, out_dir):
     restarted = run_with_a_crash(spark, summaries.stream_archive_progress, "archive_files", tmp_path, out_dir)
     assert_rows(restarted, rows_of(summaries.stream_archive_progress(spark, odd_tables.folder)))
